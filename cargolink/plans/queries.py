@@ -93,17 +93,17 @@ def last_departure(spark: SparkSession, folder: str) -> DataFrame:
 
 def override_departure(spark: SparkSession, folder: str) -> DataFrame:
     """Each bill's departure after manual sites and times are applied."""
-    return Reconciliation.from_folder(spark, folder).departed()
+    return Reconciliation.from_folder(spark, folder).corrected_departures()
 
 
 def first_arrival(spark: SparkSession, folder: str) -> DataFrame:
     """When each bill's ship first arrived abroad after its departure."""
-    return Reconciliation.from_folder(spark, folder).first_arrivals
+    return Reconciliation.from_folder(spark, folder).first_arrivals()
 
 
 def override_arrival(spark: SparkSession, folder: str) -> DataFrame:
     """Each bill's site and time of arrival after manual corrections."""
-    run = Reconciliation.from_folder(spark, folder).prepare("bills", "departures", "arrivals")
+    run = Reconciliation.from_folder(spark, folder).prepare("departed", "arrivals")
     return run.with_arrival(run.bills.select("imo", "file").distinct())
 
 

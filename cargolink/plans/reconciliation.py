@@ -34,7 +34,7 @@ class Reconciliation:
         return cls(Inputs.from_folder(spark, folder), rules)
 
     def prepare(self, *results: str) -> "Reconciliation":
-        """Compute some of ``bills``, ``departures`` and ``arrivals`` side by side."""
+        """Compute the named shared results side by side; none may depend on another."""
         concurrently(self.inputs.spark, *(partial(getattr, self, name) for name in results))
         return self
 
@@ -65,26 +65,30 @@ class Reconciliation:
         self.prepare("bills", "departures")
         return voyages.last_departure(self.bills, self.departures, self.rules)
 
-    def departed(self) -> DataFrame:
+    def corrected_departures(self) -> DataFrame:
         """Each parcel's departures after manual corrections."""
-        return voyages.override_departure(stage(self.last_departures()), self.inputs.overrides)
+        last = self.last_departures()
+        return voyages.override_departure(self.bills, last, self.inputs.overrides)
 
     @cached_property
+    def departed(self) -> DataFrame:
+        """The corrected departures, kept for the steps that follow them."""
+        return stage(self.corrected_departures())
+
     def first_arrivals(self) -> DataFrame:
         """Each corrected departure with the time of the ship's next arrival abroad."""
-        departed, arrivals = concurrently(
-            self.inputs.spark, lambda: stage(self.departed()), lambda: self.arrivals
-        )
-        return stage(voyages.first_arrival(departed, arrivals, self.rules))
+        self.prepare("departed", "arrivals")
+        return voyages.first_arrival(self.departed, self.arrivals, self.rules)
 
     def with_arrival(self, rows: DataFrame) -> DataFrame:
         """The distinct rows with the arrivals of their ``file``, after manual corrections."""
-        tracked = voyages.tracked_arrivals(self.first_arrivals, self.arrivals)
+        tracked = voyages.tracked_arrivals(self.first_arrivals(), self.arrivals)
         return voyages.override_arrival(rows, tracked, self.inputs.overrides)
 
     def snapshot(self, run_time: datetime) -> DataFrame:
         """Every bill with its voyage, stamped with ``run_time``."""
-        sailed = self.with_arrival(self.first_arrivals.select("file", *voyages.DEPARTURE))
+        self.prepare("departed", "arrivals")
+        sailed = self.with_arrival(self.departed.select("file", *voyages.DEPARTURE))
         return voyages.assemble_shipments(self.bills, sailed, run_time)
 
     def candidates(self) -> Candidates:

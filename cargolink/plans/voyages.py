@@ -56,11 +56,11 @@ def last_departure(
     return spread_join(latest, sites, ["imo", "date_depart"], "left").select(*PARCEL, *DEPARTURE)
 
 
-def override_departure(last: DataFrame, overrides: DataFrame) -> DataFrame:
+def override_departure(bills: DataFrame, last: DataFrame, overrides: DataFrame) -> DataFrame:
     """Each parcel with the departures of its file, after manual sites and times are applied."""
     computed = last.where(F.isnotnull("file")).select("file", *DEPARTURE)
     corrected = override_join(computed, manual_departures(overrides), "file").distinct()
-    parcels = last.select(PARCEL).distinct()
+    parcels = bills.select(PARCEL).distinct()
     return spread_join(parcels, corrected, "file").select(*PARCEL, *DEPARTURE)
 
 

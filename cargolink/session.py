@@ -17,8 +17,13 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    # Recording a Python call site for every column expression slows down building large plans.
+    # A run generates some hundred classes, and every batch of a stream needs the same ones again.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    # Most shuffled rows are a few numbers wide, so even a small partition is worth its own task.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # Call sites and long plan descriptions are recorded at every step of building a large plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
 }
 
 
