@@ -11,15 +11,12 @@ from cargolink.operators.joins import spread_join
 from cargolink.operators.running import Running
 from cargolink.operators.temporal import asof_aggregate, with_surrounding_days
 from cargolink.plans.movements import draught_rises
-from cargolink.plans.voyages import DEPARTURE
+from cargolink.plans.voyages import DEPARTURE, SAME_DEPARTURE
 from cargolink.rules import DEFAULT_RULES, Rules
 from cargolink.sources.inputs import of_kind
 
 BAND_WIDTHS = (1, 2, 4, 7, 14, 30)
 
-# A manual time this close to a tracked one names the same departure.
-SAME_DEPARTURE = timedelta(hours=1)
-
 
 def band_sensitivity(
     bills: DataFrame, departures: DataFrame, widths: Sequence[int] = BAND_WIDTHS

@@ -59,9 +59,9 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
-def stage(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, into a scratch table, and return that table."""
-    spark = rows.sparkSession
+def stage(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Compute ``rows`` once into a scratch table, and open it in ``spark`` or their own session."""
+    spark = spark or rows.sparkSession
     path = scratch_path(spark)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

@@ -81,7 +81,7 @@ class TableSet:
         schema = StructType([*table.schema, *_UPSERT_FIELDS]) if layered else table.schema
         rows = self.spark.read.schema(schema).parquet(*paths)
         if only is not None:
-            rows = matching_rows(rows, only, only.columns)
+            rows = matching_rows(rows, only.distinct(), only.columns)
         if layered:
             newest = best_per_key(rows, table.key, F.desc_nulls_last("_version"))
             rows = newest.where(F.isnull("_removed"))
