@@ -69,6 +69,20 @@ def manual_fallback_departures(candidates: Candidates) -> DataFrame:
     return entered.withColumns(_no_draughts()).select(*CANDIDATE_COLUMNS, "poi_cmdty")
 
 
+def open_departures(candidates: Candidates) -> DataFrame:
+    """The tracked and manual departures that are a candidate of any bill, by ``pool``."""
+    pools = candidates.bills.select("pool").distinct()
+    offered = spread_join(candidates.anywhere(), pools, "pool", "left_semi")
+    return offered.select("pool", *DEPARTURE_COLUMNS, "poi_cmdty")
+
+
+def capable_departures(candidates: Candidates) -> DataFrame:
+    """The candidates whose site handles the commodity of a bill in their ``pool``."""
+    wanted = candidates.bills.select("pool", "cmdty").distinct()
+    offered = spread_join(candidates.capable(), wanted, wanted.columns, "left_semi")
+    return offered.select("pool", *DEPARTURE_COLUMNS, "cmdty", "loadunl")
+
+
 def departure_candidates(candidates: Candidates) -> DataFrame:
     """For each bill, how many dated candidates it has, and how many could load its commodity."""
     dated = F.count("date_depart")

@@ -120,6 +120,16 @@ def manual_fallback_departures(spark: SparkSession, folder: str) -> DataFrame:
     return candidates.manual_fallback_departures(pools)
 
 
+def open_departures(spark: SparkSession, folder: str) -> DataFrame:
+    """The candidate departures of the billed ships, and manual ones where a ship has none."""
+    return candidates.open_departures(Reconciliation.from_folder(spark, folder).candidates())
+
+
+def capable_departures(spark: SparkSession, folder: str) -> DataFrame:
+    """The candidate departures from sites that handle the commodity of a bill."""
+    return candidates.capable_departures(Reconciliation.from_folder(spark, folder).candidates())
+
+
 def departure_candidates(spark: SparkSession, folder: str) -> DataFrame:
     """How many departures could have carried each bill, and how many could load its commodity."""
     return candidates.departure_candidates(Reconciliation.from_folder(spark, folder).candidates())

@@ -135,6 +135,10 @@ class Change:
         layer = layer.withColumn("_version", F.lit(self._version).cast("bigint"))
         self._folders[name] = [*earlier, self._write(name, layer)]
 
+    def delete(self, name: str, keys: DataFrame) -> None:
+        """Remove all stored rows that have one of the ``keys``."""
+        self.upsert(name, self._base.read(name).limit(0), remove=keys)
+
     def commit(self, label: str) -> TableSet:
         """Make all writes visible at once. Fails if another change was committed meanwhile."""
         base = self._base
