@@ -31,6 +31,7 @@ def with_running(
     position: str,
     measures: Mapping[str, Running],
     slice_of: Column | None = None,
+    keep: Column | None = None,
 ) -> DataFrame:
     """Add one column per measure; it is null where no row lies on that side.
 
@@ -38,21 +39,24 @@ def with_running(
         points: One row for each combination of ``by`` and the non-null ``position``.
         slice_of: The slice of a position; it must never decrease as the position grows. Leave it
             out only if the positions of a key are few by nature, as calendar days are.
+        keep: Which points to return; by default all. The others still count in the measures.
     """
-    seeded = points.withColumns({name: F.col(m.value) for name, m in measures.items()})
+    seeds = {name: F.col(measure.value) for name, measure in measures.items()}
+    seeded = points.withColumns({**seeds, "_keep": F.lit(True) if keep is None else keep})
     if slice_of is None:
-        return _scan(seeded, by, position, measures)
+        return _scan(seeded, by, position, measures).where("_keep").drop("_keep")
 
     sliced = seeded.withColumn("_slice", slice_of)
     totals = sliced.groupBy(*by, "_slice").agg(
-        *(m.combine(name).alias(name) for name, m in measures.items())
+        F.bool_or("_keep").alias("_keep"),
+        *(measure.combine(name).alias(name) for name, measure in measures.items()),
     )
     strict = {name: m._replace(side=m.side.rstrip("=")) for name, m in measures.items()}
-    carries = _scan(totals, by, "_slice", strict)
+    carries = _scan(totals, by, "_slice", strict).where("_keep").drop("_keep")
     # A carry has no position, so it sorts first in its slice, in either direction.
     with_carries = sliced.unionByName(carries, allowMissingColumns=True)
     scanned = _scan(with_carries, [*by, "_slice"], position, measures)
-    return scanned.where(F.isnotnull(position)).drop("_slice")
+    return scanned.where("_keep").drop("_slice", "_keep")
 
 
 def _scan(

@@ -43,13 +43,16 @@ def asof_aggregate(
     """
     values = sorted({measure.value for measure in measures.values()})
     asking = rows.withColumn("_time", row_time)
-    mentions = asking.select(*by, "_time").unionByName(
+    mentions = asking.select(*by, "_time", F.lit(True).alias("_asked")).unionByName(
         events.select(*by, event_time.alias("_time"), *values), allowMissingColumns=True
     )
     timeline = (
         mentions.dropna(subset=[*by, "_time"])
         .groupBy(*by, "_time")
-        .agg(*(m.combine(m.value).alias(name) for name, m in measures.items()))
+        .agg(
+            F.bool_or("_asked").alias("_asked"),
+            *(m.combine(m.value).alias(name) for name, m in measures.items()),
+        )
     )
     daily = isinstance(timeline.schema["_time"].dataType, DateType)
     answers = with_running(
@@ -58,8 +61,9 @@ def asof_aggregate(
         "_time",
         {name: m._replace(value=name) for name, m in measures.items()},
         slice_of=None if daily else F.col("_time").cast("date"),
+        keep=F.col("_asked"),
     )
-    return spread_join(asking, answers, [*by, "_time"], "left").drop("_time")
+    return spread_join(asking, answers, [*by, "_time"], "left").drop("_time", "_asked")
 
 
 def spans_with_event(

@@ -6,7 +6,7 @@ quadratic per ship, so both sides carry a ``pool`` instead: the candidates of a
 departures in its pool.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +16,7 @@ from cargolink.plans.cargo import MATCHED_BILL_COLUMNS
 from cargolink.plans.voyages import manual_departures
 from cargolink.sources.inputs import Inputs
 from cargolink.sources.schemas import READING
+from cargolink.sources.scratch import stage
 
 DEPARTURE_COLUMNS = [
     "poi_depart",
@@ -39,6 +40,11 @@ class Candidates:
     manual: DataFrame
     inputs: Inputs
 
+    def of_files(self, rows: DataFrame) -> "Candidates":
+        """The candidates of only those files that occur in ``rows``."""
+        files = rows.select("file").distinct()
+        return replace(self, bills=stage(spread_join(self.bills, files, "file", "left_semi")))
+
     def anywhere(self) -> DataFrame:
         """All departures, with ``poi_cmdty``: the classes that the site register gives the site."""
         sites = self.inputs.sites.select("poi", "cmdty").toDF("poi_depart", "poi_cmdty")
@@ -55,7 +61,7 @@ def pool_candidates(classified: DataFrame, departures: DataFrame, inputs: Inputs
     ships = departures.select("imo").distinct().withColumn("pool", _ship_pool())
     bills = spread_join(classified, ships, "imo", "left")
     return Candidates(
-        bills=bills.withColumn("pool", F.coalesce("pool", _file_pool())),
+        bills=stage(bills.withColumn("pool", F.coalesce("pool", _file_pool()))),
         tracked=departures.select(_ship_pool().alias("pool"), *DEPARTURE_COLUMNS),
         manual=_located_manual_departures(inputs),
         inputs=inputs,

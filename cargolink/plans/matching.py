@@ -2,175 +2,166 @@
 
 This is a second opinion beside the date band of ``voyages``; it doesn't feed the shipments.
 
-A search is described by a ``lane``: a key that a bill and a departure share exactly when the
-search may pair them. Several searches therefore run as a single join in time.
+Every search returns each file's nearest candidates in time, with the gap in days as
+``time_diff``. There is no time limit, and ties and repeats stay. What a search requires of a pair
+becomes part of the join key, so no pair is formed only to be rejected.
 """
 
-from collections.abc import Callable
-from functools import partial, reduce
+from collections.abc import Mapping
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cargolink.functions.text import composite_key
+from cargolink.functions.time import gap_ticks, ticks_as_days
+from cargolink.operators.groups import best_per_key, duplicate_keys
 from cargolink.operators.joins import spread_join
 from cargolink.operators.temporal import join_at_gap, with_nearest_gap
 from cargolink.plans.candidates import CANDIDATE_COLUMNS, Candidates
 from cargolink.rules import DEFAULT_RULES, Rules
+from cargolink.session import concurrently
 from cargolink.sources.scratch import stage
 
-CITY, PORT, STATE, ANYWHERE = "city", "port", "state", "anywhere"
-CASCADE = (CITY, PORT, STATE)
-
 MATCH_COLUMNS = [*CANDIDATE_COLUMNS, "loadunl", "time_diff"]
-SEARCH_COLUMNS = {
-    CITY: MATCH_COLUMNS,
-    PORT: MATCH_COLUMNS,
-    STATE: [*MATCH_COLUMNS, "bill_port_state", "port_state"],
-    ANYWHERE: [*CANDIDATE_COLUMNS, "poi_cmdty", "time_diff"],
-}
 
 # The note on an unmatched bill that has a departure elsewhere within this many days.
 CLOSER_NOTE = "Smaller Diff"
 CLOSER_NOTE_DAYS = 7
 
+# A file that names more ships than this is searched departure by departure, not gap by gap.
+CROWDED_FILE_SHIPS = 16
+
 
-class Search(NamedTuple):
-    """The two sides of a search, and for each the columns that must agree with the other's."""
+class _Search(NamedTuple):
+    """Bills and departures that may be paired wherever they agree on the columns ``by``."""
 
     bills: DataFrame
-    bill_key: list[str]
     departures: DataFrame
-    departure_key: list[str]
+    by: list[str]
 
+    def with_gaps(self) -> DataFrame:
+        """The bills that have a candidate, with the ``gap`` to the nearest."""
+        gaps = with_nearest_gap(self.bills, self.departures, self.by, "bill_date", "date_depart")
+        return gaps.where(F.isnotnull("gap"))
 
-def _by_city(candidates: Candidates) -> Search:
-    return Search(
-        candidates.bills,
-        ["cmdty", "ld_city_decl", "ld_country_decl"],
-        candidates.capable(),
-        ["cmdty", "lo_city_code", "lo_country_code"],
-    )
+    def at_gaps(self, bills: DataFrame) -> DataFrame:
+        """The pairs of these bills with the departures that lie at their ``gap``."""
+        return join_at_gap(bills, self.departures, self.by, "bill_date", "date_depart")
 
+    def nearest_per_file(self) -> DataFrame:
+        """The pairs whose gap is the least of their file."""
+        return self.at_gaps(best_per_key(self.with_gaps(), ["file"], F.asc("gap")))
 
-def _by_port(candidates: Candidates) -> Search:
-    return Search(
-        candidates.bills, ["cmdty", "port_custom"], candidates.capable(), ["cmdty", "port_code"]
-    )
 
+def nearest_by_city(candidates: Candidates) -> DataFrame:
+    """The nearest departures from a capable site in the declared city.
 
-def _by_state(candidates: Candidates) -> Search:
-    states = candidates.inputs.ports.select("code", "state")
-    return Search(
-        candidates.bills.join(states.toDF("port_custom", "bill_port_state"), "port_custom"),
-        ["cmdty", "bill_port_state"],
-        candidates.capable().join(states.toDF("port_code", "port_state"), "port_code"),
-        ["cmdty", "port_state"],
+    Unlike the other searches, this one finds the least gap of each ship on a file, and keeps a
+    pair once for every such gap that it equals, whichever ship it belongs to.
+    """
+    place = {"cmdty": "cmdty", "lo_city_code": "ld_city_decl", "lo_country_code": "ld_country_decl"}
+    search = _search(candidates.bills, candidates.capable(), place)
+    bills = stage(search.with_gaps().withColumnRenamed("gap", "own_gap"))
+    least = bills.groupBy("file", "imo").agg(F.min("own_gap").alias("gap")).drop("imo")
+
+    def by_gap(bills: DataFrame) -> DataFrame:
+        aimed = spread_join(bills, least, "file").where(F.col("own_gap") <= F.col("gap"))
+        return search.at_gaps(aimed).select(MATCH_COLUMNS)
+
+    def by_departure(bills: DataFrame) -> DataFrame:
+        gap = gap_ticks(F.col("date_depart"), F.col("bill_date"))
+        pairs = spread_join(bills, search.departures, search.by)
+        timed = pairs.withColumns({"gap": F.abs(gap), "time_diff": ticks_as_days(gap)})
+        return spread_join(timed, least, ["file", "gap"]).select(MATCH_COLUMNS)
+
+    # Under a stand-in file number, trying every ship's gap on every bill would be quadratic.
+    crowded = duplicate_keys(least, "file").where(F.col("row_count") > CROWDED_FILE_SHIPS)
+    if crowded.isEmpty():
+        return by_gap(bills)
+    return by_gap(spread_join(bills, crowded, "file", "left_anti")).unionByName(
+        by_departure(spread_join(bills, crowded, "file", "left_semi"))
     )
 
 
-def _anywhere(candidates: Candidates) -> Search:
-    return Search(candidates.bills, [], candidates.anywhere(), [])
+def nearest_by_port(candidates: Candidates) -> DataFrame:
+    """The nearest departures from a capable site at the declared customs port."""
+    place = {"cmdty": "cmdty", "port_code": "port_custom"}
+    search = _search(candidates.bills, candidates.capable(), place)
+    return search.nearest_per_file().select(MATCH_COLUMNS)
 
 
-SEARCHES: dict[str, Callable[[Candidates], Search]] = {
-    CITY: _by_city,
-    PORT: _by_port,
-    STATE: _by_state,
-    ANYWHERE: _anywhere,
-}
-
-
-def nearest_departures(candidates: Candidates, *searches: str) -> DataFrame:
-    """Each file's nearest candidates in time under the named searches, told apart by ``search``.
-
-    There is no time limit, and ties and repeats stay. The city search takes the least gap of
-    each ship of a file, and keeps a pair once for every such gap that it equals.
-    """
-    bill_sides, departure_sides = [], []
-    for name in searches:
-        search = SEARCHES[name](candidates)
-        bills = _with_lane(search.bills, name, search.bill_key)
-        bill_sides.append(bills.withColumn("search", F.lit(name)))
-        departure_sides.append(_with_lane(search.departures, name, search.departure_key))
-    stack = partial(DataFrame.unionByName, allowMissingColumns=True)
-    bills = reduce(stack, bill_sides).where(F.isnotnull("file"))
-    departures = reduce(stack, departure_sides).drop("cmdty")
-
-    in_time = (["lane"], "bill_date", "date_depart")
-    reached = stage(with_nearest_gap(bills, departures, *in_time).where(F.isnotnull("gap")))
-    ship = F.when(F.col("search") == CITY, F.col("imo"))
-    least = reached.groupBy("search", "file", ship).agg(F.min("gap").alias("least"))
-    aimed = (
-        spread_join(reached, least.select("search", "file", "least"), ["search", "file"])
-        .where(F.col("gap") <= F.col("least"))
-        .drop("gap")
-        .withColumnRenamed("least", "gap")
+def nearest_by_state(candidates: Candidates) -> DataFrame:
+    """The nearest departures from a capable site in the state of the declared customs port."""
+    states = candidates.inputs.ports.select("code", "state")
+    search = _search(
+        candidates.bills.join(states.toDF("port_custom", "bill_port_state"), "port_custom"),
+        candidates.capable().join(states.toDF("port_code", "port_state"), "port_code"),
+        {"cmdty": "cmdty", "port_state": "bill_port_state"},
     )
-    return join_at_gap(aimed, departures, *in_time).drop("lane")
+    return search.nearest_per_file().select(*MATCH_COLUMNS, "bill_port_state", "port_state")
 
 
-def found_by(nearest: DataFrame, search: str) -> DataFrame:
-    """The rows of one search, with the columns that belong to it."""
-    return nearest.where(F.col("search") == search).select(SEARCH_COLUMNS[search])
+def nearest_anywhere(candidates: Candidates) -> DataFrame:
+    """The nearest departures, whatever their place or commodity."""
+    search = _search(candidates.bills, candidates.anywhere(), {})
+    return search.nearest_per_file().select(*CANDIDATE_COLUMNS, "poi_cmdty", "time_diff")
 
 
-def match_cascade(nearest: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The accepted matches of the wanted commodities, with the ``tier`` that accepted them.
+class Cascade:
+    """Matches the wanted commodities in the declared city, else at its port, else in that state.
 
-    A match in the declared city is taken if it is close enough in time. Only a file whose city
-    match is too far off moves on to its customs port, and failing that to the port's state, where
-    a match counts once for each of the file's far city matches.
+    Only a file whose city match is too far off in time moves on, so the wider searches are run
+    for those few files alone. A file without any city match reaches no tier.
     """
-    tiers = {
-        CITY: _close(CITY, rules.city_days) & _wanted(rules),
-        PORT: _close(PORT, rules.port_days) & _wanted(rules),
-        STATE: _close(STATE, rules.state_days),
-    }
-    far = (F.col("search") == CITY) & _wanted(rules) & ~tiers[CITY]
-    far_files = (
-        nearest.where(far | tiers[PORT])
-        .groupBy("file")
-        .agg(F.count_if(far).alias("far_matches"), F.bool_or(tiers[PORT]).alias("port_accepts"))
-        .where(F.col("far_matches") > 0)
-    )
-    port_accepts = F.col("port_accepts")
-    rescued = (
-        spread_join(nearest.where(tiers[PORT] | tiers[STATE]), far_files, "file")
-        .where(F.col("search") == F.when(port_accepts, PORT).otherwise(STATE))
-        .withColumn("copies", F.when(port_accepts, 1).otherwise(F.col("far_matches")))
-        .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
-    )
-    columns = [*MATCH_COLUMNS, F.col("search").alias("tier")]
-    return nearest.where(tiers[CITY]).select(columns).unionByName(rescued.select(columns))
-
-
-def unmatched_report(nearest: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The wanted city matches that no tier accepted, beside the nearest departure anywhere.
 
-    The worst matches come first. ``nearest`` must hold all four searches.
-    """
-    accepted = match_cascade(nearest, rules).select("file")
-    in_city = found_by(nearest, CITY).where(_wanted(rules) & (F.abs("time_diff") > rules.city_days))
-    elsewhere = found_by(nearest, ANYWHERE).select(
-        "file",
-        F.col("time_diff").alias("new_time_diff"),
-        F.col("poi_depart").alias("new_matched_poi"),
-        F.when(F.abs("time_diff") <= CLOSER_NOTE_DAYS, CLOSER_NOTE).alias("notes"),
-    )
-    unmatched = spread_join(in_city, accepted.distinct(), "file", "left_anti")
-    return (
-        spread_join(unmatched, elsewhere, "file", "left")
-        .select(*MATCH_COLUMNS, "new_time_diff", "new_matched_poi", "notes")
-        .orderBy(F.abs("time_diff").desc(), "file")
-    )
-
-
-def missed_port_matches(nearest: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    def __init__(self, candidates: Candidates, rules: Rules = DEFAULT_RULES):
+        in_city = stage(nearest_by_city(candidates).where(_wanted(rules)))
+        self._by_city = in_city.where(_within(rules.city_days))
+        self._far = in_city.where(~_within(rules.city_days))
+        self._retried = retried = candidates.of_files(self._far)
+        self._by_port, self._by_state = concurrently(
+            in_city.sparkSession,
+            lambda: stage(nearest_by_port(retried).where(_wanted(rules) & _within(rules.port_days))),
+            lambda: stage(nearest_by_state(retried).where(_within(rules.state_days))),
+        )
+
+    def matches(self) -> DataFrame:
+        """The accepted matches with their ``tier``; one by state counts once per far city match."""
+        unrescued = _without_files(self._far.select("file"), self._by_port)
+        city, port, state = (
+            rows.select(*MATCH_COLUMNS, F.lit(tier).alias("tier"))
+            for tier, rows in (
+                ("city", self._by_city),
+                ("port", self._by_port),
+                ("state", spread_join(self._by_state, unrescued, "file")),
+            )
+        )
+        return city.unionByName(port).unionByName(state)
+
+    def unmatched(self) -> DataFrame:
+        """The city matches of files that no tier accepts, worst first, beside the nearest anywhere."""
+        city, port, state = (t.select("file") for t in (self._by_city, self._by_port, self._by_state))
+        unmatched = _without_files(self._far, city.union(port).union(state))
+        elsewhere = nearest_anywhere(self._retried).select(
+            "file",
+            F.col("time_diff").alias("new_time_diff"),
+            F.col("poi_depart").alias("new_matched_poi"),
+            F.when(_within(CLOSER_NOTE_DAYS), CLOSER_NOTE).alias("notes"),
+        )
+        report = spread_join(unmatched, elsewhere, "file")
+        return report.select(*MATCH_COLUMNS, *elsewhere.columns[1:]).orderBy(
+            F.abs("time_diff").desc(), "file"
+        )
+
+
+def missed_port_matches(candidates: Candidates, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Good customs-port matches that the cascade never reaches, for want of any city match."""
-    in_city = found_by(nearest, CITY).select("file").distinct()
-    at_port = nearest.where(_close(PORT, rules.port_days) & _wanted(rules)).select(
+    in_city, at_port = concurrently(
+        candidates.bills.sparkSession,
+        lambda: nearest_by_city(candidates),
+        lambda: nearest_by_port(candidates).where(_wanted(rules) & _within(rules.port_days)),
+    )
+    missed = _without_files(at_port, in_city).select(
         "file",
         "imo",
         "bill_date",
@@ -182,16 +173,28 @@ def missed_port_matches(nearest: DataFrame, rules: Rules = DEFAULT_RULES) -> Dat
         "date_depart",
         "time_diff",
     )
-    return spread_join(at_port, in_city, "file", "left_anti").distinct()
+    return missed.distinct()
+
+
+def _search(bills: DataFrame, departures: DataFrame, place: Mapping[str, str]) -> _Search:
+    """Set up a search in which each departure column in ``place`` must equal that bill column.
+
+    Most departures are from places that no bill of the ship declares. They are shed once here, so
+    that the two passes over the departures stay small.
+    """
+    by = ["pool", *place]
+    asking = bills.select("*", *(F.col(b).alias(d) for d, b in place.items() if b != d))
+    asking = asking.dropna(subset=["file", "bill_date", *by])
+    asked = spread_join(departures, asking.select(by).distinct(), by, "left_semi")
+    return _Search(asking, stage(asked), by)
 
 
-def _with_lane(side: DataFrame, search: str, key: list[str]) -> DataFrame:
-    lane = composite_key(F.col("pool"), F.lit(search), *map(F.col, key))
-    return side.withColumn("lane", lane).drop("pool")
+def _without_files(rows: DataFrame, others: DataFrame) -> DataFrame:
+    return spread_join(rows, others.select("file").distinct(), "file", "left_anti")
 
 
-def _close(search: str, days: int) -> Column:
-    return (F.col("search") == search) & (F.abs("time_diff") <= days)
+def _within(days: int) -> Column:
+    return F.abs("time_diff") <= days
 
 
 def _wanted(rules: Rules) -> Column:

@@ -8,7 +8,6 @@ from cargolink.plans import bills, candidates, cargo, matching, movements, ships
 from cargolink.plans.reconciliation import Reconciliation
 from cargolink.rules import DEFAULT_RULES, Rules
 from cargolink.sources.inputs import BILL_TABLES, MOVEMENT_TABLES, Inputs, read_table
-from cargolink.sources.scratch import stage
 
 # The run time of the ready-made queries, fixed so that their results can be reproduced.
 RUN_TIME = datetime(2025, 1, 1, tzinfo=UTC)
@@ -116,50 +115,50 @@ def assemble_shipments(
 
 def manual_fallback_departures(spark: SparkSession, folder: str) -> DataFrame:
     """The manual departures of bills whose ship has no tracked departure at all."""
-    pools = Reconciliation.from_folder(spark, folder).candidates()
-    return candidates.manual_fallback_departures(pools)
+    return candidates.manual_fallback_departures(_candidates(spark, folder))
 
 
 def open_departures(spark: SparkSession, folder: str) -> DataFrame:
     """The candidate departures of the billed ships, and manual ones where a ship has none."""
-    return candidates.open_departures(Reconciliation.from_folder(spark, folder).candidates())
+    return candidates.open_departures(_candidates(spark, folder))
 
 
 def capable_departures(spark: SparkSession, folder: str) -> DataFrame:
     """The candidate departures from sites that handle the commodity of a bill."""
-    return candidates.capable_departures(Reconciliation.from_folder(spark, folder).candidates())
+    return candidates.capable_departures(_candidates(spark, folder))
 
 
 def departure_candidates(spark: SparkSession, folder: str) -> DataFrame:
     """How many departures could have carried each bill, and how many could load its commodity."""
-    return candidates.departure_candidates(Reconciliation.from_folder(spark, folder).candidates())
+    return candidates.departure_candidates(_candidates(spark, folder))
 
 
 def nearest_by_city(spark: SparkSession, folder: str) -> DataFrame:
     """Each bill's nearest departure in time from a capable site in the declared city."""
-    return _nearest(spark, folder, matching.CITY)
+    return matching.nearest_by_city(_candidates(spark, folder))
 
 
 def nearest_by_port(spark: SparkSession, folder: str) -> DataFrame:
     """Each bill's nearest departure in time from a capable site at the declared customs port."""
-    return _nearest(spark, folder, matching.PORT)
+    return matching.nearest_by_port(_candidates(spark, folder))
 
 
 def nearest_by_state(spark: SparkSession, folder: str) -> DataFrame:
     """Each bill's nearest departure in time from a capable site in the declared port's state."""
-    return _nearest(spark, folder, matching.STATE)
+    return matching.nearest_by_state(_candidates(spark, folder))
 
 
 def nearest_anywhere(spark: SparkSession, folder: str) -> DataFrame:
     """Each bill's nearest departure in time, whatever its place or commodity."""
-    return _nearest(spark, folder, matching.ANYWHERE)
+    return matching.nearest_anywhere(_candidates(spark, folder))
 
 
 def match_cascade(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The most plausible departure of refined products: by city, else by port, else by state."""
-    pools = Reconciliation.from_folder(spark, folder, rules).candidates()
-    nearest = stage(matching.nearest_departures(pools, *matching.CASCADE))
-    return matching.match_cascade(nearest, rules)
+    """The most plausible departure of refined products: by city, else by port, else by state.
+
+    The commodity classes, the three day limits and the loading test are taken from ``rules``.
+    """
+    return matching.Cascade(_candidates(spark, folder, rules), rules).matches()
 
 
 def strict_match_cascade(spark: SparkSession, folder: str) -> DataFrame:
@@ -169,18 +168,15 @@ def strict_match_cascade(spark: SparkSession, folder: str) -> DataFrame:
 
 def unmatched_report(spark: SparkSession, folder: str) -> DataFrame:
     """The bills that no tier of the cascade accepts, worst first."""
-    pools = Reconciliation.from_folder(spark, folder).candidates()
-    nearest = matching.nearest_departures(pools, *matching.CASCADE, matching.ANYWHERE)
-    return matching.unmatched_report(stage(nearest))
+    return matching.Cascade(_candidates(spark, folder)).unmatched()
 
 
 def missed_port_matches(spark: SparkSession, folder: str) -> DataFrame:
     """Good customs-port matches that are lost because the bill has no match in its city."""
-    pools = Reconciliation.from_folder(spark, folder).candidates()
-    nearest = matching.nearest_departures(pools, matching.CITY, matching.PORT)
-    return matching.missed_port_matches(stage(nearest))
+    return matching.missed_port_matches(_candidates(spark, folder))
 
 
-def _nearest(spark: SparkSession, folder: str, search: str) -> DataFrame:
-    pools = Reconciliation.from_folder(spark, folder).candidates()
-    return matching.found_by(matching.nearest_departures(pools, search), search)
+def _candidates(
+    spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES
+) -> candidates.Candidates:
+    return Reconciliation.from_folder(spark, folder, rules).candidates()

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cargolink.plans import matching
+from cargolink.plans.matching import Cascade
 from cargolink.plans.reconciliation import Reconciliation
 from cargolink.quality import audits, profiling, worklists
 from cargolink.sources.inputs import Inputs
@@ -59,8 +59,7 @@ def override_audit(spark: SparkSession, folder: str) -> DataFrame:
 def matcher_agreement(spark: SparkSession, folder: str) -> DataFrame:
     """The date band and the place cascade compared file by file."""
     run = Reconciliation.from_folder(spark, folder)
-    nearest = stage(matching.nearest_departures(run.candidates(), *matching.CASCADE))
-    return audits.matcher_agreement(run.last_departures(), matching.match_cascade(nearest))
+    return audits.matcher_agreement(run.last_departures(), Cascade(run.candidates()).matches())
 
 
 def departures_without_bills(spark: SparkSession, folder: str) -> DataFrame:

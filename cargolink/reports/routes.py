@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cargolink.functions.time import elapsed
+from cargolink.operators.groups import duplicate_keys
 from cargolink.operators.joins import spread_join
 from cargolink.plans.cargo import with_commodity
 from cargolink.plans.movements import draught_rises
@@ -35,8 +36,15 @@ ROUTE_COLUMNS = [
 
 
 def published_shipments(run: Reconciliation, run_time: datetime) -> DataFrame:
-    """The shipments that a first run would publish, for reporting without stored tables."""
-    return publishable(stage(run.snapshot(run_time)), run_time, run.rules)
+    """The shipments that a first run would publish, for reporting without stored tables.
+
+    A file with several identified bills is rejected whatever its voyages. Dropping it first spares
+    the pairing of its bills with each other's voyages, which is huge under a stand-in file number.
+    """
+    bills = run.prepare("bills", "departures", "arrivals").bills
+    rejected = duplicate_keys(bills.where(F.isnotnull("imo")), "file")
+    hopeful = run.of_bills(stage(spread_join(bills, rejected, "file", "left_anti")))
+    return publishable(stage(hopeful.snapshot(run_time)), run_time, run.rules)
 
 
 def with_routes(shipments: DataFrame, inputs: Inputs) -> DataFrame:
