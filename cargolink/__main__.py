@@ -4,10 +4,12 @@ import argparse
 from collections.abc import Sequence
 from datetime import UTC, datetime
 
+from pyspark.sql import SparkSession
+
 from cargolink import Inputs, Rules, SchemaError, run_export, session_builder
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run the job once, and print the size of each output table."""
     parser = argparse.ArgumentParser(
         prog="cargolink", description="Reconcile export bills with ship movements and publish them."
@@ -28,7 +30,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     )
     options = parser.parse_args(argv)
 
-    spark = session_builder().getOrCreate()
+    spark = spark or session_builder().getOrCreate()
     try:
         inputs = Inputs.from_folder(spark, options.input_folder).check()
     except SchemaError as error:

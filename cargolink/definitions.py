@@ -24,6 +24,11 @@ def _used_by(name: str) -> list[str]:
     return [used.strip() for line in _USES.findall(_sources()[name]) for used in line.split(",")]
 
 
+def defined_names() -> set[str]:
+    """The names of all results that have a definition."""
+    return set(_sources())
+
+
 def sql_definition(name: str) -> str:
     """One statement, over views named after the input tables, that computes the result ``name``."""
     needed, pending = {}, [name]

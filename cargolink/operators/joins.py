@@ -5,8 +5,6 @@ threshold, and shuffles it otherwise.
 """
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,12 +26,12 @@ def spread_join(
       already partitioned, as a de-duplicated or aggregated side does.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    salt = left_salt = F.hash(*keys)
-    if how not in ("inner", "left_semi"):
-        complete = reduce(and_, map(F.isnotnull, keys))
-        left_salt = F.when(complete, salt).otherwise(F.hash("*"))
-    salted_left = left.withColumn("_salt", left_salt)
-    return salted_left.join(right.withColumn("_salt", salt), [*keys, "_salt"], how).drop("_salt")
+    complete = " AND ".join(f"`{key}` IS NOT NULL" for key in keys)
+    salt = f"if({complete}, 0, NULL)"
+    left_salt = f"if({complete}, 0, hash(*))" if how in ("left", "left_anti") else salt
+    left = left.withColumn("_salt", F.expr(left_salt))
+    right = right.withColumn("_salt", F.expr(salt))
+    return left.join(right, [*keys, "_salt"], how).drop("_salt")
 
 
 def with_membership(rows: DataFrame, column: str, members: DataFrame, flag: str) -> DataFrame:

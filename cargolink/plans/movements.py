@@ -104,12 +104,9 @@ def loading_departures(inputs: Inputs, rules: Rules = DEFAULT_RULES) -> DataFram
     rose = F.col("draught_depart") > F.col("draught_arrive")
     loaded = rose if rules.strict_loading else F.col("draught_depart") >= F.col("draught_arrive")
     terminal = (F.col("site_type") != LIGHTERING_ZONE) & (F.col("cmdty") != "")
-    at_home = inputs.replace(
-        port_calls=inputs.port_calls.where(loaded),
-        sites=inputs.sites.where(terminal),
-        ports=inputs.ports.where(F.col("country") == rules.home_country),
-    )
-    return _located_calls(at_home, rules).select(
+    calls, sites = inputs.port_calls.where(loaded), inputs.sites.where(terminal)
+    ports = inputs.ports.where(F.col("country") == rules.home_country)
+    return _located_calls(calls, sites, ports, inputs, rules).select(
         "imo",
         "vessel",
         F.col("poi").alias("poi_depart"),
@@ -136,11 +133,9 @@ def foreign_arrivals(inputs: Inputs, rules: Rules = DEFAULT_RULES) -> DataFrame:
 
     ``pc_eligible`` marks the sites that are known not to be lightering zones.
     """
-    abroad = inputs.replace(
-        sites=inputs.sites.join(inputs.site_commodities, "poi", "left_semi"),
-        ports=inputs.ports.where(F.col("country") != rules.home_country),
-    )
-    return _located_calls(abroad, rules).select(
+    sites = inputs.sites.join(inputs.site_commodities, "poi", "left_semi")
+    ports = inputs.ports.where(F.col("country") != rules.home_country)
+    return _located_calls(inputs.port_calls, sites, ports, inputs, rules).select(
         "imo",
         F.col("poi").alias("poi_arrive"),
         "date_arrive",
@@ -148,14 +143,20 @@ def foreign_arrivals(inputs: Inputs, rules: Rules = DEFAULT_RULES) -> DataFrame:
     )
 
 
-def _located_calls(inputs: Inputs, rules: Rules) -> DataFrame:
-    """The cleaned calls with the columns of their ship, site and port.
+def _located_calls(
+    calls: DataFrame, sites: DataFrame, ports: DataFrame, inputs: Inputs, rules: Rules
+) -> DataFrame:
+    """Those ``calls`` that are at the given sites and ports, cleaned, beside ship, site and port.
 
-    Cleaning judges each call alone, so calls at other sites are shed first, before any shuffle.
-    If no watched zone is among the sites, the encounters need not be read at all.
+    Cleaning judges each call alone, so calls elsewhere are shed first, before any shuffle. It
+    still sees every register row of the remaining sites, as another row may make one a watched
+    zone. If none is, the encounters need not be read at all.
     """
-    ports = inputs.ports.withColumnRenamed("code", "port")
-    sites = inputs.sites.join(ports, "port", "left_semi")
-    at_sites = inputs.port_calls.join(sites, "poi", "left_semi")
-    calls = clean_port_calls(inputs.replace(port_calls=at_sites, sites=sites), rules)
-    return spread_join(calls, inputs.vessels, "vessel").join(sites, "poi").join(ports, "port")
+    ports = ports.withColumnRenamed("code", "port")
+    sites = sites.join(ports, "port", "left_semi")
+    narrowed = inputs.replace(
+        port_calls=calls.join(sites, "poi", "left_semi"),
+        sites=inputs.sites.join(sites, "poi", "left_semi"),
+    )
+    cleaned = clean_port_calls(narrowed, rules)
+    return spread_join(cleaned, inputs.vessels, "vessel").join(sites, "poi").join(ports, "port")

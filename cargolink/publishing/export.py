@@ -33,7 +33,7 @@ def read_sorted_snapshot(spark: SparkSession, export_folder: str) -> DataFrame:
     """
     (folder,) = TableSet(spark, export_folder, EXPORT_TABLES).paths("snapshot")
     stored = spark.read.schema(SHIPMENTS).parquet(folder)
-    sort_key = F.struct("bill_date", "file").alias("sort_key")
+    sort_key = F.to_json(F.struct("bill_date", "file")).alias("sort_key")
     placed = stored.select(sort_key, "_metadata.file_name", "_metadata.row_index")
 
     rows_so_far = F.sum("count").over(Window.orderBy("file_name"))

@@ -10,10 +10,24 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StructField
 
-from cargolink.sources.schemas import INPUT_SCHEMAS, TEXT, schema
+from cargolink.sources.schemas import DAY, INPUT_SCHEMAS, TEXT, TIME, schema
 
 NULL = r"\N"
-ESCAPES = {"\b": r"\b", "\t": r"\t", "\n": r"\n", "\v": r"\v", "\f": r"\f", "\r": r"\r"}
+ESCAPES = {
+    "\0": r"\000",
+    "\b": r"\b",
+    "\t": r"\t",
+    "\n": r"\n",
+    "\v": r"\v",
+    "\f": r"\f",
+    "\r": r"\r",
+}
+
+# Spark's casts guess at partial dates and ignore trailing text, so these forms are required.
+ISO_FORMS = {
+    DAY: r"^\d{4}-\d\d-\d\d$",
+    TIME: r"^\d{4}-\d\d-\d\d([ T]\d\d:\d\d(:\d\d(\.\d{1,6})?)?)?$",
+}
 
 # Quoting is switched off, and nothing is trimmed.
 _CSV_OPTIONS = {
@@ -83,6 +97,8 @@ def _converted(table: str, field: StructField) -> Column:
     fits = value.isNotNull()
     if isinstance(field.dataType, DecimalType):
         fits &= value == text.try_cast("decimal(38,20)")
+    elif field.dataType in ISO_FORMS:
+        fits &= text.rlike(ISO_FORMS[field.dataType])
     problem = f"{table}.{field.name}: not a {field.dataType.simpleString()}: "
     failure = F.raise_error(F.concat(F.lit(problem), text))
     return F.when(text.isNull() | fits, value).otherwise(failure).alias(field.name)
