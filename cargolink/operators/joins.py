@@ -27,8 +27,9 @@ def spread_join(
     """
     keys = [on] if isinstance(on, str) else list(on)
     complete = " AND ".join(f"`{key}` IS NOT NULL" for key in keys)
-    salt = f"if({complete}, 0, NULL)"
-    left_salt = f"if({complete}, 0, hash(*))" if how in ("left", "left_anti") else salt
+    # Rows that can match get a zero, written so that the optimiser doesn't fold the key away.
+    salt = f"hash(`{keys[0]}`) & 0"
+    left_salt = f"if({complete}, {salt}, hash(*))" if how in ("left", "left_anti") else salt
     left = left.withColumn("_salt", F.expr(left_salt))
     right = right.withColumn("_salt", F.expr(salt))
     return left.join(right, [*keys, "_salt"], how).drop("_salt")
