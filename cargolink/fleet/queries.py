@@ -36,6 +36,11 @@ def merged_port_stays(spark: SparkSession, folder: str) -> DataFrame:
     return tracks.merged_port_stays(clean_port_calls(Inputs.from_folder(spark, folder)))
 
 
+def shared_transponders(spark: SparkSession, folder: str) -> DataFrame:
+    """The tracking ids that are at two sites at once, as codes shared by several craft are."""
+    return tracks.shared_transponders(stage(merged_port_stays(spark, folder)))
+
+
 def call_encounter_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Every cleaned call with the ship-to-ship meetings that belong to it."""
     inputs = Inputs.from_folder(spark, folder)

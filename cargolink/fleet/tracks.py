@@ -32,6 +32,27 @@ def merged_port_stays(calls: DataFrame, max_gap: timedelta = timedelta(hours=1))
     return stays.withColumnRenamed("spans", "calls")
 
 
+def shared_transponders(stays: DataFrame) -> DataFrame:
+    """The tracking ids that arrive at one site while an earlier stay at another is still open.
+
+    An odd overlap is a missed departure. A high ``overlap_share`` means that several craft send
+    the same code, and that the voyages found for its ship can't be trusted.
+    """
+    busy = {"busy_until": Running(F.max, "date_depart", "<")}
+    arrival = F.col("date_arrive")
+    overlapping = F.count_if(F.col("busy_until") > arrival)
+    return (
+        asof_aggregate(stays, stays, ["vessel"], arrival, arrival, busy)
+        .groupBy("vessel")
+        .agg(
+            F.count("*").alias("stays"),
+            overlapping.alias("overlapping_stays"),
+            (overlapping / F.count("*")).alias("overlap_share"),
+        )
+        .where(F.col("overlapping_stays") > 0)
+    )
+
+
 def call_encounter_counts(
     calls: DataFrame, encounters: DataFrame, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:

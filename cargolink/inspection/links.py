@@ -77,7 +77,8 @@ def corrected_ship_numbers(spark: SparkSession, folder: str) -> DataFrame:
     named = inputs.raw_bills.select("file", spelling_key("vessel").alias("ship_name"))
     filed = spread_join(named, current_ship_names(inputs.filings), "ship_name", "left")
     fixes = of_kind(inputs.overrides, "imo").select("file", "imo")
-    return override_join(filed.select("file", F.col("imo").alias("filed_imo"), "imo"), fixes, "file")
+    numbers = filed.select("file", F.col("imo").alias("filed_imo"), "imo")
+    return override_join(numbers, fixes, "file")
 
 
 def calls_with_encounter(spark: SparkSession, folder: str) -> DataFrame:

@@ -76,7 +76,7 @@ def declared_factors(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def entered_barrels(spark: SparkSession, folder: str) -> DataFrame:
-    """Each bill's day of entry and whole barrels. A plain cast would truncate, so they are rounded."""
+    """Each bill's day of entry and whole barrels, rounded because a plain cast would truncate."""
     return read_table(spark, folder, "raw_bills").select(
         "file",
         F.col("update_time").cast("date").alias("entry_day"),

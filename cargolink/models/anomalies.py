@@ -43,7 +43,8 @@ def score_shipments(routes: DataFrame) -> DataFrame:
         .groupBy("context", "outcome")
         .count()
         .withColumn("share", F.col("count") / F.sum("count").over(alike))
-        .select("context", "outcome", (bits - F.sum(bits * F.col("share")).over(alike)).alias("bits"))
+        .withColumn("bits", bits - F.sum(bits * F.col("share")).over(alike))
+        .select("context", "outcome", "bits")
     )
     excess = F.greatest("bits", F.lit(0)).cast("decimal(8,4)")
     theme = F.substring_index("aspect", ":", 1)

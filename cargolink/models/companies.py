@@ -15,6 +15,9 @@ LEGAL_FORMS = ("BV", "CO", "CORP", "GMBH", "INC", "LIMITED", "LLC", "LP", "LTD",
 ACCENTED = "ÀÁÂÃÄÅÇÈÉÊËÌÍÎÏÑÒÓÔÕÖØÙÚÛÜÝ"
 PLAIN = "AAAAAACEEEEIIIINOOOOOOUUUUY"
 
+# A further line with a number in it is the company's address.
+ADDRESS_LINE = r"[\r\n][^\r\n\d]*\d[^\r\n]*"
+
 # Shorter stems are never taken for typing errors of each other.
 MIN_TYPO_LENGTH = 6
 
@@ -23,7 +26,7 @@ TYPO_RARITY = 2
 
 
 def company_stem(name: Column) -> Column:
-    """A normalised name without accents, punctuation, spaces or a closing legal form."""
+    """A normalised name without its address, accents, punctuation, spaces and legal form."""
     words = F.trim(F.regexp_replace(_plain(name), r"[^\p{L}\p{N}]+", " "))
     bare = F.regexp_replace(words, rf"( ({'|'.join(LEGAL_FORMS)}))+$| ", "")
     return F.coalesce(F.nullif(bare, F.lit("")), name)
@@ -38,7 +41,8 @@ def cluster_companies(names: DataFrame) -> DataFrame:
     """
     names = stage(names.withColumn("stem", company_stem(F.col("spelling"))))
     roots = follow_to_root(_typo_links(names)).select(F.col("node").alias("stem"), "root")
-    members = spread_join(names, roots, "stem", "left").withColumn("root", F.coalesce("root", "stem"))
+    linked = spread_join(names, roots, "stem", "left")
+    members = linked.withColumn("root", F.coalesce("root", "stem"))
     clusters = members.groupBy("root").agg(
         F.min_by("spelling", F.struct(-F.col("mentions"), "spelling")).alias("cluster_name"),
         F.count("*").alias("cluster_spellings"),
@@ -80,4 +84,4 @@ def _typo_links(names: DataFrame) -> DataFrame:
 
 
 def _plain(name: Column) -> Column:
-    return F.regexp_replace(F.translate(name, ACCENTED, PLAIN), r"[\p{M}.]", "")
+    return F.regexp_replace(F.translate(name, ACCENTED, PLAIN), ADDRESS_LINE + r"|[\p{M}.]", "")

@@ -82,7 +82,8 @@ def trigram_join(typed: DataFrame, known: DataFrame, threshold: float) -> DataFr
         size = F.size("grams")
         spare = size - F.ceil(size * share.numerator / share.denominator)
         rarest = F.posexplode(F.slice("grams", 1, (spare + 1).cast("int")))
-        return side.select("text", size, rarest).toDF(name, f"{name}_size", f"{name}_skipped", "key")
+        keys = side.select("text", size, rarest)
+        return keys.toDF(name, f"{name}_size", f"{name}_skipped", "key")
 
     typed_sets, known_sets = sets.where(~F.col("is_known")), sets.where("is_known")
     # From their rarest shared trigram on, two sets can share no more than the shorter remainder.
@@ -96,7 +97,8 @@ def trigram_join(typed: DataFrame, known: DataFrame, threshold: float) -> DataFr
         .distinct()
     )
     for name, side in (("typed", typed_sets), ("known", known_sets)):
-        proposed = spread_join(proposed, side.select("text", "grams").toDF(name, f"{name}_set"), name)
+        whole_sets = side.select("text", "grams").toDF(name, f"{name}_set")
+        proposed = spread_join(proposed, whole_sets, name)
     shared = F.size(F.array_intersect("typed_set", "known_set"))
     sizes = F.size("typed_set") + F.size("known_set")
     return proposed.where(_reaches(shared, sizes, share)).select(

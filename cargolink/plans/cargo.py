@@ -91,7 +91,7 @@ def classify_commodity(bills: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def _with_factor(rows: DataFrame, catalog: DataFrame, rules: Rules) -> DataFrame:
-    """Add ``t_to_b`` by ``kind`` and ``code``. Unknown, it is 0 for products and null for crudes."""
+    """Add ``t_to_b`` by ``kind`` and ``code``; if unknown, 0 for a product and null for a crude."""
     products = of_kind(catalog, "product").select("kind", "code", "t_to_b")
     crudes = crude_factors(catalog, rules).select(F.lit("crude").alias("kind"), "code", "t_to_b")
     factored = rows.join(products.unionByName(crudes).distinct(), ["kind", "code"], "left")

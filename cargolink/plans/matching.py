@@ -119,9 +119,10 @@ class Cascade:
         self._by_city = in_city.where(_within(rules.city_days))
         self._far = in_city.where(~_within(rules.city_days))
         self._retried = retried = candidates.of_files(self._far)
+        good_at_port = _wanted(rules) & _within(rules.port_days)
         self._by_port, self._by_state = concurrently(
             in_city.sparkSession,
-            lambda: stage(nearest_by_port(retried).where(_wanted(rules) & _within(rules.port_days))),
+            lambda: stage(nearest_by_port(retried).where(good_at_port)),
             lambda: stage(nearest_by_state(retried).where(_within(rules.state_days))),
         )
 
@@ -139,8 +140,9 @@ class Cascade:
         return city.unionByName(port).unionByName(state)
 
     def unmatched(self) -> DataFrame:
-        """The city matches of files that no tier accepts, worst first, beside the nearest anywhere."""
-        city, port, state = (t.select("file") for t in (self._by_city, self._by_port, self._by_state))
+        """The city matches that no tier accepts, worst first, beside the nearest anywhere."""
+        tiers = self._by_city, self._by_port, self._by_state
+        city, port, state = (tier.select("file") for tier in tiers)
         unmatched = _without_files(self._far, city.union(port).union(state))
         elsewhere = nearest_anywhere(self._retried).select(
             "file",

@@ -122,7 +122,7 @@ def loading_departures(inputs: Inputs, rules: Rules = DEFAULT_RULES) -> DataFram
 
 
 def draught_rises(departures: DataFrame) -> DataFrame:
-    """Each departure of a known ship and time once, with its greatest ``draught_rise`` in metres."""
+    """Each departure of a known ship and time once, with its greatest ``draught_rise``."""
     key = ["imo", "poi_depart", "date_depart"]
     rise = F.max(F.col("draught_depart") - F.col("draught_arrive"))
     return departures.dropna(subset=key).groupBy(key).agg(rise.alias("draught_rise"))

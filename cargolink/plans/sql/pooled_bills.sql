@@ -1,4 +1,4 @@
--- Each classified bill with the pool of its candidates: its ship's if that departs, else its file's.
+-- Each bill with the pool of its candidates: its ship's if that ever departs, else its file's.
 -- uses: numbered_classes, loading_departures
 SELECT bill_id, cmdty,
     if(imo IN (SELECT imo FROM loading_departures), imo || ' ship', file || ' file') AS pool

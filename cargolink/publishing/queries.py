@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cargolink.plans.queries import RUN_TIME
 from cargolink.plans.reconciliation import Reconciliation
-from cargolink.publishing import accounting
+from cargolink.publishing import accounting, previews
 from cargolink.publishing.export import read_sorted_snapshot, write_sorted_snapshot
 from cargolink.publishing.job import ExportRun, run_export
 from cargolink.sources.inputs import Inputs
@@ -49,10 +49,15 @@ def quarantine_dates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def export_shipments_restart(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored files after a refresh that stopped between its writes and was started anew."""
+    """The stored files after a refresh that stopped between its writes and was started anew.
+
+    The stopped attempt writes two of the three tables. Readers go on seeing the earlier run until
+    the new attempt, which knows nothing but the output folder, has committed all three.
+    """
     earlier = _backdated(Inputs.from_folder(spark, folder))
     with scratch_scope(spark):
         stopped = ExportRun(Reconciliation.from_folder(spark, folder), earlier, RUN_TIME)
+        stopped.write_shipments()
         stopped.write_quarantine()
     return accounting.stored_files(run_export(spark, folder, earlier.root, RUN_TIME))
 
@@ -106,6 +111,11 @@ def duplicate_files(spark: SparkSession, folder: str) -> DataFrame:
     return accounting.duplicate_files(stage(snapshot))
 
 
+def recoverable_shipments(spark: SparkSession, folder: str) -> DataFrame:
+    """The shipments that rejected files would give if only their latest version counted."""
+    return previews.recoverable_shipments(Reconciliation.from_folder(spark, folder), RUN_TIME)
+
+
 def bill_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     """For every raw file, whether a run publishes it, or why not."""
     run = Reconciliation.from_folder(spark, folder)

@@ -2,5 +2,5 @@
 SELECT *
 FROM offered
 WHERE file IS NOT NULL AND imo IS NOT NULL
-QUALIFY count(*) OVER (PARTITION BY file) = 1
-    AND bill_date BETWEEN update_time_arr::DATE - to_years(5) AND update_time_arr::DATE + to_years(5)
+QUALIFY count(*) OVER (PARTITION BY file) = 1 AND bill_date
+    BETWEEN update_time_arr::DATE - to_years(5) AND update_time_arr::DATE + to_years(5)

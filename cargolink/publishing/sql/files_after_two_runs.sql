@@ -4,7 +4,8 @@ second_delta AS ({{delta_rows}}),
 contents AS (
     SELECT 'shipments' AS table_name, file, update_time_arr FROM ({{merged_rows}})
     UNION ALL
-    SELECT 'vessel_alerts', file, NULL FROM second_delta JOIN raw_bills USING (file) WHERE imo IS NULL
+    SELECT 'vessel_alerts', file, NULL
+    FROM second_delta JOIN raw_bills USING (file) WHERE imo IS NULL
     UNION ALL
     SELECT 'quarantine', file, update_time_arr
     FROM (WITH offered AS (FROM earlier UNION ALL FROM second_delta) FROM ({{misdated_rows}}))

@@ -16,7 +16,9 @@ differences AS (
 )
 SELECT file, CASE side WHEN 1 THEN 'insert' WHEN -1 THEN 'delete' ELSE 'update' END AS change_kind,
     changed_columns, bbls_change
-FROM (SELECT file, sum(side) AS side, sum(side * bbls)::BIGINT AS bbls_change FROM sides GROUP BY file)
+FROM (
+    SELECT file, sum(side) AS side, sum(side * bbls)::BIGINT AS bbls_change FROM sides GROUP BY file
+)
 LEFT JOIN (
     SELECT file, string_agg(name, ',' ORDER BY name) AS changed_columns
     FROM differences

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 from cargolink.functions.time import midnight
 from cargolink.operators.joins import spread_join
 from cargolink.operators.running import Running
-from cargolink.operators.temporal import asof_aggregate, with_surrounding_days
+from cargolink.operators.temporal import asof_aggregate, with_latest_in_band, with_surrounding_days
 from cargolink.plans.movements import draught_rises
 from cargolink.plans.voyages import DEPARTURE, SAME_DEPARTURE
 from cargolink.rules import DEFAULT_RULES, Rules
 from cargolink.sources.inputs import of_kind
+from cargolink.sources.scratch import stage
 
 BAND_WIDTHS = (1, 2, 4, 7, 14, 30)
 
@@ -122,6 +123,38 @@ def matcher_agreement(last: DataFrame, cascade: DataFrame) -> DataFrame:
     )
 
 
+def suggest_bill_dates(
+    bills: DataFrame, departures: DataFrame, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """A date for each bill whose own is missing or far from every departure of its ship.
+
+    Bills are entered within days of sailing, and the time of entry is not typed by hand. The
+    suggestion is therefore the day of the ship's last departure before the bill was entered.
+    """
+    columns = ["file", "imo", "bill_date", "update_time"]
+    banded = with_latest_in_band(
+        bills.select(columns),
+        departures,
+        ["imo"],
+        "bill_date",
+        "date_depart",
+        rules.departure_band_days,
+    )
+    unmatched = banded.where(F.isnull("date_depart")).dropna(subset=["file", "imo"])
+    before_entry = {"sailed": Running(F.max, "date_depart", "<=")}
+    probed = asof_aggregate(
+        stage(unmatched.select(columns).distinct()),
+        departures,
+        ["imo"],
+        F.col("update_time"),
+        F.col("date_depart"),
+        before_entry,
+    )
+    return probed.where(F.isnotnull("sailed")).select(
+        *columns, F.col("sailed").cast("date").alias("suggested_date")
+    )
+
+
 def departures_without_bills(
     bills: DataFrame, departures: DataFrame, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:

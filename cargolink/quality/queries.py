@@ -62,6 +62,12 @@ def matcher_agreement(spark: SparkSession, folder: str) -> DataFrame:
     return audits.matcher_agreement(run.last_departures(), Cascade(run.candidates()).matches())
 
 
+def suggest_bill_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """A likely date for each bill whose own date leads to no departure."""
+    run = Reconciliation.from_folder(spark, folder).prepare("bills", "departures")
+    return audits.suggest_bill_dates(run.bills, run.departures)
+
+
 def departures_without_bills(spark: SparkSession, folder: str) -> DataFrame:
     """The loadings at home terminals for which no bill is dated nearby."""
     run = Reconciliation.from_folder(spark, folder).prepare("bills", "departures")

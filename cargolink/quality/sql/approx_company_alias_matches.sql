@@ -4,7 +4,8 @@ WITH known AS (SELECT DISTINCT spelling FROM known_spellings WHERE kind = 'compa
 grams AS (
     SELECT *, count(*) OVER (PARTITION BY spelling) AS size
     FROM (
-        SELECT DISTINCT spelling, substr(spelling, unnest(range(1, length(spelling) - 1)), 3) AS gram
+        SELECT DISTINCT spelling,
+            substr(spelling, unnest(range(1, length(spelling) - 1)), 3) AS gram
         FROM (SELECT spelling FROM typed_texts WHERE lookup_name = 'company' UNION FROM known)
     )
 )

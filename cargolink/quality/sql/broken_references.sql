@@ -3,9 +3,11 @@ SELECT link, missing_value, count(*) AS row_count
 FROM (
     SELECT 'port_calls.vessel', vessel::VARCHAR FROM port_calls ANTI JOIN vessels USING (vessel)
     UNION ALL
-    SELECT 'encounters.vessel1', vessel1::VARCHAR FROM encounters ANTI JOIN vessels ON vessel = vessel1
+    SELECT 'encounters.vessel1', vessel1::VARCHAR
+    FROM encounters ANTI JOIN vessels ON vessel = vessel1
     UNION ALL
-    SELECT 'encounters.vessel2', vessel2::VARCHAR FROM encounters ANTI JOIN vessels ON vessel = vessel2
+    SELECT 'encounters.vessel2', vessel2::VARCHAR
+    FROM encounters ANTI JOIN vessels ON vessel = vessel2
     UNION ALL
     SELECT 'port_calls.poi', poi::VARCHAR FROM port_calls ANTI JOIN sites USING (poi)
     UNION ALL

@@ -1,5 +1,6 @@
 -- The profile of every input table.
-SELECT 'raw_bills' AS table_name, * FROM (WITH profiled AS (FROM raw_bills) FROM ({{table_profile}}))
+SELECT 'raw_bills' AS table_name, *
+FROM (WITH profiled AS (FROM raw_bills) FROM ({{table_profile}}))
 UNION ALL
 SELECT 'filings', * FROM (WITH profiled AS (FROM filings) FROM ({{table_profile}}))
 UNION ALL
@@ -21,4 +22,5 @@ SELECT 'sites', * FROM (WITH profiled AS (FROM sites) FROM ({{table_profile}}))
 UNION ALL
 SELECT 'ports', * FROM (WITH profiled AS (FROM ports) FROM ({{table_profile}}))
 UNION ALL
-SELECT 'site_commodities', * FROM (WITH profiled AS (FROM site_commodities) FROM ({{table_profile}}))
+SELECT 'site_commodities', *
+FROM (WITH profiled AS (FROM site_commodities) FROM ({{table_profile}}))

@@ -28,7 +28,7 @@ LOOKUPS = {"vessel": "ship", **ALIAS_LOOKUPS}
 
 
 def typed_texts(raw_bills: DataFrame, fields: Sequence[str], *keep: str) -> DataFrame:
-    """One row per bill and field, with ``field_name``, ``lookup_name`` and normalised ``spelling``."""
+    """One row per bill and field: its ``field_name``, ``lookup_name`` and ``spelling`` key."""
     entries = (
         F.struct(
             F.lit(field).alias("field_name"),
@@ -146,8 +146,9 @@ def quantity_conflicts(
     decimal multiplication, so a ratio exactly on one is never flagged.
     """
     barrels, implied = F.col("bbls"), F.col("weight_mt") * F.col("t_to_b")
-    declared = inputs.raw_bills.where((barrels > 0) & (F.col("weight_mt") > 0))
-    factored = with_grade_entry(declared.select("file", "grade", "bbls", "weight_mt"), inputs, rules)
+    bills = inputs.raw_bills.select("file", "grade", "bbls", "weight_mt")
+    declared = bills.where((barrels > 0) & (F.col("weight_mt") > 0))
+    factored = with_grade_entry(declared, inputs, rules)
     in_proportion = barrels.between(implied * F.lit(lowest), implied * F.lit(highest))
     return (
         factored.where((F.col("t_to_b") > 0) & ~in_proportion)

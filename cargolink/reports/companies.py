@@ -26,7 +26,7 @@ def takeover_chains(aliases: DataFrame) -> DataFrame:
 
 
 def company_top_parents(bills: DataFrame, chains: DataFrame) -> DataFrame:
-    """Each shipper's bills and barrels with its ultimate parent; null if its owners form a cycle."""
+    """Each shipper's bills and barrels with its ultimate parent, which a cycle leaves null."""
     shippers = (
         bills.where(F.col("shipper") != "")
         .groupBy("shipper")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cargolink.plans.queries import RUN_TIME, clean_port_calls, normalize_bills
 from cargolink.plans.reconciliation import Reconciliation
+from cargolink.publishing.previews import published_shipments
 from cargolink.reports import companies, routes, sketches, trade
 from cargolink.sources.inputs import read_table
 
@@ -11,7 +12,7 @@ from cargolink.sources.inputs import read_table
 def routed_shipments(spark: SparkSession, folder: str) -> DataFrame:
     """The published shipments with all their own columns and those of their routes."""
     run = Reconciliation.from_folder(spark, folder)
-    return routes.with_routes(routes.published_shipments(run, RUN_TIME), run.inputs)
+    return routes.with_routes(published_shipments(run, RUN_TIME), run.inputs)
 
 
 def shipment_routes(spark: SparkSession, folder: str) -> DataFrame:
@@ -22,7 +23,7 @@ def shipment_routes(spark: SparkSession, folder: str) -> DataFrame:
 def voyage_cargo(spark: SparkSession, folder: str) -> DataFrame:
     """The published cargo of each departure, beside the rise in the ship's draught."""
     run = Reconciliation.from_folder(spark, folder)
-    return routes.voyage_cargo(routes.published_shipments(run, RUN_TIME), run.departures)
+    return routes.voyage_cargo(published_shipments(run, RUN_TIME), run.departures)
 
 
 def monthly_export_volumes(spark: SparkSession, folder: str) -> DataFrame:
@@ -50,6 +51,12 @@ def cargo_on_water(spark: SparkSession, folder: str) -> DataFrame:
     return trade.cargo_on_water(routed_shipments(spark, folder))
 
 
+def unlisted_site_commodities(spark: SparkSession, folder: str) -> DataFrame:
+    """The sites at which published cargo moved although they aren't listed for its class."""
+    listed = read_table(spark, folder, "site_commodities")
+    return routes.unlisted_site_commodities(routed_shipments(spark, folder), listed)
+
+
 def company_top_parents(spark: SparkSession, folder: str) -> DataFrame:
     """Each shipper with its ultimate parent company."""
     chains = companies.takeover_chains(read_table(spark, folder, "aliases"))

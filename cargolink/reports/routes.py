@@ -1,18 +1,15 @@
 """The published shipments with their routes: the base table of the trade reports."""
 
-from datetime import datetime, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cargolink.functions.time import elapsed
-from cargolink.operators.groups import duplicate_keys
 from cargolink.operators.joins import spread_join
 from cargolink.plans.cargo import with_commodity
 from cargolink.plans.movements import draught_rises
-from cargolink.plans.reconciliation import Reconciliation
 from cargolink.plans.voyages import DEPARTURE
-from cargolink.publishing.delta import publishable
 from cargolink.sources.inputs import Inputs
 from cargolink.sources.scratch import stage
 
@@ -35,18 +32,6 @@ ROUTE_COLUMNS = [
 ]
 
 
-def published_shipments(run: Reconciliation, run_time: datetime) -> DataFrame:
-    """The shipments that a first run would publish, for reporting without stored tables.
-
-    A file with several identified bills is rejected whatever its voyages. Dropping it first spares
-    the pairing of its bills with each other's voyages, which is huge under a stand-in file number.
-    """
-    bills = run.prepare("bills", "departures", "arrivals").bills
-    rejected = duplicate_keys(bills.where(F.isnotnull("imo")), "file")
-    hopeful = run.of_bills(stage(spread_join(bills, rejected, "file", "left_anti")))
-    return publishable(stage(hopeful.snapshot(run_time)), run_time, run.rules)
-
-
 def with_routes(shipments: DataFrame, inputs: Inputs) -> DataFrame:
     """Add the ports at both ends, state, country of arrival, commodity class and days in transit.
 
@@ -85,6 +70,28 @@ def voyage_cargo(shipments: DataFrame, departures: DataFrame) -> DataFrame:
     return spread_join(totals, draught_rises(departures), voyage, "left")
 
 
+def unlisted_site_commodities(routes: DataFrame, site_commodities: DataFrame) -> DataFrame:
+    """The sites that shipments of a class left from or reached, though not listed for that class.
+
+    The place cascade passes over a site that isn't listed, so a busy entry here is worth adding.
+    """
+    ends = (
+        F.struct(F.col(site).alias("poi"), F.lit(end).alias("voyage_end"))
+        for end, site in (("departure", "poi_depart"), ("arrival", "poi_arrive"))
+    )
+    return (
+        routes.select(F.inline(F.array(*ends)), "cmdty", "imo", "bbls")
+        .dropna(subset=["poi", "cmdty"])
+        .join(site_commodities, ["poi", "cmdty"], "left_anti")
+        .groupBy("poi", "cmdty", "voyage_end")
+        .agg(
+            F.count("*").alias("shipments"),
+            F.count_distinct("imo").alias("ships"),
+            F.sum("bbls").alias("bbls"),
+        )
+    )
+
+
 def _least(table: DataFrame, key: str, *values: str) -> DataFrame:
     filled = (F.when(F.col(name).cast("string") != "", F.col(name)) for name in values)
     return table.groupBy(key).agg(*(F.min(value).alias(n) for value, n in zip(filled, values)))

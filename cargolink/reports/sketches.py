@@ -24,7 +24,9 @@ def ships_per_site(calls: DataFrame) -> DataFrame:
     monthly = (
         calls.dropna(subset=["vessel", "poi", "date_arrive"])
         .groupBy("poi", month_start(F.col("date_arrive")).alias("month"))
-        .agg(F.count("*").alias("calls"), F.hll_sketch_agg("vessel", SHIP_SKETCH_BITS).alias("seen"))
+        .agg(
+            F.count("*").alias("calls"), F.hll_sketch_agg("vessel", SHIP_SKETCH_BITS).alias("seen")
+        )
     )
     return (
         monthly.withColumn("call_month", F.explode(F.array("month", F.lit(None))))
@@ -57,7 +59,8 @@ def frequent_trades(bills: DataFrame, share: float = 0.001) -> DataFrame:
     from a frequent-items sketch that overcounts by less than a quarter of ``share``.
     """
     trade = F.to_json(F.array("shipper", "consignee"))
-    leaders = F.call_function("approx_top_k", trade, F.lit(ceil(2 / share)), F.lit(ceil(16 / share)))
+    returned, tracked = F.lit(ceil(2 / share)), F.lit(ceil(16 / share))
+    leaders = F.call_function("approx_top_k", trade, returned, tracked)
     counted = (
         bills.where((F.col("shipper") != "") & (F.col("consignee") != ""))
         .agg(leaders.alias("leaders"), F.count("*").alias("total"))

@@ -6,7 +6,9 @@ SELECT file, imo, bill_date, shipper, dis_country_decl, bbls, weight_mt, date_de
     (SELECT min(port) FROM sites WHERE poi = poi_arrive) AS arrive_port,
     (SELECT min(nullif(lo_country_code, '')) FROM sites WHERE poi = poi_arrive) AS arrive_country,
     (
-        SELECT min(nullif(cmdty, '')) FROM classify_commodity c WHERE c.file = s.file AND c.imo = s.imo
+        SELECT min(nullif(cmdty, ''))
+        FROM classify_commodity c
+        WHERE c.file = s.file AND c.imo = s.imo
     ) AS cmdty,
     (epoch_us(date_arrive) - epoch_us(date_depart)) / 86400e6 AS transit_days
 FROM (

@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cargolink.functions.time import MICROSECOND, month_start
-from cargolink.operators.joins import spread_join
 from cargolink.operators.running import Running, with_running
 from cargolink.sources.scratch import stage
 

@@ -1,6 +1,7 @@
-"""Jobs on a stream of raw bills. The other inputs are read once, when a job is started."""
+"""Jobs on a stream of raw bills. The other inputs are fixed for the life of a job object."""
 
 from datetime import datetime
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from cargolink.operators.groups import best_per_key
 from cargolink.plans.bills import normalize_bills
 from cargolink.plans.reconciliation import Reconciliation
 from cargolink.plans.ships import current_ship_names
-from cargolink.publishing.delta import publishable
+from cargolink.publishing.previews import shipments_of
 from cargolink.rules import DEFAULT_RULES, Rules
 from cargolink.sources.inputs import Inputs, of_kind
 from cargolink.sources.schemas import BILLS, INPUT_SCHEMAS, SHIPMENTS, TEXT, TIME, WHOLE, schema
@@ -24,9 +25,12 @@ class NormalizedBills(StreamJob):
 
     tables = {"bills": Table(BILLS)}
 
+    @cached_property
+    def _ship_names(self) -> DataFrame:
+        return stage(current_ship_names(self.inputs.filings, self.rules))
+
     def transform(self, stream: DataFrame) -> DataFrame:
-        names = stage(current_ship_names(self.inputs.filings, self.rules))
-        return normalize_bills(self.inputs.replace(raw_bills=stream), self.rules, names)
+        return normalize_bills(self.inputs.replace(raw_bills=stream), self.rules, self._ship_names)
 
     def apply(self, batch: DataFrame, stored: TableSet, change: Change) -> None:
         change.append("bills", batch)
@@ -51,9 +55,8 @@ class PublishedShipments(NormalizedBills):
     def apply(self, batch: DataFrame, stored: TableSet, change: Change) -> None:
         new = batch.where(F.isnotnull("file"))
         files = new.select("file").distinct()
-        bills = stage(stored.read("bills", only=files).unionByName(new))
-        snapshot = stage(self._movements.of_bills(bills).snapshot(self.run_time))
-        change.upsert("shipments", publishable(snapshot, self.run_time, self.rules), remove=files)
+        bills = stored.read("bills", only=files).unionByName(new)
+        change.upsert("shipments", shipments_of(self._movements, bills, self.run_time), files)
         change.append("bills", new)
 
 

@@ -2,13 +2,14 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cargolink.operators.joins import without_rows
 from cargolink.operators.temporal import asof_forward_join
 from cargolink.plans import movements
 from cargolink.plans.voyages import ARRIVAL, DEPARTURE
 from cargolink.session import concurrently
-from cargolink.sources.schemas import DAY, INPUT_SCHEMAS, TIME, WHOLE, schema
+from cargolink.sources.schemas import DAY, INPUT_SCHEMAS, TIME, VOYAGE, WHOLE, schema
 from cargolink.sources.scratch import stage
 from cargolink.sources.tables import Change, Table, TableSet
 from cargolink.streaming.job import StreamJob
@@ -98,10 +99,7 @@ class VoyageArrivals(StreamJob):
     """
 
     tables = {
-        "voyages": Table(
-            schema(imo=WHOLE, poi_depart=WHOLE, date_depart=TIME, poi_arrive=WHOLE, date_arrive=TIME),
-            VOYAGE_KEY,
-        ),
+        "voyages": Table(StructType([*schema(imo=WHOLE), *VOYAGE]), VOYAGE_KEY),
         "arrivals": Table(schema(imo=WHOLE, poi_arrive=WHOLE, date_arrive=TIME)),
     }
 

@@ -16,7 +16,7 @@ from cargolink.sources.schemas import INPUT_SCHEMAS
 at = datetime.fromisoformat
 day = date.fromisoformat
 
-# Home terminals 1 and 2 share a port, 3 shares their state and 4 lies in another; 8 and 9 are abroad.
+# Terminals 1 and 2 share a port, 3 shares their state, 4 lies in another; 8 and 9 are abroad.
 PLACES = {
     "ports": [
         (10, "NORTH BAY", "UNITED STATES", "TX"),

@@ -27,7 +27,7 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
 
 
 def in_order(rows) -> list[tuple]:
-    """Rows sorted with nulls first; floats decide last, as they may differ in their final digits."""
+    """Rows sorted with nulls first; floats decide last, as their final digits may differ."""
 
     def key(row):
         cells = [(value is not None, value) for value in row]

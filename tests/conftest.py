@@ -22,7 +22,8 @@ def spark(tmp_path_factory):
         .config("spark.driver.memory", "8g")
         # The tests run thousands of tiny jobs, which the optimising compiler only slows down.
         .config(
-            "spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+            "spark.driver.extraJavaOptions",
+            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         )
         .config("spark.sql.ui.retainedExecutions", "50")
         .config("spark.ui.enabled", "false")

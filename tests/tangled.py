@@ -23,7 +23,7 @@ EDGE_DATES = ["2019-09-30", "2019-10-01", "2019-12-31", "2020-01-01", "2030-01-0
 
 SHIP_NAMES = "ALDER BIRCH CEDAR DOGWOOD ELM FIR GINKGO HAZEL IROKO JUNIPER KAURI LÄRCHE".split()
 COMPANIES = ["Acme Fuels", "ACME FUELS LTD", "Borealis Trading", "Corvus Oil", "Delta Refining"]
-UNKNOWN_TEXTS = ["", "TO ORDER", "acme fuels\t", "BOREALIS TRADINGS", "Corvus Oil", 'a"b\\c\n']
+UNKNOWN_TEXTS = ["", "TO ORDER", "acme fuels\t", "BOREALIS TRADINGS", "Corvus\u00a0Oil", 'a"b\\c\n']
 
 
 def tangled_tables(seed: int) -> dict[str, list[tuple]]:
@@ -57,8 +57,9 @@ def tangled_tables(seed: int) -> dict[str, list[tuple]]:
         calls.append((ship, site, arrive, depart, pick([8, 9]), pick([8, 9, 10, 10])))
         if rng.random() < 0.1:
             calls.append((ship, pick(HOME_SITES + FOREIGN_SITES + [99]), arrive, depart, 8, 10))
+    margins = [timedelta(seconds=seconds) for seconds in (-3601, -3600, 3600, 3601)]
     encounters = [
-        (ship, pick([*SHIPS, 77]), pick(times) + timedelta(seconds=pick([-3601, -3600, 3600, 3601])))
+        (ship, pick([*SHIPS, 77]), pick(times) + pick(margins))
         for ship, _, *times in (row[:4] for row in rng.sample(calls, 220))
     ]
     bills = [
@@ -108,9 +109,9 @@ def tangled_tables(seed: int) -> dict[str, list[tuple]]:
 
 def _spoiled(table: str, rows: list[tuple], rng: random.Random) -> list[tuple]:
     """The rows with a few values blanked and a few rows repeated, shuffled."""
-    columns = INPUT_SCHEMAS[table].names
+    fixed = [name == "kind" for name in INPUT_SCHEMAS[table].names]
     rows = [
-        tuple(v if column == "kind" or rng.random() > 0.03 else None for column, v in zip(columns, row))
+        tuple(value if keep or rng.random() > 0.03 else None for keep, value in zip(fixed, row))
         for row in rows
     ]
     rows += rng.sample(rows, len(rows) // 15)

@@ -142,7 +142,8 @@ def test_a_crude_code_beats_a_product_code(spark, crudes, expected):
 def test_normalising_loses_no_bill_and_keeps_versions_apart(spark):
     raw = [bill("A ", 1, grade=" Diesel "), bill("A ", 1, grade=" diesel"), bill("A ", 2), {}]
     bills = normalize_bills(inputs_of(spark, **fleet(2), **LOOKUPS, raw_bills=raw))
-    assert rows_of(bills.select("file", "imo", "grade", "description", "port_custom", "weight_mt")) == [
+    columns = ["file", "imo", "grade", "description", "port_custom", "weight_mt"]
+    assert rows_of(bills.select(columns)) == [
         (None, None, "", None, None, 0),
         ("A ", 1, "DS01", " DIESEL", 10, 100),
         ("A ", 2, "DS01", "DIESEL", 10, 100),

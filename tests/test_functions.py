@@ -12,9 +12,9 @@ def evaluate(spark, schema, rows, expression):
 
 
 def test_spelling_key_trims_only_plain_spaces(spark):
-    typed = [("  mv Ñandú ",), ("\tx ",), ("",), (None,)]
+    typed = [("  mv Ñandú ",), ("\tx\u00a0",), ("",), (None,)]
     keys = evaluate(spark, "s string", typed, text.spelling_key("s"))
-    assert keys == ["MV ÑANDÚ", "\tX ", "", None]
+    assert keys == ["MV ÑANDÚ", "\tX\u00a0", "", None]
 
 
 def test_composite_key_keeps_parts_apart(spark):
@@ -26,7 +26,8 @@ def test_composite_key_keeps_parts_apart(spark):
 
 def test_trigrams_are_a_set_and_need_three_characters(spark):
     texts = [("ABABA",), ("AB",), ("",), (None,)]
-    assert evaluate(spark, "s string", texts, text.trigrams(F.col("s"))) == [["ABA", "BAB"], [], [], []]
+    found = evaluate(spark, "s string", texts, text.trigrams(F.col("s")))
+    assert found == [["ABA", "BAB"], [], [], []]
 
 
 def test_gaps_round_half_away_from_zero(spark):
@@ -42,7 +43,8 @@ def test_gaps_round_half_away_from_zero(spark):
     }
     rows = [(at("2024-03-01") + timedelta(seconds=seconds), "2024-03-01") for seconds in expected]
     gap = time.ticks_as_days(time.gap_ticks(F.col("t"), F.col("d")))
-    assert evaluate(spark, "t timestamp_ntz, d date", rows, gap) == [*map(Decimal, expected.values())]
+    gaps = evaluate(spark, "t timestamp_ntz, d date", rows, gap)
+    assert gaps == [Decimal(days) for days in expected.values()]
 
 
 def test_times_ignore_the_daylight_saving_of_the_session(spark):

@@ -23,6 +23,7 @@ CASES = {
     "manual": [],
     "manual unused": [(1, 300, 0)],
 }
+MANUAL_FILES = ["manual", "manual unused"]
 
 
 @pytest.fixture(scope="module")
@@ -39,7 +40,7 @@ def candidates(spark):
         **fleet(len(CASES)),
         port_calls=calls,
         raw_bills=[bill(file, ship) for ship, file in enumerate(CASES, 1)],
-        overrides=[(file, "departure", None, 1, "2024-06-16") for file in ("manual", "manual unused")],
+        overrides=[(name, "departure", None, 1, "2024-06-16") for name in MANUAL_FILES],
     )
     return Reconciliation(inputs).candidates()
 

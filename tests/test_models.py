@@ -14,7 +14,8 @@ from cargolink.models import anomalies, companies, departures, grades, voyages
 from cargolink.operators.groups import best_per_key
 from cargolink.plans.cargo import grade_dictionary
 from cargolink.plans.voyages import DEPARTURE, SAME_DEPARTURE, manual_departures
-from cargolink.reports.routes import published_shipments, voyage_cargo, with_routes
+from cargolink.publishing.previews import published_shipments
+from cargolink.reports.routes import voyage_cargo, with_routes
 from cargolink.sources.scratch import stage
 from tests.builders import at, frame, inputs_of
 from tests.comparison import assert_same, rows_of
@@ -92,7 +93,8 @@ def test_evident_descriptions_get_their_grade(run):
         evident = {
             meant
             for spelling, meant in spellings
-            if spelling in text or len(set(spelling) ^ set(text)) <= 2 and edit_distance(spelling, text) == 1
+            if spelling in text
+            or (len(set(spelling) ^ set(text)) <= 2 and edit_distance(spelling, text) == 1)
         }
         if len(evident) == 1:
             hits.append(evident == {code})
@@ -152,6 +154,7 @@ def test_spellings_of_one_company_cluster_and_companies_stay_apart(spark):
             "DEVMELSIL ENERYG",
             "DEVMELSL ENERGY LTD",
             "DEVMELSIL ENERGY LLX",
+            "DEVMELSIL ENERGY LLC\r\nUNIT 5, QUAY 2",
         ],
         "DEVMELSIL FUELS": ["DEVMELSIL FUELS CO"],
         "DEVMELSIN ENERGY": [],

@@ -51,7 +51,8 @@ def prepared_run(spark, folder, rows, run_day, rules=Rules()) -> ExportRun:
 
 
 def stamps(table):
-    return [(file, str(stamp.date())) for file, stamp in rows_of(table.select("file", AUDIT_COLUMN))]
+    stamped = rows_of(table.select("file", AUDIT_COLUMN))
+    return [(file, str(stamp.date())) for file, stamp in stamped]
 
 
 @pytest.fixture(scope="module")

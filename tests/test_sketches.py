@@ -48,9 +48,10 @@ def test_frequent_trades(spark):
     trades = Counter({(f"S{n}", f"C{n}"): 1 for n in range(80_000)})
     trades.update({("A", 'B","'): 5000, ("B", "A"): 90, ("A", "A"): 42, ("A", ""): 9000})
     total = trades.total() - 9000
-    found = rows_of(sketches.frequent_trades(frame(spark, "shipper string, consignee string", trades.elements())))
+    bills = frame(spark, "shipper string, consignee string", trades.elements())
+    found = rows_of(sketches.frequent_trades(bills))
     assert [row[:2] for row in found] == [("A", 'B","'), ("B", "A")]
-    assert all(abs(bills - trades[a, b]) <= 0.0005 * total for a, b, bills in found)
+    assert all(abs(count - trades[a, b]) <= 0.0005 * total for a, b, count in found)
 
 
 def test_no_bills_give_no_trades(spark):

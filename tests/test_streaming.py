@@ -45,12 +45,14 @@ def test_a_bill_that_comes_again_is_stored_once(spark, deliver, output):
 
 
 def test_a_second_version_withdraws_a_published_file(spark, deliver, output):
-    inputs = inputs_of(spark, **PLACES, **LOOKUPS, **fleet(1), port_calls=[call(1, 2, "2024-06-16")])
+    calls = [call(1, 2, "2024-06-16")]
+    inputs = inputs_of(spark, **PLACES, **LOOKUPS, **fleet(1), port_calls=calls)
     job = bills.PublishedShipments(inputs, output, at("2025-01-01"))
     first = deliver(job, raw_bills=[bill(file, 1) for file in ("absent", "repeated", "revised")])
     assert first.count() == 3
-    second = deliver(job, raw_bills=[bill("repeated", 1), bill("revised", 1, bbls=1), bill("new", 1)])
-    assert rows_of(second.select("file", "poi_depart")) == [("absent", 2), ("new", 2), ("repeated", 2)]
+    later = [bill("repeated", 1), bill("revised", 1, bbls=1), bill("new", 1)]
+    second = deliver(job, raw_bills=later).select("file", "poi_depart")
+    assert rows_of(second) == [("absent", 2), ("new", 2), ("repeated", 2)]
 
 
 def test_a_late_older_version_never_replaces_a_newer_one(spark, deliver, output):
@@ -60,7 +62,8 @@ def test_a_late_older_version_never_replaces_a_newer_one(spark, deliver, output)
     job = bills.LatestBills(inputs_of(spark), output)
     deliver(job, raw_bills=[version("A", 2, "2024-02-01"), version("B", 1, None), bill(None, 1)])
     late = [version("A", 1, "2024-01-01"), version("A", 2, "2024-02-01")]
-    stored = deliver(job, raw_bills=[*late, version("A", 3, "2024-02-01"), version("B", 2, "2020-01-01")])
+    late += [version("A", 3, "2024-02-01"), version("B", 2, "2020-01-01")]
+    stored = deliver(job, raw_bills=late)
     assert rows_of(stored.select("file", "bbls")) == [("A", 2), ("A", 3), ("B", 2)]
 
 
@@ -111,7 +114,8 @@ def test_a_late_call_counts_once_for_its_own_day(spark, deliver, output):
 def test_a_late_call_opens_a_voyage_or_corrects_its_arrival(spark, deliver, output):
     job = movements.VoyageArrivals(inputs_of(spark, **PLACES, **fleet(3)), output)
     sailed, early, late = "2024-05-01", "2024-05-10", "2024-05-20"
-    deliver(job, port_calls=[call(1, 1, sailed), call(1, 9, late), call(2, 9, late), call(3, 1, sailed)])
+    on_time = [call(1, 1, sailed), call(1, 9, late), call(2, 9, late), call(3, 1, sailed)]
+    deliver(job, port_calls=on_time)
     voyages = deliver(job, port_calls=[call(1, 9, early), call(1, 8, early), call(2, 1, sailed)])
     assert rows_of(voyages) == [
         (1, 1, at(sailed), 8, at(early)),

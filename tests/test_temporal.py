@@ -108,8 +108,8 @@ def test_latest_in_band(spark, rows, events):
         near = [t for t in times_of(events, key) if day and abs(t - start_of(day)) < timedelta(2)]
         return max(near, default=None)
 
-    asking = frame(spark, "key int, day date", rows)
-    result = temporal.with_latest_in_band(asking, event_frame(spark, events), ["key"], "day", "t", 2)
+    asking, answering = frame(spark, "key int, day date", rows), event_frame(spark, events)
+    result = temporal.with_latest_in_band(asking, answering, ["key"], "day", "t", 2)
     assert rows_of(result) == in_order((*row, latest(*row)) for row in rows)
 
 

@@ -3,6 +3,7 @@
 import pytest
 
 from cargolink import Reconciliation
+from cargolink.sources.schemas import VOYAGE
 from tests.builders import LOOKUPS, PLACES, at, bill, call, fleet, inputs_of
 from tests.comparison import rows_of
 
@@ -51,11 +52,9 @@ EXPECTED = {
 
 @pytest.fixture(scope="module")
 def voyages(spark):
-    inputs = inputs_of(
-        spark, **PLACES, **LOOKUPS, **fleet(5), port_calls=CALLS, raw_bills=BILLS, overrides=OVERRIDES
-    )
-    snapshot = Reconciliation(inputs).snapshot(at("2025-01-01"))
-    return rows_of(snapshot.select("file", "poi_depart", "date_depart", "poi_arrive", "date_arrive"))
+    facts = {"port_calls": CALLS, "raw_bills": BILLS, "overrides": OVERRIDES}
+    inputs = inputs_of(spark, **PLACES, **LOOKUPS, **fleet(5), **facts)
+    return rows_of(Reconciliation(inputs).snapshot(at("2025-01-01")).select("file", *VOYAGE.names))
 
 
 @pytest.mark.parametrize("case", EXPECTED)
