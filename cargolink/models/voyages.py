@@ -6,7 +6,7 @@ departed from then on, using only what is known when a ship sails.
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cargolink.functions.text import composite_key
@@ -119,10 +119,8 @@ def _destination_evidence(finished: DataFrame) -> DataFrame:
     """Log odds by ``hint`` and ``country``, as decimals so that sums don't depend on row order."""
     seen = _hints(finished).groupBy("hint", "trust", "arrive_country").count()
     countries = finished.groupBy("arrive_country").agg(F.count("*").alias("arrivals"))
-    # The unpartitioned window sees one row per country.
-    shares = countries.withColumn(
-        "share", F.col("arrivals") / F.sum("arrivals").over(Window.partitionBy())
-    )
+    total = finished.agg(F.count("*")).scalar()
+    shares = countries.withColumn("share", F.col("arrivals") / total)
     lift = F.col("trust") * F.log1p(F.col("count") / (PRIOR_STRENGTH * F.col("share")))
     evidence = F.coalesce(lift, F.log("share")).cast("decimal(8,4)").alias("evidence")
     return stage(

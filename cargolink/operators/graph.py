@@ -68,6 +68,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def earliest_reach(sources: DataFrame, contacts: DataFrame, by: Sequence[str]) -> DataFrame:
     """When something that spreads through timed contacts first reaches each node.
 
+    Each pass follows the contacts of the nodes whose time has just improved, so there are as many
+    passes as the longest chain of contacts that matters has links.
+
     Args:
         sources: ``node`` has it from ``time`` on; one row per node.
         contacts: ``node`` passes it to ``other`` at ``time``, if it has it by then.
@@ -77,11 +80,11 @@ def earliest_reach(sources: DataFrame, contacts: DataFrame, by: Sequence[str]) -
         ``by``, ``node`` and the earliest ``time``, for the nodes that are reached.
     """
     key = [*by, "node"]
-    reached = stage(sources.select(*key, "time", F.lit(True).alias("improved")))
+    reached = frontier = stage(sources.select(*key, "time"))
     waiting = stage(contacts.withColumnRenamed("time", "contact_time"))
-    while not reached.where("improved").isEmpty():
+    while not frontier.isEmpty():
         passed_on = (
-            spread_join(waiting, reached.where("improved"), key)
+            spread_join(waiting, frontier, key)
             .where(F.col("time") <= F.col("contact_time"))
             .select(*by, F.col("other").alias("node"), F.col("contact_time").alias("offered"))
         )
@@ -94,6 +97,8 @@ def earliest_reach(sources: DataFrame, contacts: DataFrame, by: Sequence[str]) -
                 (~F.least(known, offered).eqNullSafe(known)).alias("improved"),
             )
         )
+        # As a table of its own, a small frontier is broadcast and the contacts stay where they are.
+        frontier = stage(reached.where("improved"))
     return reached.drop("improved")
 
 

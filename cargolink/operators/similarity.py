@@ -40,7 +40,7 @@ def edit_distance_join(typed: DataFrame, known: DataFrame, max_edits: int) -> Da
         _segment_keys(known.where(~short), "known", max_edits, 0)
     )
     return (
-        spread_join(typed_keys, known_keys, "key")
+        _join_keys(typed_keys, known_keys)
         .select("typed", "known", F.levenshtein("typed", "known", max_edits).alias("edits"))
         .where(F.col("edits") >= 0)
         .distinct()
@@ -91,7 +91,7 @@ def trigram_join(typed: DataFrame, known: DataFrame, threshold: float) -> DataFr
         F.col("typed_size") - F.col("typed_skipped"), F.col("known_size") - F.col("known_skipped")
     )
     proposed = (
-        spread_join(rare_keys(typed_sets, "typed"), rare_keys(known_sets, "known"), "key")
+        _join_keys(rare_keys(typed_sets, "typed"), rare_keys(known_sets, "known"))
         .where(_reaches(at_best, F.col("typed_size") + F.col("known_size"), share))
         .select("typed", "known")
         .distinct()
@@ -106,6 +106,11 @@ def trigram_join(typed: DataFrame, known: DataFrame, threshold: float) -> DataFr
     )
 
 
+def _join_keys(typed_keys: DataFrame, known_keys: DataFrame) -> DataFrame:
+    """Always by shuffle: Spark takes the keys for no larger than their texts, and may broadcast."""
+    return spread_join(typed_keys, known_keys.hint("merge"), "key")
+
+
 def _reaches(shared: Column, sizes: Column, share: Fraction) -> Column:
     return shared * share.denominator >= (sizes - shared) * share.numerator
 

@@ -57,14 +57,20 @@ def publishable(delta: DataFrame, run_time: datetime, rules: Rules = DEFAULT_RUL
 
 
 def upsert_shipments(
-    retained: DataFrame, delta: DataFrame, run_time: datetime, rules: Rules = DEFAULT_RULES
+    stored: DataFrame,
+    differing: DataFrame,
+    delta: DataFrame,
+    run_time: datetime,
+    rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
-    """The shipments after a run.
+    """The stored shipments without their stale files, and with the publishable rows of the delta.
 
-    Any delta row with a ship displaces its file, so a file that has become ambiguous is withdrawn
-    and not replaced.
+    Any delta row with a ship displaces its file as well, so a file that has become ambiguous is
+    withdrawn and not replaced.
     """
-    untouched = _by_file(retained, delta.where(F.isnotnull("imo")), "left_anti")
+    stale = differing.where("stale").select("file")
+    displaced = delta.where(F.isnotnull("imo")).select("file")
+    untouched = _by_file(stored, stale.union(displaced).distinct(), "left_anti")
     return untouched.unionByName(publishable(delta, run_time, rules))
 
 
@@ -83,6 +89,4 @@ def quarantine_dates(
 
 
 def _by_file(shipments: DataFrame, files: DataFrame, how: str) -> DataFrame:
-    return spread_join(shipments, files.select("file").distinct(), "file", how).select(
-        SHIPMENTS.names
-    )
+    return spread_join(shipments, files.select("file"), "file", how).select(SHIPMENTS.names)

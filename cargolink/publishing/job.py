@@ -50,54 +50,54 @@ def run_export(
     """
     if isinstance(inputs, str):
         inputs = Inputs.from_folder(spark, inputs)
-    run = ExportRun(Reconciliation(inputs, rules), open_outputs(spark, output_folder), run_time)
-    if run.before.label == run.label:
-        log.warning("The %s is already in %s; nothing to do", run.label, output_folder)
-        return run.before
+    reconciliation = Reconciliation(inputs, rules)
+    before = open_outputs(spark, output_folder)
+    if before.label == _label(run_time):
+        log.warning("The %s is already in %s; nothing to do", before.label, output_folder)
+        return before
     with scratch_scope(spark):
-        return run.execute()
+        return ExportRun(reconciliation, before, run_time).execute()
 
 
 class ExportRun:
-    """One run against the output tables ``before``, step by step."""
+    """One run against the output tables ``before``. Creating it computes, but publishes nothing.
+
+    Attributes:
+        changed: The delta: all snapshot rows of the files that are new or differ.
+    """
 
     def __init__(self, reconciliation: Reconciliation, before: TableSet, run_time: datetime):
         self.reconciliation = reconciliation
         self.before = before
         self.run_time = run_time
-        self.label = f"run of {as_utc(run_time).isoformat()}"
         self._rules = reconciliation.rules
         self._change = before.begin()
+        self._stored = before.read("shipments")
+        self._snapshot = stage(reconciliation.snapshot(run_time))
+        if before.version:
+            self.changed = stage(delta.changed_shipments(self._snapshot, self._differing))
+        else:
+            self.changed = self._snapshot.where(F.isnotnull("file"))
 
     @cached_property
-    def snapshot(self) -> DataFrame:
-        """Every bill with its voyage, as of this run."""
-        return stage(self.reconciliation.snapshot(self.run_time))
-
-    @cached_property
-    def differing(self) -> DataFrame:
-        """The files on which the snapshot and the stored shipments disagree."""
-        return stage(delta.differing_files(self.before.read("shipments"), self.snapshot))
-
-    @cached_property
-    def changed(self) -> DataFrame:
-        """The delta. On a first run there is nothing to compare with, and every file is new."""
-        if not self.before.version:
-            return self.snapshot.where(F.isnotnull("file"))
-        return delta.changed_shipments(self.snapshot, self.differing)
+    def _differing(self) -> DataFrame:
+        return stage(delta.differing_files(self._stored, self._snapshot))
 
     def retired(self) -> DataFrame:
         """The stored shipments that this run deletes as out of date."""
-        return delta.retired_shipments(self.before.read("shipments"), self.differing)
+        return delta.retired_shipments(self._stored, self._differing)
 
     def retained(self) -> DataFrame:
         """The stored shipments that are not out of date."""
-        stored = self.before.read("shipments")
-        return delta.retained_shipments(stored, self.differing) if self.before.version else stored
+        return delta.retained_shipments(self._stored, self._differing)
 
     def shipments(self) -> DataFrame:
-        """The shipments table as this run leaves it."""
-        return delta.upsert_shipments(self.retained(), self.changed, self.run_time, self._rules)
+        """The shipments table as this run leaves it. A first run has nothing to compare with."""
+        if not self.before.version:
+            return delta.publishable(self.changed, self.run_time, self._rules)
+        return delta.upsert_shipments(
+            self._stored, self._differing, self.changed, self.run_time, self._rules
+        )
 
     def write_shipments(self) -> None:
         """Write the new shipments table."""
@@ -117,7 +117,10 @@ class ExportRun:
 
     def execute(self) -> TableSet:
         """Write all three tables, then make them visible together."""
-        self.changed
         writes = self.write_shipments, self.write_alerts, self.write_quarantine
         concurrently(self.before.spark, *writes)
-        return self._change.commit(self.label)
+        return self._change.commit(_label(self.run_time))
+
+
+def _label(run_time: datetime) -> str:
+    return f"run of {as_utc(run_time).isoformat()}"

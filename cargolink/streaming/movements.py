@@ -1,10 +1,12 @@
 """Jobs on streams of port calls and encounters."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cargolink.operators.joins import without_rows
+from cargolink.operators.joins import delete_where, spread_join, without_rows
 from cargolink.operators.temporal import asof_forward_join
 from cargolink.plans import movements
 from cargolink.plans.voyages import ARRIVAL, DEPARTURE
@@ -50,7 +52,10 @@ class ConfirmedLightering(StreamJob):
             stored.read("confirmed_calls", only=ships),
             CALLS.names,
         )
-        evidence = stored.read("meetings", only=ships).unionByName(meetings)
+        # The stored meetings have been tried on the stored calls, so only new calls need them.
+        opens = F.min(F.col("date_arrive") - F.lit(self.rules.encounter_margin))
+        since = calls.groupBy("vessel").agg(opens.alias("since"))
+        evidence = _not_before(stored.read("meetings"), "date_start", since).unionByName(meetings)
         confirmed = movements.confirmed_calls(stage(waiting), evidence, self.rules)
         concurrently(
             stored.spark,
@@ -94,8 +99,9 @@ class DailyDepartures(StreamJob):
 class VoyageArrivals(StreamJob):
     """Opens a voyage at each loading departure, and closes it with the first arrival abroad.
 
-    A late call may open an old voyage or put an earlier arrival in place of one already found, so
-    a batch looks again at all voyages of the ships it mentions, and writes those that changed.
+    A late call may open an old voyage or put an earlier arrival in place of one already found. A
+    batch therefore looks again at the voyages that had not ended before its earliest news of their
+    ship, and writes those that changed.
     """
 
     tables = {
@@ -106,7 +112,7 @@ class VoyageArrivals(StreamJob):
     def apply(self, batch: DataFrame, stored: TableSet, change: Change) -> None:
         inputs = self.inputs.replace(port_calls=batch)
 
-        def received(step, columns: list[str]) -> DataFrame:
+        def received(step: Callable[..., DataFrame], columns: list[str]) -> DataFrame:
             return stage(step(inputs, self.rules).select("imo", *columns).dropna())
 
         departures, arrivals = concurrently(
@@ -114,19 +120,27 @@ class VoyageArrivals(StreamJob):
             lambda: received(movements.loading_departures, DEPARTURE),
             lambda: received(movements.foreign_arrivals, ARRIVAL),
         )
-        ships = departures.select("imo").union(arrivals.select("imo"))
+        news = departures.select("imo", "date_depart").union(arrivals.select("imo", "date_arrive"))
+        since = news.groupBy("imo").agg(F.min("date_depart").alias("since"))
         calls_abroad = (
-            stored.read("arrivals", only=ships)
+            _not_before(stored.read("arrivals"), "date_arrive", since)
             .unionByName(arrivals)
             .groupBy("imo", "date_arrive")
             .agg(F.min("poi_arrive").alias("poi_arrive"))
         )
+        of_ships = stored.read("voyages", only=since.select("imo"))
         known, stops = concurrently(
             stored.spark,
-            lambda: stage(stored.read("voyages", only=ships)),
+            lambda: stage(_not_before(of_ships, "date_arrive", since)),
             lambda: stage(calls_abroad),
         )
         sailings = known.select(*VOYAGE_KEY).union(departures).distinct()
         voyages = asof_forward_join(sailings, stops, ["imo"], "date_depart", "date_arrive")
         change.upsert("voyages", without_rows(voyages, known, known.columns))
         change.append("arrivals", arrivals)
+
+
+def _not_before(history: DataFrame, time: str, since: DataFrame) -> DataFrame:
+    """The rows of the ships in ``since``, without those whose ``time`` is before that ship's."""
+    of_ships = spread_join(history, since, since.columns[0])
+    return delete_where(of_ships, F.col(time) < F.col("since")).select(history.columns)

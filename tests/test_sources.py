@@ -101,8 +101,8 @@ def test_upserts_and_appends_survive_compaction(spark, tmp_path, monkeypatch):
 
 def test_an_extract_loses_nothing(spark, tmp_path):
     # Deliberately awkward texts, made up for this test.
-    texts = [None, "", " a ", "\\N", "\\", "\\\\n", "a\tb\r\nc\n", '"', '""', "#x", "\x00", "\ufeffé"]
-    texts += ["e\u0301\u00a0\u2028\x85", "\b\f\v", "null", "x" * 70_000]
+    texts = [None, "", " a ", "\\N", "\\", "\\\\n", "a\tb\r\nc\n", '"', '""']
+    texts += ["#x", "\x00", "\ufeffé", "e\u0301\u00a0\u2028\x85", "\b\f\v", "null", "x" * 70_000]
     rows = [(text, "0001-01-01", *[text] * 8) for text in texts] + [()] * 2
     rows += [{"bbls": "-999999999999.999999", "update_time": "2024-03-10 02:30:00.000001"}]
     rows += [{"weight_mt": "0.000001", "bbls": 0, "bill_date": "9999-12-31"}]
