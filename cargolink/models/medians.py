@@ -29,30 +29,35 @@ class GroupMedians:
         cls, rows: DataFrame, target: Column, levels: Sequence[Sequence[str]], min_rows: int
     ) -> "GroupMedians":
         """Learn every group of at least ``min_rows`` rows, and the median of all rows."""
-        groups = F.array(*(_group(columns) for columns in [*levels, []]))
+        groups = (
+            F.struct(F.lit(level).alias("level"), _group(columns).alias("_group"))
+            for level, columns in enumerate([*levels, []])
+        )
         medians = (
-            rows.select(F.explode(groups).alias("_group"), target.cast("double").alias("target"))
+            rows.select(F.inline(F.array(*groups)), target.cast("double").alias("target"))
             .dropna()
-            .groupBy("_group")
+            .groupBy("level", "_group")
             .agg(
                 F.percentile_approx("target", 0.5, MEDIAN_ACCURACY).alias("_median"),
                 F.count("*").alias("rows"),
             )
-            .where((F.col("rows") >= min_rows) | (F.col("_group") == _group([])))
+            .where((F.col("rows") >= min_rows) | (F.col("level") == len(levels)))
         )
-        return cls(levels, stage(medians.drop("rows")))
+        return cls(levels, stage(medians))
 
     def predict(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the prediction as column ``name``; it is null only if nothing was learned."""
         rows = rows.withColumn(name, F.lit(None).cast("double"))
-        for columns in self.levels:
-            found = spread_join(
-                rows.withColumn("_group", _group(columns)), self.medians, "_group", "left"
-            )
+        for level, columns in enumerate(self.levels):
+            grouped = rows.withColumn("_group", _group(columns))
+            found = spread_join(grouped, self._level(level), "_group", "left")
             rows = found.withColumn(name, F.coalesce(name, "_median")).drop("_group", "_median")
-        overall = self.medians.where(F.col("_group") == _group([])).agg(F.max("_median"))
+        overall = self._level(len(self.levels)).agg(F.max("_median"))
         return rows.withColumn(name, F.coalesce(name, overall.scalar()))
 
+    def _level(self, level: int) -> DataFrame:
+        return self.medians.where(F.col("level") == level).select("_group", "_median")
+
 
 def _group(columns: Sequence[str]) -> Column:
-    return composite_key(*map(F.col, columns), F.lit(",".join(columns)))
+    return composite_key(*map(F.col, columns)) if columns else F.lit("")

@@ -6,10 +6,9 @@ departed from then on, using only what is known when a ship sails.
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cargolink.functions.text import composite_key
 from cargolink.functions.time import stored_time
 from cargolink.models.medians import GroupMedians
 from cargolink.operators.joins import spread_join
@@ -67,8 +66,8 @@ def predict_transit_days(routes: DataFrame, split: datetime) -> DataFrame:
 def predict_arrival_country(routes: DataFrame, split: datetime) -> DataFrame:
     """The country where each later shipment will really arrive, by weighted naive Bayes.
 
-    Each hint multiplies the odds of the countries that it was seen with. The model is a table of
-    those factors, since there is a hint for every ship.
+    Each hint multiplies the odds of the countries that it was seen with. The model is a table,
+    since there is a hint for every ship; each row holds at most one factor per country.
     """
     routes = _with_hints(routes)
     cutoff = stored_time(split)
@@ -77,14 +76,29 @@ def predict_arrival_country(routes: DataFrame, split: datetime) -> DataFrame:
         & (F.col("date_depart") < cutoff)
         & (F.col("date_arrive") < cutoff)
     )
+    countries = finished.groupBy("arrive_country").agg(F.count("*").alias("arrivals"))
+    total = finished.agg(F.count("*")).scalar()
+    shares = stage(countries.withColumn("share", F.col("arrivals") / total))
+
     later = routes.where(F.col("date_depart") >= cutoff)
-    scores = (
-        spread_join(_hints(later), _destination_evidence(finished), "hint", "left")
-        .groupBy("file", "arrive_country", "country")
-        .agg(F.sum("evidence").alias("score"))
+    for hint, trust in DESTINATION_HINTS.items():
+        lift = trust * F.log1p(F.col("count") / (PRIOR_STRENGTH * F.col("share")))
+        by_country = F.map_from_entries(F.collect_list(F.struct("arrive_country", lift)))
+        seen = finished.groupBy(hint, "arrive_country").count().join(shares, "arrive_country")
+        lifts = seen.groupBy(hint).agg(by_country.alias(f"{hint}_lifts"))
+        later = spread_join(later, lifts, hint, "left")
+
+    def scored(option: Column) -> Column:
+        country = option["arrive_country"]
+        lifts = (F.try_element_at(f"{hint}_lifts", country) for hint in DESTINATION_HINTS)
+        log_odds = F.log(option["share"]) + sum(map(F.zeroifnull, lifts))
+        return F.struct(log_odds.alias("log_odds"), country.alias("country"))
+
+    options = shares.agg(F.collect_list(F.struct("arrive_country", "share"))).scalar()
+    likeliest = F.array_max(F.transform("options", scored))["country"]
+    return later.withColumn("options", options).select(
+        "file", "arrive_country", likeliest.alias("predicted_country")
     )
-    best = F.max_by("country", F.struct("score", "country")).alias("predicted_country")
-    return scores.groupBy("file", "arrive_country").agg(best)
 
 
 def _with_hints(routes: DataFrame) -> DataFrame:
@@ -102,29 +116,3 @@ def _with_hints(routes: DataFrame) -> DataFrame:
             "transit_days",
         )
     )
-
-
-def _hints(routes: DataFrame) -> DataFrame:
-    """One row per shipment and hint. The empty hint, which has no ``trust``, fits them all."""
-    hints = [
-        F.struct(composite_key(F.col(name), F.lit(name)).alias("hint"), F.lit(trust).alias("trust"))
-        for name, trust in DESTINATION_HINTS.items()
-    ]
-    always = F.struct(F.lit("").alias("hint"), F.lit(None).cast("double").alias("trust"))
-    rows = routes.select("file", "arrive_country", F.inline(F.array(always, *hints)))
-    return rows.where(F.isnotnull("hint"))
-
-
-def _destination_evidence(finished: DataFrame) -> DataFrame:
-    """Log odds by ``hint`` and ``country``, as decimals so that sums don't depend on row order."""
-    seen = _hints(finished).groupBy("hint", "trust", "arrive_country").count()
-    countries = finished.groupBy("arrive_country").agg(F.count("*").alias("arrivals"))
-    total = finished.agg(F.count("*")).scalar()
-    shares = countries.withColumn("share", F.col("arrivals") / total)
-    lift = F.col("trust") * F.log1p(F.col("count") / (PRIOR_STRENGTH * F.col("share")))
-    evidence = F.coalesce(lift, F.log("share")).cast("decimal(8,4)").alias("evidence")
-    return stage(
-        seen.join(shares, "arrive_country").select(
-            "hint", F.col("arrive_country").alias("country"), evidence
-        )
-    )

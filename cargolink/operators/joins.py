@@ -26,10 +26,12 @@ def spread_join(
       already partitioned, as a de-duplicated or aggregated side does.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    complete = " AND ".join(f"`{key}` IS NOT NULL" for key in keys)
     # Rows that can match get a zero, written so that the optimiser doesn't fold the key away.
-    salt = f"hash(`{keys[0]}`) & 0"
-    left_salt = f"if({complete}, {salt}, hash(*))" if how in ("left", "left_anti") else salt
+    salt = left_salt = f"hash(`{keys[0]}`) & 0"
+    if how in ("left", "left_anti"):
+        complete = " AND ".join(f"`{key}` IS NOT NULL" for key in keys)
+        hashable = ", ".join(f"`{name}`" for name, kind in left.dtypes if "map<" not in kind)
+        left_salt = f"if({complete}, {salt}, hash({hashable}))"
     left = left.withColumn("_salt", F.expr(left_salt))
     right = right.withColumn("_salt", F.expr(salt))
     return left.join(right, [*keys, "_salt"], how).drop("_salt")

@@ -41,8 +41,11 @@ def with_running(
             out only if the positions of a key are few by nature, as calendar days are.
         keep: Which points to return; by default all. The others still count in the measures.
     """
-    seeds = {name: F.col(measure.value) for name, measure in measures.items()}
-    seeded = points.withColumns({**seeds, "_keep": F.lit(True) if keep is None else keep})
+    seeded = points.select(
+        *(name for name in points.columns if name not in measures),
+        (F.lit(True) if keep is None else keep).alias("_keep"),
+        *(F.col(measure.value).alias(name) for name, measure in measures.items()),
+    )
     if slice_of is None:
         return _scan(seeded, by, position, measures).where("_keep").drop("_keep")
 

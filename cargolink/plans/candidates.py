@@ -45,15 +45,18 @@ class Candidates:
         files = rows.select("file").distinct()
         return replace(self, bills=stage(spread_join(self.bills, files, "file", "left_semi")))
 
+    def departures(self) -> DataFrame:
+        """The tracked and the manual departures."""
+        return self.tracked.unionByName(self.manual.drop("poi_cmdty"))
+
     def anywhere(self) -> DataFrame:
-        """All departures, with ``poi_cmdty``: the classes that the site register gives the site."""
+        """The departures with ``poi_cmdty``: the classes that the site register gives the site."""
         sites = self.inputs.sites.select("poi", "cmdty").toDF("poi_depart", "poi_cmdty")
         return self.manual.unionByName(self.tracked.join(sites, "poi_depart"))
 
-    def capable(self) -> DataFrame:
-        """The departures, once for each ``cmdty`` and ``loadunl`` that their site is listed for."""
-        handled = self.inputs.site_commodities.withColumnRenamed("poi", "poi_depart")
-        return self.tracked.unionByName(self.manual.drop("poi_cmdty")).join(handled, "poi_depart")
+    def handled(self) -> DataFrame:
+        """What each ``poi_depart`` is listed for: a ``cmdty``, and ``loadunl``, never tested."""
+        return self.inputs.site_commodities.withColumnRenamed("poi", "poi_depart")
 
 
 def pool_candidates(classified: DataFrame, departures: DataFrame, inputs: Inputs) -> Candidates:
@@ -85,16 +88,18 @@ def open_departures(candidates: Candidates) -> DataFrame:
 def capable_departures(candidates: Candidates) -> DataFrame:
     """The candidates whose site handles the commodity of a bill in their ``pool``."""
     wanted = candidates.bills.select("pool", "cmdty").distinct()
-    offered = spread_join(candidates.capable(), wanted, wanted.columns, "left_semi")
-    return offered.select("pool", *DEPARTURE_COLUMNS, "cmdty", "loadunl")
+    offered = spread_join(candidates.departures(), wanted, "pool")
+    capable = offered.join(candidates.handled(), ["poi_depart", "cmdty"])
+    return capable.select("pool", *DEPARTURE_COLUMNS, "cmdty", "loadunl")
 
 
 def departure_candidates(candidates: Candidates) -> DataFrame:
     """For each bill, how many dated candidates it has, and how many could load its commodity."""
     dated = F.count("date_depart")
-    departures = candidates.tracked.unionByName(candidates.manual.drop("poi_cmdty"))
+    departures = candidates.departures()
+    capable = departures.join(candidates.handled(), "poi_depart")
     per_pool = departures.groupBy("pool").agg(dated.alias("candidates"))
-    per_class = candidates.capable().groupBy("pool", "cmdty").agg(dated.alias("capable_candidates"))
+    per_class = capable.groupBy("pool", "cmdty").agg(dated.alias("capable_candidates"))
 
     columns = ["file", "imo", "bill_date", "grade", "cmdty"]
     counts = ["candidates", "capable_candidates"]

@@ -17,7 +17,7 @@ from cargolink.functions.time import gap_ticks, ticks_as_days
 from cargolink.operators.groups import best_per_key, duplicate_keys
 from cargolink.operators.joins import spread_join
 from cargolink.operators.temporal import join_at_gap, with_nearest_gap
-from cargolink.plans.candidates import CANDIDATE_COLUMNS, Candidates
+from cargolink.plans.candidates import CANDIDATE_COLUMNS, Candidates, open_departures
 from cargolink.rules import DEFAULT_RULES, Rules
 from cargolink.session import concurrently
 from cargolink.sources.scratch import stage
@@ -59,8 +59,8 @@ def nearest_by_city(candidates: Candidates) -> DataFrame:
     Unlike the other searches, this one finds the least gap of each ship on a file, and keeps a
     pair once for every such gap that it equals, whichever ship it belongs to.
     """
-    place = {"cmdty": "cmdty", "lo_city_code": "ld_city_decl", "lo_country_code": "ld_country_decl"}
-    search = _search(candidates.bills, candidates.capable(), place)
+    place = {"lo_city_code": "ld_city_decl", "lo_country_code": "ld_country_decl"}
+    search = _search_at(place, candidates.bills, candidates.departures(), candidates.handled())
     bills = stage(search.with_gaps().withColumnRenamed("gap", "own_gap"))
     least = bills.groupBy("file", "imo").agg(F.min("own_gap").alias("gap")).drop("imo")
 
@@ -85,25 +85,26 @@ def nearest_by_city(candidates: Candidates) -> DataFrame:
 
 def nearest_by_port(candidates: Candidates) -> DataFrame:
     """The nearest departures from a capable site at the declared customs port."""
-    place = {"cmdty": "cmdty", "port_code": "port_custom"}
-    search = _search(candidates.bills, candidates.capable(), place)
+    place = {"port_code": "port_custom"}
+    search = _search_at(place, candidates.bills, candidates.departures(), candidates.handled())
     return search.nearest_per_file().select(MATCH_COLUMNS)
 
 
 def nearest_by_state(candidates: Candidates) -> DataFrame:
     """The nearest departures from a capable site in the state of the declared customs port."""
     states = candidates.inputs.ports.select("code", "state")
-    search = _search(
+    search = _search_at(
+        {"port_state": "bill_port_state"},
         candidates.bills.join(states.toDF("port_custom", "bill_port_state"), "port_custom"),
-        candidates.capable().join(states.toDF("port_code", "port_state"), "port_code"),
-        {"cmdty": "cmdty", "port_state": "bill_port_state"},
+        candidates.departures().join(states.toDF("port_code", "port_state"), "port_code"),
+        candidates.handled(),
     )
     return search.nearest_per_file().select(*MATCH_COLUMNS, "bill_port_state", "port_state")
 
 
 def nearest_anywhere(candidates: Candidates) -> DataFrame:
     """The nearest departures, whatever their place or commodity."""
-    search = _search(candidates.bills, candidates.anywhere(), {})
+    search = _Search(_answerable(candidates.bills), stage(open_departures(candidates)), ["pool"])
     return search.nearest_per_file().select(*CANDIDATE_COLUMNS, "poi_cmdty", "time_diff")
 
 
@@ -178,17 +179,22 @@ def missed_port_matches(candidates: Candidates, rules: Rules = DEFAULT_RULES) ->
     return missed.distinct()
 
 
-def _search(bills: DataFrame, departures: DataFrame, place: Mapping[str, str]) -> _Search:
-    """Set up a search in which each departure column in ``place`` must equal that bill column.
+def _search_at(
+    place: Mapping[str, str], bills: DataFrame, departures: DataFrame, handled: DataFrame
+) -> _Search:
+    """A search of capable sites, where each departure column in ``place`` equals that bill column.
 
     Most departures are from places that no bill of the ship declares. They are shed once here, so
     that the two passes over the departures stay small.
     """
-    by = ["pool", *place]
-    asking = bills.select("*", *(F.col(b).alias(d) for d, b in place.items() if b != d))
-    asking = asking.dropna(subset=["file", "bill_date", *by])
-    asked = spread_join(departures, asking.select(by).distinct(), by, "left_semi")
-    return _Search(asking, stage(asked), by)
+    by = ["pool", *place, "cmdty"]
+    asking = _answerable(bills).withColumns({own: F.col(name) for own, name in place.items()})
+    asked = spread_join(departures, asking.select(by).distinct(), ["pool", *place])
+    return _Search(asking, stage(asked.join(handled, ["poi_depart", "cmdty"])), by)
+
+
+def _answerable(bills: DataFrame) -> DataFrame:
+    return bills.dropna(subset=["file", "bill_date"])
 
 
 def _without_files(rows: DataFrame, others: DataFrame) -> DataFrame:

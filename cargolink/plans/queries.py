@@ -97,7 +97,7 @@ def override_departure(spark: SparkSession, folder: str) -> DataFrame:
 
 def first_arrival(spark: SparkSession, folder: str) -> DataFrame:
     """When each bill's ship first arrived abroad after its departure."""
-    return Reconciliation.from_folder(spark, folder).first_arrivals()
+    return Reconciliation.from_folder(spark, folder).first_arrivals().distinct()
 
 
 def override_arrival(spark: SparkSession, folder: str) -> DataFrame:

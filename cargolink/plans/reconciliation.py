@@ -88,7 +88,7 @@ class Reconciliation:
     def snapshot(self, run_time: datetime) -> DataFrame:
         """Every bill with its voyage, stamped with ``run_time``."""
         self.prepare("departed", "arrivals")
-        sailed = self.with_arrival(self.departed.select("file", *voyages.DEPARTURE))
+        sailed = self.with_arrival(self.departed.select("file", *voyages.DEPARTURE).distinct())
         return voyages.assemble_shipments(self.bills, sailed, run_time)
 
     def candidates(self) -> Candidates:

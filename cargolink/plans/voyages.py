@@ -72,7 +72,8 @@ def first_arrival(
 ) -> DataFrame:
     """When each ship first arrived abroad after a departure, however much later that was.
 
-    Grades that are only discharged at a berth pass lightering zones by.
+    Grades that are only discharged at a berth pass lightering zones by. There is one row for each
+    row of ``departed``, so the grades of one file may give equal rows.
     """
     calls = arrivals.withColumn("date_berthed", F.when(F.col("pc_eligible"), F.col("date_arrive")))
     upcoming = {
@@ -84,7 +85,7 @@ def first_arrival(
     )
     needs_berth = F.upper("grade").startswith(rules.berth_grade_prefix.upper())
     arrival = F.when(needs_berth, F.col("next_berth")).otherwise(F.col("next_call"))
-    return probed.select("imo", "file", *DEPARTURE, arrival.alias("date_arrive")).distinct()
+    return probed.select("imo", "file", *DEPARTURE, arrival.alias("date_arrive"))
 
 
 def tracked_arrivals(first: DataFrame, arrivals: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """The shared Spark session and the folders of test tables."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -44,3 +45,29 @@ def data_dir() -> Path:
 def tangled_folder(tmp_path_factory) -> str:
     """A folder of small input tables that are dense with ties, repeats and nulls."""
     return write_inputs(tmp_path_factory.mktemp("tangled"), tangled_tables(seed=1))
+
+
+@pytest.fixture(scope="session", autouse=True)
+def background_results(request, spark, tangled_folder):
+    """For each ``query`` of a test marked ``background``, its rows and plan on the tangled tables.
+
+    A query on tiny tables leaves most cores idle, so these run beside the other tests.
+    """
+
+    def run(query):
+        result = query(spark, tangled_folder)
+        return result.toArrow(), result._jdf.queryExecution().executedPlan().toString()
+
+    queries = [item.callspec.params["query"] for item in filter(_waits, request.session.items)]
+    pool = ThreadPoolExecutor(max_workers=3)
+    yield {query: pool.submit(run, query) for query in queries}
+    pool.shutdown(cancel_futures=True)
+
+
+def pytest_collection_modifyitems(items):
+    """Leave for last the tests that wait for a background result."""
+    items.sort(key=_waits)
+
+
+def _waits(item) -> bool:
+    return item.get_closest_marker("background") is not None

@@ -2,7 +2,6 @@
 
 import inspect
 import re
-from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -30,28 +29,12 @@ QUERIES = {
 UNSCALABLE = re.compile("CartesianProduct|BroadcastNestedLoopJoin|EvalPython")
 
 
-@pytest.fixture(scope="module")
-def outcomes(request, spark, tangled_folder):
-    """The selected queries, started a few at a time, as each alone leaves most cores idle."""
-
-    def run(name):
-        result = QUERIES[name](spark, tangled_folder)
-        return result.toArrow(), result._jdf.queryExecution().executedPlan().toString()
-
-    selected = [
-        item.callspec.params["name"]
-        for item in request.session.items
-        if item.originalname == "test_on_tangled_tables"
-    ]
-    pool = ThreadPoolExecutor(max_workers=4)
-    yield {name: pool.submit(run, name) for name in selected}
-    pool.shutdown(cancel_futures=True)
-
-
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_tangled_tables(name, outcomes, tangled_folder):
-    result, plan = outcomes[name].result()
-    assert_same(result, run_sql(sql_definition(SAME_RESULT.get(name, name)), tangled_folder))
+@pytest.mark.background
+@pytest.mark.parametrize("query", QUERIES.values(), ids=QUERIES)
+def test_on_tangled_tables(query, background_results, tangled_folder):
+    result, plan = background_results[query].result()
+    definition = sql_definition(SAME_RESULT.get(query.__name__, query.__name__))
+    assert_same(result, run_sql(definition, tangled_folder))
     assert result.num_rows > 0
     assert not UNSCALABLE.search(plan)
 

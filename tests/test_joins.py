@@ -45,6 +45,11 @@ def test_spread_join_matches_keys_of_different_widths(spark):
     assert rows_of(spread_join(left, right, "n")) == [(1,)]
 
 
+def test_spread_join_carries_columns_that_cannot_be_hashed(spark):
+    left = frame(spark, "n int, m map<string,int>", [(None, {"a": 1})])
+    assert spread_join(left, frame(spark, "n int", []), "n", "left").first().m == {"a": 1}
+
+
 @pytest.mark.parametrize("hot_key", [0, None])
 def test_spread_join_splits_a_key_with_a_third_of_the_rows(shuffling, hot_key):
     key = F.when(F.col("id") % 3 == 0, F.lit(hot_key)).otherwise(F.col("id")).alias("key")
