@@ -4,6 +4,7 @@ import argparse
 from collections.abc import Sequence
 from datetime import UTC, datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from cargolink import Inputs, Rules, SchemaError, run_export, session_builder
@@ -33,7 +34,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     spark = spark or session_builder().getOrCreate()
     try:
         inputs = Inputs.from_folder(spark, options.input_folder).check()
-    except SchemaError as error:
+    except (SchemaError, AnalysisException) as error:
         parser.exit(1, f"cargolink: {error}\n")
     if options.backdate:
         inputs = inputs.known_before(options.run_time)

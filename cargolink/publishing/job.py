@@ -51,12 +51,17 @@ def run_export(
     if isinstance(inputs, str):
         inputs = Inputs.from_folder(spark, inputs)
     reconciliation = Reconciliation(inputs, rules)
-    before = open_outputs(spark, output_folder)
+    with scratch_scope(spark):
+        return publish(reconciliation, output_folder, run_time)
+
+
+def publish(reconciliation: Reconciliation, output_folder: str, run_time: datetime) -> TableSet:
+    """``run_export`` for a reconciliation whose results the caller shares with other work."""
+    before = open_outputs(reconciliation.inputs.spark, output_folder)
     if before.label == _label(run_time):
         log.warning("The %s is already in %s; nothing to do", before.label, output_folder)
         return before
-    with scratch_scope(spark):
-        return ExportRun(reconciliation, before, run_time).execute()
+    return ExportRun(reconciliation, before, run_time).execute()
 
 
 class ExportRun:

@@ -12,9 +12,10 @@ from cargolink.plans.queries import RUN_TIME
 from cargolink.plans.reconciliation import Reconciliation
 from cargolink.publishing import accounting, previews
 from cargolink.publishing.export import read_sorted_snapshot, write_sorted_snapshot
-from cargolink.publishing.job import ExportRun, run_export
+from cargolink.publishing.job import ExportRun, publish, run_export
+from cargolink.session import concurrently
 from cargolink.sources.inputs import Inputs
-from cargolink.sources.scratch import scratch_path, scratch_scope, stage
+from cargolink.sources.scratch import scratch_path, stage
 from cargolink.sources.tables import TableSet
 
 EARLIER_RUN_TIME = datetime(2024, 10, 1, tzinfo=UTC)
@@ -30,7 +31,8 @@ def export_shipments_backdated(
     spark: SparkSession, folder: str, run_time: datetime = EARLIER_RUN_TIME
 ) -> DataFrame:
     """The shipments that a run at an earlier time stores, from the rows known by then."""
-    return _backdated(Inputs.from_folder(spark, folder), run_time).read("shipments")
+    known = Inputs.from_folder(spark, folder).check().known_before(run_time)
+    return run_export(spark, known, scratch_path(spark), run_time).read("shipments")
 
 
 def export_shipments_refresh(spark: SparkSession, folder: str) -> DataFrame:
@@ -54,27 +56,24 @@ def export_shipments_restart(spark: SparkSession, folder: str) -> DataFrame:
     The stopped attempt writes two of the three tables. Readers go on seeing the earlier run until
     the new attempt, which knows nothing but the output folder, has committed all three.
     """
-    earlier = _backdated(Inputs.from_folder(spark, folder))
-    with scratch_scope(spark):
-        stopped = ExportRun(Reconciliation.from_folder(spark, folder), earlier, RUN_TIME)
-        stopped.write_shipments()
-        stopped.write_quarantine()
-    return accounting.stored_files(run_export(spark, folder, earlier.root, RUN_TIME))
+    stopped = _pending_refresh(spark, folder)
+    stopped.write_shipments()
+    stopped.write_quarantine()
+    return accounting.stored_files(run_export(spark, folder, stopped.before.root, RUN_TIME))
 
 
 def export_shipments_rerun(spark: SparkSession, folder: str) -> DataFrame:
     """The stored files after two runs, a day apart, on the same inputs."""
-    inputs = Inputs.from_folder(spark, folder)
-    first = run_export(spark, inputs, scratch_path(spark), RUN_TIME)
-    return accounting.stored_files(run_export(spark, inputs, first.root, NEXT_RUN_TIME))
+    inputs = Inputs.from_folder(spark, folder).check()
+    first, again = _run_and_prepare_next(inputs, RUN_TIME, inputs)
+    return accounting.stored_files(publish(again, first.root, NEXT_RUN_TIME))
 
 
 def export_shipments_rollback(spark: SparkSession, folder: str) -> DataFrame:
     """The shipments after a whole run, and another once the later source rows are withdrawn."""
-    inputs = Inputs.from_folder(spark, folder)
-    first = run_export(spark, inputs, scratch_path(spark), RUN_TIME)
-    remaining = inputs.known_before(EARLIER_RUN_TIME)
-    return run_export(spark, remaining, first.root, NEXT_RUN_TIME).read("shipments")
+    inputs = Inputs.from_folder(spark, folder).check()
+    first, rest = _run_and_prepare_next(inputs, RUN_TIME, inputs.known_before(EARLIER_RUN_TIME))
+    return publish(rest, first.root, NEXT_RUN_TIME).read("shipments")
 
 
 def retired_shipments(spark: SparkSession, folder: str) -> DataFrame:
@@ -99,9 +98,8 @@ def preview_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 def shipment_change_feed(spark: SparkSession, folder: str) -> DataFrame:
     """The published shipments that a refresh inserted, updated or deleted."""
-    inputs = Inputs.from_folder(spark, folder)
-    before = _backdated(inputs)
-    after = run_export(spark, inputs, before.root, RUN_TIME)
+    before, whole = _before_refresh(spark, folder)
+    after = publish(whole, before.root, RUN_TIME)
     return accounting.change_feed(before.read("shipments"), after.read("shipments"))
 
 
@@ -130,16 +128,29 @@ def sorted_snapshot_export(spark: SparkSession, folder: str) -> DataFrame:
     return read_sorted_snapshot(spark, export_folder)
 
 
-def _backdated(inputs: Inputs, run_time: datetime = EARLIER_RUN_TIME) -> TableSet:
-    known = inputs.check().known_before(run_time)
-    return run_export(inputs.spark, known, scratch_path(inputs.spark), run_time)
+def _run_and_prepare_next(
+    inputs: Inputs, run_time: datetime, next_inputs: Inputs
+) -> tuple[TableSet, Reconciliation]:
+    """The outputs of a first run, and the next run's reconciliation, which needn't wait for it."""
+    spark = inputs.spark
+    outputs, upcoming = concurrently(
+        spark,
+        lambda: run_export(spark, inputs, scratch_path(spark), run_time),
+        lambda: Reconciliation(next_inputs).prepare("departed", "arrivals"),
+    )
+    return outputs, upcoming
+
+
+def _before_refresh(spark: SparkSession, folder: str) -> tuple[TableSet, Reconciliation]:
+    inputs = Inputs.from_folder(spark, folder).check()
+    return _run_and_prepare_next(inputs.known_before(EARLIER_RUN_TIME), EARLIER_RUN_TIME, inputs)
 
 
 def _refreshed(spark: SparkSession, folder: str) -> TableSet:
-    inputs = Inputs.from_folder(spark, folder)
-    return run_export(spark, inputs, _backdated(inputs).root, RUN_TIME)
+    earlier, whole = _before_refresh(spark, folder)
+    return publish(whole, earlier.root, RUN_TIME)
 
 
 def _pending_refresh(spark: SparkSession, folder: str) -> ExportRun:
-    inputs = Inputs.from_folder(spark, folder)
-    return ExportRun(Reconciliation(inputs), _backdated(inputs), RUN_TIME)
+    earlier, whole = _before_refresh(spark, folder)
+    return ExportRun(whole, earlier, RUN_TIME)
