@@ -38,8 +38,8 @@ def asof_aggregate(
     """Add to each row aggregates over its key's events before or after ``row_time``.
 
     Both times are dates, or both are timestamps. Equal times collapse before the shuffle, and
-    timestamps are scanned a day at a time, so a task's share of a key is bounded by the calendar
-    and not by the number of rows.
+    timestamps are scanned a day at a time, so a task sees of one key either its distinct days or
+    the distinct times of a single day, however many rows there are.
     """
     values = sorted({measure.value for measure in measures.values()})
     asking = rows.withColumn("_time", row_time)

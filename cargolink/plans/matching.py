@@ -28,7 +28,7 @@ MATCH_COLUMNS = [*CANDIDATE_COLUMNS, "loadunl", "time_diff"]
 CLOSER_NOTE = "Smaller Diff"
 CLOSER_NOTE_DAYS = 7
 
-# A file that names more ships than this is searched departure by departure, not gap by gap.
+# In a file that names more ships than this, trying each one's gap on a bill may be too costly.
 CROWDED_FILE_SHIPS = 16
 
 
@@ -74,13 +74,15 @@ def nearest_by_city(candidates: Candidates) -> DataFrame:
         timed = pairs.withColumns({"gap": F.abs(gap), "time_diff": ticks_as_days(gap)})
         return spread_join(timed, least, ["file", "gap"]).select(MATCH_COLUMNS)
 
-    # Under a stand-in file number, trying every ship's gap on every bill would be quadratic.
     crowded = duplicate_keys(least, "file").where(F.col("row_count") > CROWDED_FILE_SHIPS)
     if crowded.isEmpty():
         return by_gap(bills)
-    return by_gap(spread_join(bills, crowded, "file", "left_anti")).unionByName(
-        by_departure(spread_join(bills, crowded, "file", "left_semi"))
-    )
+    # A stand-in file number has as many gaps as there are ships. Its bills go through their own
+    # departures instead, unless those are more still.
+    sizes = search.departures.groupBy(search.by).agg(F.count("*").alias("departures"))
+    sized = spread_join(spread_join(bills, sizes, search.by), crowded, "file", "left")
+    fewer = F.col("departures") < F.zeroifnull("row_count")
+    return by_gap(sized.where(~fewer)).unionByName(by_departure(sized.where(fewer)))
 
 
 def nearest_by_port(candidates: Candidates) -> DataFrame:

@@ -148,7 +148,7 @@ def _located_calls(
 ) -> DataFrame:
     """Those ``calls`` that are at the given sites and ports, cleaned, beside ship, site and port.
 
-    Cleaning judges each call alone, so calls elsewhere are shed first, before any shuffle. It
+    Cleaning treats each call alone, so calls elsewhere are shed first, before any shuffle. It
     still sees every register row of the remaining sites, as another row may make one a watched
     zone. If none is, the encounters need not be read at all.
     """

@@ -95,8 +95,8 @@ def override_audit(last: DataFrame, overrides: DataFrame) -> DataFrame:
         .when(F.col("next_depart") <= until, "confirms")
         .otherwise("changes")
     )
-    judged = spread_join(probed, files, "file", "left")
-    return judged.select("file", "poi", "event_time", verdict.alias("verdict"))
+    counted = spread_join(probed, files, "file", "left")
+    return counted.select("file", "poi", "event_time", verdict.alias("verdict"))
 
 
 def matcher_agreement(last: DataFrame, cascade: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
--- Each manual departure judged against the tracked ones of its file.
+-- Each manual departure set against the tracked ones of its file.
 -- uses: last_departure
 SELECT o.file, poi, event_time,
     CASE WHEN count(t.file) = 0 THEN 'no_bill'

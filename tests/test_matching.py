@@ -8,7 +8,7 @@ import pytest
 from cargolink import Reconciliation, Rules
 from cargolink.definitions import sql_definition
 from cargolink.plans import matching, queries
-from tests.builders import LOOKUPS, PLACES, at, bill, call, fleet, inputs_of
+from tests.builders import LOOKUPS, PLACES, at, bill, call, fleet, inputs_of, write_inputs
 from tests.comparison import assert_same, rows_of, run_sql
 
 # For each file, its ship's departures as terminal, days and seconds from the bill date.
@@ -81,6 +81,17 @@ def test_the_day_limits_are_parameters(candidates):
     assert rows_of(tiers) == [("city", 1), ("port", 0), ("state", Decimal(7 + 8))]
 
 
+def test_a_stand_in_file_of_many_ships_gets_every_city_match(spark, tmp_path):
+    ships = range(1, 2 * matching.CROWDED_FILE_SHIPS)
+    days = {ship: [ship % 9, -(ship % 5), 12] for ship in ships} | {1: range(-40, 40)}
+    calls = [call(n, 1, at("2024-06-15") + timedelta(day)) for n in ships for day in days[n]]
+    raw = [bill("N/A", ship) for ship in ships] + [bill("ordinary", 2)]
+    tables = {**PLACES, **LOOKUPS, **fleet(len(ships)), "port_calls": calls, "raw_bills": raw}
+    folder = write_inputs(tmp_path, tables)
+    expected = run_sql(sql_definition("nearest_by_city"), folder)
+    assert_same(queries.nearest_by_city(spark, folder), expected)
+
+
 def test_crowded_files_give_the_same_city_matches(spark, tangled_folder, monkeypatch):
     monkeypatch.setattr(matching, "CROWDED_FILE_SHIPS", 1)
     expected = run_sql(sql_definition("nearest_by_city"), tangled_folder)
