@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from cargolink.fleet.tracks import meetings_of
 from cargolink.functions.time import month_start
-from cargolink.operators.graph import connected_components, earliest_reach
+from cargolink.operators.graph import connected_components
 from cargolink.operators.joins import spread_join
+from cargolink.operators.reach import earliest_reach
 from cargolink.sources.scratch import stage
 
 

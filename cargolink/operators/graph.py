@@ -5,8 +5,6 @@ one pass. Neighbours are always combined by an aggregate, never gathered, so a n
 degree is spread over many tasks like any other rows.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -65,43 +63,6 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return links.union(centres).toDF("node", "component")
 
 
-def earliest_reach(sources: DataFrame, contacts: DataFrame, by: Sequence[str]) -> DataFrame:
-    """When something that spreads through timed contacts first reaches each node.
-
-    Each pass follows the contacts of the nodes whose time has just improved, so there are as many
-    passes as the longest chain of contacts that matters has links.
-
-    Args:
-        sources: ``node`` has it from ``time`` on; one row per node.
-        contacts: ``node`` passes it to ``other`` at ``time``, if it has it by then.
-        by: Columns of both that separate independent spreads.
-
-    Returns:
-        ``by``, ``node`` and the earliest ``time``, for the nodes that are reached.
-    """
-    key = [*by, "node"]
-    reached = frontier = stage(sources.select(*key, "time"))
-    waiting = stage(contacts.withColumnRenamed("time", "contact_time"))
-    while not frontier.isEmpty():
-        passed_on = (
-            spread_join(waiting, frontier, key)
-            .where(F.col("time") <= F.col("contact_time"))
-            .select(*by, F.col("other").alias("node"), F.col("contact_time").alias("offered"))
-        )
-        known, offered = F.min("time"), F.min("offered")
-        reached = stage(
-            reached.unionByName(passed_on, allowMissingColumns=True)
-            .groupBy(key)
-            .agg(
-                F.least(known, offered).alias("time"),
-                (~F.least(known, offered).eqNullSafe(known)).alias("improved"),
-            )
-        )
-        # As a table of its own, a small frontier is broadcast and the contacts stay where they are.
-        frontier = stage(reached.where("improved"))
-    return reached.drop("improved")
-
-
 def _large_star(links: DataFrame) -> DataFrame:
     """Move each link's lower end on to that end's own least neighbour, if it has a lesser one."""
     least = links.groupBy("node").agg(F.min("lower")).toDF("lower", "least")

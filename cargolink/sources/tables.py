@@ -76,7 +76,7 @@ class TableSet:
         """
         table, paths = self.tables[name], self.paths(name)
         if not paths:
-            return self.spark.createDataFrame([], table.schema).limit(0)
+            return self.spark.createDataFrame([], table.schema).where(F.lit(False))
         layered = bool(table.key) and len(paths) > 1
         schema = StructType([*table.schema, *_UPSERT_FIELDS]) if layered else table.schema
         rows = self.spark.read.schema(schema).parquet(*paths)
@@ -137,7 +137,7 @@ class Change:
 
     def delete(self, name: str, keys: DataFrame) -> None:
         """Remove all stored rows that have one of the ``keys``."""
-        self.upsert(name, self._base.read(name).limit(0), remove=keys)
+        self.upsert(name, self._base.read(name).where(F.lit(False)), remove=keys)
 
     def commit(self, label: str) -> TableSet:
         """Make all writes visible at once. Fails if another change was committed meanwhile."""

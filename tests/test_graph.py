@@ -1,9 +1,14 @@
 import random
 from itertools import pairwise
 
-from cargolink.operators.graph import connected_components, earliest_reach, follow_to_root
+import pytest
+
+from cargolink.definitions import sql_definition
+from cargolink.fleet.queries import transfer_chain_reach
+from cargolink.operators import reach
+from cargolink.operators.graph import connected_components, follow_to_root
 from tests.builders import frame
-from tests.comparison import in_order, rows_of
+from tests.comparison import assert_same, in_order, rows_of, run_sql
 
 
 def test_follow_to_root_counts_hops_and_spots_cycles(spark):
@@ -31,7 +36,11 @@ def test_graphs_may_be_empty(spark):
     assert follow_to_root(frame(spark, "node long, parent long", [])).isEmpty()
 
 
-def test_earliest_reach_equals_a_replay_of_the_contacts(spark):
+@pytest.mark.parametrize("passes_per_sweep", [1, 100])
+def test_earliest_reach_equals_a_replay_of_the_contacts(spark, monkeypatch, passes_per_sweep):
+    monkeypatch.setattr(reach, "PASSES_PER_SWEEP", passes_per_sweep)
+    spark = spark.newSession()
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     rng = random.Random(2)
     sources = [(0, 0, 3), (0, 1, 9), (1, 0, 0), (2, 0, 5), (3, 0, 0)]
     contacts = [
@@ -44,9 +53,29 @@ def test_earliest_reach_equals_a_replay_of_the_contacts(spark):
         for group, node, other, moment in contacts:
             if earliest.get((group, node), 99) <= moment < earliest.get((group, other), 99):
                 earliest[group, other] = moment
-    reached = earliest_reach(
+    reached = reach.earliest_reach(
         frame(spark, "spread int, node long, time int", sources),
         frame(spark, "spread int, node long, other long, time int", contacts),
         ["spread"],
     )
     assert rows_of(reached) == sorted((*key, since) for key, since in earliest.items())
+
+
+def test_chains_of_thousands_of_contacts_are_followed_to_their_end(spark):
+    nodes = random.Random(3).sample(range(3000), 3000)
+    over_time = [(0, *link, step) for step, link in enumerate(pairwise(nodes))]
+    in_one_instant = [(1, *link, 7) for link in pairwise(nodes)]
+    sources = [(0, nodes[0], 0), (1, nodes[0], 7)]
+    reached = reach.earliest_reach(
+        frame(spark, "spread int, node long, time int", sources),
+        frame(spark, "spread int, node long, other long, time int", over_time + in_one_instant),
+        ["spread"],
+    )
+    passed_on = [(spread, other, time) for spread, _, other, time in over_time + in_one_instant]
+    assert rows_of(reached) == sorted(sources + passed_on)
+
+
+def test_sweeps_alone_trace_the_same_cargo(spark, tangled_folder, monkeypatch):
+    monkeypatch.setattr(reach, "PASSES_PER_SWEEP", 1)
+    expected = run_sql(sql_definition("transfer_chain_reach"), tangled_folder)
+    assert_same(transfer_chain_reach(spark, tangled_folder), expected)
