@@ -19,6 +19,7 @@ from cargolink.rules import (
     Rules,
 )
 from cargolink.sources.inputs import Inputs
+from cargolink.sources.scratch import stage
 
 
 def registered_vessels(inputs: Inputs, entry: Column) -> DataFrame:
@@ -79,7 +80,7 @@ def corroborate_lightering(inputs: Inputs, rules: Rules = DEFAULT_RULES) -> Data
     if not zones:
         return calls.distinct()
     watched = F.col("poi").isin(zones)
-    confirmed = confirmed_calls(calls.where(watched), transfer_meetings(inputs), rules)
+    confirmed = confirmed_calls(calls.where(watched), stage(transfer_meetings(inputs)), rules)
     return calls.where(~watched).unionByName(confirmed).distinct()
 
 
