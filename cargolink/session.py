@@ -9,6 +9,8 @@ from pyspark.sql import SparkSession
 
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
+    # The jobs run unattended and serve no web page; Spark's event log has their stage times.
+    "spark.ui.enabled": "false",
     # Hot join keys are split at run time, even where that costs a later shuffle.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
