@@ -8,7 +8,9 @@ bucket counts are shuffled, and everything is made of Spark's own functions.
 
 import math
 from collections import Counter
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,9 +25,6 @@ SYMBOLS = "[#*$%&|<>]"
 # The counts are collected and every task gets all weights, which this keeps to 8 MB.
 MAX_BUCKETS = 1 << 20
 
-# A run of ASCII punctuation is a token of its own, so that clutter shows whatever it clings to.
-_TOKEN = r"\p{Punct}+|[^\p{Punct}\s]+"
-
 
 @dataclass(frozen=True)
 class LikelihoodRatio:
@@ -39,15 +38,15 @@ class LikelihoodRatio:
         weights = F.split(F.lit(",".join(map(str, self.weights))), ",").cast("array<double>")
 
         def mean_weight(tokens: Column) -> Column:
-            def add(so_far: Column, i: Column) -> Column:
-                unigram, bigram = _buckets_at(tokens, i, len(self.weights))
-                return so_far + weights[unigram] + weights[bigram]
+            def weight(before: Column, token: Column) -> Column:
+                unigram, bigram = _buckets(before, token, len(self.weights))
+                return weights[unigram] + weights[bigram]
 
-            count = F.size(tokens)
-            summed = F.aggregate(F.sequence(F.lit(0), count - 1), F.lit(0.0), add)
-            return F.when(count > 0, summed / count / 2).otherwise(0.0)
+            each = F.zip_with(_predecessors(tokens), tokens, weight)
+            summed = F.aggregate(each, F.lit(0.0), lambda so_far, term: so_far + term)
+            return F.zeroifnull(F.try_divide(summed / 2, F.size(tokens)))
 
-        return bind(_tokens(text), mean_weight)
+        return bind(_token_hashes(text), mean_weight)
 
 
 def fit_likelihood_ratio(
@@ -106,23 +105,31 @@ def judge_quality(docs: DataFrame, model: LikelihoodRatio, min_score: float = -0
     return measured.withColumns({"base_failed": failed, "kept": kept})
 
 
-def _tokens(text: Column) -> Column:
-    return F.regexp_extract_all(text, F.lit(_TOKEN), 0)
+def _token_hashes(text: Column) -> Column:
+    """A run of ASCII punctuation begins a token, so that clutter shows whatever it clings to."""
+    return _hashes(words_of(F.regexp_replace(text, r"\p{Punct}\p{Punct}*", " $0")))
+
+
+def _hashes(words: Column) -> Column:
+    return F.transform(words, lambda word: F.crc32(word))
+
 
+def _predecessors(hashes: Column) -> Column:
+    return F.slice(F.concat(F.lit([0]), hashes), 1, F.size(hashes))
 
-def _buckets_at(tokens: Column, i: Column, buckets: int) -> list[Column]:
-    """The buckets of a token and of its bigram with the one before, or with the text's start."""
-    before = F.coalesce(F.get(tokens, i - 1), F.lit(" "))
-    return [F.pmod(F.hash(*gram), F.lit(buckets)) for gram in ([tokens[i]], [before, tokens[i]])]
+
+def _buckets(before: Column, token: Column, buckets: int) -> list[Column]:
+    """The buckets of a token, and of its bigram with the one before or with the text's start."""
+    return [token % buckets, (F.shiftright(before, 11) + token + 1) % buckets]
 
 
 def _count(docs: DataFrame, buckets: int) -> Counter[int]:
-    tokens = F.col("tokens")
-    places = docs.select(_tokens(text_or_empty()).alias("tokens")).select(
-        tokens, F.posexplode(F.array_repeat(F.lit(0), F.size(tokens)))
-    )
-    grams = places.select(F.stack(F.lit(2), *_buckets_at(tokens, F.col("pos"), buckets)))
-    return Counter(dict(grams.toDF("bucket").groupBy("bucket").count().collect()))
+    hashed = docs.select(_token_hashes(text_or_empty()).alias("tokens"))
+    # An inner explode would make the optimiser tokenise once more, to skip the empty arrays.
+    places = hashed.select("tokens", F.posexplode_outer("tokens").alias("place", "token"))
+    before = F.zeroifnull(F.get("tokens", F.col("place") - 1))
+    grams = places.select(F.explode(F.array(*_buckets(before, F.col("token"), buckets))))
+    return Counter(dict(grams.toDF("bucket").dropna().groupBy("bucket").count().collect()))
 
 
 def _surplus(elements: Column) -> Column:
@@ -130,28 +137,48 @@ def _surplus(elements: Column) -> Column:
 
 
 def _repeated_words(words: Column) -> Column:
-    """How many words lie in a repeated window. Equal windows are neighbours once sorted."""
-    starts = F.sequence(F.lit(0), F.size(words) - REPEAT_WINDOW)
+    """How many words lie in a window that occurs twice.
+
+    Sorting brings equal windows together. It is done first on cheap hashes, with the start of
+    each window in their low bits, and then on the words of the few windows that have a twin.
+    """
 
-    def window(start: Column) -> list[Column]:
-        return [words[start + k] for k in range(REPEAT_WINDOW)]
+    def window_hashes(hashes: Column) -> Column:
+        def mixed(one: Column, other: Column) -> Column:
+            return F.shiftleft(one, 7).bitwiseXOR(other)
 
-    def repeated_starts(ordered: Column) -> Column:
-        def has_twin(entry: Column, i: Column) -> Column:
-            return entry["window"].isin(*(F.get(ordered, i + k)["window"] for k in (-1, 1)))
+        count = F.size(hashes) - REPEAT_WINDOW + 1
+        shifted = [F.slice(hashes, first + 1, count) for first in range(REPEAT_WINDOW)]
+        return reduce(lambda left, right: F.zip_with(left, right, mixed), shifted)
 
-        return F.sort_array(F.filter(ordered, has_twin)["start"])
+    def spelt_out(key: Column) -> Column:
+        start = key.bitwiseAND(0x7FFFFFFF).cast("int")
+        window = F.concat_ws(" ", *(words[start + k] for k in range(REPEAT_WINDOW)))
+        return F.struct(window.alias("window"), start.alias("start"))
 
-    def covered(repeats: Column) -> Column:
+    def covered(starts: Column) -> Column:
         width = F.lit(REPEAT_WINDOW)
-        return total(F.transform(repeats, lambda at, i: F.least(at - F.get(repeats, i - 1), width)))
+        return total(F.transform(starts, lambda at, i: F.least(at - F.get(starts, i - 1), width)))
 
-    windows = F.transform(
-        starts, lambda at: F.struct(F.concat_ws(" ", *window(at)).alias("window"), at.alias("start"))
-    )
-    # Different hashes prove that the windows differ, which spares most texts the sort.
-    hashes_repeat = bind(F.transform(starts, lambda at: F.xxhash64(*window(at))), _surplus) > 0
-    return F.when(
-        (F.size(words) > REPEAT_WINDOW) & hashes_repeat,
-        bind(bind(F.sort_array(windows), repeated_starts), covered),
-    ).otherwise(0)
+    def count_repeats(hashes: Column) -> Column:
+        keys = F.transform(hashes, lambda value, start: F.shiftleft(value % 0xFFFFFFFB, 31) + start)
+        suspects = _twins(keys, lambda key: F.shiftright(key, 31))
+        repeats = _twins(F.transform(suspects, spelt_out), lambda entry: entry["window"])
+        counted = bind(F.sort_array(repeats["start"]), covered)
+        return F.when(_surplus(hashes) > 0, counted).otherwise(0)
+
+    counted = bind(bind(_hashes(words), window_hashes), count_repeats)
+    return F.when(F.size(words) > REPEAT_WINDOW, counted).otherwise(0)
+
+
+def _twins(elements: Column, identity: Callable[[Column], Column]) -> Column:
+    """The elements that share their identity, which must lead their order, with another."""
+
+    def in_order(ordered: Column) -> Column:
+        def has_twin(element: Column, i: Column) -> Column:
+            before, after = (identity(F.get(ordered, i + step)) for step in (-1, 1))
+            return (identity(element) == before) | (identity(element) == after)
+
+        return F.filter(ordered, has_twin)
+
+    return bind(F.sort_array(elements), in_order)
