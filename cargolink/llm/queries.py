@@ -5,18 +5,19 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cargolink.llm import recipe
+from cargolink.llm.language import identify_languages
+from cargolink.llm.mixing import mix_sources
+from cargolink.llm.near_duplicates import near_duplicates
 from cargolink.llm.pii import find_personal_data, fit_span_classifiers
 from cargolink.llm.pii_labelers import KINDS
 from cargolink.llm.quality import fit_likelihood_ratio, judge_quality
+from cargolink.llm.recipe import read_corpus_table
 from cargolink.llm.secret_scan import KNOWN_FORMS, scan_secrets
+from cargolink.llm.vector_search import fixed_point, top_k
 from cargolink.operators.joins import spread_join
 
 
-def read_corpus_table(spark: SparkSession, folder: str, name: str = "documents") -> DataFrame:
-    """Open ``<folder>/<name>.parquet``, which may be one file or a folder of them."""
-    return spark.read.parquet(f"{folder}/{name}.parquet")
-
-
 def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's secrets: counts and a digest of the known forms, and a list of all spans."""
     kinds = [form.kind for form in KNOWN_FORMS]
@@ -39,6 +40,17 @@ def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     return judge_quality(docs, model).select("doc_id", *measures, "base_failed", "kept", "score")
 
 
+def source_mixing(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's size, its source's size and target, and the words that the mix takes."""
+    mixture = mix_sources(read_corpus_table(spark, folder), recipe.source_weights)
+    return mixture.usage().select("document.doc_id", "size", "source_size", "target", "taken")
+
+
+def near_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group of near copies, and whether it is the one to keep."""
+    return near_duplicates(read_corpus_table(spark, folder))
+
+
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's personal data: counts and a digest of the certain spans, and all spans."""
     docs = read_corpus_table(spark, folder)
@@ -48,6 +60,29 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", *_span_report(F.col("personal"), certain, kinds))
 
 
+def exact_top_k(spark: SparkSession, folder: str) -> DataFrame:
+    """For each embedding whose id is divisible by 100, the ten others with the highest product."""
+    vectors = fixed_point(read_corpus_table(spark, folder, "embeddings"), scale=1024)
+    return top_k(vectors, queries=vectors.where(F.col("vec_id") % 100 == 0), k=10)
+
+
+def best_fit_packing(spark: SparkSession, folder: str) -> DataFrame:
+    """The sequence and offset of every piece of every document."""
+    return recipe.packed_pieces(read_corpus_table(spark, folder))
+
+
+def language_id(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's main language, by a model that has not seen the held-out documents."""
+    docs = read_corpus_table(spark, folder)
+    return identify_languages(docs, recipe.language_model(docs)).select(
+        "doc_id",
+        recipe.held_out().alias("held_out"),
+        F.col("language.lang").alias("lang_pred"),
+        "language.score",
+        F.size("language.spans").alias("n_spans"),
+    )
+
+
 def _span_report(spans: Column, base: Column, kinds: Sequence[str]) -> list[Column]:
     def listed(some: Column) -> Column:
         entries = F.transform(some, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
