@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cargolink.llm import recipe
+from cargolink.llm.expressions import text_or_empty, words_of
 from cargolink.llm.language import identify_languages
 from cargolink.llm.mixing import mix_sources
 from cargolink.llm.near_duplicates import near_duplicates
@@ -14,6 +15,7 @@ from cargolink.llm.pii_labelers import KINDS
 from cargolink.llm.quality import fit_likelihood_ratio, judge_quality
 from cargolink.llm.recipe import read_corpus_table
 from cargolink.llm.secret_scan import KNOWN_FORMS, scan_secrets
+from cargolink.llm.substrings import remove_repeats
 from cargolink.llm.vector_search import fixed_point, top_k
 from cargolink.operators.joins import spread_join
 
@@ -71,6 +73,13 @@ def best_fit_packing(spark: SparkSession, folder: str) -> DataFrame:
     return recipe.packed_pieces(read_corpus_table(spark, folder))
 
 
+def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words each document loses to runs of 13 in earlier ones, and a digest of the rest."""
+    kept = F.sha2(F.array_join(words_of(text_or_empty()), " "), 256).alias("kept_sha256")
+    remainders = remove_repeats(read_corpus_table(spark, folder))
+    return remainders.select("doc_id", "n_words", "n_removed", kept)
+
+
 def language_id(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's main language, by a model that has not seen the held-out documents."""
     docs = read_corpus_table(spark, folder)
