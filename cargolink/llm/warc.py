@@ -12,9 +12,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-_GZIP_MAGIC = b"\x1f\x8b\x08"
-_RECORD_START = re.compile(_GZIP_MAGIC + rb"|WARC/1\.[01]\r\n")
-_HEADER = re.compile(rb"WARC/1\.[01]\r\n((?:[^\r\n]+\r\n)++)\r\n")
+_MEMBER_START = re.compile(b"\x1f\x8b\x08")
+_PLAIN_START = re.compile(rb"WARC/1\.[01]\r\n")
+_HEADER = re.compile(_PLAIN_START.pattern + rb"((?:(?:[\w-]+:|[ \t])[^\r\n]*\r\n)++)\r\n")
 _FIELD = re.compile(rb"^([\w-]+):[ \t]*([^\r\n]*)", re.MULTILINE)
 _RECORD_END = b"\r\n\r\n"
 # A member is inflated this many bytes at a time, and only its first bytes are held.
@@ -112,21 +112,26 @@ def hash_records(archives: DataFrame) -> DataFrame:
 
 def extents(content: memoryview) -> Iterator[Extent]:
     """Divide an archive into records. After damage, reading resumes at the next whole record."""
-    covered = position = 0
-    while found := _RECORD_START.search(content, position):
-        start = found.start()
-        record = (_member_at if found[0] == _GZIP_MAGIC else _plain_at)(content, start)
-        if record is None:
-            position = start + 1
-            continue
-        if start > covered:
-            yield Extent(covered, start, None)
+    compressed = not _PLAIN_START.match(content) and any(_search(content, compressed=True))
+    covered = 0
+    for record in _search(content, compressed):
+        if record.start > covered:
+            yield Extent(covered, record.start, None)
         yield record
-        covered = position = record.end
+        covered = record.end
     if covered < len(content):
         yield Extent(covered, len(content), None)
 
 
+def _search(content: memoryview, compressed: bool) -> Iterator[Extent]:
+    start, read = (_MEMBER_START, _member_at) if compressed else (_PLAIN_START, _plain_at)
+    position = 0
+    while found := start.search(content, position):
+        if record := read(content, found.start()):
+            yield record
+        position = record.end if record else found.end()
+
+
 def _member(record: bytes) -> bytes:
     member = gzip.compress(record, compresslevel=1, mtime=0)
     return member if member.endswith(b"\0") else member + _padding()
