@@ -4,7 +4,8 @@ Each round range-sorts the waiting pieces together with the gaps left in open se
 first. Sweeping that order with a stack gives every piece its successor: the tightest gap that
 holds it and that no piece of a better rank has taken. No task needs the stack itself. Its height
 at each row follows from the counts of the ranges before, and a piece matches the last gap at its
-own height. The longest pieces that found no gap open new sequences; then the gaps are updated.
+own height. The longest pieces that found no gap fill up the newest sequence and open further ones.
+Then the gaps are updated.
 
 The longest waiting piece shrinks by a fixed factor in every round, so the number of rounds is
 logarithmic in the capacity, whatever the number of pieces.
@@ -65,21 +66,21 @@ def best_fit(pieces: DataFrame, capacity: int) -> DataFrame:
             F.lit(None).cast("bigint").alias("offset"),
         )
     )
-    placed, sequences = [], 0
+    placed, sequences, room = [], 0, 0
     while True:
         ranges = rows.repartitionByRange(F.desc("size"), F.desc("is_gap"), "lot", "row")
         rows = settle(ranges.withColumn("part", F.spark_partition_id()))
         placed.append(rows.where(F.isnotnull("offset")))
-        unsettled = rows.where(F.isnull("offset"))
+        in_newest = F.col("is_gap") & (F.col("sequence_id") == sequences - 1)
+        unsettled = rows.where(F.isnull("offset") & ~in_newest)
         # The ranges are sorted, so there are at most twice the capacity plus their number of runs.
         runs = unsettled.groupBy(*_RUN).count().collect()
         if all(run["is_gap"] for run in runs):
             break
-        starts, sequences = _starts(runs, sequences, capacity)
+        starts, sequences, room = _starts(runs, sequences, room, capacity)
         swept = _sweep(unsettled, starts, capacity)
-        rows = swept.where(~F.col("is_gap")).unionByName(
-            _gaps(swept, capacity), allowMissingColumns=True
-        )
+        gaps = _gaps(swept.unionByName(rows.where(in_newest).drop("part")), capacity)
+        rows = swept.where(~F.col("is_gap")).unionByName(gaps, allowMissingColumns=True)
     kept = [name for name in pieces.columns if name.lower() not in ("sequence_id", "offset")]
     return reduce(DataFrame.union, placed).select(
         *(F.col("content")[name].alias(name) for name in kept), "sequence_id", "offset"
@@ -98,15 +99,18 @@ def assemble_sequences(placed: DataFrame) -> DataFrame:
     )
 
 
-def _starts(runs: Sequence[Row], sequences: int, capacity: int) -> tuple[list[_Start], int]:
-    """The carries of the sweep from run to run, and how many sequences exist after it."""
-    starts, height, room, longest = [], 0, 0, 0
+def _starts(
+    runs: Sequence[Row], sequences: int, room: int, capacity: int
+) -> tuple[list[_Start], int, int]:
+    """The carries of the sweep from run to run, and the sequences and room that it leaves."""
+    starts, height, longest = [], 0, 0
     for size, is_gap, part, count in sorted(runs, key=lambda r: (-r.size, -r.is_gap, r.part)):
         unmatched = 0 if is_gap else max(count - height, 0)
         if unmatched:
             longest = max(longest, size)
-        joining = min(unmatched, room // size)
-        opening = unmatched - joining if size > OPENING_SHARE * longest else 0
+        due = unmatched if size > OPENING_SHARE * longest else 0
+        joining = min(due, room // size)
+        opening = due - joining
         starts.append(_Start(size, is_gap, part, height, joining, room, opening, sequences))
         height += count if is_gap else unmatched - count
         room -= joining * size
@@ -114,7 +118,7 @@ def _starts(runs: Sequence[Row], sequences: int, capacity: int) -> tuple[list[_S
             filled, before_last = divmod(opening - 1, capacity // size)
             sequences += filled + 1
             room = capacity - (before_last + 1) * size
-    return starts, sequences
+    return starts, sequences, room
 
 
 def _sweep(rows: DataFrame, starts: Sequence[_Start], capacity: int) -> DataFrame:
