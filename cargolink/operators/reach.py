@@ -1,44 +1,76 @@
 """Spreading through timed contacts: who can be reached, and how soon."""
 
-from collections import defaultdict
-from collections.abc import Iterator, Sequence
-from itertools import count
+from collections.abc import Sequence
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cargolink.operators.joins import spread_join
 from cargolink.sources.scratch import stage
 
-# Most spreads end within this many passes; one that doesn't is following a long chain.
-PASSES_PER_SWEEP = 8
 
-
-def earliest_reach(sources: DataFrame, contacts: DataFrame, by: Sequence[str]) -> DataFrame:
+def earliest_reach(
+    sources: DataFrame, contacts: DataFrame, by: Sequence[str], block_contacts: int = 250_000
+) -> DataFrame:
     """When something that spreads through timed contacts first reaches each node.
 
-    A pass is a join that follows one contact from each node whose time has just improved. Every
-    so often a sweep takes its place, and follows whole chains within each range of time at once.
+    The contacts are cut once into blocks of equal size by time, even within one instant. Every
+    pass hands the nodes whose time has just improved to the blocks in which they have contacts, and
+    only those blocks are swept. A sweep follows whole chains, so the number of passes depends on
+    how often a chain changes blocks, not on its length.
 
     Args:
         sources: ``node`` has it from ``time`` on; one row per node.
         contacts: ``node`` passes it to ``other`` at ``time``, if it has it by then. No nulls.
         by: Columns of both that separate independent spreads.
+        block_contacts: How many contacts a task holds at most, roughly. It changes no result.
 
     Returns:
         ``by``, ``node`` and the earliest ``time``, for the nodes that are reached.
     """
-    key = [*by, "node"]
+    key, block = [*by, "node"], [*by, "block"]
+
+    def sweep(links: pa.Table, seeds: pa.Table) -> pa.Table:
+        """For each node that the seeds reach within a block, the earliest contact that does so."""
+
+        def ranks(*columns: pa.ChunkedArray) -> list[np.ndarray]:
+            joined = np.concatenate([column.to_numpy() for column in columns])
+            edges = np.cumsum([len(column) for column in columns[:-1]])
+            return np.split(np.unique(joined, return_inverse=True)[1], edges)
+
+        links = links.sort_by("node")
+        givers, takers, active = ranks(links["node"], links["other"], seeds["node"])
+        times, seed_times = ranks(links["offered"], seeds["time"])
+        first_link = givers.searchsorted(np.arange(2 * len(givers) + 1))
+        held = np.full(len(first_link), np.iinfo(np.int64).max)
+        held[active] = seed_times
+        through = np.full(len(held), -1)
+        while len(active):
+            counts = first_link[active + 1] - first_link[active]
+            own = np.repeat(first_link[active + 1] - counts.cumsum(), counts)
+            own += np.arange(len(own))
+            useful = own[(held[givers[own]] <= times[own]) & (times[own] < held[takers[own]])]
+            useful = useful[np.argsort(times[useful])]
+            active, earliest = np.unique(takers[useful], return_index=True)
+            held[active], through[active] = times[useful[earliest]], useful[earliest]
+        return links.take(through[through >= 0])
+
     reached = frontier = stage(sources.select(*key, "time"))
     contacts = stage(contacts.select(*key, "other", F.col("time").alias("offered")))
-    for number in count(1):
-        if frontier.isEmpty():
-            break
-        if number % PASSES_PER_SWEEP:
-            used = spread_join(contacts, frontier, key).where(F.col("time") <= F.col("offered"))
-        else:
-            used = _sweep(contacts, reached, by)
+    ranges = contacts.repartitionByRange(
+        contacts.count() // block_contacts + 1, *by, "offered", "node", "other"
+    )
+    blocks = stage(ranges.withColumn("block", F.spark_partition_id()))
+    last_offers = stage(blocks.groupBy(*block, "node").agg(F.max("offered").alias("last_offer")))
+    while True:
+        in_time = spread_join(last_offers, frontier, key).where(F.col("time") <= F.col("last_offer"))
+        seeds = stage(in_time.select(*block, "node", "time"))
+        if seeds.isEmpty():
+            return reached.drop("improved")
+        live = spread_join(blocks, seeds.select(block).distinct(), block, "left_semi")
+        used = live.groupBy(block).cogroup(seeds.groupBy(block)).applyInArrow(sweep, live.schema)
         offers = used.select(*by, F.col("other").alias("node"), "offered")
         known = F.min("time")
         earliest = F.least(known, F.min("offered"))
@@ -47,43 +79,4 @@ def earliest_reach(sources: DataFrame, contacts: DataFrame, by: Sequence[str]) -
             .groupBy(key)
             .agg(earliest.alias("time"), (~earliest.eqNullSafe(known)).alias("improved"))
         )
-        # As a table of its own, a small frontier is broadcast and the contacts stay where they are.
-        frontier = stage(reached.where("improved"))
-    return reached.drop("improved")
-
-
-def _sweep(contacts: DataFrame, reached: DataFrame, by: Sequence[str]) -> DataFrame:
-    """The contacts that pass it on, as far as a replay of each task's range of them can tell.
-
-    The ranges are of equal size, even within one instant. A chain that leaves its range is picked
-    up by the following passes.
-    """
-    columns = contacts.columns
-
-    def replay(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        holders, instant, blocked = set(), None, defaultdict(list)
-        for batch in batches:
-            used = []
-            for *spread, node, other, time, held in batch.itertuples(index=False):
-                if time != instant:
-                    instant, blocked = time, defaultdict(list)
-                # A contact waits for the rest of its instant, in case its node is reached in it.
-                blocked[*spread, node].append(other)
-                givers = [node] if held or (*spread, node) in holders else []
-                while givers:
-                    giver = givers.pop()
-                    for taker in blocked.pop((*spread, giver), []):
-                        used.append((*spread, giver, taker, time))
-                        holders.add((*spread, taker))
-                        givers.append(taker)
-            if used:
-                yield pd.DataFrame(used, columns=columns)
-
-    order = [*by, "offered", "node", "other"]
-    return (
-        spread_join(contacts, reached, [*by, "node"], "left")
-        .select(*columns, (F.col("time") <= F.col("offered")).eqNullSafe(True).alias("held"))
-        .repartitionByRange(*order)
-        .sortWithinPartitions(*order)
-        .mapInPandas(replay, contacts.schema)
-    )
+        frontier = reached.where("improved")

@@ -1,13 +1,15 @@
 import random
+from functools import partial
 from itertools import pairwise
 
 import pytest
 
 from cargolink.definitions import sql_definition
+from cargolink.fleet import networks
 from cargolink.fleet.queries import transfer_chain_reach
 from cargolink.operators import reach
 from cargolink.operators.graph import connected_components, follow_to_root
-from tests.builders import frame
+from tests.builders import at, frame, inputs_of
 from tests.comparison import assert_same, in_order, rows_of, run_sql
 
 
@@ -36,9 +38,8 @@ def test_graphs_may_be_empty(spark):
     assert follow_to_root(frame(spark, "node long, parent long", [])).isEmpty()
 
 
-@pytest.mark.parametrize("passes_per_sweep", [1, 100])
-def test_earliest_reach_equals_a_replay_of_the_contacts(spark, monkeypatch, passes_per_sweep):
-    monkeypatch.setattr(reach, "PASSES_PER_SWEEP", passes_per_sweep)
+@pytest.mark.parametrize("block_contacts", [10, 1000])
+def test_earliest_reach_equals_a_replay_of_the_contacts(spark, block_contacts):
     spark = spark.newSession()
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     rng = random.Random(2)
@@ -57,6 +58,7 @@ def test_earliest_reach_equals_a_replay_of_the_contacts(spark, monkeypatch, pass
         frame(spark, "spread int, node long, time int", sources),
         frame(spark, "spread int, node long, other long, time int", contacts),
         ["spread"],
+        block_contacts,
     )
     assert rows_of(reached) == sorted((*key, since) for key, since in earliest.items())
 
@@ -75,7 +77,17 @@ def test_chains_of_thousands_of_contacts_are_followed_to_their_end(spark):
     assert rows_of(reached) == sorted(sources + passed_on)
 
 
-def test_sweeps_alone_trace_the_same_cargo(spark, tangled_folder, monkeypatch):
-    monkeypatch.setattr(reach, "PASSES_PER_SWEEP", 1)
+def test_small_blocks_trace_the_same_cargo(spark, tangled_folder, monkeypatch):
+    monkeypatch.setattr(networks, "earliest_reach", partial(reach.earliest_reach, block_contacts=60))
     expected = run_sql(sql_definition("transfer_chain_reach"), tangled_folder)
     assert_same(transfer_chain_reach(spark, tangled_folder), expected)
+
+
+def test_a_long_chain_is_traced_at_the_ends_of_the_calendar(spark):
+    months = ["0001-01", "2024-05", "9999-12"]
+    meetings = [(n + 1, n, f"{month}-{n + 20}") for month in months for n in range(1, 12)]
+    loadings = frame(spark, "vessel long, date_depart timestamp_ntz", [(1, f"{m}-20") for m in months])
+    reached = networks.transfer_chain_reach(loadings, inputs_of(spark, encounters=meetings).encounters)
+    assert rows_of(reached.select("holds_from", "vessel")) == [
+        (at(f"{month}-{n + 19}"), n) for month in months for n in range(1, 13)
+    ]
