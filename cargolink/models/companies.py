@@ -18,8 +18,8 @@ PLAIN = "AAAAAACEEEEIIIINOOOOOOUUUUY"
 # A further line with a number in it is the company's address.
 ADDRESS_LINE = r"[\r\n][^\r\n\d]*\d[^\r\n]*"
 
-# Shorter stems are never taken for typing errors of each other.
-MIN_TYPO_LENGTH = 6
+# The stems of what typists enter where a bill names no company.
+STAND_INS = "^(TO(THE)?ORDER|SAMEAS)|^(NA|NONE|TBA|TBD|UNKNOWN|VARIOUS)$"
 
 # A stem is a typing error only of one that is at least this many times as common, or if unique.
 TYPO_RARITY = 2
@@ -32,15 +32,18 @@ def company_stem(name: Column) -> Column:
     return F.coalesce(F.nullif(bare, F.lit("")), name)
 
 
-def cluster_companies(names: DataFrame) -> DataFrame:
+def cluster_companies(names: DataFrame, min_typo_length: int = 6) -> DataFrame:
     """Assign each ``spelling``, with its ``mentions``, to a cluster named after its commonest one.
 
     Names with equal stems belong together. A rare stem then joins the commonest stem that is one
     typing error from it. Links only lead from rare to common, so a stray name that lies between
-    two real companies can't chain them into one.
+    two real companies can't chain them into one. Stems shorter than ``min_typo_length`` are never
+    taken for typing errors, as most such neighbours are different firms. ``stand_in`` marks the
+    clusters that are phrases such as "to order", and need no code.
     """
     names = stage(names.withColumn("stem", company_stem(F.col("spelling"))))
-    roots = follow_to_root(_typo_links(names)).select(F.col("node").alias("stem"), "root")
+    walks = follow_to_root(_typo_links(names, min_typo_length))
+    roots = walks.select(F.col("node").alias("stem"), "root")
     linked = spread_join(names, roots, "stem", "left")
     members = linked.withColumn("root", F.coalesce("root", "stem"))
     clusters = members.groupBy("root").agg(
@@ -54,10 +57,11 @@ def cluster_companies(names: DataFrame) -> DataFrame:
         "cluster_name",
         "cluster_spellings",
         "cluster_mentions",
+        F.col("root").rlike(STAND_INS).alias("stand_in"),
     )
 
 
-def _typo_links(names: DataFrame) -> DataFrame:
+def _typo_links(names: DataFrame, min_length: int) -> DataFrame:
     """Each rare stem (``node``) with the common stem (``parent``) that it is a typing error of.
 
     Texts one error apart have a deletion in common. Each deletion elects its commonest stem, and
@@ -69,7 +73,7 @@ def _typo_links(names: DataFrame) -> DataFrame:
     forms = (
         spread_join(names, weights, "stem")
         .select("weight", "stem", F.explode(F.array("stem", letters)).alias("form"))
-        .where(F.length("stem") >= MIN_TYPO_LENGTH)
+        .where(F.length("stem") >= min_length)
         .distinct()
     )
     keyed = stage(deletion_keys(forms, "form", 1).drop("form"))

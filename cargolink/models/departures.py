@@ -6,7 +6,8 @@ day the bill was entered, and by whether it is at the declared port.
 All departures of the ship are options, yet few need scoring. The coefficients are bounded so that
 distance never helps and the declared port never hurts. The score is then monotonic outside the
 anchors and convex between them, so the best option lies next to an anchor, either among all the
-departures or among those at the declared port.
+departures or among those at the declared port. The departure that a clerk named is trained on
+wherever it lies.
 """
 
 from datetime import datetime, timedelta
@@ -19,7 +20,7 @@ from pyspark.ml.linalg import Matrices
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cargolink.functions.time import elapsed, midnight, stored_time
+from cargolink.functions.time import MICROSECOND, elapsed, epoch_micros, midnight, stored_time
 from cargolink.operators.groups import best_per_key
 from cargolink.operators.joins import spread_join
 from cargolink.operators.running import Running
@@ -28,6 +29,7 @@ from cargolink.plans.voyages import DEPARTURE, SAME_DEPARTURE, manual_departures
 from cargolink.sources.scratch import stage
 
 BILL = ["file", "imo"]
+ANCHORS = ["bill_date", "entered_by", "port_custom"]
 
 
 class Weight(NamedTuple):
@@ -65,7 +67,7 @@ def learn_departure_matcher(
     chosen = best_per_key(
         later,
         BILL,
-        score(fit_weights(earlier, overrides)).desc(),
+        score(fit_weights(earlier, clerks_answers(earlier, options, overrides))).desc(),
         F.asc("days_from_bill"),
         *map(F.asc, DEPARTURE),
     )
@@ -106,15 +108,39 @@ def with_features(pairs: DataFrame) -> DataFrame:
     )
 
 
-def fit_weights(pairs: DataFrame, overrides: DataFrame) -> dict[str, float]:
-    """The coefficients, learned from the bills for which a clerk named one of the departures."""
-    named = manual_departures(overrides).withColumnRenamed("date_depart", "event_time")
-    right = spread_join(pairs, named.distinct(), ["file", "poi_depart"]).where(
-        F.abs(F.col("event_time") - F.col("date_depart")) <= F.lit(SAME_DEPARTURE)
+def clerks_answers(bills: DataFrame, options: DataFrame, overrides: DataFrame) -> DataFrame:
+    """Each anchored bill with the first option that a clerk named for it, if any, and its features."""
+
+    def period(time: str) -> Column:
+        return F.floor(epoch_micros(F.col(time)) / (SAME_DEPARTURE // MICROSECOND))
+
+    named = manual_departures(overrides).withColumnRenamed("date_depart", "event_time").distinct()
+    nearby = F.explode(F.sequence(period("event_time") - 1, period("event_time") + 1))
+    claims = spread_join(bills.select(*BILL, *ANCHORS).distinct(), named, "file")
+    right = spread_join(
+        claims.withColumn("period", nearby),
+        options.withColumn("period", period("date_depart")),
+        ["imo", "poi_depart", "period"],
+    ).where(F.abs(F.col("event_time") - F.col("date_depart")) <= F.lit(SAME_DEPARTURE))
+    first = F.min(F.struct(*DEPARTURE, "port_code")).alias("option")
+    answers = right.groupBy(*BILL, *ANCHORS).agg(first)
+    return with_features(answers.select(*BILL, *ANCHORS, "option.*"))
+
+
+def training_examples(contenders: DataFrame, answers: DataFrame) -> DataFrame:
+    """Every answer with ``label`` 1, and the other contenders of its bill with 0."""
+    named = answers.select(*BILL, F.struct(DEPARTURE).alias("answer"))
+    wrong = spread_join(contenders, named, BILL).where(F.struct(DEPARTURE) != F.col("answer"))
+    right, wrong = (
+        pairs.select(F.lit(label).alias("label"), *WEIGHTS)
+        for pairs, label in ((answers, 1.0), (wrong, 0.0))
     )
-    answers = right.groupBy(BILL).agg(F.min(F.struct(DEPARTURE)).alias("answer"))
-    label = (F.struct(DEPARTURE) == F.col("answer")).cast("double").alias("label")
-    examples = stage(spread_join(pairs, answers, BILL).select(label, *WEIGHTS))
+    return right.union(wrong)
+
+
+def fit_weights(contenders: DataFrame, answers: DataFrame) -> dict[str, float]:
+    """The coefficients, learned from the bills for which a clerk named one of the departures."""
+    examples = stage(training_examples(contenders, stage(answers)))
     if examples.where(F.col("label") == 0).isEmpty():
         return {name: weight.untrained for name, weight in WEIGHTS.items()}
 

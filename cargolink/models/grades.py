@@ -36,13 +36,17 @@ def classify_unmapped_grades(raw_bills: DataFrame, dictionary: DataFrame) -> Dat
         )
 
     terms = _terms(F.col("description"))
+    examples = examples.withColumn("terms", terms)
+    all_terms = examples.agg(F.sum(F.size("terms"))).first()[0]
     model = Pipeline(
         stages=[
             StringIndexer(inputCol="code", outputCol="label", stringOrderType="alphabetAsc"),
-            CountVectorizer(inputCol="terms", outputCol="features", binary=True),
+            CountVectorizer(
+                inputCol="terms", outputCol="features", binary=True, vocabSize=all_terms
+            ),
             NaiveBayes(smoothing=SMOOTHING),
         ]
-    ).fit(examples.withColumn("terms", terms))
+    ).fit(examples)
     labels, vectorizer, classifier = model.stages
     return classifier.transform(vectorizer.transform(unknown.withColumn("terms", terms))).select(
         "description",

@@ -1,10 +1,11 @@
 """The models on a few made-up rows, odd ones included, where the right answer is plain."""
 
+import math
 from datetime import timedelta
 
 import pytest
 
-from cargolink.models import anomalies, departures, grades, voyages
+from cargolink.models import anomalies, companies, departures, grades, voyages
 from cargolink.plans.cargo import grade_dictionary
 from cargolink.sources.schemas import BILLS
 from tests.builders import at, frame, inputs_of
@@ -93,6 +94,40 @@ def test_an_untrained_matcher_takes_the_departure_nearest_the_bill_date(spark):
     assert rows_of(chosen) == [("A", 1, 2, 5, at("2024-08-01"))]
 
 
+def test_a_clerks_choice_far_from_both_anchors_is_trained_on(spark, monkeypatch):
+    examples = []
+
+    def record(contenders, answers):
+        examples.extend(rows_of(departures.training_examples(contenders, answers)))
+        return {"days_from_bill": -1.0}
+
+    monkeypatch.setattr(departures, "fit_weights", record)
+    entered = {"file": "A", "imo": 1, "bill_date": "2024-03-10", "update_time": "2024-03-10"}
+    sailings = frame(
+        spark,
+        "imo long, poi_depart long, date_depart timestamp_ntz, port_code long",
+        [(1, 5, f"2024-03-{day:02}") for day in (1, 9, 12, 20, 30)],
+    )
+    named = inputs_of(spark, overrides=[("A", "departure", None, 5, "2024-03-29 23:00")]).overrides
+    departures.learn_departure_matcher(frame(spark, BILLS, [entered]), sailings, named, SPLIT)
+    days_off = sorted((label, round(math.expm1(log_days))) for label, log_days, *_ in examples)
+    assert days_off == [(0, 1), (0, 2), (1, 20)]
+
+
+@pytest.mark.parametrize(("min_typo_length", "cluster_of_typo"), [(6, "ACNE"), (4, "ACME")])
+def test_stand_ins_are_marked_and_short_typos_optional(spark, min_typo_length, cluster_of_typo):
+    typed = [("ACME", 9), ("ACNE", 1), ("SAME AS CONSIGNEE", 5), ("TO ORDER", 5), ("TOO GOOD", 2)]
+    names = frame(spark, "spelling string, mentions long", typed)
+    clusters = companies.cluster_companies(names, min_typo_length)
+    assert rows_of(clusters.select("typed_name", "cluster_name", "stand_in")) == [
+        ("ACME", "ACME", False),
+        ("ACNE", cluster_of_typo, False),
+        ("SAME AS CONSIGNEE", "SAME AS CONSIGNEE", True),
+        ("TO ORDER", "TO ORDER", True),
+        ("TOO GOOD", "TOO GOOD", False),
+    ]
+
+
 def test_the_odd_shipment_out_is_scored_with_its_reason(spark):
     usual = [route(f"usual {n}", "AA", country="AA", days=5.0) for n in range(40)]
     odd = [route("astray", "AA", country="ZZ", days=5.0), route("slow", "AA", "", "AA", 90.0)]

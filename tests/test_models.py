@@ -126,7 +126,7 @@ def test_the_learned_matcher_agrees_with_clerks_more_often_than_the_band(run):
 
 def test_the_matcher_picks_the_best_of_all_departures(spark, tangled_folder, monkeypatch):
     weights = dict(zip(departures.WEIGHTS, [-1.0, -0.7, -0.9, 0.6]))
-    monkeypatch.setattr(departures, "fit_weights", lambda pairs, overrides: weights)
+    monkeypatch.setattr(departures, "fit_weights", lambda contenders, answers: weights)
     run = Reconciliation.from_folder(spark, tangled_folder).prepare("bills", "departures")
     options = run.departures.dropna(subset="date_depart").groupBy("imo", *DEPARTURE)
     pairs = departures.anchored_bills(run.bills).join(
