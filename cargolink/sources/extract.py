@@ -43,7 +43,8 @@ _CSV_OPTIONS = {
 def write_extract(table: DataFrame, folder: str) -> None:
     """Write a table as an extract into a new folder."""
     fields = (_escaped(F.col(name).cast("string")).alias(name) for name in table.columns)
-    table.select(*fields).write.options(**_CSV_OPTIONS).csv(folder)
+    # The writer quotes a line that starts with its comment mark, so that must be an escaped one.
+    table.select(*fields).write.options(**_CSV_OPTIONS, comment="\b").csv(folder)
 
 
 def read_extract(spark: SparkSession, folder: str, name: str) -> DataFrame:
