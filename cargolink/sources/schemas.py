@@ -102,5 +102,6 @@ AUDIT_COLUMN = "update_time_arr"
 
 SHIPMENTS = StructType([*BILLS, *VOYAGE, StructField(AUDIT_COLUMN, TimestampType())])
 SHIPMENT_FACTS = [*BILLS.names, *VOYAGE.names]
+SHIPMENT_VERSIONS = StructType([*SHIPMENTS, StructField("retired_at", TimestampType())])
 
 VESSEL_ALERTS = schema(file=TEXT, vessel=TEXT, flag=TEXT, grade=TEXT, port=TEXT, update_time=TIME)

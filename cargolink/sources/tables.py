@@ -7,30 +7,48 @@ whatever a failed attempt wrote is simply never named. Nothing is deleted.
 """
 
 import json
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from itertools import pairwise
+from operator import and_
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, LongType, StructField, StructType
+from pyspark.sql.types import BooleanType, IntegerType, LongType, StructField, StructType
 
-from cargolink.operators.groups import best_per_key
-from cargolink.operators.joins import matching_rows
+from cargolink.operators.joins import matching_rows, spread_join
 from cargolink.sources.files import Location
 
-# A table that has grown to this many folders is rewritten as one by its next change.
+# A table that has grown to this many folders has the newest of them merged by its next change.
 MAX_FOLDERS = 32
 
+# A table with a lookup lies in this many subfolders, and its files are sorted by finer buckets.
+PARTS, BUCKETS_PER_PART = 16, 64
+
 _UPSERT_FIELDS = [StructField("_version", LongType()), StructField("_removed", BooleanType())]
+_LOOKUP_FIELDS = [StructField("_bucket", IntegerType()), StructField("part", IntegerType())]
 
 
 @dataclass(frozen=True)
 class Table:
-    """A stored table. It needs a ``key`` if it is to be upserted; several rows may share one."""
+    """A stored table.
+
+    Attributes:
+        key: Needed if the table is to be upserted. Several rows may share a key.
+        lookup: Columns by whose hash the rows are laid out, so that a read of a few of their
+            values skips most files and pages. In a keyed table they must be key columns.
+    """
 
     schema: StructType
     key: tuple[str, ...] = ()
+    lookup: tuple[str, ...] = ()
+
+    def bucket(self) -> Column:
+        """The bucket of a row's lookup columns."""
+        values = (F.col(name).cast(self.schema[name].dataType) for name in self.lookup)
+        return F.pmod(F.xxhash64(*values), F.lit(PARTS * BUCKETS_PER_PART)).cast("int")
 
 
 class TableSet:
@@ -71,21 +89,35 @@ class TableSet:
     def read(self, name: str, only: DataFrame | None = None) -> DataFrame:
         """A table's rows; none if it was never written.
 
-        ``only`` keeps the rows that agree with one of its rows on all its columns. In a keyed
-        table these must be key columns.
+        ``only`` keeps the rows that agree with one of its rows on all its columns. These must
+        include the lookup columns, and in a keyed table be key columns.
         """
         table, paths = self.tables[name], self.paths(name)
         if not paths:
             return self.spark.createDataFrame([], table.schema).where(F.lit(False))
-        layered = bool(table.key) and len(paths) > 1
-        schema = StructType([*table.schema, *_UPSERT_FIELDS]) if layered else table.schema
-        rows = self.spark.read.schema(schema).parquet(*paths)
-        if only is not None:
-            rows = matching_rows(rows, only.distinct(), only.columns)
-        if layered:
-            newest = best_per_key(rows, table.key, F.desc_nulls_last("_version"))
-            rows = newest.where(F.isnull("_removed"))
-        return rows.select(table.schema.names)
+        rows = _read_folders(self.spark, table, paths, only)
+        return rows.where(F.isnull("_removed")).select(table.schema.names)
+
+    def expose(self, name: str, view: str) -> None:
+        """Point a view in the catalog at this version of a table, for tools that speak only SQL."""
+        table, paths = self.tables[name], self.paths(name)
+        columns = ", ".join(f"`{column}`" for column in table.schema.names)
+        sources = [f"parquet.`{path.replace('`', '``')}`" for path in paths]
+        nulls = (f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in table.schema)
+        layers = [f"SELECT {', '.join(nulls)}, 0 AS _layer WHERE false"]
+        for layer, source in enumerate(sources):
+            present = "_removed IS NULL" if table.key and layer else "true"
+            layers.append(f"SELECT {columns}, {layer} AS _layer FROM {source} WHERE {present}")
+        query = f"SELECT {columns} FROM ({' UNION ALL '.join(layers)})"
+        if table.key and len(sources) > 1:
+            key = f"struct({', '.join(f'`{column}`' for column in table.key)})"
+            mentions = " UNION ALL ".join(
+                f"SELECT {key} AS _key, {layer} AS _later FROM {source}"
+                for layer, source in enumerate(sources[1:], 1)
+            )
+            newest = f"SELECT _key, max(_later) AS _later FROM ({mentions}) GROUP BY _key"
+            query += f" ANTI JOIN ({newest}) ON {key} = _key AND _layer < _later"
+        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {query}")
 
     def begin(self) -> "Change":
         """Start a change on top of this version."""
@@ -109,11 +141,7 @@ class Change:
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows to a table without a key."""
-        earlier = self._base.folders.get(name, [])
-        if len(earlier) >= MAX_FOLDERS:
-            self.replace(name, self._base.read(name).unionByName(rows))
-        else:
-            self._folders[name] = [*earlier, self._write(name, rows.select(self._columns(name)))]
+        self._add(name, rows.select(self._columns(name)))
 
     def upsert(self, name: str, rows: DataFrame, remove: DataFrame | None = None) -> None:
         """Put ``rows`` in place of the stored rows with their keys.
@@ -121,26 +149,24 @@ class Change:
         The keys in ``remove`` lose their stored rows even if ``rows`` has none for them. Only the
         difference is written; readers take each key from the newest folder that mentions it.
         """
-        key = self._base.tables[name].key
-        earlier = self._base.folders.get(name, [])
-        if not earlier:
+        if not self._base.folders.get(name):
             self.replace(name, rows)
             return
-        if len(earlier) >= MAX_FOLDERS:
-            earlier = [self._write(name, self._base.read(name))]
-        layer = rows.select(self._columns(name))
+        layer = rows.select(*self._columns(name), F.lit(None).cast("boolean").alias("_removed"))
         if remove is not None:
-            markers = remove.select(*key, F.lit(True).alias("_removed"))
+            markers = remove.select(*self._base.tables[name].key, F.lit(True).alias("_removed"))
             layer = layer.unionByName(markers, allowMissingColumns=True)
-        layer = layer.withColumn("_version", F.lit(self._version).cast("bigint"))
-        self._folders[name] = [*earlier, self._write(name, layer)]
+        self._add(name, layer.withColumn("_version", F.lit(self._version).cast("bigint")))
 
     def delete(self, name: str, keys: DataFrame) -> None:
         """Remove all stored rows that have one of the ``keys``."""
         self.upsert(name, self._base.read(name).where(F.lit(False)), remove=keys)
 
     def commit(self, label: str) -> TableSet:
-        """Make all writes visible at once. Fails if another change was committed meanwhile."""
+        """Make all writes visible at once. Fails if it finds that another change got there first.
+
+        That is no lock: where a rename overwrites, two commits in the same instant may both pass.
+        """
         base = self._base
         state = json.dumps({"label": label, "folders": self._folders}, indent=2)
         base.commit_file(self._version).create_text(state)
@@ -149,7 +175,60 @@ class Change:
     def _columns(self, name: str) -> list[str]:
         return self._base.tables[name].schema.names
 
+    def _add(self, name: str, rows: DataFrame) -> None:
+        earlier = self._base.folders.get(name, [])
+        if len(earlier) >= MAX_FOLDERS:
+            earlier = self._merge_newest(name, earlier)
+        self._folders[name] = [*earlier, self._write(name, rows)]
+
+    def _merge_newest(self, name: str, folders: list[str]) -> list[str]:
+        """Merge all but the old folders that span more versions than all later ones together.
+
+        A row is thus rewritten only when the folder that holds it at least doubles its span.
+        """
+        versions = [0, *(int(folder.partition("-")[0]) for folder in folders)]
+        outgrown = [own - before <= versions[-1] - own for before, own in pairwise(versions[:-2])]
+        kept = [*outgrown, True].index(True)
+        base = self._base
+        rows = _read_folders(base.spark, base.tables[name], base.paths(name)[kept:])
+        return [*folders[:kept], self._write(name, rows if kept else base.read(name))]
+
     def _write(self, name: str, rows: DataFrame) -> str:
-        folder = f"{self._version:010d}-{uuid4().hex}"
-        rows.write.parquet(f"{self._base.root}/{name}/{folder}")
+        table, folder = self._base.tables[name], f"{self._version:010d}-{uuid4().hex}"
+        writer = rows.write
+        if table.lookup:
+            placed = rows.withColumns({"_bucket": table.bucket(), "part": table.bucket() % PARTS})
+            ordered = placed.hint("rebalance", "part").sortWithinPartitions("part", "_bucket")
+            writer = ordered.write.partitionBy("part")
+        writer.parquet(f"{self._base.root}/{name}/{folder}")
         return folder
+
+
+def _read_folders(
+    spark: SparkSession, table: Table, paths: Sequence[str], only: DataFrame | None = None
+) -> DataFrame:
+    """The rows and removal markers in some folders, of each key only those of its last version."""
+    fields = [*table.schema, *_UPSERT_FIELDS]
+    if table.lookup:
+        reader = spark.read.schema(StructType([*fields, *_LOOKUP_FIELDS]))
+        rows = reduce(DataFrame.unionByName, map(reader.parquet, paths))
+    else:
+        rows = spark.read.schema(StructType(fields)).parquet(*paths)
+    if only is not None:
+        if table.lookup:
+            buckets = only.agg(F.collect_set(table.bucket())).first()[0]
+            parts = {bucket % PARTS for bucket in buckets}
+            rows = rows.where(F.col("part").isin(parts) & F.col("_bucket").isin(buckets))
+        rows = matching_rows(rows, only.distinct(), only.columns)
+    return _last_versions(rows, table.key) if table.key and len(paths) > 1 else rows
+
+
+def _last_versions(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Rows without any key value are often many. They scatter, and get their version as a scalar."""
+    keyless = reduce(and_, map(F.isnull, key))
+    keyed = rows.withColumn("_key", F.when(~keyless, F.struct(*key)))
+    upserts = keyed.where(F.isnotnull("_version"))
+    last = F.max("_version").alias("_last")
+    dated = spread_join(keyed, upserts.groupBy("_key").agg(last), "_key", "left")
+    newest = F.when(keyless, upserts.where(keyless).agg(last).scalar()).otherwise(F.col("_last"))
+    return dated.where(F.col("_version").eqNullSafe(newest)).select(rows.columns)

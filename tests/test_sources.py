@@ -99,10 +99,24 @@ def test_upserts_and_appends_survive_compaction(spark, tmp_path, monkeypatch):
     assert rows_of(stored.read("keyed", only)) == [(None, 2), ("b", 2)]
 
 
+def test_merging_leaves_an_old_large_folder_alone_and_keeps_removals(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_FOLDERS", 3)
+    stored, oldest = TableSet(spark, str(tmp_path), LAYOUT), []
+    for step in range(6):
+        change = stored.begin()
+        removed = frame(spark, "key string", [(str(step - 3),)])
+        change.upsert("keyed", frame(spark, PAIRS, [(str(step), step)]), removed)
+        stored = change.commit("step")
+        oldest.append(stored.paths("keyed")[0])
+    assert oldest[2] != oldest[3] == oldest[5]
+    assert rows_of(stored.read("keyed")) == [("3", 3), ("4", 4), ("5", 5)]
+
+
 def test_an_extract_loses_nothing(spark, tmp_path):
     # Deliberately awkward texts, made up for this test.
     texts = [None, "", " a ", "\\N", "\\", "\\\\n", "a\tb\r\nc\n", '"', '""']
     texts += ["#x", "\x00", "\ufeffé", "e\u0301\u00a0\u2028\x85", "\b\f\v", "null", "x" * 70_000]
+    texts += ["#12\t", "#12\n", "#a\\"]
     rows = [(text, "0001-01-01", *[text] * 8) for text in texts] + [()] * 2
     rows += [{"bbls": "-999999999999.999999", "update_time": "2024-03-10 02:30:00.000001"}]
     rows += [{"weight_mt": "0.000001", "bbls": 0, "bill_date": "9999-12-31"}]
@@ -110,6 +124,7 @@ def test_an_extract_loses_nothing(spark, tmp_path):
     write_extract(bills, str(tmp_path / "text"))
     loaded = load_extract(spark, str(tmp_path / "text"), "raw_bills", str(tmp_path / "table"))
     assert_same(loaded, bills)
+    assert not any(b"\0" in part.read_bytes() for part in tmp_path.glob("text/*.csv"))
 
 
 CALL_HEADER = "\t".join(INPUT_SCHEMAS["port_calls"].names)
