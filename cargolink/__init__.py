@@ -2,6 +2,7 @@
 
 from cargolink.plans.reconciliation import Reconciliation
 from cargolink.publishing.job import open_outputs, run_export
+from cargolink.publishing.matches import open_matches, run_matching
 from cargolink.rules import Rules
 from cargolink.session import session_builder
 from cargolink.sources.inputs import Inputs, SchemaError
@@ -11,7 +12,9 @@ __all__ = [
     "Reconciliation",
     "Rules",
     "SchemaError",
+    "open_matches",
     "open_outputs",
     "run_export",
+    "run_matching",
     "session_builder",
 ]

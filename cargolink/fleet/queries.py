@@ -9,6 +9,9 @@ from cargolink.plans.movements import (
     foreign_arrivals,
     loading_departures,
 )
+from cargolink.plans.queries import RUN_TIME
+from cargolink.plans.reconciliation import Reconciliation
+from cargolink.publishing.previews import published_shipments
 from cargolink.session import concurrently
 from cargolink.sources.inputs import MOVEMENT_TABLES, Inputs, read_table
 from cargolink.sources.scratch import stage
@@ -38,7 +41,18 @@ def merged_port_stays(spark: SparkSession, folder: str) -> DataFrame:
 
 def shared_transponders(spark: SparkSession, folder: str) -> DataFrame:
     """The tracking ids that are at two sites at once, as codes shared by several craft are."""
-    return tracks.shared_transponders(stage(merged_port_stays(spark, folder)))
+    return tracks.shared_transponders(tracks.with_clashes(stage(merged_port_stays(spark, folder))))
+
+
+def flag_shared_voyages(spark: SparkSession, folder: str) -> DataFrame:
+    """The published shipments, flagged where a shared tracking id puts their voyage in doubt."""
+    run = Reconciliation.from_folder(spark, folder)
+    shipments, stays = concurrently(
+        spark,
+        lambda: published_shipments(run, RUN_TIME),
+        lambda: stage(tracks.with_clashes(stage(merged_port_stays(spark, folder)))),
+    )
+    return tracks.flag_shared_voyages(shipments, stays, run.inputs.vessels)
 
 
 def call_encounter_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,12 +1,5 @@
--- Tracking ids with stays that begin during an earlier one.
--- uses: merged_port_stays
-SELECT vessel, count(*) AS stays, count(*) FILTER (overlapping) AS overlapping_stays,
-    overlapping_stays / stays AS overlap_share
-FROM (
-    SELECT vessel, date_arrive < max(date_depart) OVER (
-        PARTITION BY vessel ORDER BY date_arrive RANGE UNBOUNDED PRECEDING EXCLUDE GROUP
-    ) AS overlapping
-    FROM merged_port_stays
-)
-GROUP BY vessel
-HAVING overlapping_stays > 0
+-- Tracking ids that have clashing stays.
+-- uses: merged_port_stays, clashing_stays
+SELECT vessel, stays, overlapping_stays, overlapping_stays / stays AS overlap_share
+FROM (SELECT vessel, count(*) AS stays FROM merged_port_stays GROUP BY vessel)
+JOIN (SELECT vessel, count(*) AS overlapping_stays FROM clashing_stays GROUP BY vessel) USING (vessel)

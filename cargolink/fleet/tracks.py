@@ -32,18 +32,36 @@ def merged_port_stays(calls: DataFrame, max_gap: timedelta = timedelta(hours=1))
     return stays.withColumnRenamed("spans", "calls")
 
 
+def with_clashes(stays: DataFrame) -> DataFrame:
+    """Add to merged stays whether each ``clashes``: its tracking id is elsewhere at the same time.
+
+    Two stays clash if each begins before the other ends. Those with the very same arrival and
+    departure are one stay that was recorded at two sites, and don't.
+    """
+    span = ["vessel", "date_arrive", "date_depart"]
+    arrival, departure = F.col("date_arrive"), F.col("date_depart")
+    spans = counted = stays.select(span).distinct().withColumn("one", F.lit(1))
+    for name, asked, happened, side in (
+        ("begun", departure, arrival, "<"),
+        ("ended", arrival, departure, "<="),
+    ):
+        tally = {name: Running(F.sum, "one", side)}
+        counted = asof_aggregate(counted, spans, ["vessel"], asked, happened, tally)
+    # A span counts itself as begun if it lasts at all, and as ended if it doesn't.
+    itself = F.when(arrival < departure, 1).otherwise(-1)
+    clashes = F.zeroifnull("begun") - F.zeroifnull("ended") > itself
+    return spread_join(stays, counted.select(*span, clashes.alias("clashes")), span)
+
+
 def shared_transponders(stays: DataFrame) -> DataFrame:
-    """The tracking ids that arrive at one site while an earlier stay at another is still open.
+    """The tracking ids that are at two sites at once, from their stays ``with_clashes``.
 
     An odd overlap is a missed departure. A high ``overlap_share`` means that several craft send
     the same code, and that the voyages found for its ship can't be trusted.
     """
-    busy = {"busy_until": Running(F.max, "date_depart", "<")}
-    arrival = F.col("date_arrive")
-    overlapping = F.count_if(F.col("busy_until") > arrival)
+    overlapping = F.count_if("clashes")
     return (
-        asof_aggregate(stays, stays, ["vessel"], arrival, arrival, busy)
-        .groupBy("vessel")
+        stays.groupBy("vessel")
         .agg(
             F.count("*").alias("stays"),
             overlapping.alias("overlapping_stays"),
@@ -53,6 +71,23 @@ def shared_transponders(stays: DataFrame) -> DataFrame:
     )
 
 
+def flag_shared_voyages(shipments: DataFrame, stays: DataFrame, vessels: DataFrame) -> DataFrame:
+    """Each shipment's voyage, with the number of ``shared_ids`` that its ship is tracked under.
+
+    An end of the voyage is in doubt if it is that of a clashing stay, and so may be another craft's.
+    """
+    clashing = spread_join(stays.where("clashes"), vessels.distinct(), "vessel")
+    ids = clashing.groupBy("imo").agg(F.count_distinct("vessel").alias("shared_ids"))
+    voyage = ["file", "imo", "poi_depart", "date_depart", "poi_arrive", "date_arrive"]
+    flagged = spread_join(shipments.select(voyage), ids, "imo", "left")
+    doubts = {"departure_in_doubt": "depart", "arrival_in_doubt": "arrive"}
+    for flag, end in doubts.items():
+        ends = clashing.select("imo", F.col("poi").alias(f"poi_{end}"), f"date_{end}").distinct()
+        flagged = spread_join(flagged, ends.withColumn(flag, F.lit(True)), ends.columns, "left")
+    unflagged = {"shared_ids": 0} | dict.fromkeys(doubts, False)
+    return flagged.select(*voyage, *unflagged).fillna(unflagged)
+
+
 def call_encounter_counts(
     calls: DataFrame, encounters: DataFrame, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:

@@ -28,6 +28,7 @@ DEPARTURE_COLUMNS = [
     "draught_arrive",
     "draught_depart",
 ]
+BILL_COLUMNS = [*MATCHED_BILL_COLUMNS, "cd_report", "cmdty"]
 CANDIDATE_COLUMNS = [*MATCHED_BILL_COLUMNS, *DEPARTURE_COLUMNS, "cd_report", "cmdty"]
 
 
@@ -43,7 +44,7 @@ class Candidates:
     def of_files(self, rows: DataFrame) -> "Candidates":
         """The candidates of only those files that occur in ``rows``."""
         files = rows.select("file").distinct()
-        return replace(self, bills=stage(spread_join(self.bills, files, "file", "left_semi")))
+        return replace(self, bills=spread_join(self.bills, files, "file", "left_semi"))
 
     def departures(self) -> DataFrame:
         """The tracked and the manual departures."""
@@ -93,6 +94,17 @@ def capable_departures(candidates: Candidates) -> DataFrame:
     return capable.select("pool", *DEPARTURE_COLUMNS, "cmdty", "loadunl")
 
 
+def with_owner(pooled: DataFrame) -> DataFrame:
+    """Replace ``pool`` by what bills join on: ``imo`` if it is a ship's, ``file`` if it is manual."""
+    owner = F.left("pool", F.length("pool") - len(" ship"))
+    tracked = F.col("pool").endswith(" ship")
+    return pooled.select(
+        F.when(tracked, owner).cast("bigint").alias("imo"),
+        F.when(~tracked, owner).alias("file"),
+        *pooled.drop("pool").columns,
+    )
+
+
 def departure_candidates(candidates: Candidates) -> DataFrame:
     """For each bill, how many dated candidates it has, and how many could load its commodity."""
     dated = F.count("date_depart")

@@ -8,16 +8,23 @@ becomes part of the join key, so no pair is formed only to be rejected.
 """
 
 from collections.abc import Mapping
+from dataclasses import replace
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cargolink.functions.time import gap_ticks, ticks_as_days
-from cargolink.operators.groups import best_per_key, duplicate_keys
+from cargolink.functions.time import gap_ticks
+from cargolink.operators.groups import best_per_key
 from cargolink.operators.joins import spread_join
 from cargolink.operators.temporal import join_at_gap, with_nearest_gap
-from cargolink.plans.candidates import CANDIDATE_COLUMNS, Candidates, open_departures
+from cargolink.plans.candidates import (
+    BILL_COLUMNS,
+    CANDIDATE_COLUMNS,
+    DEPARTURE_COLUMNS,
+    Candidates,
+    open_departures,
+)
 from cargolink.rules import DEFAULT_RULES, Rules
 from cargolink.session import concurrently
 from cargolink.sources.scratch import stage
@@ -28,9 +35,6 @@ MATCH_COLUMNS = [*CANDIDATE_COLUMNS, "loadunl", "time_diff"]
 CLOSER_NOTE = "Smaller Diff"
 CLOSER_NOTE_DAYS = 7
 
-# In a file that names more ships than this, trying each one's gap on a bill may be too costly.
-CROWDED_FILE_SHIPS = 16
-
 
 class _Search(NamedTuple):
     """Bills and departures that may be paired wherever they agree on the columns ``by``."""
@@ -58,31 +62,37 @@ def nearest_by_city(candidates: Candidates) -> DataFrame:
 
     Unlike the other searches, this one finds the least gap of each ship on a file, and keeps a
     pair once for every such gap that it equals, whichever ship it belongs to.
+
+    Bills that ask the same question are one probe, so a ship has at most one for each day and
+    place in a file. A probe intersects the gaps of its file with those of its departures by going
+    through the shorter list, as a stand-in file has many of the one and a busy ship of the other.
     """
     place = {"lo_city_code": "ld_city_decl", "lo_country_code": "ld_country_decl"}
     search = _search_at(place, candidates.bills, candidates.departures(), candidates.handled())
-    bills = stage(search.with_gaps().withColumnRenamed("gap", "own_gap"))
-    least = bills.groupBy("file", "imo").agg(F.min("own_gap").alias("gap")).drop("imo")
-
-    def by_gap(bills: DataFrame) -> DataFrame:
-        aimed = spread_join(bills, least, "file").where(F.col("own_gap") <= F.col("gap"))
-        return search.at_gaps(aimed).select(MATCH_COLUMNS)
-
-    def by_departure(bills: DataFrame) -> DataFrame:
-        gap = gap_ticks(F.col("date_depart"), F.col("bill_date"))
-        pairs = spread_join(bills, search.departures, search.by)
-        timed = pairs.withColumns({"gap": F.abs(gap), "time_diff": ticks_as_days(gap)})
-        return spread_join(timed, least, ["file", "gap"]).select(MATCH_COLUMNS)
-
-    crowded = duplicate_keys(least, "file").where(F.col("row_count") > CROWDED_FILE_SHIPS)
-    if crowded.isEmpty():
-        return by_gap(bills)
-    # A stand-in file number has as many gaps as there are ships. Its bills go through their own
-    # departures instead, unless those are more still.
-    sizes = search.departures.groupBy(search.by).agg(F.count("*").alias("departures"))
-    sized = spread_join(spread_join(bills, sizes, search.by), crowded, "file", "left")
-    fewer = F.col("departures") < F.zeroifnull("row_count")
-    return by_gap(sized.where(~fewer)).unionByName(by_departure(sized.where(fewer)))
+    question = F.struct("file", "imo", "bill_date", *search.by).alias("question")
+    asking = search._replace(bills=search.bills.select(question).distinct().select("question.*"))
+    probes = stage(asking.with_gaps().withColumnRenamed("gap", "own_gap"))
+    least = (
+        probes.groupBy("file", "imo")
+        .agg(F.min("own_gap").alias("gap"))
+        .groupBy("file", "gap")
+        .agg(F.count("*").alias("ships"))
+    )
+    for rows, key, name in ((least, ["file"], "gaps"), (search.departures, search.by, "sailings")):
+        probes = spread_join(probes, rows.groupBy(key).agg(F.count("*").alias(name)), key)
+    fewer_sailings = F.col("sailings") < F.col("gaps")
+    sailed = spread_join(probes.where(fewer_sailings), search.departures, search.by).select(
+        *probes.columns, F.abs(gap_ticks(F.col("date_depart"), F.col("bill_date"))).alias("gap")
+    )
+    aimed = spread_join(probes.where(~fewer_sailings), least, "file").unionByName(
+        spread_join(sailed.distinct(), least, ["file", "gap"])
+    )
+    hits = search.at_gaps(aimed.where(F.col("own_gap") <= F.col("gap"))).select(
+        question, *DEPARTURE_COLUMNS, "loadunl", "time_diff", "ships"
+    )
+    matches = spread_join(search.bills.select(question, *BILL_COLUMNS), hits, "question")
+    once_per_ship = F.explode(F.sequence(F.lit(1), "ships"))
+    return matches.withColumn("ships", once_per_ship).select(MATCH_COLUMNS)
 
 
 def nearest_by_port(candidates: Candidates) -> DataFrame:
@@ -118,10 +128,12 @@ class Cascade:
     """
 
     def __init__(self, candidates: Candidates, rules: Rules = DEFAULT_RULES):
-        in_city = stage(nearest_by_city(candidates).where(_wanted(rules)))
+        self._wanted = candidates.bills.where(_wanted(rules))
+        in_city = stage(nearest_by_city(candidates.of_files(self._wanted)).where(_wanted(rules)))
         self._by_city = in_city.where(_within(rules.city_days))
         self._far = in_city.where(~_within(rules.city_days))
-        self._retried = retried = candidates.of_files(self._far)
+        retried = candidates.of_files(self._far)
+        self._retried = retried = replace(retried, bills=stage(retried.bills))
         good_at_port = _wanted(rules) & _within(rules.port_days)
         self._by_port, self._by_state = concurrently(
             in_city.sparkSession,
@@ -129,6 +141,10 @@ class Cascade:
             lambda: stage(nearest_by_state(retried).where(_within(rules.state_days))),
         )
 
+    def files(self) -> DataFrame:
+        """Each ``file`` with a bill for a wanted commodity."""
+        return self._wanted.select("file").dropna().distinct()
+
     def matches(self) -> DataFrame:
         """The accepted matches with their ``tier``; one by state counts once per far city match."""
         unrescued = _without_files(self._far.select("file"), self._by_port)

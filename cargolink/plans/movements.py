@@ -86,10 +86,8 @@ def corroborate_lightering(inputs: Inputs, rules: Rules = DEFAULT_RULES) -> Data
 
 def filter_lpg_calls(calls: DataFrame, inputs: Inputs) -> DataFrame:
     """The calls, without those of gas carriers at sites that are known to handle no gas."""
-    lpg_sites = inputs.site_commodities.where(F.col("cmdty") == LPG_COMMODITY).select("poi")
     flagged = with_membership(calls, "vessel", lpg_vessels(inputs), "lpg_ship")
-    flagged = with_membership(flagged, "poi", lpg_sites, "lpg_site")
-    return delete_where(flagged, F.col("lpg_ship") & ~F.col("lpg_site")).select(*calls.columns)
+    return delete_where(_with_lpg_site(flagged, inputs), _misplaced()).select(*calls.columns)
 
 
 def clean_port_calls(inputs: Inputs, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -129,14 +127,19 @@ def draught_rises(departures: DataFrame) -> DataFrame:
     return departures.dropna(subset=key).groupBy(key).agg(rise.alias("draught_rise"))
 
 
+def foreign_calls(inputs: Inputs, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The cleaned calls at cargo-handling sites abroad, beside their ship, site and port."""
+    sites = inputs.sites.join(inputs.site_commodities, "poi", "left_semi")
+    ports = inputs.ports.where(F.col("country") != rules.home_country)
+    return _located_calls(inputs.port_calls, sites, ports, inputs, rules)
+
+
 def foreign_arrivals(inputs: Inputs, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The cleaned calls at cargo-handling sites abroad.
+    """The ship, site and time of each foreign call.
 
     ``pc_eligible`` marks the sites that are known not to be lightering zones.
     """
-    sites = inputs.sites.join(inputs.site_commodities, "poi", "left_semi")
-    ports = inputs.ports.where(F.col("country") != rules.home_country)
-    return _located_calls(inputs.port_calls, sites, ports, inputs, rules).select(
+    return foreign_calls(inputs, rules).select(
         "imo",
         F.col("poi").alias("poi_arrive"),
         "date_arrive",
@@ -159,5 +162,17 @@ def _located_calls(
         port_calls=calls.join(sites, "poi", "left_semi"),
         sites=inputs.sites.join(sites, "poi", "left_semi"),
     )
-    cleaned = clean_port_calls(narrowed, rules)
-    return spread_join(cleaned, inputs.vessels, "vessel").join(sites, "poi").join(ports, "port")
+    # The gas flags ride on the ships and sites, so the calls meet each of them only once.
+    ships = with_membership(inputs.vessels, "vessel", lpg_vessels(inputs), "lpg_ship")
+    places = _with_lpg_site(sites, inputs).join(ports, "port")
+    located = spread_join(corroborate_lightering(narrowed, rules), ships, "vessel")
+    return delete_where(located.join(places, "poi"), _misplaced())
+
+
+def _with_lpg_site(rows: DataFrame, inputs: Inputs) -> DataFrame:
+    lpg_sites = inputs.site_commodities.where(F.col("cmdty") == LPG_COMMODITY).select("poi")
+    return with_membership(rows, "poi", lpg_sites, "lpg_site")
+
+
+def _misplaced() -> Column:
+    return F.col("lpg_ship") & ~F.col("lpg_site")

@@ -4,6 +4,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cargolink.operators.joins import spread_join
 from cargolink.plans import bills, candidates, cargo, matching, movements, ships
 from cargolink.plans.reconciliation import Reconciliation
 from cargolink.rules import DEFAULT_RULES, Rules
@@ -102,8 +103,9 @@ def first_arrival(spark: SparkSession, folder: str) -> DataFrame:
 
 def override_arrival(spark: SparkSession, folder: str) -> DataFrame:
     """Each bill's site and time of arrival after manual corrections."""
-    run = Reconciliation.from_folder(spark, folder).prepare("departed", "arrivals")
-    return run.with_arrival(run.bills.select("imo", "file").distinct())
+    bills, _, arrivals = Reconciliation.from_folder(spark, folder).parts()
+    arrived = spread_join(bills.select("imo", "file").distinct(), arrivals, "file", "left")
+    return arrived.select("imo", *arrivals.columns)
 
 
 def assemble_shipments(
@@ -120,12 +122,12 @@ def manual_fallback_departures(spark: SparkSession, folder: str) -> DataFrame:
 
 def open_departures(spark: SparkSession, folder: str) -> DataFrame:
     """The candidate departures of the billed ships, and manual ones where a ship has none."""
-    return candidates.open_departures(_candidates(spark, folder))
+    return candidates.with_owner(candidates.open_departures(_candidates(spark, folder)))
 
 
 def capable_departures(spark: SparkSession, folder: str) -> DataFrame:
     """The candidate departures from sites that handle the commodity of a bill."""
-    return candidates.capable_departures(_candidates(spark, folder))
+    return candidates.with_owner(candidates.capable_departures(_candidates(spark, folder)))
 
 
 def departure_candidates(spark: SparkSession, folder: str) -> DataFrame:

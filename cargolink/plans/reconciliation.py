@@ -3,8 +3,10 @@
 from datetime import datetime
 from functools import cached_property, partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from cargolink.operators.joins import spread_join
 from cargolink.plans import voyages
 from cargolink.plans.bills import normalize_bills
 from cargolink.plans.candidates import Candidates, pool_candidates
@@ -65,34 +67,75 @@ class Reconciliation:
         self.prepare("bills", "departures")
         return voyages.last_departure(self.bills, self.departures, self.rules)
 
-    def corrected_departures(self) -> DataFrame:
-        """Each parcel's departures after manual corrections."""
-        last = self.last_departures()
-        return voyages.override_departure(self.bills, last, self.inputs.overrides)
-
     @cached_property
-    def departed(self) -> DataFrame:
-        """The corrected departures, kept for the steps that follow them."""
-        return stage(self.corrected_departures())
+    def file_departures(self) -> DataFrame:
+        """Each file's departures after manual corrections."""
+        return stage(voyages.file_departures(self.last_departures(), self.inputs.overrides))
+
+    def corrected_departures(self) -> DataFrame:
+        """Each parcel with the departures of its file."""
+        departures = self.file_departures
+        return voyages.override_departure(self.bills, departures)
 
     def first_arrivals(self) -> DataFrame:
         """Each corrected departure with the time of the ship's next arrival abroad."""
-        self.prepare("departed", "arrivals")
-        return voyages.first_arrival(self.departed, self.arrivals, self.rules)
+        self.prepare("file_departures", "arrivals")
+        return voyages.first_arrival(self.corrected_departures(), self.arrivals, self.rules)
 
-    def with_arrival(self, rows: DataFrame) -> DataFrame:
-        """The distinct rows with the arrivals of their ``file``, after manual corrections."""
-        tracked = voyages.tracked_arrivals(self.first_arrivals(), self.arrivals)
-        return voyages.override_arrival(rows, tracked, self.inputs.overrides)
+    def parts(self) -> voyages.SnapshotParts:
+        """The whole snapshot, without multiplying it out."""
+        self.prepare("file_departures", "arrivals")
+        telling = voyages.telling_departures(self.bills, self.file_departures, self.arrivals)
+        arrivals = stage(self._arrivals_of(self._files(), telling))
+        return voyages.SnapshotParts(self.bills, self.file_departures, arrivals)
 
     def snapshot(self, run_time: datetime) -> DataFrame:
-        """Every bill with its voyage, stamped with ``run_time``."""
-        self.prepare("departed", "arrivals")
-        sailed = self.with_arrival(self.departed.select("file", *voyages.DEPARTURE).distinct())
-        return voyages.assemble_shipments(self.bills, sailed, run_time)
+        """Every bill with every voyage of its file, stamped with ``run_time``."""
+        self.prepare("file_departures", "arrivals")
+        arrivals = self._arrivals_of(self._files(), self.corrected_departures())
+        parts = voyages.SnapshotParts(self.bills, self.file_departures, arrivals)
+        return voyages.assemble_shipments(parts, run_time)
+
+    def abridged_snapshot(self, run_time: datetime, in_full: Column) -> DataFrame:
+        """The snapshot as far as publishing needs it, in a size linear in that of each file.
+
+        The bills that meet the condition ``in_full`` have all their rows. So has a file with one
+        identified bill and one departure. Any other file with a ship is rejected whatever its
+        arrivals; it keeps all its bills and several rows, but not its voyages.
+        """
+        self.prepare("file_departures", "arrivals")
+        identified = self.bills.dropna(subset=["file", "imo"])
+        counted = (
+            identified.select("file", in_full.eqNullSafe(True).alias("in_full"))
+            .unionByName(self.file_departures.select("file"), allowMissingColumns=True)
+            .groupBy("file")
+            .agg(
+                (F.count("in_full") == 1).alias("one_bill"),
+                (F.count_if(F.isnull("in_full")) == 1).alias("one_departure"),
+                F.bool_or("in_full").alias("any_in_full"),
+            )
+        )
+        files, undecided = stage(counted), F.col("one_bill") & F.col("one_departure")
+        traced = files.where(undecided | F.col("any_in_full"))
+        sailing = spread_join(identified, traced, "file", "left_semi")
+        parts = voyages.SnapshotParts(
+            spread_join(self.bills, files, "file", "left"),
+            self.file_departures,
+            self._arrivals_of(traced, voyages.override_departure(sailing, self.file_departures)),
+        )
+        return voyages.assemble_shipments(
+            parts, run_time, departs=F.col("one_bill") | in_full, arrives=undecided | in_full
+        )
 
     def candidates(self) -> Candidates:
         """The classified bills and the departures that could have carried them."""
         self.prepare("bills", "departures")
         classified = classify_commodity(self.bills, self.inputs.cargo_catalog)
         return pool_candidates(classified, self.departures, self.inputs)
+
+    def _files(self) -> DataFrame:
+        return self.file_departures.select("file").distinct()
+
+    def _arrivals_of(self, files: DataFrame, departed: DataFrame) -> DataFrame:
+        first = voyages.first_arrival(departed, self.arrivals, self.rules)
+        return voyages.file_arrivals(files, first, self.arrivals, self.inputs.overrides)

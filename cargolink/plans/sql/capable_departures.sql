@@ -1,6 +1,7 @@
 -- The capable candidates of one bill from each pool and commodity.
 -- uses: pooled_bills, capable_pairs
-SELECT pool, poi_depart, date_depart, port_code, port_name, lo_country_code, lo_city_code,
+SELECT if(tracked, imo, NULL) AS imo, if(tracked, NULL, file) AS file,
+    poi_depart, date_depart, port_code, port_name, lo_country_code, lo_city_code,
     draught_arrive, draught_depart, cmdty, loadunl
 FROM (SELECT pool, min(bill_id) AS bill_id FROM pooled_bills GROUP BY pool, cmdty)
 JOIN capable_pairs USING (bill_id)

@@ -3,11 +3,15 @@
 Clerks correct voyages by file, so a voyage belongs to a file and not to one version of its bill.
 If the versions of a file disagree on the ship, each is given the voyages of all of them; the
 file then has several shipments, and publishing rejects it.
+
+The snapshot of a file is thus every bill with every departure and every arrival, which is cubic
+under a stand-in file number. The three are kept apart, and multiplied only for rows that are wanted.
 """
 
 from datetime import datetime, timedelta
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cargolink.functions.time import audit_stamp
@@ -17,6 +21,7 @@ from cargolink.operators.temporal import asof_aggregate, with_latest_in_band
 from cargolink.rules import DEFAULT_RULES, Rules
 from cargolink.sources.inputs import of_kind
 from cargolink.sources.schemas import AUDIT_COLUMN, SHIPMENT_FACTS
+from cargolink.sources.scratch import stage
 
 PARCEL = ["imo", "file", "grade"]
 DEPARTURE = ["poi_depart", "date_depart"]
@@ -26,6 +31,14 @@ ARRIVAL = ["poi_arrive", "date_arrive"]
 SAME_DEPARTURE = timedelta(hours=1)
 
 
+class SnapshotParts(NamedTuple):
+    """The distinct bills, departures and arrivals of each ``file``; an unknown end is a null row."""
+
+    bills: DataFrame
+    departures: DataFrame
+    arrivals: DataFrame
+
+
 def manual_departures(overrides: DataFrame) -> DataFrame:
     """The departures that clerks entered, by file. Site or time may be left open."""
     entries = of_kind(overrides, "departure").select("file", "poi", "event_time")
@@ -59,12 +72,41 @@ def last_departure(
     return spread_join(latest, sites, ["imo", "date_depart"], "left").select(*PARCEL, *DEPARTURE)
 
 
-def override_departure(bills: DataFrame, last: DataFrame, overrides: DataFrame) -> DataFrame:
-    """Each parcel with the departures of its file, after manual sites and times are applied."""
+def file_departures(last: DataFrame, overrides: DataFrame) -> DataFrame:
+    """The distinct departures of each file, after manual sites and times are applied."""
     computed = last.where(F.isnotnull("file")).select("file", *DEPARTURE)
-    corrected = override_join(computed, manual_departures(overrides), "file").distinct()
+    return override_join(computed, manual_departures(overrides), "file").distinct()
+
+
+def override_departure(bills: DataFrame, departures: DataFrame) -> DataFrame:
+    """Each parcel with all the corrected ``departures`` of its file."""
     parcels = bills.select(PARCEL).distinct()
-    return spread_join(parcels, corrected, "file").select(*PARCEL, *DEPARTURE)
+    return spread_join(parcels, departures, "file").select(*PARCEL, *DEPARTURE)
+
+
+def telling_departures(bills: DataFrame, departures: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """Each parcel with enough departure times of its file to find all its first arrivals.
+
+    Departures between the same two arrivals of a ship lead to the same one. A parcel goes through
+    the shorter list: its file's departures, or the last of them before each arrival of its ship.
+    """
+    times = departures.select("file", "date_depart").dropna()
+    calls = arrivals.select("imo", "date_arrive").dropna()
+    parcels = bills.select(PARCEL).distinct()
+    for rows, key, name in ((times, "file", "times"), (calls, "imo", "calls")):
+        parcels = spread_join(parcels, rows.groupBy(key).agg(F.count("*").alias(name)), key)
+    parcels, fewer_calls = stage(parcels), F.col("calls") < F.col("times")
+    before_calls = asof_aggregate(
+        spread_join(parcels.where(fewer_calls), calls, "imo"),
+        times,
+        ["file"],
+        F.col("date_arrive"),
+        F.col("date_depart"),
+        {"date_depart": Running(F.max, "date_depart", "<")},
+    )
+    at_all_times = spread_join(parcels.where(~fewer_calls), times, "file")
+    columns = [*PARCEL, "date_depart"]
+    return at_all_times.select(columns).union(before_calls.select(columns))
 
 
 def first_arrival(
@@ -85,31 +127,34 @@ def first_arrival(
     )
     needs_berth = F.upper("grade").startswith(rules.berth_grade_prefix.upper())
     arrival = F.when(needs_berth, F.col("next_berth")).otherwise(F.col("next_call"))
-    return probed.select("imo", "file", *DEPARTURE, arrival.alias("date_arrive"))
-
-
-def tracked_arrivals(first: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """For each file, every foreign site that its ships reached at their first arrival times."""
-    sites = arrivals.select("imo", *ARRIVAL).distinct()
-    return spread_join(first, sites, ["imo", "date_arrive"]).select("file", *ARRIVAL)
+    return probed.select(*departed.drop("grade").columns, arrival.alias("date_arrive"))
 
 
-def override_arrival(rows: DataFrame, tracked: DataFrame, overrides: DataFrame) -> DataFrame:
-    """The distinct rows with the arrivals of their file, after manual sites and times are applied.
+def file_arrivals(
+    files: DataFrame, first: DataFrame, arrivals: DataFrame, overrides: DataFrame
+) -> DataFrame:
+    """For each of the distinct ``files``, the sites that its ships reached at their ``first`` times.
 
-    A manual arrival counts even where the tracks show none; with neither, the arrival is null.
+    Manual sites and times are applied, even where the tracks show no arrival.
     """
-    computed = spread_join(rows, tracked, "file", "left").select(*rows.columns, *ARRIVAL)
+    sites = arrivals.select("imo", *ARRIVAL).distinct()
+    tracked = spread_join(first, sites, ["imo", "date_arrive"]).select("file", *ARRIVAL)
+    computed = spread_join(files.select("file"), tracked, "file", "left")
     return override_join(computed, manual_arrivals(overrides), "file").distinct()
 
 
-def assemble_shipments(bills: DataFrame, voyages: DataFrame, run_time: datetime) -> DataFrame:
-    """The snapshot: every bill with the voyages of its file. No ship means no voyage.
+def assemble_shipments(
+    parts: SnapshotParts,
+    run_time: datetime,
+    departs: Column | bool = True,
+    arrives: Column | bool = True,
+) -> DataFrame:
+    """Every bill with the departures and arrivals of its file. No ship means no voyage.
 
-    Bills and voyages are each distinct already, so the wide result needs no de-duplication.
+    A bill that fails the condition ``departs`` or ``arrives`` gets nulls for that end instead.
     """
-    keyed = bills.withColumn("voyage_file", F.when(F.isnotnull("imo"), F.col("file")))
-    shipments = spread_join(
-        keyed, voyages.withColumnRenamed("file", "voyage_file"), "voyage_file", "left"
-    )
-    return shipments.select(*SHIPMENT_FACTS, audit_stamp(run_time).alias(AUDIT_COLUMN))
+    rows = parts.bills
+    for ends, wanted in ((parts.departures, departs), (parts.arrivals, arrives)):
+        keyed = rows.withColumn("voyage", F.when(F.isnotnull("imo") & wanted, F.col("file")))
+        rows = spread_join(keyed, ends.withColumnRenamed("file", "voyage"), "voyage", "left")
+    return rows.select(*SHIPMENT_FACTS, audit_stamp(run_time).alias(AUDIT_COLUMN))

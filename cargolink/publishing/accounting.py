@@ -1,15 +1,16 @@
 """Explaining a run: what was published, what was not and why, and what changed."""
 
+from collections.abc import Mapping
 from datetime import datetime
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cargolink.functions.text import listed_names
-from cargolink.functions.time import within_years
-from cargolink.operators.groups import duplicate_keys
-from cargolink.operators.joins import spread_join
+from cargolink.functions.time import audit_stamp, month_start, within_years
+from cargolink.plans.voyages import SnapshotParts
+from cargolink.publishing.job import OUTPUT_TABLES
 from cargolink.rules import DEFAULT_RULES, Rules
 from cargolink.sources.schemas import AUDIT_COLUMN, SHIPMENT_FACTS
 from cargolink.sources.tables import TableSet
@@ -17,30 +18,29 @@ from cargolink.sources.tables import TableSet
 COMPARED = [name for name in SHIPMENT_FACTS if name != "file"]
 
 
-def duplicate_files(snapshot: DataFrame) -> DataFrame:
+def duplicate_files(snapshot: SnapshotParts) -> DataFrame:
     """The files rejected for having several rows, and the columns in which those rows differ."""
-    identified = snapshot.where(F.isnotnull("imo"))
-    rejected = spread_join(identified, duplicate_keys(identified, "file"), "file")
-    rows = F.col("row_count")
-    varies = {
-        name: (F.min(name) != F.max(name)) | F.count(name).between(1, rows - 1) for name in COMPARED
-    }
-    return rejected.groupBy("file", "row_count").agg(listed_names(varies).alias("differing"))
+    differing = listed_names({name: F.col(f"{name}_varies") for name in COMPARED})
+    rejected = _identified_files(snapshot).where(F.col("row_count") > 1)
+    return rejected.select("file", "row_count", differing.alias("differing"))
 
 
 def bill_outcomes(
-    raw_bills: DataFrame, snapshot: DataFrame, run_time: datetime, rules: Rules = DEFAULT_RULES
+    raw_bills: DataFrame, snapshot: SnapshotParts, run_time: datetime, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """For every raw file: ``published``, or the first reason why a run doesn't publish it."""
-    identified = F.isnotnull("imo")
-    both = raw_bills.select("file", F.lit(True).alias("raw")).unionByName(
-        snapshot.select("file", "imo", "bill_date"), allowMissingColumns=True
+    voyageless = snapshot.bills.where(F.isnull("imo") | F.isnull("file"))
+    mentions = _stacked(
+        raw_bills.select("file", F.lit(True).alias("raw")),
+        voyageless.select("file", F.lit(True).alias("voyageless")),
+        _identified_files(snapshot).select("file", "row_count", "bill_date"),
     )
-    files = both.groupBy("file").agg(
+    identified_rows = F.zeroifnull(F.sum("row_count"))
+    files = mentions.groupBy("file").agg(
         F.count("raw").alias("raw_rows"),
-        F.count_if(F.isnull("raw")).alias("snapshot_rows"),
-        F.count("imo").alias("identified_rows"),
-        F.max(F.when(identified, F.col("bill_date"))).alias("bill_date"),
+        (F.count("voyageless") + identified_rows).alias("snapshot_rows"),
+        identified_rows.alias("identified_rows"),
+        F.max("bill_date").alias("bill_date"),
     )
     outcome = (
         F.when(F.isnull("file"), "no_file")
@@ -73,12 +73,55 @@ def change_feed(before: DataFrame, after: DataFrame) -> DataFrame:
 
 def stored_files(outputs: TableSet) -> DataFrame:
     """For each output table and file in it, its rows and the first and last run to write one."""
-    tables = (
-        outputs.read(name).withColumn("table_name", F.lit(name)) for name in outputs.tables
-    )
-    rows = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)
+    rows = _by_table({name: outputs.read(name) for name in OUTPUT_TABLES})
     return rows.groupBy("table_name", "file").agg(
         F.count("*").alias("row_count"),
         F.min(AUDIT_COLUMN).alias("first_run"),
         F.max(AUDIT_COLUMN).alias("last_run"),
     )
+
+
+def shipment_history(outputs: TableSet) -> DataFrame:
+    """Every shipment that a run inserted, with ``retired_at``: when one deleted it, if any did."""
+    return _stacked(outputs.read("shipments"), outputs.read("deletions"))
+
+
+def control_totals(spark: SparkSession, views: Mapping[str, str], run_time: datetime) -> DataFrame:
+    """The rows, files and barrels of each month of entry, as readers of the ``views`` see them."""
+    rows = _by_table({name: spark.table(view) for name, view in views.items()})
+    return rows.groupBy(
+        audit_stamp(run_time).alias("run_time"),
+        "table_name",
+        month_start(F.col("update_time")).alias("entry_month"),
+    ).agg(
+        F.count("*").alias("row_count"),
+        F.count_distinct("file").alias("file_count"),
+        F.sum("bbls").alias("bbls"),
+    )
+
+
+def _identified_files(snapshot: SnapshotParts) -> DataFrame:
+    """For each file, the ``row_count`` of its rows with a ship, and what varies among them.
+
+    Each column keeps its greatest value. The rows are counted as a product, and never formed.
+    """
+
+    def summary(part: DataFrame, size: str) -> DataFrame:
+        rows, measures = F.count("*"), []
+        for name in part.drop("file").columns:
+            varies = (F.min(name) != F.max(name)) | F.count(name).between(1, rows - 1)
+            measures += [varies.alias(f"{name}_varies"), F.max(name).alias(name)]
+        return part.groupBy("file").agg(rows.alias(size), *measures)
+
+    parts = snapshot._replace(bills=snapshot.bills.where(F.isnotnull("imo")))
+    bills, departures, arrivals = map(summary, parts, parts._fields)
+    files = bills.join(departures, "file").join(arrivals, "file")
+    return files.withColumn("row_count", F.col("bills") * F.col("departures") * F.col("arrivals"))
+
+
+def _by_table(tables: Mapping[str, DataFrame]) -> DataFrame:
+    return _stacked(*(rows.withColumn("table_name", F.lit(name)) for name, rows in tables.items()))
+
+
+def _stacked(*tables: DataFrame) -> DataFrame:
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)

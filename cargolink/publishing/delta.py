@@ -6,12 +6,13 @@ shipment that a run leaves alone keeps the time of the run that wrote it.
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cargolink.functions.time import within_years
 from cargolink.operators.groups import duplicate_keys
-from cargolink.operators.joins import spread_join
+from cargolink.operators.joins import matching_rows, spread_join
+from cargolink.plans.voyages import SnapshotParts
 from cargolink.rules import DEFAULT_RULES, Rules
 from cargolink.sources.schemas import SHIPMENT_FACTS, SHIPMENTS, VESSEL_ALERTS
 
@@ -19,8 +20,8 @@ from cargolink.sources.schemas import SHIPMENT_FACTS, SHIPMENTS, VESSEL_ALERTS
 def differing_files(stored: DataFrame, snapshot: DataFrame) -> DataFrame:
     """The non-null files whose rows are not the same in both tables.
 
-    ``stale`` says that a stored row of the file is no longer in the snapshot; otherwise the file
-    has only gained rows. The snapshot must be complete, since a file that it lacks is stale.
+    The snapshot must cover all files, since one that it lacks differs. It may be abridged: a file
+    that loses rows to that has several, and so differs from its one stored row in any case.
     """
     sides = stored.withColumn("is_stored", F.lit(True)).unionByName(
         snapshot.withColumn("is_stored", F.lit(False))
@@ -28,20 +29,35 @@ def differing_files(stored: DataFrame, snapshot: DataFrame) -> DataFrame:
     one_sided = (
         sides.where(F.isnotnull("file"))
         .groupBy(SHIPMENT_FACTS)
-        .agg(F.bool_and("is_stored").alias("gone"), F.bool_or("is_stored").alias("known"))
-        .where(F.col("gone") | ~F.col("known"))
+        .agg((F.bool_and("is_stored") == F.bool_or("is_stored")).alias("one_sided"))
+        .where("one_sided")
     )
-    return one_sided.groupBy("file").agg(F.bool_or("gone").alias("stale"))
+    return one_sided.select("file").distinct()
 
 
-def retired_shipments(stored: DataFrame, differing: DataFrame) -> DataFrame:
+def retained_shipments(stored: DataFrame, snapshot: SnapshotParts) -> DataFrame:
+    """The stored shipments whose bill, departure and arrival the snapshot all still holds."""
+    for part in snapshot:
+        stored = matching_rows(stored, part, part.columns)
+    return stored
+
+
+def retired_shipments(stored: DataFrame, snapshot: SnapshotParts) -> DataFrame:
     """The stored shipments whose bill or voyage has changed or vanished."""
-    return _by_file(stored, differing.where("stale"), "left_semi")
+    return _by_file(stored, retained_shipments(stored, snapshot), "left_anti")
+
+
+def displaced_shipments(stored: DataFrame, differing: DataFrame) -> DataFrame:
+    """The stored shipments that a run deletes: the retired ones, and those whose file gained rows.
+
+    A file that has become ambiguous is thus withdrawn, even if its old row is still among its rows.
+    """
+    return _by_file(stored, differing, "left_semi")
 
 
-def retained_shipments(stored: DataFrame, differing: DataFrame) -> DataFrame:
-    """The stored shipments that the snapshot still holds."""
-    return _by_file(stored, differing.where("stale"), "left_anti")
+def untouched_shipments(stored: DataFrame, differing: DataFrame) -> DataFrame:
+    """The stored shipments that a run leaves where they are."""
+    return _by_file(stored, differing, "left_anti")
 
 
 def changed_shipments(snapshot: DataFrame, differing: DataFrame) -> DataFrame:
@@ -56,36 +72,15 @@ def publishable(delta: DataFrame, run_time: datetime, rules: Rules = DEFAULT_RUL
     return _by_file(plausible, duplicate_keys(identified, "file"), "left_anti")
 
 
-def upsert_shipments(
-    stored: DataFrame,
-    differing: DataFrame,
-    delta: DataFrame,
-    run_time: datetime,
-    rules: Rules = DEFAULT_RULES,
-) -> DataFrame:
-    """The stored shipments without their stale files, and with the publishable rows of the delta.
-
-    Any delta row with a ship displaces its file as well, so a file that has become ambiguous is
-    withdrawn and not replaced.
-    """
-    stale = differing.where("stale").select("file")
-    displaced = delta.where(F.isnotnull("imo")).select("file")
-    untouched = _by_file(stored, stale.union(displaced).distinct(), "left_anti")
-    return untouched.unionByName(publishable(delta, run_time, rules))
-
-
 def vessel_alerts(delta: DataFrame, raw_bills: DataFrame) -> DataFrame:
     """For each delta row without a ship, the raw bills of its file, for a clerk to look at."""
     unidentified = delta.where(F.isnull("imo")).select("file")
     return spread_join(raw_bills, unidentified, "file").select(VESSEL_ALERTS.names)
 
 
-def quarantine_dates(
-    delta: DataFrame, run_time: datetime, rules: Rules = DEFAULT_RULES
-) -> DataFrame:
-    """The delta rows that have a ship but a bill date too far from the run to be believed."""
-    plausible = within_years(F.col("bill_date"), run_time, rules.plausible_years)
-    return delta.where(F.isnotnull("imo") & ~plausible)
+def misdated(run_time: datetime, rules: Rules = DEFAULT_RULES) -> Column:
+    """Whether a row has a ship but a bill date too far from the run to be believed."""
+    return F.isnotnull("imo") & ~within_years(F.col("bill_date"), run_time, rules.plausible_years)
 
 
 def _by_file(shipments: DataFrame, files: DataFrame, how: str) -> DataFrame:

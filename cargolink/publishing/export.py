@@ -9,6 +9,9 @@ from cargolink.sources.tables import Table, TableSet
 
 EXPORT_TABLES = {"snapshot": Table(SHIPMENTS)}
 
+# Spark pads the numbers in file names to five digits, so more files would not sort by name.
+MAX_RANGES = 100_000
+
 
 def write_sorted_snapshot(snapshot: DataFrame, export_folder: str) -> str:
     """Replace the export, and return the folder whose files, in name order, hold it in order.
@@ -16,6 +19,8 @@ def write_sorted_snapshot(snapshot: DataFrame, export_folder: str) -> str:
     The sort is by ranges, one task each. A hash of the row comes last in the key, so that a large
     group of tied rows can be cut into several ranges.
     """
+    if int(snapshot.sparkSession.conf.get("spark.sql.shuffle.partitions")) > MAX_RANGES:
+        raise ValueError(f"A sorted export needs at most {MAX_RANGES} shuffle partitions")
     ordered = snapshot.orderBy(
         F.desc_nulls_first("bill_date"), F.asc_nulls_last("file"), F.hash(*SHIPMENTS.names)
     )

@@ -1,35 +1,43 @@
 """The recurring job: recompute all voyages, and store what has changed since the last run."""
 
 import logging
+from collections.abc import Mapping
 from datetime import datetime
-from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cargolink.functions.time import as_utc
+from cargolink.functions.time import as_utc, audit_stamp
 from cargolink.operators.joins import without_rows
 from cargolink.plans.reconciliation import Reconciliation
 from cargolink.publishing import delta
 from cargolink.rules import DEFAULT_RULES, Rules
 from cargolink.session import concurrently
 from cargolink.sources.inputs import Inputs
-from cargolink.sources.schemas import SHIPMENT_FACTS, SHIPMENTS, VESSEL_ALERTS
+from cargolink.sources.schemas import SHIPMENT_FACTS, SHIPMENT_VERSIONS, SHIPMENTS, VESSEL_ALERTS
 from cargolink.sources.scratch import scratch_scope, stage
 from cargolink.sources.tables import Table, TableSet
 
 OUTPUT_TABLES = {
-    "shipments": Table(SHIPMENTS),
+    "shipments": Table(SHIPMENTS, key=("file",)),
     "vessel_alerts": Table(VESSEL_ALERTS),
     "quarantine": Table(SHIPMENTS),
 }
+# The shipments that runs have deleted, each with the time of that run.
+AUDIT_TABLES = {"deletions": Table(SHIPMENT_VERSIONS)}
 
 log = logging.getLogger(__name__)
 
 
 def open_outputs(spark: SparkSession, output_folder: str) -> TableSet:
-    """The three output tables as the last finished run left them."""
-    return TableSet(spark, output_folder, OUTPUT_TABLES)
+    """The output tables as the last finished run left them."""
+    return TableSet(spark, output_folder, OUTPUT_TABLES | AUDIT_TABLES)
+
+
+def name_outputs(outputs: TableSet, views: Mapping[str, str]) -> None:
+    """Make catalog views, given by output table, show the run that ``outputs`` were opened at."""
+    for table, view in views.items():
+        outputs.expose(table, view)
 
 
 def run_export(
@@ -38,21 +46,25 @@ def run_export(
     output_folder: str,
     run_time: datetime,
     rules: Rules = DEFAULT_RULES,
+    views: Mapping[str, str] | None = None,
 ) -> TableSet:
     """Reconcile the inputs and bring the tables in ``output_folder`` up to date.
 
-    The three tables change in one commit. A run that fails leaves them as they were and is simply
-    started again. The run time identifies the run: repeating the last finished one does nothing.
+    All tables change in one commit. A run that fails leaves them as they were and is simply
+    started again. The run time identifies the run: repeating the last finished one writes nothing.
 
     Args:
         inputs: The folder with the input tables, or the tables themselves.
         run_time: Stamps the new rows and centres the window of plausible dates; UTC if naive.
+        views: Catalog names for output tables, which move on to the run once it is complete.
     """
     if isinstance(inputs, str):
         inputs = Inputs.from_folder(spark, inputs)
     reconciliation = Reconciliation(inputs, rules)
     with scratch_scope(spark):
-        return publish(reconciliation, output_folder, run_time)
+        outputs = publish(reconciliation, output_folder, run_time)
+    name_outputs(outputs, views or {})
+    return outputs
 
 
 def publish(reconciliation: Reconciliation, output_folder: str, run_time: datetime) -> TableSet:
@@ -65,11 +77,7 @@ def publish(reconciliation: Reconciliation, output_folder: str, run_time: dateti
 
 
 class ExportRun:
-    """One run against the output tables ``before``. Creating it computes, but publishes nothing.
-
-    Attributes:
-        changed: The delta: all snapshot rows of the files that are new or differ.
-    """
+    """One run against the output tables ``before``. Creating it computes, but publishes nothing."""
 
     def __init__(self, reconciliation: Reconciliation, before: TableSet, run_time: datetime):
         self.reconciliation = reconciliation
@@ -78,52 +86,52 @@ class ExportRun:
         self._rules = reconciliation.rules
         self._change = before.begin()
         self._stored = before.read("shipments")
-        self._snapshot = stage(reconciliation.snapshot(run_time))
+        self._misdated = delta.misdated(run_time, self._rules)
+        snapshot = stage(reconciliation.abridged_snapshot(run_time, in_full=self._misdated))
         if before.version:
-            self.changed = stage(delta.changed_shipments(self._snapshot, self._differing))
+            self._differing = stage(delta.differing_files(self._stored, snapshot))
+            self._changed = delta.changed_shipments(snapshot, self._differing)
         else:
-            self.changed = self._snapshot.where(F.isnotnull("file"))
-
-    @cached_property
-    def _differing(self) -> DataFrame:
-        return stage(delta.differing_files(self._stored, self._snapshot))
-
-    def retired(self) -> DataFrame:
-        """The stored shipments that this run deletes as out of date."""
-        return delta.retired_shipments(self._stored, self._differing)
-
-    def retained(self) -> DataFrame:
-        """The stored shipments that are not out of date."""
-        return delta.retained_shipments(self._stored, self._differing)
+            self._changed = snapshot.where(F.isnotnull("file"))
+            self._differing = self._changed.select("file")
+        self._inserted = delta.publishable(self._changed, run_time, self._rules)
+        self._deleted = delta.displaced_shipments(self._stored, self._differing)
 
     def shipments(self) -> DataFrame:
-        """The shipments table as this run leaves it. A first run has nothing to compare with."""
-        if not self.before.version:
-            return delta.publishable(self.changed, self.run_time, self._rules)
-        return delta.upsert_shipments(
-            self._stored, self._differing, self.changed, self.run_time, self._rules
-        )
+        """The shipments table as this run leaves it."""
+        return delta.untouched_shipments(self._stored, self._differing).unionByName(self._inserted)
 
     def write_shipments(self) -> None:
-        """Write the new shipments table."""
-        self._change.replace("shipments", self.shipments())
+        """Write the inserted shipments and the files of the deleted ones; no other row moves."""
+        self._change.upsert("shipments", self._inserted, remove=self._deleted)
+
+    def write_deletions(self) -> None:
+        """Keep the deleted shipments, from which their history can be told."""
+        if self.before.version:
+            stamp = audit_stamp(self.run_time)
+            self._change.append("deletions", self._deleted.withColumn("retired_at", stamp))
 
     def write_alerts(self) -> None:
         """Write this run's alerts, which replace the earlier ones even if there are none."""
-        alerts = delta.vessel_alerts(self.changed, self.reconciliation.inputs.raw_bills)
+        alerts = delta.vessel_alerts(self._changed, self.reconciliation.inputs.raw_bills)
         self._change.replace("vessel_alerts", alerts)
 
     def write_quarantine(self) -> None:
         """Write this run's additions to the quarantine."""
-        rows = delta.quarantine_dates(self.changed, self.run_time, self._rules)
+        rows = self._changed.where(self._misdated)
         if not self._rules.repeat_quarantine:
             rows = without_rows(rows, self.before.read("quarantine"), SHIPMENT_FACTS)
         self._change.append("quarantine", rows)
 
     def execute(self) -> TableSet:
-        """Write all three tables, then make them visible together."""
-        writes = self.write_shipments, self.write_alerts, self.write_quarantine
-        concurrently(self.before.spark, *writes)
+        """Write all tables, then make them visible together."""
+        concurrently(
+            self.before.spark,
+            self.write_shipments,
+            self.write_deletions,
+            self.write_alerts,
+            self.write_quarantine,
+        )
         return self._change.commit(_label(self.run_time))
 
 

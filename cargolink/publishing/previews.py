@@ -12,29 +12,24 @@ from cargolink.publishing.delta import publishable
 from cargolink.sources.scratch import stage
 
 
-def shipments_of(run: Reconciliation, bills: DataFrame, run_time: datetime) -> DataFrame:
-    """The shipments that these normalised bills, whole files each, would be published as."""
-    snapshot = run.of_bills(stage(bills)).snapshot(run_time)
+def published_shipments(run: Reconciliation, run_time: datetime) -> DataFrame:
+    """The shipments that a first run would publish."""
+    snapshot = run.abridged_snapshot(run_time, in_full=F.lit(False))
     return publishable(stage(snapshot), run_time, run.rules)
 
 
-def published_shipments(run: Reconciliation, run_time: datetime) -> DataFrame:
-    """The shipments that a first run would publish.
-
-    A file with several identified bills is rejected whatever its voyages. Dropping it first spares
-    the pairing of its bills with each other's voyages, which is huge under a stand-in file number.
-    """
-    return shipments_of(run, _by_revision(run, "left_anti"), run_time)
+def shipments_of(run: Reconciliation, bills: DataFrame, run_time: datetime) -> DataFrame:
+    """The shipments that these normalised bills, whole files each, would be published as."""
+    return published_shipments(run.of_bills(stage(bills)), run_time)
 
 
 def recoverable_shipments(run: Reconciliation, run_time: datetime) -> DataFrame:
-    """The shipments lost because all versions of a revised bill count, and not just the last."""
-    revised = _by_revision(run, "left_semi")
+    """The shipments lost because all versions of a revised bill count, and not just the last.
+
+    Even a version whose ship is misspelt can get its file rejected, by adding an unknown departure.
+    """
+    published = published_shipments(run, run_time).select("file")
+    rejected = spread_join(duplicate_keys(run.bills, "file"), published, "file", "left_anti")
+    revised = spread_join(run.bills, rejected, "file", "left_semi")
     latest = best_per_key(revised, ["file"], F.desc_nulls_last("update_time"))
     return shipments_of(run, latest, run_time)
-
-
-def _by_revision(run: Reconciliation, how: str) -> DataFrame:
-    """The run's bills, joined to the files that have several bills with a ship."""
-    bills = run.prepare("bills", "departures", "arrivals").bills
-    return spread_join(bills, duplicate_keys(bills.where(F.isnotnull("imo")), "file"), "file", how)

@@ -4,15 +4,18 @@ These show what a first run, a refresh, a rerun, a restart or a withdrawal of so
 the stored tables, without touching production ones.
 """
 
+from collections.abc import Mapping
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cargolink.plans.queries import RUN_TIME
 from cargolink.plans.reconciliation import Reconciliation
-from cargolink.publishing import accounting, previews
+from cargolink.publishing import accounting, delta, previews
 from cargolink.publishing.export import read_sorted_snapshot, write_sorted_snapshot
-from cargolink.publishing.job import ExportRun, publish, run_export
+from cargolink.publishing.job import OUTPUT_TABLES, ExportRun, name_outputs, publish, run_export
+from cargolink.publishing.matches import run_matching
+from cargolink.rules import DEFAULT_RULES, Rules
 from cargolink.session import concurrently
 from cargolink.sources.inputs import Inputs
 from cargolink.sources.scratch import scratch_path, stage
@@ -20,6 +23,7 @@ from cargolink.sources.tables import TableSet
 
 EARLIER_RUN_TIME = datetime(2024, 10, 1, tzinfo=UTC)
 NEXT_RUN_TIME = RUN_TIME + timedelta(days=1)
+TRIAL_VIEWS = {name: f"trial_{name}" for name in OUTPUT_TABLES}
 
 
 def export_shipments_run(spark: SparkSession, folder: str) -> DataFrame:
@@ -76,19 +80,47 @@ def export_shipments_rollback(spark: SparkSession, folder: str) -> DataFrame:
     return publish(rest, first.root, NEXT_RUN_TIME).read("shipments")
 
 
+def shipment_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of a shipment and when it was in force, over a refresh and the next day's run."""
+    earlier, whole = _before_refresh(spark, folder)
+    publish(whole, earlier.root, RUN_TIME)
+    return accounting.shipment_history(publish(whole, earlier.root, NEXT_RUN_TIME))
+
+
+def named_output_tables(
+    spark: SparkSession, folder: str, views: Mapping[str, str] = TRIAL_VIEWS
+) -> DataFrame:
+    """Control totals read through the same catalog names before and after a refresh."""
+    earlier, whole = _before_refresh(spark, folder)
+    name_outputs(earlier, views)
+    before = stage(accounting.control_totals(spark, views, EARLIER_RUN_TIME))
+    name_outputs(publish(whole, earlier.root, RUN_TIME), views)
+    return before.unionByName(accounting.control_totals(spark, views, RUN_TIME))
+
+
+def match_cascade_run(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """What one whole run of the matching job stores for each file of a wanted commodity."""
+    return run_matching(spark, folder, scratch_path(spark), rules)
+
+
 def retired_shipments(spark: SparkSession, folder: str) -> DataFrame:
     """The shipments of the earlier run that a refresh deletes as changed or vanished."""
-    return _pending_refresh(spark, folder).retired()
+    earlier, whole = _before_refresh(spark, folder)
+    return delta.retired_shipments(earlier.read("shipments"), whole.parts())
 
 
 def retained_shipments(spark: SparkSession, folder: str) -> DataFrame:
     """The shipments of the earlier run that are left once a refresh has deleted the stale ones."""
-    return _pending_refresh(spark, folder).retained()
+    earlier, whole = _before_refresh(spark, folder)
+    return delta.retained_shipments(earlier.read("shipments"), whole.parts())
 
 
 def changed_shipments(spark: SparkSession, folder: str) -> DataFrame:
     """The delta of a refresh: all snapshot rows of the files that are new or differ."""
-    return _pending_refresh(spark, folder).changed
+    earlier, whole = _before_refresh(spark, folder)
+    snapshot = stage(whole.snapshot(RUN_TIME))
+    differing = delta.differing_files(earlier.read("shipments"), snapshot)
+    return delta.changed_shipments(snapshot, differing)
 
 
 def preview_refresh(spark: SparkSession, folder: str) -> DataFrame:
@@ -105,8 +137,7 @@ def shipment_change_feed(spark: SparkSession, folder: str) -> DataFrame:
 
 def duplicate_files(spark: SparkSession, folder: str) -> DataFrame:
     """The files that publishing rejects for having several rows, and where those rows differ."""
-    snapshot = Reconciliation.from_folder(spark, folder).snapshot(RUN_TIME)
-    return accounting.duplicate_files(stage(snapshot))
+    return accounting.duplicate_files(Reconciliation.from_folder(spark, folder).parts())
 
 
 def recoverable_shipments(spark: SparkSession, folder: str) -> DataFrame:
@@ -117,7 +148,7 @@ def recoverable_shipments(spark: SparkSession, folder: str) -> DataFrame:
 def bill_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     """For every raw file, whether a run publishes it, or why not."""
     run = Reconciliation.from_folder(spark, folder)
-    return accounting.bill_outcomes(run.inputs.raw_bills, run.snapshot(RUN_TIME), RUN_TIME)
+    return accounting.bill_outcomes(run.inputs.raw_bills, run.parts(), RUN_TIME)
 
 
 def sorted_snapshot_export(spark: SparkSession, folder: str) -> DataFrame:
@@ -136,7 +167,7 @@ def _run_and_prepare_next(
     outputs, upcoming = concurrently(
         spark,
         lambda: run_export(spark, inputs, scratch_path(spark), run_time),
-        lambda: Reconciliation(next_inputs).prepare("departed", "arrivals"),
+        lambda: Reconciliation(next_inputs).prepare("file_departures", "arrivals"),
     )
     return outputs, upcoming
 

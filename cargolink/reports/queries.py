@@ -2,11 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cargolink.plans.movements import foreign_calls
 from cargolink.plans.queries import RUN_TIME, clean_port_calls, normalize_bills
 from cargolink.plans.reconciliation import Reconciliation
 from cargolink.publishing.previews import published_shipments
-from cargolink.reports import companies, routes, sketches, trade
+from cargolink.reports import companies, discharges, routes, sketches, trade
+from cargolink.session import concurrently
 from cargolink.sources.inputs import read_table
+from cargolink.sources.scratch import stage
 
 
 def routed_shipments(spark: SparkSession, folder: str) -> DataFrame:
@@ -26,6 +29,17 @@ def voyage_cargo(spark: SparkSession, folder: str) -> DataFrame:
     return routes.voyage_cargo(published_shipments(run, RUN_TIME), run.departures)
 
 
+def allocate_discharges(spark: SparkSession, folder: str) -> DataFrame:
+    """Each published shipment's barrels, split over the foreign calls at which its ship rose."""
+    run = Reconciliation.from_folder(spark, folder)
+    shipments, landings = concurrently(
+        spark,
+        lambda: published_shipments(run, RUN_TIME),
+        lambda: stage(discharges.discharges_among(foreign_calls(run.inputs))),
+    )
+    return discharges.allocate_discharges(shipments, landings, run.departures)
+
+
 def monthly_export_volumes(spark: SparkSession, folder: str) -> DataFrame:
     """Export volumes by month, commodity class and country of arrival, with subtotals."""
     return trade.monthly_export_volumes(routed_shipments(spark, folder))

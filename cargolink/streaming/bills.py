@@ -1,13 +1,17 @@
-"""Jobs on a stream of raw bills. The other inputs are fixed for the life of a job object."""
+"""Jobs on a stream of raw bills. The other inputs are fixed for the life of a job object.
+
+Lookups run on each batch as a table, where adaptive execution splits a busy ship's name. Inside
+the streaming query they would send all its bills to one task.
+"""
 
 from datetime import datetime
-from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cargolink.functions.text import spelling_key
 from cargolink.operators.groups import best_per_key
+from cargolink.operators.joins import spread_join, without_rows
 from cargolink.plans.bills import normalize_bills
 from cargolink.plans.reconciliation import Reconciliation
 from cargolink.plans.ships import current_ship_names
@@ -23,17 +27,19 @@ from cargolink.streaming.job import StreamJob
 class NormalizedBills(StreamJob):
     """Normalises bills as they arrive, and appends each distinct result once."""
 
-    tables = {"bills": Table(BILLS)}
-
-    @cached_property
-    def _ship_names(self) -> DataFrame:
-        return stage(current_ship_names(self.inputs.filings, self.rules))
+    tables = {"bills": Table(BILLS, lookup=("file", "update_time"))}
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        return normalize_bills(self.inputs.replace(raw_bills=stream), self.rules, self._ship_names)
+    def prepare(self) -> None:
+        self._ship_names = stage(current_ship_names(self.inputs.filings, self.rules))
 
     def apply(self, batch: DataFrame, stored: TableSet, change: Change) -> None:
-        change.append("bills", batch)
+        change.append("bills", self._unseen(batch, stored))
+
+    def _unseen(self, batch: DataFrame, stored: TableSet) -> DataFrame:
+        inputs = self.inputs.replace(raw_bills=batch)
+        bills = stage(normalize_bills(inputs, self.rules, self._ship_names))
+        seen = stored.read("bills", only=bills.select(*self.tables["bills"].lookup))
+        return without_rows(bills, seen, BILLS.names)
 
 
 class PublishedShipments(NormalizedBills):
@@ -43,7 +49,7 @@ class PublishedShipments(NormalizedBills):
     their bills. A file that has become ambiguous is withdrawn.
     """
 
-    tables = {"shipments": Table(SHIPMENTS, key=("file",)), **NormalizedBills.tables}
+    tables = {"shipments": Table(SHIPMENTS, key=("file",)), "bills": Table(BILLS, lookup=("file",))}
 
     def __init__(
         self, inputs: Inputs, output_folder: str, run_time: datetime, rules: Rules = DEFAULT_RULES
@@ -53,7 +59,7 @@ class PublishedShipments(NormalizedBills):
         self._movements = Reconciliation(inputs, rules).prepare("departures", "arrivals")
 
     def apply(self, batch: DataFrame, stored: TableSet, change: Change) -> None:
-        new = batch.where(F.isnotnull("file"))
+        new = stage(self._unseen(batch.where(F.isnotnull("file")), stored))
         files = new.select("file").distinct()
         bills = stored.read("bills", only=files).unionByName(new)
         change.upsert("shipments", shipments_of(self._movements, bills, self.run_time), files)
@@ -67,33 +73,34 @@ class UnresolvedShips(StreamJob):
         "unresolved_ships": Table(
             schema(ship_name=TEXT, bills=WHOLE, first_update=TIME, last_update=TIME),
             key=("ship_name",),
+            lookup=("ship_name",),
         )
     }
-    output_mode = "update"
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        filed = current_ship_names(self.inputs.filings, self.rules).select("ship_name")
-        corrected = of_kind(self.inputs.overrides, "imo").where(F.isnotnull("imo")).select("file")
-        return (
-            stream.withColumn("ship_name", spelling_key("vessel"))
-            .join(stage(filed), "ship_name", "left_anti")
-            .join(stage(corrected.distinct()), "file", "left_anti")
-            .groupBy("ship_name")
-            .agg(
-                F.count("*").alias("bills"),
-                F.min("update_time").alias("first_update"),
-                F.max("update_time").alias("last_update"),
-            )
-        )
+    def prepare(self) -> None:
+        corrected = of_kind(self.inputs.overrides, "imo").where(F.isnotnull("imo"))
+        self._corrected = stage(corrected.select("file").distinct())
+        filed = current_ship_names(self.inputs.filings, self.rules)
+        self._filed = stage(filed.select("ship_name").distinct())
 
     def apply(self, batch: DataFrame, stored: TableSet, change: Change) -> None:
-        change.upsert("unresolved_ships", batch)
+        entered = F.col("update_time")
+        typed = batch.select("file", "vessel", entered)
+        uncorrected = spread_join(typed, self._corrected, "file", "left_anti").select(
+            spelling_key("vessel").alias("ship_name"),
+            F.lit(1).alias("bills"),
+            entered.alias("first_update"),
+            entered.alias("last_update"),
+        )
+        added = stage(_tally(uncorrected).join(self._filed, "ship_name", "left_anti"))
+        so_far = stored.read("unresolved_ships", only=added.select("ship_name"))
+        change.upsert("unresolved_ships", _tally(so_far.unionByName(added)))
 
 
 class LatestBills(StreamJob):
     """Keeps the versions of each file that were entered last, in whatever order they arrive."""
 
-    tables = {"latest_bills": Table(INPUT_SCHEMAS["raw_bills"], key=("file",))}
+    tables = {"latest_bills": Table(INPUT_SCHEMAS["raw_bills"], key=("file",), lookup=("file",))}
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return stream.where(F.isnotnull("file"))
@@ -102,3 +109,11 @@ class LatestBills(StreamJob):
         versions = stored.read("latest_bills", only=batch.select("file")).unionByName(batch)
         latest = best_per_key(versions.distinct(), ["file"], F.desc_nulls_last("update_time"))
         change.upsert("latest_bills", latest)
+
+
+def _tally(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("ship_name").agg(
+        F.sum("bills").alias("bills"),
+        F.min("first_update").alias("first_update"),
+        F.max("last_update").alias("last_update"),
+    )

@@ -31,11 +31,9 @@ class StreamJob(ABC):
 
     Attributes:
         tables: The tables that the job maintains; the first is its result.
-        output_mode: The mode in which ``transform`` emits rows.
     """
 
     tables: Mapping[str, Table]
-    output_mode = "append"
 
     def __init__(self, inputs: Inputs, output_folder: str, rules: Rules = DEFAULT_RULES):
         self.inputs = inputs
@@ -44,11 +42,11 @@ class StreamJob(ABC):
 
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume: work off what has arrived and stop, or poll ``every`` so often."""
+        self.prepare()
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self.transform(*streams)
-            .writeStream.outputMode(self.output_mode)
-            .foreachBatch(self.commit_batch)
+            .writeStream.foreachBatch(self.commit_batch)
             .option("checkpointLocation", f"{self.output_folder}/_checkpoint")
             .trigger(**trigger)
             .start()
@@ -62,6 +60,9 @@ class StreamJob(ABC):
         """The job's result as of the last finished batch."""
         return self.stored().read(next(iter(self.tables)))
 
+    def prepare(self) -> None:
+        """Work out, before the first batch of a start, what all batches need of the fixed inputs."""
+
     def transform(self, stream: DataFrame) -> DataFrame:
         """The part of the work that runs in the streaming query itself."""
         return stream

@@ -30,9 +30,9 @@ class ConfirmedLightering(StreamJob):
     """
 
     tables = {
-        "confirmed_calls": Table(CALLS),
-        "watched_calls": Table(CALLS),
-        "meetings": Table(schema(vessel=WHOLE, date_start=TIME)),
+        "confirmed_calls": Table(CALLS, lookup=("vessel",)),
+        "watched_calls": Table(CALLS, lookup=("vessel",)),
+        "meetings": Table(schema(vessel=WHOLE, date_start=TIME), lookup=("vessel",)),
     }
 
     def transform(self, calls: DataFrame, encounters: DataFrame) -> DataFrame:
@@ -55,7 +55,8 @@ class ConfirmedLightering(StreamJob):
         # The stored meetings have been tried on the stored calls, so only new calls need them.
         opens = F.min(F.col("date_arrive") - F.lit(self.rules.encounter_margin))
         since = calls.groupBy("vessel").agg(opens.alias("since"))
-        evidence = _not_before(stored.read("meetings"), "date_start", since).unionByName(meetings)
+        earlier = stored.read("meetings", only=calls.select("vessel"))
+        evidence = _not_before(earlier, "date_start", since).unionByName(meetings)
         confirmed = movements.confirmed_calls(stage(waiting), evidence, self.rules)
         concurrently(
             stored.spark,
@@ -70,19 +71,24 @@ class DailyDepartures(StreamJob):
 
     tables = {
         "daily_departures": Table(
-            schema(port_code=WHOLE, depart_day=DAY, departures=WHOLE, last_depart=TIME), DAY_KEY
+            schema(port_code=WHOLE, depart_day=DAY, departures=WHOLE, last_depart=TIME),
+            key=DAY_KEY,
+            lookup=("depart_day",),
+        ),
+        "counted": Table(
+            schema(port_code=WHOLE, depart_day=DAY, vessel=WHOLE, poi_depart=WHOLE, date_depart=TIME),
+            lookup=("depart_day",),
         ),
-        "counted": Table(schema(port_code=WHOLE, vessel=WHOLE, poi_depart=WHOLE, date_depart=TIME)),
     }
 
     def apply(self, batch: DataFrame, stored: TableSet, change: Change) -> None:
         identity = self.tables["counted"].schema.names
         departures = movements.loading_departures(self.inputs.replace(port_calls=batch), self.rules)
-        received = stage(departures.select(identity).dropna().distinct())
+        dated = departures.withColumn("depart_day", F.col("date_depart").cast("date"))
+        received = stage(dated.select(identity).dropna().distinct())
         new = stage(received.join(stored.read("counted", only=received), identity, "left_anti"))
         increments = new.select(
-            "port_code",
-            F.col("date_depart").cast("date").alias("depart_day"),
+            *DAY_KEY,
             F.lit(1).alias("departures"),
             F.col("date_depart").alias("last_depart"),
         )
@@ -105,8 +111,8 @@ class VoyageArrivals(StreamJob):
     """
 
     tables = {
-        "voyages": Table(StructType([*schema(imo=WHOLE), *VOYAGE]), VOYAGE_KEY),
-        "arrivals": Table(schema(imo=WHOLE, poi_arrive=WHOLE, date_arrive=TIME)),
+        "voyages": Table(StructType([*schema(imo=WHOLE), *VOYAGE]), VOYAGE_KEY, lookup=("imo",)),
+        "arrivals": Table(schema(imo=WHOLE, poi_arrive=WHOLE, date_arrive=TIME), lookup=("imo",)),
     }
 
     def apply(self, batch: DataFrame, stored: TableSet, change: Change) -> None:
@@ -123,12 +129,12 @@ class VoyageArrivals(StreamJob):
         news = departures.select("imo", "date_depart").union(arrivals.select("imo", "date_arrive"))
         since = news.groupBy("imo").agg(F.min("date_depart").alias("since"))
         calls_abroad = (
-            _not_before(stored.read("arrivals"), "date_arrive", since)
+            _not_before(stored.read("arrivals", only=news.select("imo")), "date_arrive", since)
             .unionByName(arrivals)
             .groupBy("imo", "date_arrive")
             .agg(F.min("poi_arrive").alias("poi_arrive"))
         )
-        of_ships = stored.read("voyages", only=since.select("imo"))
+        of_ships = stored.read("voyages", only=news.select("imo"))
         known, stops = concurrently(
             stored.spark,
             lambda: stage(_not_before(of_ships, "date_arrive", since)),

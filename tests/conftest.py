@@ -5,9 +5,11 @@ from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from cargolink import session_builder
 from tests.builders import write_inputs
+from tests.observation import observed, plan_of, recorded_writes
 from tests.tangled import tangled_tables
 
 
@@ -20,6 +22,7 @@ def spark(tmp_path_factory):
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("checkpoints")))
+        .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         .config("spark.driver.memory", "8g")
         # The tests run thousands of tiny jobs, which the optimising compiler only slows down.
         .config(
@@ -47,16 +50,25 @@ def tangled_folder(tmp_path_factory) -> str:
     return write_inputs(tmp_path_factory.mktemp("tangled"), tangled_tables(seed=1))
 
 
+@pytest.fixture(scope="session")
+def observed_writer():
+    """Let ``recorded_writes`` see every scratch table and output table that is written."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", observed(DataFrameWriter.parquet))
+        yield
+
+
 @pytest.fixture(scope="session", autouse=True)
-def background_results(request, spark, tangled_folder):
-    """For each ``query`` of a test marked ``background``, its rows and plan on the tangled tables.
+def background_results(request, spark, tangled_folder, observed_writer):
+    """For each ``query`` of a test marked ``background``, its rows and plans on the tangled tables.
 
     A query on tiny tables leaves most cores idle, so these run beside the other tests.
     """
 
     def run(query):
-        result = query(spark, tangled_folder)
-        return result.toArrow(), result._jdf.queryExecution().executedPlan().toString()
+        with recorded_writes() as writes:
+            result = query(spark, tangled_folder)
+        return result.toArrow(), "".join([*(write.plan for write in writes), plan_of(result)])
 
     queries = [item.callspec.params["query"] for item in filter(_waits, request.session.items)]
     pool = ThreadPoolExecutor(max_workers=3)

@@ -1,7 +1,6 @@
 """Every query that has a SQL definition returns exactly what that definition does."""
 
 import inspect
-import re
 
 import pytest
 
@@ -12,7 +11,9 @@ from cargolink.plans import queries as plans
 from cargolink.publishing import queries as publishing
 from cargolink.quality import queries as quality
 from cargolink.reports import queries as reports
+from cargolink.sources.scratch import stage
 from tests.comparison import assert_same, run_sql
+from tests.observation import plan_of, recorded_writes, slow_steps
 
 # Queries that reach the result of another one by a different route.
 SAME_RESULT = {
@@ -26,17 +27,25 @@ QUERIES = {
     for name, query in inspect.getmembers(module, inspect.isfunction)
     if query.__module__ == module.__name__ and SAME_RESULT.get(name, name) in defined_names()
 }
-UNSCALABLE = re.compile("CartesianProduct|BroadcastNestedLoopJoin|EvalPython")
+# The one query that may run Python on executors, and the way in which it may.
+ALLOWED_STEPS = {"transfer_chain_reach": {"FlatMapCoGroupsInArrow"}}
 
 
 @pytest.mark.background
 @pytest.mark.parametrize("query", QUERIES.values(), ids=QUERIES)
 def test_on_tangled_tables(query, background_results, tangled_folder):
-    result, plan = background_results[query].result()
+    result, plans = background_results[query].result()
     definition = sql_definition(SAME_RESULT.get(query.__name__, query.__name__))
     assert_same(result, run_sql(definition, tangled_folder))
     assert result.num_rows > 0
-    assert not UNSCALABLE.search(plan)
+    assert slow_steps(plans) <= ALLOWED_STEPS.get(query.__name__, set())
+
+
+def test_the_plan_check_sees_a_cross_join_in_a_scratch_table(spark):
+    with recorded_writes() as writes:
+        result = stage(spark.range(2).toDF("a").crossJoin(spark.range(2)))
+    assert not slow_steps(plan_of(result))
+    assert [slow_steps(write.plan) for write in writes] == [{"BroadcastNestedLoopJoin"}]
 
 
 @pytest.mark.parametrize("name", ["export_shipments_run", "match_cascade"])

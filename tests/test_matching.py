@@ -5,9 +5,11 @@ from decimal import Decimal
 
 import pytest
 
-from cargolink import Reconciliation, Rules
+from cargolink import Reconciliation, Rules, open_matches
+from cargolink.__main__ import main
 from cargolink.definitions import sql_definition
 from cargolink.plans import matching, queries
+from cargolink.plans.candidates import capable_departures, with_owner
 from tests.builders import LOOKUPS, PLACES, at, bill, call, fleet, inputs_of, write_inputs
 from tests.comparison import assert_same, rows_of, run_sql
 
@@ -82,17 +84,30 @@ def test_the_day_limits_are_parameters(candidates):
 
 
 def test_a_stand_in_file_of_many_ships_gets_every_city_match(spark, tmp_path):
-    ships = range(1, 2 * matching.CROWDED_FILE_SHIPS)
+    ships = range(1, 32)
     days = {ship: [ship % 9, -(ship % 5), 12] for ship in ships} | {1: range(-40, 40)}
     calls = [call(n, 1, at("2024-06-15") + timedelta(day)) for n in ships for day in days[n]]
-    raw = [bill("N/A", ship) for ship in ships] + [bill("ordinary", 2)]
+    raw = [bill("N/A", ship) for ship in ships] + [bill("N/A", 1, bbls=1), bill("ordinary", 2)]
     tables = {**PLACES, **LOOKUPS, **fleet(len(ships)), "port_calls": calls, "raw_bills": raw}
     folder = write_inputs(tmp_path, tables)
     expected = run_sql(sql_definition("nearest_by_city"), folder)
     assert_same(queries.nearest_by_city(spark, folder), expected)
 
 
-def test_crowded_files_give_the_same_city_matches(spark, tangled_folder, monkeypatch):
-    monkeypatch.setattr(matching, "CROWDED_FILE_SHIPS", 1)
-    expected = run_sql(sql_definition("nearest_by_city"), tangled_folder)
-    assert_same(queries.nearest_by_city(spark, tangled_folder), expected)
+def test_the_command_line_replaces_the_stored_matches(spark, tmp_path, capsys):
+    calls = [call(1, 1, "2024-06-18"), call(2, 1, "2024-09-01"), call(3, 2, "2024-06-15")]
+    raw = [bill("near", 1), bill("far", 2), bill("elsewhere", 3), bill("other", 1, grade="xylene")]
+    tables = {**PLACES, **LOOKUPS, **fleet(3), "port_calls": calls, "raw_bills": raw}
+    command = [write_inputs(tmp_path / "inputs", tables), str(tmp_path / "outputs"), "--job", "match"]
+    main([*command, "--city-days", "100"], spark)
+    assert capsys.readouterr().out.splitlines() == ["matched: 2 files", "no_city_match: 1 files"]
+    main(command, spark)
+    stored = open_matches(spark, command[1])
+    assert rows_of(stored.read("matches").select("file", "tier", "time_diff")) == [("near", "city", 3)]
+    assert rows_of(stored.read("unmatched").select("file", "time_diff")) == [("far", 78)]
+
+
+def test_candidates_name_the_ship_or_file_that_they_are_open_to(candidates):
+    owned = with_owner(capable_departures(candidates)).where("date_depart = '2024-06-16'")
+    owners = rows_of(owned.select("imo", "file", "poi_depart"))
+    assert owners == [(None, "manual", 1), (6, None, 4), (7, None, 2)]

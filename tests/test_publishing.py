@@ -8,8 +8,9 @@ import pytest
 
 from cargolink import Rules, SchemaError, open_outputs, run_export
 from cargolink.__main__ import main
+from cargolink.publishing.accounting import shipment_history
 from cargolink.publishing.export import read_sorted_snapshot, write_sorted_snapshot
-from cargolink.publishing.job import OUTPUT_TABLES, ExportRun
+from cargolink.publishing.job import OUTPUT_TABLES, ExportRun, name_outputs
 from cargolink.sources.schemas import AUDIT_COLUMN, SHIPMENTS
 from tests.builders import LOOKUPS, at, bill, fleet, frame, inputs_of, write_inputs
 from tests.comparison import assert_same, rows_of
@@ -43,7 +44,7 @@ SECOND_SNAPSHOT = [
 def prepared_run(spark, folder, rows, run_day, rules=Rules()) -> ExportRun:
     stamped = [{**fields, AUDIT_COLUMN: f"{run_day}T00:00Z"} for fields in rows]
     reconciliation = SimpleNamespace(
-        snapshot=lambda run_time: frame(spark, SHIPMENTS, stamped),
+        abridged_snapshot=lambda run_time, in_full: frame(spark, SHIPMENTS, stamped),
         inputs=inputs_of(spark, raw_bills=[(fields["file"],) for fields in rows]),
         rules=rules,
     )
@@ -77,6 +78,36 @@ def test_a_later_run_touches_only_what_changed(two_runs):
     ]
 
 
+def test_a_run_writes_only_the_shipments_that_it_inserts(spark, tmp_path, two_runs):
+    def written(outputs):
+        layer = spark.read.parquet(outputs.paths("shipments")[-1])
+        return rows_of(layer.where("imo IS NOT NULL").select("file"))
+
+    assert written(two_runs[1]) == [("gets a ship",), ("loses a version",), ("revised",)]
+    first = prepared_run(spark, tmp_path, FIRST_SNAPSHOT, FIRST).execute()
+    again = prepared_run(spark, tmp_path, FIRST_SNAPSHOT, SECOND).execute()
+    assert written(again) == []
+    assert again.paths("shipments")[0] == first.paths("shipments")[0]
+
+
+def test_the_history_tells_when_each_version_was_in_force(two_runs):
+    history = shipment_history(two_runs[1]).where("file IN ('revised', 'unchanged', 'vanishes')")
+    assert rows_of(history.select("file", "bbls", AUDIT_COLUMN, "retired_at")) == [
+        ("revised", 1, at(FIRST), at(SECOND)),
+        ("revised", 2, at(SECOND), None),
+        ("unchanged", 1, at(FIRST), None),
+        ("vanishes", 1, at(FIRST), at(SECOND)),
+    ]
+
+
+def test_catalog_names_show_exactly_the_run_that_they_were_given(spark, tmp_path, two_runs):
+    views = {name: f"named_{name}" for name in OUTPUT_TABLES}
+    for outputs in (open_outputs(spark, str(tmp_path)), *two_runs):
+        name_outputs(outputs, views)
+        for name, view in views.items():
+            assert_same(spark.newSession().sql(f"SELECT * FROM {view}"), outputs.read(name))
+
+
 def test_alerts_are_replaced_and_the_quarantine_grows(two_runs):
     alerts = [rows_of(outputs.read("vessel_alerts").select("file")) for outputs in two_runs]
     assert alerts == [[("gets a ship",)], [("loses its ship",)]]
@@ -102,7 +133,7 @@ def test_a_run_may_fail_at_any_write_and_be_restarted(spark, tmp_path, two_runs)
         raise OSError("disk full")
 
     prepared_run(spark, tmp_path, FIRST_SNAPSHOT, FIRST).execute()
-    for step in ("write_shipments", "write_alerts", "write_quarantine"):
+    for step in ("write_shipments", "write_deletions", "write_alerts", "write_quarantine"):
         run = prepared_run(spark, tmp_path, SECOND_SNAPSHOT, SECOND)
         setattr(run, step, fail)
         with pytest.raises(OSError, match="disk full"):
@@ -144,3 +175,10 @@ def test_an_export_replaces_the_last_and_is_ordered_across_its_files(spark, tmp_
     assert written == order
     positions = read_sorted_snapshot(session, str(tmp_path)).select("sort_position")
     assert rows_of(positions) == [(1,), (2,), *[(3,)] * 30, (33,)]
+
+
+def test_an_export_refuses_more_files_than_sort_by_name(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "100001")
+    with pytest.raises(ValueError, match="at most 100000"):
+        write_sorted_snapshot(frame(session, SHIPMENTS, []), str(tmp_path))
