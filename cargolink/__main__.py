@@ -30,7 +30,9 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 def _publish(inputs: Inputs, options: argparse.Namespace) -> None:
     rules = Rules(repeat_quarantine=not options.quarantine_once)
     views = dict(zip(OUTPUT_TABLES, options.views))
-    outputs = run_export(inputs.spark, inputs, options.output_folder, options.run_time, rules, views)
+    outputs = run_export(
+        inputs.spark, inputs, options.output_folder, options.run_time, rules, views
+    )
     for name in OUTPUT_TABLES:
         print(f"{name}: {outputs.read(name).count()} rows")
 

@@ -74,7 +74,8 @@ def shared_transponders(stays: DataFrame) -> DataFrame:
 def flag_shared_voyages(shipments: DataFrame, stays: DataFrame, vessels: DataFrame) -> DataFrame:
     """Each shipment's voyage, with the number of ``shared_ids`` that its ship is tracked under.
 
-    An end of the voyage is in doubt if it is that of a clashing stay, and so may be another craft's.
+    An end of the voyage is in doubt if it is that of a clashing stay, and so may be another
+    craft's.
     """
     clashing = spread_join(stays.where("clashes"), vessels.distinct(), "vessel")
     ids = clashing.groupBy("imo").agg(F.count_distinct("vessel").alias("shared_ids"))

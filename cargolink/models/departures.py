@@ -109,7 +109,7 @@ def with_features(pairs: DataFrame) -> DataFrame:
 
 
 def clerks_answers(bills: DataFrame, options: DataFrame, overrides: DataFrame) -> DataFrame:
-    """Each anchored bill with the first option that a clerk named for it, if any, and its features."""
+    """The anchored bills for which a clerk named an option, with the first such one's features."""
 
     def period(time: str) -> Column:
         return F.floor(epoch_micros(F.col(time)) / (SAME_DEPARTURE // MICROSECOND))

@@ -65,7 +65,9 @@ def earliest_reach(
     blocks = stage(ranges.withColumn("block", F.spark_partition_id()))
     last_offers = stage(blocks.groupBy(*block, "node").agg(F.max("offered").alias("last_offer")))
     while True:
-        in_time = spread_join(last_offers, frontier, key).where(F.col("time") <= F.col("last_offer"))
+        in_time = spread_join(last_offers, frontier, key).where(
+            F.col("time") <= F.col("last_offer")
+        )
         seeds = stage(in_time.select(*block, "node", "time"))
         if seeds.isEmpty():
             return reached.drop("improved")

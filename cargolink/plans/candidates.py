@@ -95,7 +95,7 @@ def capable_departures(candidates: Candidates) -> DataFrame:
 
 
 def with_owner(pooled: DataFrame) -> DataFrame:
-    """Replace ``pool`` by what bills join on: ``imo`` if it is a ship's, ``file`` if it is manual."""
+    """Replace ``pool`` by what bills join on: ``imo`` if it is tracked, ``file`` if manual."""
     owner = F.left("pool", F.length("pool") - len(" ship"))
     tracked = F.col("pool").endswith(" ship")
     return pooled.select(

@@ -5,7 +5,8 @@ If the versions of a file disagree on the ship, each is given the voyages of all
 file then has several shipments, and publishing rejects it.
 
 The snapshot of a file is thus every bill with every departure and every arrival, which is cubic
-under a stand-in file number. The three are kept apart, and multiplied only for rows that are wanted.
+under a stand-in file number. The three are kept apart, and multiplied only for rows that are
+wanted.
 """
 
 from datetime import datetime, timedelta
@@ -32,7 +33,7 @@ SAME_DEPARTURE = timedelta(hours=1)
 
 
 class SnapshotParts(NamedTuple):
-    """The distinct bills, departures and arrivals of each ``file``; an unknown end is a null row."""
+    """The distinct bills, departures and arrivals by ``file``; an unknown end is a null row."""
 
     bills: DataFrame
     departures: DataFrame
@@ -133,7 +134,7 @@ def first_arrival(
 def file_arrivals(
     files: DataFrame, first: DataFrame, arrivals: DataFrame, overrides: DataFrame
 ) -> DataFrame:
-    """For each of the distinct ``files``, the sites that its ships reached at their ``first`` times.
+    """Each of the distinct ``files`` with the sites its ships reached at their ``first`` times.
 
     Manual sites and times are applied, even where the tracks show no arrival.
     """

@@ -19,7 +19,9 @@ _DAYS = DecimalType(12, 4)
 _MATCH = [
     *(BILLS[name] for name in MATCHED_BILL_COLUMNS),
     *schema(poi_depart=WHOLE, date_depart=TIME, port_code=WHOLE, port_name=TEXT),
-    *schema(lo_country_code=TEXT, lo_city_code=TEXT, draught_arrive=READING, draught_depart=READING),
+    *schema(
+        lo_country_code=TEXT, lo_city_code=TEXT, draught_arrive=READING, draught_depart=READING
+    ),
     *schema(cd_report=TEXT, cmdty=TEXT, loadunl=TEXT, time_diff=_DAYS),
 ]
 MATCH_TABLES = {

@@ -81,7 +81,7 @@ def export_shipments_rollback(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def shipment_history(spark: SparkSession, folder: str) -> DataFrame:
-    """Every version of a shipment and when it was in force, over a refresh and the next day's run."""
+    """Every version of a shipment and when it was in force, over three successive runs."""
     earlier, whole = _before_refresh(spark, folder)
     publish(whole, earlier.root, RUN_TIME)
     return accounting.shipment_history(publish(whole, earlier.root, NEXT_RUN_TIME))

@@ -28,7 +28,9 @@ def allocate_discharges(
     def with_leg(rows: DataFrame, time: str) -> DataFrame:
         """A leg is named by the loading that ends it, so only rows of one leg are ever paired."""
         reloaded = {"reloaded": Running(F.min, "date_depart", ">")}
-        timed = asof_aggregate(rows, departures, ["imo"], F.col(time), F.col("date_depart"), reloaded)
+        timed = asof_aggregate(
+            rows, departures, ["imo"], F.col(time), F.col("date_depart"), reloaded
+        )
         return timed.withColumn("leg", F.struct("reloaded")).drop("reloaded")
 
     arrival = ["imo", "date_arrive"]

@@ -224,7 +224,7 @@ def _read_folders(
 
 
 def _last_versions(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Rows without any key value are often many. They scatter, and get their version as a scalar."""
+    """Rows with a null key are often many. They scatter, and get their version as a scalar."""
     keyless = reduce(and_, map(F.isnull, key))
     keyed = rows.withColumn("_key", F.when(~keyless, F.struct(*key)))
     upserts = keyed.where(F.isnotnull("_version"))

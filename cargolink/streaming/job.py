@@ -61,7 +61,7 @@ class StreamJob(ABC):
         return self.stored().read(next(iter(self.tables)))
 
     def prepare(self) -> None:
-        """Work out, before the first batch of a start, what all batches need of the fixed inputs."""
+        """Work out, once for each start, what all batches need of the fixed inputs."""
 
     def transform(self, stream: DataFrame) -> DataFrame:
         """The part of the work that runs in the streaming query itself."""

@@ -76,7 +76,9 @@ class DailyDepartures(StreamJob):
             lookup=("depart_day",),
         ),
         "counted": Table(
-            schema(port_code=WHOLE, depart_day=DAY, vessel=WHOLE, poi_depart=WHOLE, date_depart=TIME),
+            schema(
+                port_code=WHOLE, depart_day=DAY, vessel=WHOLE, poi_depart=WHOLE, date_depart=TIME
+            ),
             lookup=("depart_day",),
         ),
     }

@@ -54,7 +54,9 @@ def test_calls_merge_across_a_gap_of_exactly_an_hour(spark):
 def test_a_meeting_belongs_to_a_call_up_to_an_hour_off_and_counts_once(spark):
     times = ["08:59:59", "09:00", "13:00", "13:00:01"]
     met = [(*ships, f"2024-05-01 {time}") for time in times for ships in ((1, 2), (2, 1), (1, 1))]
-    inputs = inputs_of(spark, encounters=met, port_calls=[(1, 1, "2024-05-01 10:00", "2024-05-01 12:00")])
+    inputs = inputs_of(
+        spark, encounters=met, port_calls=[(1, 1, "2024-05-01 10:00", "2024-05-01 12:00")]
+    )
     (row,) = rows_of(tracks.call_encounter_counts(inputs.port_calls, inputs.encounters))
     assert row[-3:] == (2, at("2024-05-01 09:00"), at("2024-05-01 13:00"))
 
@@ -62,7 +64,9 @@ def test_a_meeting_belongs_to_a_call_up_to_an_hour_off_and_counts_once(spark):
 def test_stops_are_numbered_from_the_last_strictly_earlier_loading(spark):
     stops = [(1, poi, may(date)) for poi, date in ((9, 1), (8, 3), (9, 3), (9, 5), (9, 6))]
     arrivals = frame(spark, "imo long, poi_arrive long, date_arrive timestamp_ntz", stops)
-    traced = tracks.voyage_foreign_stops(frame(spark, DEPARTURES, [(1, 1, may(2)), (1, 1, may(5))]), arrivals)
+    traced = tracks.voyage_foreign_stops(
+        frame(spark, DEPARTURES, [(1, 1, may(2)), (1, 1, may(5))]), arrivals
+    )
     assert rows_of(traced.select("date_arrive", "date_depart", "stop_number")) == [
         (may(1), None, None),
         *[(may(3), may(2), 1)] * 2,

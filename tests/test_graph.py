@@ -78,7 +78,9 @@ def test_chains_of_thousands_of_contacts_are_followed_to_their_end(spark):
 
 
 def test_small_blocks_trace_the_same_cargo(spark, tangled_folder, monkeypatch):
-    monkeypatch.setattr(networks, "earliest_reach", partial(reach.earliest_reach, block_contacts=60))
+    monkeypatch.setattr(
+        networks, "earliest_reach", partial(reach.earliest_reach, block_contacts=60)
+    )
     expected = run_sql(sql_definition("transfer_chain_reach"), tangled_folder)
     assert_same(transfer_chain_reach(spark, tangled_folder), expected)
 
@@ -86,8 +88,12 @@ def test_small_blocks_trace_the_same_cargo(spark, tangled_folder, monkeypatch):
 def test_a_long_chain_is_traced_at_the_ends_of_the_calendar(spark):
     months = ["0001-01", "2024-05", "9999-12"]
     meetings = [(n + 1, n, f"{month}-{n + 20}") for month in months for n in range(1, 12)]
-    loadings = frame(spark, "vessel long, date_depart timestamp_ntz", [(1, f"{m}-20") for m in months])
-    reached = networks.transfer_chain_reach(loadings, inputs_of(spark, encounters=meetings).encounters)
+    loadings = frame(
+        spark, "vessel long, date_depart timestamp_ntz", [(1, f"{m}-20") for m in months]
+    )
+    reached = networks.transfer_chain_reach(
+        loadings, inputs_of(spark, encounters=meetings).encounters
+    )
     assert rows_of(reached.select("holds_from", "vessel")) == [
         (at(f"{month}-{n + 19}"), n) for month in months for n in range(1, 13)
     ]

@@ -98,12 +98,16 @@ def test_the_command_line_replaces_the_stored_matches(spark, tmp_path, capsys):
     calls = [call(1, 1, "2024-06-18"), call(2, 1, "2024-09-01"), call(3, 2, "2024-06-15")]
     raw = [bill("near", 1), bill("far", 2), bill("elsewhere", 3), bill("other", 1, grade="xylene")]
     tables = {**PLACES, **LOOKUPS, **fleet(3), "port_calls": calls, "raw_bills": raw}
-    command = [write_inputs(tmp_path / "inputs", tables), str(tmp_path / "outputs"), "--job", "match"]
+    command = [
+        write_inputs(tmp_path / "inputs", tables), str(tmp_path / "outputs"), "--job", "match"
+    ]
     main([*command, "--city-days", "100"], spark)
     assert capsys.readouterr().out.splitlines() == ["matched: 2 files", "no_city_match: 1 files"]
     main(command, spark)
     stored = open_matches(spark, command[1])
-    assert rows_of(stored.read("matches").select("file", "tier", "time_diff")) == [("near", "city", 3)]
+    assert rows_of(stored.read("matches").select("file", "tier", "time_diff")) == [
+        ("near", "city", 3)
+    ]
     assert rows_of(stored.read("unmatched").select("file", "time_diff")) == [("far", 78)]
 
 

@@ -20,7 +20,9 @@ RUN_TIME = at("2025-01-01")
 def run(spark):
     raw = [bill("good", 1), bill("no ship", 9), bill("undated", 1, None), bill(None, 1)]
     raw += [bill("too old", 1, "2019-12-31"), bill("two ships", 1), bill("two ships", 2)]
-    raw += [bill("respelt", 9, update_time="2024-06-15"), bill("respelt", 1, update_time="2024-06-16")]
+    raw += [
+        bill("respelt", 9, update_time="2024-06-15"), bill("respelt", 1, update_time="2024-06-16")
+    ]
     raw += [bill("idle", 9, update_time="2024-06-15"), bill("idle", 3, update_time="2024-06-16")]
     calls = [call(1, 1, "2024-06-15"), call(2, 2, "2024-06-15")]
     calls += [call(1, 9, "2024-06-20"), call(2, 9, "2024-06-21")]
@@ -48,7 +50,9 @@ def test_each_file_is_accounted_for_with_the_product_of_its_parts(run):
 
 def test_a_misspelt_and_then_corrected_ship_is_recovered(run):
     recovered = previews.recoverable_shipments(run, RUN_TIME)
-    assert rows_of(recovered.select("file", "imo", "poi_depart", "poi_arrive")) == [("respelt", 1, 1, 9)]
+    assert rows_of(recovered.select("file", "imo", "poi_depart", "poi_arrive")) == [
+        ("respelt", 1, 1, 9)
+    ]
 
 
 def test_a_new_audit_time_alone_is_no_change(spark):
@@ -56,7 +60,9 @@ def test_a_new_audit_time_alone_is_no_change(spark):
         rows = [{"file": f, "bbls": n, "update_time_arr": stamp} for f, n in barrels.items()]
         return frame(spark, SHIPMENTS, rows)
 
-    feed = accounting.change_feed(table("2024-01-01", a=1, b=2, c=3), table("2025-01-01", b=2, c=1, d=4))
+    feed = accounting.change_feed(
+        table("2024-01-01", a=1, b=2, c=3), table("2025-01-01", b=2, c=1, d=4)
+    )
     expected = [("a", "delete", None, -1), ("c", "update", "bbls", -2), ("d", "insert", None, 4)]
     assert rows_of(feed) == expected
 
@@ -84,7 +90,9 @@ def test_a_manual_departure_confirms_one_within_an_hour_at_its_site(spark):
         ("B", 1, None): "fills_gap",
         ("C", 1, None): "no_bill",
     }
-    entered = inputs_of(spark, overrides=[(file, "departure", None, *entry) for file, *entry in verdicts])
+    entered = inputs_of(
+        spark, overrides=[(file, "departure", None, *entry) for file, *entry in verdicts]
+    )
     tracked = frame(spark, MATCHES, [("A", 1, "2024-05-01 12:00"), ("B",)])
     audited = rows_of(audits.override_audit(tracked, entered.overrides))
     assert {row[:3]: row[3] for row in audited} == verdicts
@@ -103,7 +111,9 @@ def test_the_matchers_are_compared_on_their_sets_of_departures(spark):
 def test_unknown_and_ambiguous_texts_are_listed_with_their_bills(spark):
     aliases = [*LOOKUPS["aliases"], ("acme", "company", "A"), ("ACME ", "company", "B")]
     aliases += [("bolt", "company", "B")] * 2
-    raw = [bill("A", 1, shipper="acme", consignee="Acme"), bill("B", 1, shipper="bolt", consignee=" ")]
+    raw = [
+        bill("A", 1, shipper="acme", consignee="Acme"), bill("B", 1, shipper="bolt", consignee=" ")
+    ]
     raw += [bill("C", 12, port="diesel"), bill("C", 12)]
     inputs = inputs_of(spark, **{**LOOKUPS, "aliases": aliases}, **fleet(3), raw_bills=raw)
     assert rows_of(worklists.ambiguous_aliases(inputs)) == [("company", "ACME", 2, 1)]

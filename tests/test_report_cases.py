@@ -21,8 +21,11 @@ def test_sorted_bills_come_in_order_with_undated_ones_first(spark, tmp_path):
 
 
 def test_a_subtotal_is_told_from_a_group_of_unknowns(spark):
-    columns = "bill_date date, cmdty string, arrive_country string, imo long, bbls long, weight_mt int"
-    shipped = frame(spark, columns, [("2024-01-01", None, None, 1, 5), ("2024-01-31", "D", "FL", 1, -2)])
+    columns = """bill_date date, cmdty string, arrive_country string, imo long, bbls long,
+        weight_mt int"""
+    shipped = frame(
+        spark, columns, [("2024-01-01", None, None, 1, 5), ("2024-01-31", "D", "FL", 1, -2)]
+    )
     january = day("2024-01-01")
     assert rows_of(trade.monthly_export_volumes(shipped).drop("weight_mt")) == [
         (0, None, None, None, 2, 1, 3),
@@ -55,7 +58,8 @@ def test_only_declared_and_arrived_shipments_count_as_diverted_or_not(spark):
 
 
 def test_lane_quantiles_count_each_voyage_once_and_interpolate(spark):
-    columns = "load_port long, arrive_port long, imo long, date_depart int, date_arrive int, transit_days double"
+    columns = """load_port long, arrive_port long, imo long, date_depart int, date_arrive int,
+        transit_days double"""
     voyages = [(1, 2, 1, 0, days, days) for days in (1, 2, 3, 10, 10, 0, -4)]
     (lane,) = rows_of(trade.lane_transit_times(frame(spark, columns, voyages)))
     assert lane == pytest.approx((1, 2, 4, 4, 2.5, 7.9))
@@ -82,14 +86,20 @@ def test_conflicting_register_entries_never_multiply_a_route(spark):
     sites = [(1, 20), (1, 10), (9, 90, None, None, None, ""), (9, 90, None, None, None, "FL")]
     ports = [(10, "A", None, "TX"), (10, "A", None, "LA")]
     voyage = {"poi_depart": 1, "date_depart": "2024-03-09", "poi_arrive": 9}
-    shipped = frame(spark, SHIPMENTS, [{"grade": "DS01", "date_arrive": "2024-03-10 12:00", **voyage}, {}])
+    shipped = frame(
+        spark, SHIPMENTS, [{"grade": "DS01", "date_arrive": "2024-03-10 12:00", **voyage}, {}]
+    )
     routed = routes.with_routes(shipped, inputs_of(spark, **LOOKUPS, sites=sites, ports=ports))
-    assert rows_of(routed.select(routes.ROUTE_COLUMNS[-6:])) == [(None,) * 6, (10, "LA", 90, "FL", "D", 1.5)]
+    assert rows_of(routed.select(routes.ROUTE_COLUMNS[-6:])) == [
+        (None,) * 6, (10, "LA", 90, "FL", "D", 1.5)
+    ]
 
 
 def test_a_voyage_sums_its_cargo_beside_its_greatest_rise(spark):
     sailing = {"imo": 1, "poi_depart": 1, "date_depart": "2024-01-01", "bbls": 3}
-    shipped = frame(spark, SHIPMENTS, [{**sailing, "grade": g} for g in ("A", "A", "")] + [{"imo": 1}])
+    shipped = frame(
+        spark, SHIPMENTS, [{**sailing, "grade": g} for g in ("A", "A", "")] + [{"imo": 1}]
+    )
     departures = frame(spark, DEPARTURES, [(1, 1, "2024-01-01", 8, 9), (1, 1, "2024-01-01", 8, 12)])
     cargo = routes.voyage_cargo(shipped, departures)
     assert rows_of(cargo.select("shipments", "grades", "bbls", "draught_rise")) == [(3, 1, 9, 4)]
@@ -97,7 +107,9 @@ def test_a_voyage_sums_its_cargo_beside_its_greatest_rise(spark):
 
 def test_a_site_is_unlisted_only_for_the_class_that_it_lacks(spark):
     columns = "poi_depart long, poi_arrive long, cmdty string, imo long, bbls long"
-    shipped = frame(spark, columns, [(1, 9, "D", 1, 2), (1, 9, "D", 1, 3), (1, None, "G", 1, 7), (5, 5)])
+    shipped = frame(
+        spark, columns, [(1, 9, "D", 1, 2), (1, 9, "D", 1, 3), (1, None, "G", 1, 7), (5, 5)]
+    )
     listed = inputs_of(spark, site_commodities=[(1, "D", "U")]).site_commodities
     assert rows_of(routes.unlisted_site_commodities(shipped, listed)) == [
         (1, "G", "departure", 1, 1, 7),
@@ -115,9 +127,13 @@ def test_discharges_count_from_the_arrival_until_just_before_the_next_loading(sp
     departures = frame(spark, DEPARTURES, [(1, 1, "2024-01-10"), (1, 1, "2024-01-20")])
     arrivals = {"split": "2024-01-10", "last leg": "2024-01-20", "at sea": None}
     shipped = frame(
-        spark, SHIPMENTS, [{"file": f, "imo": 1, "bbls": -8, "date_arrive": t} for f, t in arrivals.items()]
+        spark, SHIPMENTS, [
+            {"file": f, "imo": 1, "bbls": -8, "date_arrive": t} for f, t in arrivals.items()
+        ]
+    )
+    allocated = discharges.allocate_discharges(
+        shipped, discharges.discharges_among(calls), departures
     )
-    allocated = discharges.allocate_discharges(shipped, discharges.discharges_among(calls), departures)
     assert rows_of(allocated.select("file", "date_discharge", "cargo_share", "allocated_bbls")) == [
         ("at sea", None, 1, -8),
         ("last leg", at("2024-01-20"), 1, -8),

@@ -29,9 +29,13 @@ def crowded(spark, tmp_path_factory):
     calls = [call(n, 1, at("2024-06-15") + minutes[n]) for n in ships]
     calls += [call(n, 9, at("2024-07-01") + minutes[n]) for n in ships]
     calls += [call(1, 1, at("2024-01-01") + minute) for minute in minutes]
-    raw = [bill("N/A", n) for n in ships] + [bill("N/A", 1, bbls=-n) for n in ships] + [bill("A", 2)]
+    raw = [bill("N/A", n) for n in ships] + [
+        bill("N/A", 1, bbls=-n) for n in ships
+    ] + [bill("A", 2)]
     tables = {**PLACES, **LOOKUPS, **fleet(SHIPS), "port_calls": calls, "raw_bills": raw}
-    return Reconciliation.from_folder(spark, write_inputs(tmp_path_factory.mktemp("crowded"), tables))
+    return Reconciliation.from_folder(
+        spark, write_inputs(tmp_path_factory.mktemp("crowded"), tables)
+    )
 
 
 @pytest.fixture
