@@ -6,8 +6,9 @@ every shard to every document would be quadratic. Anchors tell which parts have
 
 1. A window's anchor is the least hash among its shorter runs of words. Equal windows have equal
    anchors, and neighbouring windows mostly share theirs.
-2. Consecutive windows whose anchor also occurs in another document form a passage, and the anchor
-   picks its shard. The windows of a crowded anchor are sent singly, each by its own hash.
+2. An anchor that occurs more than once gets a route: the least of the stretches of text that hold
+   it. Consecutive windows with one route form a passage, and the route picks its shard. The windows
+   of a crowded anchor are routed singly, each by its own hash.
 3. A shard's reference is its distinct passages. It is broadcast, from executor to executor, to
    every slice of the passages that must be streamed through it, and becomes an automaton there.
 
@@ -16,7 +17,7 @@ Hashes only route; every match is made on the words themselves.
 
 import re
 from collections.abc import Iterator
-from itertools import pairwise
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -25,28 +26,36 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from cargolink.llm.automaton import SuffixAutomaton, maximal_spans
-from cargolink.llm.batches import gram_hashes, portions, sorted_distinct, utf8_texts
+from cargolink.llm.batches import gram_hashes, portions, utf8_texts
 from cargolink.llm.staging import parts_for, settle
 from cargolink.operators.joins import spread_join
 
 WORKING_BYTES = 1 << 20
+# A route covers at most this many windows of a text. An anchor is crowded if it occurs so often
+# that a route of such anchors would outweigh that many shards.
+STRETCH_WINDOWS, SHARDS_PER_ROUTE = 64, 4
 
 _ORIGIN = {"doc_id": pa.int64(), "version": pa.int64(), "start": pa.int32()}
-_PASSAGE = pa.struct(_ORIGIN | {"route": pa.int64(), "words": pa.binary()})
+_PASSAGE = pa.struct(_ORIGIN | {"route": pa.int64(), "size": pa.int32(), "words": pa.binary()})
 _MATCH = pa.struct(_ORIGIN | {"end": pa.int32()})
 _SPAN = pa.struct({"start": pa.int32(), "end": pa.int32()})
 _REMAINDER = pa.struct(
-    {"text": pa.binary(), "n_words": pa.int64(), "n_removed": pa.int64(), "removed": pa.list_(_SPAN)}
+    {
+        "text": pa.binary(),
+        "n_words": pa.int64(),
+        "n_removed": pa.int64(),
+        "removed": pa.list_(_SPAN),
+    }
 )
 _WORD_AND_BLANKS = re.compile(rb"\S+\s*")
 
 
-def remove_repeats(docs: DataFrame, min_words: int = 13, shard_passages: int = 4096) -> DataFrame:
+def remove_repeats(docs: DataFrame, min_words: int = 13, shard_words: int = 1 << 16) -> DataFrame:
     """Cut out every run of ``min_words`` or more words that occurs in a document of smaller id.
 
-    Returns each row's ``doc_id``, remaining ``text``, ``n_words``, ``n_removed`` and the ``removed``
-    spans, counted in words. Runs are judged on the input, and repeats within one document stay.
-    ``shard_passages`` sets the size of a task's automaton and changes no result.
+    Returns each row's ``doc_id``, remaining ``text``, ``n_words``, ``n_removed`` and the
+    ``removed`` spans, counted in words. Runs are judged on the input, and repeats within one
+    document stay. ``shard_words`` sets the size of a task's automaton and changes no result.
 
     A null text has no words and stays null. Rows with the same id don't cut each other, so repeated
     rows get equal results. A row with a null id neither loses words nor costs others any. Other
@@ -57,79 +66,88 @@ def remove_repeats(docs: DataFrame, min_words: int = 13, shard_passages: int = 4
     keyed = docs.select(F.col("doc_id").cast("bigint"), "text")
     keyed = keyed.withColumn("version", F.xxhash64("doc_id", "text"))
     comparable = keyed.dropna()
-    anchored = spread_join(comparable, _shared_anchors(comparable, min_words, shard_passages), "version")
-    passages = settle(_passages(anchored, min_words))
-    matches = _matches(passages, min_words, shard_passages).groupBy("doc_id", "version")
+    routes = _routes(comparable, min_words, crowd=SHARDS_PER_ROUTE * shard_words // STRETCH_WINDOWS)
+    passages = settle(_passages(spread_join(comparable, routes, "version"), min_words))
+    matches = _matches(passages, min_words, shard_words).groupBy("doc_id", "version")
     spans = settle(matches.agg(F.collect_set(F.struct("start", "end")).alias("spans")))
     cut = F.arrow_udf(_cut, from_arrow_type(_REMAINDER))
     remainders = spread_join(keyed, spans, ["doc_id", "version"], "left").select(
         "doc_id", cut("text", "spans").alias("remainder")
     )
-    return remainders.select("doc_id", "remainder.*").withColumn("text", F.col("text").cast("string"))
+    return remainders.select("doc_id", "remainder.*").withColumn(
+        "text", F.col("text").cast("string")
+    )
+
 
+def _anchor_runs(words: list[bytes], window: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first window and the anchor of each run of windows that share one.
 
-def _window_anchors(words: list[bytes], window: int) -> np.ndarray:
-    """The anchor of each window: the least hash among its runs of about half its length."""
+    A window's anchor is the least hash among its runs of words of about half its length.
+    """
     if len(words) < window:
-        return np.empty(0, np.int64)
-    covered = (window + 1) // 2
-    least = gram_hashes(words, covered).view(np.int64)
-    while covered < window:
-        least = np.minimum(least[:-1], least[1:])
-        covered += 1
-    return least
+        return np.empty(0, np.int64), np.empty(0, np.int64)
+    anchors = gram_hashes(words, window - window // 2).view(np.int64)
+    for _ in range(window // 2):
+        anchors = np.minimum(anchors[:-1], anchors[1:])
+    starts = np.flatnonzero(np.concatenate([[True], anchors[1:] != anchors[:-1]]))
+    return starts, anchors[starts]
 
 
-def _shared_anchors(docs: DataFrame, window: int, crowd: int) -> DataFrame:
-    """For each ``version`` of a document, its ``shared`` anchors and the ``crowded`` among them."""
+def _routes(docs: DataFrame, window: int, crowd: int) -> DataFrame:
+    """Each ``version`` of a document with its repeated anchors' routes; null if crowded."""
 
     def list_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = utf8_texts(batch["text"])
-            each = [sorted_distinct(_window_anchors(text.split(), window)) for text in texts]
-            versions = np.repeat(batch["version"].to_numpy(), list(map(len, each)))
-            yield pa.record_batch({"version": versions, "anchor": np.concatenate(each)})
-
-    anchors = settle(docs.mapInArrow(list_anchors, "version bigint, anchor bigint"))
-    shared = settle(anchors.groupBy("anchor").count().where(F.col("count") > 1))
-    return settle(
-        spread_join(anchors, shared, "anchor")
-        .groupBy("version")
-        .agg(
-            F.collect_set("anchor").alias("shared"),
-            F.collect_set(F.when(F.col("count") > crowd, F.col("anchor"))).alias("crowded"),
-        )
+            runs = (_anchor_runs(text.split(), window) for text in utf8_texts(batch["text"]))
+            starts, anchors = zip(*runs)
+            versions = np.repeat(batch["version"].to_numpy(), list(map(len, starts)))
+            stretches = np.concatenate(starts) // STRETCH_WINDOWS
+            yield pa.record_batch([versions, stretches, np.concatenate(anchors)], columns)
+
+    columns = ["version", "stretch", "anchor"]
+    anchors = settle(docs.mapInArrow(list_anchors, ", ".join(f"{c} bigint" for c in columns)))
+    least_stretch = F.min(F.shiftright("version", 1) + F.col("stretch"))
+    repeated = settle(
+        anchors.groupBy("anchor")
+        .agg(F.count("*").alias("n"), F.when(F.count("*") <= crowd, least_stretch).alias("route"))
+        .where(F.col("n") > 1)
     )
+    by_version = spread_join(anchors, repeated, "anchor").groupBy("version")
+    return settle(by_version.agg(F.collect_set(F.array("anchor", "route")).alias("routes")))
 
 
 def _passages(anchored: DataFrame, window: int) -> DataFrame:
-    def routed(words: list[bytes], shared: set[int], crowded: set[int]) -> Iterator[tuple]:
-        anchors = _window_anchors(words, window)
-        changes = np.flatnonzero(anchors[1:] != anchors[:-1]) + 1
-        own_hashes = gram_hashes(words, window).view(np.int64).tolist() if crowded else []
-        for first, end in pairwise([0, *changes.tolist(), len(anchors)]):
-            anchor = anchors.item(first)
-            if anchor in crowded:
-                for start in range(first, end):
-                    yield start, own_hashes[start], b" ".join(words[start : start + window])
-            elif anchor in shared:
-                yield first, anchor, b" ".join(words[first : end + window - 1])
+    def routed(words: list[bytes], routes: dict[int, int | None]) -> Iterator[tuple]:
+        """The route, first word and end of each passage."""
+        starts, anchors = (column.tolist() for column in _anchor_runs(words, window))
+        runs = zip(starts, [*starts[1:], len(words) - window + 1], anchors)
+        for route, group in groupby(runs, key=lambda run: routes.get(run[2], "unique")):
+            if route == "unique":
+                continue
+            firsts, ends, _ = zip(*group)
+            first, end = firsts[0], ends[-1] + window - 1
+            if route is None:
+                singly = gram_hashes(words[first:end], window).view(np.int64).tolist()
+                yield from ((own, at, at + window) for at, own in enumerate(singly, first))
+            else:
+                yield route, first, end
+
+    def of_document(doc_id: int, version: int, text: bytes, routes: list) -> Iterator[tuple]:
+        words = text.split()
+        for route, first, end in routed(words, dict(routes)):
+            yield doc_id, version, first, route, end - first, b" ".join(words[first:end])
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for begin, end in portions(batch["text"], WORKING_BYTES):
-                rows = [
-                    (doc["doc_id"], doc["version"], *passage)
-                    for doc in batch[begin:end].to_pylist()
-                    for passage in routed(doc["text"].split(), {*doc["shared"]}, {*doc["crowded"]})
-                ]
+                rows = [row for doc in batch[begin:end].to_pylist() for row in of_document(**doc)]
                 yield pa.RecordBatch.from_struct_array(pa.array(rows, _PASSAGE))
 
     in_bytes = anchored.withColumn("text", F.col("text").cast("binary"))
     return in_bytes.mapInArrow(extract, from_arrow_type(_PASSAGE))
 
 
-def _matches(passages: DataFrame, min_words: int, shard_passages: int) -> DataFrame:
+def _matches(passages: DataFrame, min_words: int, shard_words: int) -> DataFrame:
     """The maximal spans of each passage that its shard holds from an earlier document."""
 
     def match(reference: pa.Table, stream: pa.Table) -> pa.Table:
@@ -145,9 +163,9 @@ def _matches(passages: DataFrame, min_words: int, shard_passages: int) -> DataFr
         ]
         return pa.Table.from_struct_array(pa.array(rows, _MATCH))
 
-    shards = parts_for(passages.count(), shard_passages)
+    shards = parts_for(passages.agg(F.sum("size")).first()[0] or 0, shard_words)
     sharded = passages.withColumn("shard", F.pmod(F.xxhash64("route"), F.lit(shards))).drop("route")
-    slices = F.ceil(F.count("*") / (2 * shard_passages)).alias("slices")
+    slices = F.ceil(F.sum("size") / (2 * shard_words)).alias("slices")
     sizes = settle(sharded.groupBy("shard").agg(slices))
     distinct = sharded.groupBy("shard", F.col("words").alias("passage"))
     references = spread_join(distinct.agg(F.min("doc_id").alias("first_id")), sizes, "shard")
@@ -157,7 +175,7 @@ def _matches(passages: DataFrame, min_words: int, shard_passages: int) -> DataFr
     return (
         copies.select(F.col("shard").alias("of_shard"), "slice", "first_id", "passage")
         .groupBy("of_shard", "slice")
-        .cogroup(streams.drop("slices").groupBy("shard", "slice"))
+        .cogroup(streams.drop("size", "slices").groupBy("shard", "slice"))
         .applyInArrow(match, from_arrow_type(_MATCH))
     )
 
@@ -169,7 +187,9 @@ def _cut(texts: pa.Array, matches: pa.Array) -> pa.Array:
             rows.append((text, len((text or b"").split()), 0, []))
             continue
         words = _WORD_AND_BLANKS.findall(text)
-        opened, closed = (np.bincount(at, minlength=len(words) + 1) for at in spans.values.flatten())
+        opened, closed = (
+            np.bincount(at, minlength=len(words) + 1) for at in spans.values.flatten()
+        )
         covered = np.cumsum(opened - closed) > 0
         edges = np.flatnonzero(np.diff(covered, prepend=False)).tolist()
         kept = zip([0, *edges[1::2]], [*edges[::2], len(words)])

@@ -32,7 +32,7 @@ def brute_force(rows, window):
 def test_matching_statistics_equal_a_plain_search(passages, text, before):
     earlier = [passage for doc_id, passage in passages if doc_id < before]
     expected = [
-        max((n for n in range(1, end + 1) if any(text[end - n : end] in p for p in earlier)), default=0)
+        sum(any(text[start:end] in passage for passage in earlier) for start in range(end))
         for end in range(1, len(text) + 1)
     ]
     assert SuffixAutomaton(passages).matching_statistics(text, before) == expected
