@@ -62,17 +62,22 @@ def observed_writer():
 def background_results(request, spark, tangled_folder, observed_writer):
     """For each ``query`` of a test marked ``background``, its rows and plans on the tangled tables.
 
-    A query on tiny tables leaves most cores idle, so these run beside the other tests.
+    The mark may name a folder of supplied tables instead. A query on tiny tables leaves most cores
+    idle, so these run beside the other tests.
     """
 
-    def run(query):
+    def run(query, *supplied):
+        folder = Path(os.environ["TEST_DATA_DIR"], *supplied) if supplied else tangled_folder
         with recorded_writes() as writes:
-            result = query(spark, tangled_folder)
+            result = query(spark, str(folder))
         return result.toArrow(), "".join([*(write.plan for write in writes), plan_of(result)])
 
-    queries = [item.callspec.params["query"] for item in filter(_waits, request.session.items)]
+    folders = {
+        item.callspec.params["query"]: item.get_closest_marker("background").args
+        for item in filter(_waits, request.session.items)
+    }
     pool = ThreadPoolExecutor(max_workers=3)
-    yield {query: pool.submit(run, query) for query in queries}
+    yield {query: pool.submit(run, query, *supplied) for query, supplied in folders.items()}
     pool.shutdown(cancel_futures=True)
 
 

@@ -23,7 +23,7 @@ SHAPES = {
 }
 
 
-@pytest.mark.background
+@pytest.mark.background("sf0.001")
 @pytest.mark.parametrize("query", SHAPES, ids=lambda query: query.__name__)
 def test_every_subject_gets_one_estimate(query, background_results):
     result, plans = background_results[query].result()
