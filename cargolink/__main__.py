@@ -8,8 +8,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from cargolink import Inputs, Rules, SchemaError, run_export, run_matching, session_builder
+from cargolink.plans.matching import TIERS
 from cargolink.publishing.job import OUTPUT_TABLES
-from cargolink.publishing.matches import TIERS
 from cargolink.rules import DEFAULT_RULES
 
 

@@ -16,7 +16,6 @@ from cargolink.plans.cargo import MATCHED_BILL_COLUMNS
 from cargolink.plans.voyages import manual_departures
 from cargolink.sources.inputs import Inputs
 from cargolink.sources.schemas import READING
-from cargolink.sources.scratch import stage
 
 DEPARTURE_COLUMNS = [
     "poi_depart",
@@ -28,23 +27,33 @@ DEPARTURE_COLUMNS = [
     "draught_arrive",
     "draught_depart",
 ]
-BILL_COLUMNS = [*MATCHED_BILL_COLUMNS, "cd_report", "cmdty"]
 CANDIDATE_COLUMNS = [*MATCHED_BILL_COLUMNS, *DEPARTURE_COLUMNS, "cd_report", "cmdty"]
 
 
 @dataclass(frozen=True)
 class Candidates:
-    """Classified bills and the tracked and manual departures open to them, each with a ``pool``."""
+    """Classified bills, the ``ships`` that ever depart, and the departures in their pools."""
 
-    bills: DataFrame
+    classified: DataFrame
+    ships: DataFrame
     tracked: DataFrame
     manual: DataFrame
     inputs: Inputs
 
+    @property
+    def bills(self) -> DataFrame:
+        """The classified bills, each with its ``pool``."""
+        return self.pooled(self.classified)
+
+    def pooled(self, rows: DataFrame) -> DataFrame:
+        """Add the ``pool`` of each row's ``imo`` and ``file``."""
+        of_ship = spread_join(rows, self.ships, "imo", "left")
+        return of_ship.withColumn("pool", F.coalesce("pool", _file_pool()))
+
     def of_files(self, rows: DataFrame) -> "Candidates":
         """The candidates of only those files that occur in ``rows``."""
         files = rows.select("file").distinct()
-        return replace(self, bills=spread_join(self.bills, files, "file", "left_semi"))
+        return replace(self, classified=spread_join(self.classified, files, "file", "left_semi"))
 
     def departures(self) -> DataFrame:
         """The tracked and the manual departures."""
@@ -62,10 +71,9 @@ class Candidates:
 
 def pool_candidates(classified: DataFrame, departures: DataFrame, inputs: Inputs) -> Candidates:
     """Sort classified bills, loading departures and manual departures into pools."""
-    ships = departures.select("imo").distinct().withColumn("pool", _ship_pool())
-    bills = spread_join(classified, ships, "imo", "left")
     return Candidates(
-        bills=stage(bills.withColumn("pool", F.coalesce("pool", _file_pool()))),
+        classified=classified,
+        ships=departures.select("imo").distinct().withColumn("pool", _ship_pool()),
         tracked=departures.select(_ship_pool().alias("pool"), *DEPARTURE_COLUMNS),
         manual=_located_manual_departures(inputs),
         inputs=inputs,

@@ -4,57 +4,32 @@ This is a second opinion beside the date band of ``voyages``; it doesn't feed th
 
 Every search returns each file's nearest candidates in time, with the gap in days as
 ``time_diff``. There is no time limit, and ties and repeats stay. What a search requires of a pair
-becomes part of the join key, so no pair is formed only to be rejected.
+becomes part of the join key. It runs on the narrow, distinct questions that bills ask, of which a
+ship has at most one for each day, place and class in a file. The bills are attached last.
 """
 
-from collections.abc import Mapping
-from dataclasses import replace
-from typing import NamedTuple
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cargolink.functions.time import gap_ticks
-from cargolink.operators.groups import best_per_key
 from cargolink.operators.joins import spread_join
 from cargolink.operators.temporal import join_at_gap, with_nearest_gap
-from cargolink.plans.candidates import (
-    BILL_COLUMNS,
-    CANDIDATE_COLUMNS,
-    DEPARTURE_COLUMNS,
-    Candidates,
-    open_departures,
-)
+from cargolink.plans.candidates import CANDIDATE_COLUMNS, Candidates
 from cargolink.rules import DEFAULT_RULES, Rules
-from cargolink.session import concurrently
 from cargolink.sources.scratch import stage
 
 MATCH_COLUMNS = [*CANDIDATE_COLUMNS, "loadunl", "time_diff"]
+TIERS = ("city", "port", "state")
 
 # The note on an unmatched bill that has a departure elsewhere within this many days.
 CLOSER_NOTE = "Smaller Diff"
 CLOSER_NOTE_DAYS = 7
 
-
-class _Search(NamedTuple):
-    """Bills and departures that may be paired wherever they agree on the columns ``by``."""
-
-    bills: DataFrame
-    departures: DataFrame
-    by: list[str]
-
-    def with_gaps(self) -> DataFrame:
-        """The bills that have a candidate, with the ``gap`` to the nearest."""
-        gaps = with_nearest_gap(self.bills, self.departures, self.by, "bill_date", "date_depart")
-        return gaps.where(F.isnotnull("gap"))
-
-    def at_gaps(self, bills: DataFrame) -> DataFrame:
-        """The pairs of these bills with the departures that lie at their ``gap``."""
-        return join_at_gap(bills, self.departures, self.by, "bill_date", "date_depart")
-
-    def nearest_per_file(self) -> DataFrame:
-        """The pairs whose gap is the least of their file."""
-        return self.at_gaps(best_per_key(self.with_gaps(), ["file"], F.asc("gap")))
+_DECLARED_PLACE = ("ld_city_decl", "ld_country_decl", "port_custom")
+_ACTUAL_PLACE = ("lo_city_code", "lo_country_code", "port_code")
+_QUESTION = ["file", "imo", "bill_date", "cmdty", *_DECLARED_PLACE]
 
 
 def nearest_by_city(candidates: Candidates) -> DataFrame:
@@ -62,84 +37,52 @@ def nearest_by_city(candidates: Candidates) -> DataFrame:
 
     Unlike the other searches, this one finds the least gap of each ship on a file, and keeps a
     pair once for every such gap that it equals, whichever ship it belongs to.
-
-    Bills that ask the same question are one probe, so a ship has at most one for each day and
-    place in a file. A probe intersects the gaps of its file with those of its departures by going
-    through the shorter list, as a stand-in file has many of the one and a busy ship of the other.
     """
-    place = {"lo_city_code": "ld_city_decl", "lo_country_code": "ld_country_decl"}
-    search = _search_at(place, candidates.bills, candidates.departures(), candidates.handled())
-    question = F.struct("file", "imo", "bill_date", *search.by).alias("question")
-    asking = search._replace(bills=search.bills.select(question).distinct().select("question.*"))
-    probes = stage(asking.with_gaps().withColumnRenamed("gap", "own_gap"))
-    least = (
-        probes.groupBy("file", "imo")
-        .agg(F.min("own_gap").alias("gap"))
-        .groupBy("file", "gap")
-        .agg(F.count("*").alias("ships"))
-    )
-    for rows, key, name in ((least, ["file"], "gaps"), (search.departures, search.by, "sailings")):
-        probes = spread_join(probes, rows.groupBy(key).agg(F.count("*").alias(name)), key)
-    fewer_sailings = F.col("sailings") < F.col("gaps")
-    sailed = spread_join(probes.where(fewer_sailings), search.departures, search.by).select(
-        *probes.columns, F.abs(gap_ticks(F.col("date_depart"), F.col("bill_date"))).alias("gap")
-    )
-    aimed = spread_join(probes.where(~fewer_sailings), least, "file").unionByName(
-        spread_join(sailed.distinct(), least, ["file", "gap"])
-    )
-    hits = search.at_gaps(aimed.where(F.col("own_gap") <= F.col("gap"))).select(
-        question, *DEPARTURE_COLUMNS, "loadunl", "time_diff", "ships"
-    )
-    matches = spread_join(search.bills.select(question, *BILL_COLUMNS), hits, "question")
-    once_per_ship = F.explode(F.sequence(F.lit(1), "ships"))
-    return matches.withColumn("ships", once_per_ship).select(MATCH_COLUMNS)
+    return _nearest_by(candidates, "city").select(MATCH_COLUMNS)
 
 
 def nearest_by_port(candidates: Candidates) -> DataFrame:
     """The nearest departures from a capable site at the declared customs port."""
-    place = {"port_code": "port_custom"}
-    search = _search_at(place, candidates.bills, candidates.departures(), candidates.handled())
-    return search.nearest_per_file().select(MATCH_COLUMNS)
+    return _nearest_by(candidates, "port").select(MATCH_COLUMNS)
 
 
 def nearest_by_state(candidates: Candidates) -> DataFrame:
     """The nearest departures from a capable site in the state of the declared customs port."""
-    states = candidates.inputs.ports.select("code", "state")
-    search = _search_at(
-        {"port_state": "bill_port_state"},
-        candidates.bills.join(states.toDF("port_custom", "bill_port_state"), "port_custom"),
-        candidates.departures().join(states.toDF("port_code", "port_state"), "port_code"),
-        candidates.handled(),
-    )
-    return search.nearest_per_file().select(*MATCH_COLUMNS, "bill_port_state", "port_state")
+    states = (F.col("place").alias(name) for name in ("bill_port_state", "port_state"))
+    return _nearest_by(candidates, "state").select(*MATCH_COLUMNS, *states)
 
 
 def nearest_anywhere(candidates: Candidates) -> DataFrame:
     """The nearest departures, whatever their place or commodity."""
-    search = _Search(_answerable(candidates.bills), stage(open_departures(candidates)), ["pool"])
-    return search.nearest_per_file().select(*CANDIDATE_COLUMNS, "poi_cmdty", "time_diff")
+    questions = _questions(candidates).withColumn("tier", F.lit("anywhere"))
+    offered = spread_join(candidates.anywhere(), questions.select("pool").distinct(), "pool")
+    matches = _with_bills(_search(questions, stage(offered), ["pool"]), candidates)
+    return matches.select(*CANDIDATE_COLUMNS, "poi_cmdty", "time_diff")
 
 
 class Cascade:
     """Matches the wanted commodities in the declared city, else at its port, else in that state.
 
-    Only a file whose city match is too far off in time moves on, so the wider searches are run
-    for those few files alone. A file without any city match reaches no tier.
+    Only a file whose city match is too far off in time moves on; one without any city match
+    reaches no tier. All tiers are searched in one pass, over the files with a wanted bill.
     """
 
     def __init__(self, candidates: Candidates, rules: Rules = DEFAULT_RULES):
-        self._wanted = candidates.bills.where(_wanted(rules))
-        in_city = stage(nearest_by_city(candidates.of_files(self._wanted)).where(_wanted(rules)))
-        self._by_city = in_city.where(_within(rules.city_days))
-        self._far = in_city.where(~_within(rules.city_days))
-        retried = candidates.of_files(self._far)
-        self._retried = retried = replace(retried, bills=stage(retried.bills))
-        good_at_port = _wanted(rules) & _within(rules.port_days)
-        self._by_port, self._by_state = concurrently(
-            in_city.sparkSession,
-            lambda: stage(nearest_by_port(retried).where(good_at_port)),
-            lambda: stage(nearest_by_state(retried).where(_within(rules.state_days))),
+        self._candidates = candidates
+        self._wanted = candidates.classified.where(_wanted(rules))
+        in_city = _in_tier("city") & _wanted(rules)
+        self._far = in_city & ~_within(rules.city_days)
+        self._good = {
+            "city": in_city & _within(rules.city_days),
+            "port": _in_tier("port") & _wanted(rules) & _within(rules.port_days),
+            "state": _in_tier("state") & _within(rules.state_days),
+        }
+        hits = stage(_search_places(candidates.of_files(self._wanted), TIERS))
+        files = hits.groupBy("file").agg(
+            F.sum(F.when(self._far, F.col("bills") * F.col("repeats"))).alias("far_rows"),
+            *(F.bool_or(good).alias(f"good_by_{tier}") for tier, good in self._good.items()),
         )
+        self._hits = spread_join(hits, files, "file")
 
     def files(self) -> DataFrame:
         """Each ``file`` with a bill for a wanted commodity."""
@@ -147,29 +90,24 @@ class Cascade:
 
     def matches(self) -> DataFrame:
         """The accepted matches with their ``tier``; one by state counts once per far city match."""
-        unrescued = _without_files(self._far.select("file"), self._by_port)
-        city, port, state = (
-            rows.select(*MATCH_COLUMNS, F.lit(tier).alias("tier"))
-            for tier, rows in (
-                ("city", self._by_city),
-                ("port", self._by_port),
-                ("state", spread_join(self._by_state, unrescued, "file")),
-            )
+        repeats = (
+            F.when(self._good["city"], F.col("repeats"))
+            .when(self._good["port"] & F.isnotnull("far_rows"), F.col("repeats"))
+            .when(self._good["state"] & ~F.col("good_by_port"), F.col("far_rows"))
         )
-        return city.unionByName(port).unionByName(state)
+        accepted = self._hits.withColumn("repeats", repeats).where(F.isnotnull("repeats"))
+        return _with_bills(accepted, self._candidates).select(*MATCH_COLUMNS, "tier")
 
     def unmatched(self) -> DataFrame:
         """The city matches that no tier accepts, worst first, beside the nearest anywhere."""
-        tiers = self._by_city, self._by_port, self._by_state
-        city, port, state = (tier.select("file") for tier in tiers)
-        unmatched = _without_files(self._far, city.union(port).union(state))
-        elsewhere = nearest_anywhere(self._retried).select(
+        rejected = self._hits.where(self._far & ~F.greatest(*(f"good_by_{t}" for t in TIERS)))
+        elsewhere = nearest_anywhere(self._candidates.of_files(rejected)).select(
             "file",
             F.col("time_diff").alias("new_time_diff"),
             F.col("poi_depart").alias("new_matched_poi"),
             F.when(_within(CLOSER_NOTE_DAYS), CLOSER_NOTE).alias("notes"),
         )
-        report = spread_join(unmatched, elsewhere, "file")
+        report = spread_join(_with_bills(rejected, self._candidates), elsewhere, "file")
         return report.select(*MATCH_COLUMNS, *elsewhere.columns[1:]).orderBy(
             F.abs("time_diff").desc(), "file"
         )
@@ -177,12 +115,10 @@ class Cascade:
 
 def missed_port_matches(candidates: Candidates, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Good customs-port matches that the cascade never reaches, for want of any city match."""
-    in_city, at_port = concurrently(
-        candidates.bills.sparkSession,
-        lambda: nearest_by_city(candidates),
-        lambda: nearest_by_port(candidates).where(_wanted(rules) & _within(rules.port_days)),
-    )
-    missed = _without_files(at_port, in_city).select(
+    hits = stage(_search_places(candidates, ["city", "port"]))
+    at_port = hits.where(_in_tier("port") & _wanted(rules) & _within(rules.port_days))
+    in_city = hits.where(_in_tier("city")).select("file").distinct()
+    missed = spread_join(at_port, in_city, "file", "left_anti").select(
         "file",
         "imo",
         "bill_date",
@@ -197,26 +133,85 @@ def missed_port_matches(candidates: Candidates, rules: Rules = DEFAULT_RULES) ->
     return missed.distinct()
 
 
-def _search_at(
-    place: Mapping[str, str], bills: DataFrame, departures: DataFrame, handled: DataFrame
-) -> _Search:
-    """A search of capable sites, where each departure column in ``place`` equals that bill column.
+def _nearest_by(candidates: Candidates, tier: str) -> DataFrame:
+    return _with_bills(_search_places(candidates, [tier]), candidates)
+
 
-    Most departures are from places that no bill of the ship declares. They are shed once here, so
-    that the two passes over the departures stay small.
+def _questions(candidates: Candidates) -> DataFrame:
+    """What the answerable bills ask, with its ``pool`` and the number of ``bills`` that ask it."""
+    answerable = candidates.classified.dropna(subset=["file", "bill_date"])
+    return stage(candidates.pooled(answerable.groupBy(_QUESTION).agg(F.count("*").alias("bills"))))
+
+
+def _search_places(candidates: Candidates, tiers: Sequence[str]) -> DataFrame:
+    """The hits of each question among the capable sites at its ``place`` in each ``tier``."""
+    states = candidates.inputs.ports.groupBy("code").agg(F.collect_list("state").alias("states"))
+
+    def at_places(rows: DataFrame, city: str, country: str, port: str) -> DataFrame:
+        in_a_city = F.isnotnull(city) & F.isnotnull(country)
+        places = (
+            F.when(_in_tier("city") & in_a_city, F.array(F.to_json(F.array(city, country))))
+            .when(_in_tier("port") & F.isnotnull(port), F.array(F.col(port).cast("string")))
+            .when(_in_tier("state"), F.col("states"))
+        )
+        return (
+            rows.join(states.toDF(port, "states"), port, "left")
+            .withColumn("tier", F.explode(F.lit(list(tiers))))
+            .withColumn("place", F.explode(places))
+            .drop("states")
+        )
+
+    lane = ["pool", "tier", "place"]
+    questions = at_places(_questions(candidates), *_DECLARED_PLACE)
+    # Most departures are from places that no bill of the ship declares, and are shed once here.
+    asked = spread_join(
+        at_places(candidates.departures(), *_ACTUAL_PLACE),
+        questions.select(*lane, "cmdty").distinct(),
+        lane,
+    )
+    capable = stage(asked.join(candidates.handled(), ["poi_depart", "cmdty"]))
+    return _search(questions, capable, [*lane, "cmdty"])
+
+
+def _search(questions: DataFrame, departures: DataFrame, by: list[str]) -> DataFrame:
+    """The pairs that agree on ``by`` and lie at a least gap of their file and tier.
+
+    A pair ``repeats`` once for each least gap that it equals. A question intersects those gaps with
+    the gaps of its departures by walking the shorter list, since a stand-in file has many of the
+    one, and a busy ship many of the other.
     """
-    by = ["pool", *place, "cmdty"]
-    asking = _answerable(bills).withColumns({own: F.col(name) for own, name in place.items()})
-    asked = spread_join(departures, asking.select(by).distinct(), ["pool", *place])
-    return _Search(asking, stage(asked.join(handled, ["poi_depart", "cmdty"])), by)
+    contest = ["file", "tier"]
+    timed = with_nearest_gap(questions, departures, by, "bill_date", "date_depart")
+    probes = stage(timed.where(F.isnotnull("gap")).withColumnRenamed("gap", "own_gap"))
+    least = (
+        probes.groupBy(*contest, F.when(_in_tier("city"), F.col("imo")))
+        .agg(F.min("own_gap").alias("gap"))
+        .groupBy(*contest, "gap")
+        .agg(F.count("*").alias("repeats"))
+    )
+    for rows, key, name in ((departures, by, "sailings"), (least, contest, "gaps")):
+        probes = spread_join(probes, rows.groupBy(key).agg(F.count("*").alias(name)), key)
+    fewer_sailings = F.col("sailings") < F.col("gaps")
+    sailed = spread_join(probes.where(fewer_sailings), departures, by).select(
+        *probes.columns, F.abs(gap_ticks(F.col("date_depart"), F.col("bill_date"))).alias("gap")
+    )
+    aimed = spread_join(probes.where(~fewer_sailings), least, contest).unionByName(
+        spread_join(sailed.distinct(), least, [*contest, "gap"])
+    )
+    reachable = aimed.where(F.col("own_gap") <= F.col("gap")).drop("own_gap", "sailings", "gaps")
+    return join_at_gap(reachable, departures, by, "bill_date", "date_depart").drop("pool")
 
 
-def _answerable(bills: DataFrame) -> DataFrame:
-    return bills.dropna(subset=["file", "bill_date"])
+def _with_bills(hits: DataFrame, candidates: Candidates) -> DataFrame:
+    """Each hit beside every bill that asked its question, as often as it ``repeats``."""
+    question = F.struct(_QUESTION).alias("question")
+    answers = hits.select(question, *hits.drop(*_QUESTION).columns)
+    matches = spread_join(candidates.classified.select(question, "*"), answers, "question")
+    return matches.withColumn("repeats", F.explode(F.sequence(F.lit(1), "repeats")))
 
 
-def _without_files(rows: DataFrame, others: DataFrame) -> DataFrame:
-    return spread_join(rows, others.select("file").distinct(), "file", "left_anti")
+def _in_tier(tier: str) -> Column:
+    return F.col("tier") == tier
 
 
 def _within(days: int) -> Column:

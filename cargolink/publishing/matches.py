@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StructType
 
 from cargolink.plans.cargo import MATCHED_BILL_COLUMNS
-from cargolink.plans.matching import Cascade
+from cargolink.plans.matching import TIERS, Cascade
 from cargolink.plans.reconciliation import Reconciliation
 from cargolink.rules import DEFAULT_RULES, Rules
 from cargolink.session import concurrently
@@ -13,8 +13,6 @@ from cargolink.sources.inputs import Inputs
 from cargolink.sources.schemas import BILLS, READING, TEXT, TIME, WHOLE, schema
 from cargolink.sources.tables import Table, TableSet
 
-TIERS = ("city", "port", "state")
-
 _DAYS = DecimalType(12, 4)
 _MATCH = [
     *(BILLS[name] for name in MATCHED_BILL_COLUMNS),

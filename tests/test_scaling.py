@@ -69,7 +69,7 @@ def test_a_stand_in_file_is_rejected_and_counted_without_being_multiplied(crowde
 def test_a_busy_ship_in_a_stand_in_file_is_probed_once(strict, crowded):
     candidates = crowded.candidates()
     strict.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
-    unbroadcast = replace(candidates, bills=stage(candidates.bills, strict))
+    unbroadcast = replace(candidates, classified=stage(candidates.classified, strict))
     with recorded_tasks(strict) as tasks:
         assert nearest_by_city(unbroadcast).count() == 2 * SHIPS + 1
     assert sum(task.shuffled for task in tasks) < 100 * SHIPS
