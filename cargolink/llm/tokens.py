@@ -1,28 +1,32 @@
 """Turning documents into token ids, cut into pieces that fit a sequence."""
 
 import os
-from collections.abc import Iterator, Sequence
+import string
+from collections.abc import Callable, Iterator, Sequence
 from itertools import batched, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
-from cargolink.llm.batches import portions, utf8_texts
+from cargolink.llm.batches import portions
 
 ID_TYPE = np.dtype("<u4")
 
-# A task forgets its words once it knows this many, and reads about this many bytes at a time.
-MAX_KNOWN_WORDS = 700_000
-WORKING_BYTES = 1 << 19
+# A task forgets its strings once it knows this many, and reads about this many bytes at a time.
+MAX_KNOWN = 500_000
+WORKING_BYTES = 8 << 20
 
-_WORDS_PER_CALL = 256
-_SEPARATOR = "~"
-_PROBE = b" It's a  probe,\t(with 12 \xc3\x89t\xc3\xa9s)\n\nof ~ every\rblank\x0bthere\x0cis. "
+_STRINGS_PER_CALL = 256
+# The letters of Latin-1 are composed already, and each has a lower case of one letter.
+_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_PLAIN_WORD = f"^[{_LETTERS}]+[[:punct:]]*$"
+_PROBE = " It's a  PROBE,\t(with 12 Étés!!)\n\nof Größe' every\rblank\vthere\fis... "
 _PIECE = pa.schema(
     {
         "doc_id": pa.int64(),
@@ -35,47 +39,76 @@ _PIECE = pa.schema(
 
 
 class Encoder:
-    """Encodes UTF-8 texts to ids, as little-endian unsigned 32-bit numbers.
+    """Encodes texts to the ids of a tokenizer, as little-endian unsigned 32-bit numbers.
 
-    Many tokenizers drop blanks and never look across them. With those, each distinct word is
-    encoded once and then looked up, which is several times as fast. Others get whole texts.
+    A tokenizer that marks word ends and ignores case and blanks treats a word alike wherever it
+    stands. With one of those, each distinct word is encoded once and then looked up. Plain words
+    are even lower-cased and parted from their punctuation here, and go straight to the tokenizer's
+    model. A probe tells whether that gives the tokenizer's own ids; if not, it gets whole texts.
     """
 
     def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._known: dict[bytes, bytes] = {}
-        self._separator = self._ids(_SEPARATOR.encode())
-        self._by_word = len(self._separator) == 1 and self._look_up([_PROBE]) == [
-            self._ids(_PROBE).tobytes()
-        ]
-
-    def encode(self, texts: Sequence[bytes]) -> list[bytes]:
-        """The ids of each text, without special tokens added."""
-        return self._look_up(texts) if self._by_word else [self._ids(t).tobytes() for t in texts]
-
-    def _ids(self, text: bytes) -> np.ndarray:
-        texts = [text.decode(errors="replace")]
-        (encoding,) = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return np.array(encoding.ids, ID_TYPE)
-
-    def _look_up(self, texts: Sequence[bytes]) -> list[bytes]:
-        if len(self._known) > MAX_KNOWN_WORDS:
-            self._known.clear()
-        split = [text.split() for text in texts]
-        for words in batched(set().union(*split).difference(self._known), _WORDS_PER_CALL):
-            self._known.update(zip(words, self._encode_words(words)))
-        return [b"".join(map(self._known.__getitem__, words)) for words in split]
-
-    def _encode_words(self, words: Sequence[bytes]) -> list[bytes]:
-        ids = self._ids(f" {_SEPARATOR} ".encode().join(words))
-        cuts = np.flatnonzero(ids == self._separator[0]) * ID_TYPE.itemsize
-        if len(cuts) != len(words) - 1:  # A word holds the separator itself.
-            return [self._ids(word).tobytes() for word in words]
+        self._full = Tokenizer.from_str(definition)
+        self._full.no_truncation()
+        self._full.no_padding()
+        self._bare = Tokenizer(self._full.model)
+        to_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self._bare.pre_tokenizer = pre_tokenizers.Sequence(
+            [pre_tokenizers.WhitespaceSplit(), to_bytes]
+        )
+        self._stems, self._rests = {}, {}
+
+        mark = getattr(self._full.model, "end_of_word_suffix", None)
+        vocabulary = self._full.get_vocab()
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._ends_word[[n for token, n in vocabulary.items() if mark and token.endswith(mark)]] = 1
+        self._by_word = mark and self._look_up(pa.array([_PROBE])) == self._encode_whole([_PROBE])
+
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        """The ids of each non-null text, without special tokens added."""
+        if self._by_word:
+            return self._look_up(texts)
+        return [ids for text in texts for ids in self._encode_whole([text.as_py()])]
+
+    def _look_up(self, texts: pa.Array) -> list[bytes]:
+        split = pc.ascii_split_whitespace(texts)
+        numbered = split.flatten().dictionary_encode()
+        words = numbered.dictionary
+        plain = pc.match_substring_regex(words, _PLAIN_WORD)
+        stems = pc.if_else(plain, pc.utf8_lower(pc.ascii_rtrim(words, string.punctuation)), "")
+        rests = pc.if_else(plain, pc.utf8_ltrim(words, _LETTERS), words)
+        ids = pc.binary_join_element_wise(
+            _remembered(stems, self._stems, self._encode_stems),
+            _remembered(rests, self._rests, self._encode_whole),
+            b"",
+        )
+        in_texts = pa.ListArray.from_arrays(split.offsets, ids.take(numbered.indices))
+        return pc.binary_join(in_texts, b"").to_pylist()
+
+    def _encode_whole(self, texts: Sequence[str]) -> list[bytes]:
+        encodings = self._full.encode_batch_fast(texts, add_special_tokens=False)
+        return [np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encodings]
+
+    def _encode_stems(self, stems: Sequence[str]) -> list[bytes]:
+        (encoding,) = self._bare.encode_batch_fast([" ".join(stems)])
+        ids = np.array(encoding.ids, ID_TYPE)
+        ends = (np.flatnonzero(self._ends_word[ids]) + 1) * ID_TYPE.itemsize
         packed = ids.tobytes()
-        edges = [-ID_TYPE.itemsize, *cuts.tolist(), len(packed)]
-        return [packed[cut + ID_TYPE.itemsize : end] for cut, end in pairwise(edges)]
+        return [packed[start:end] for start, end in pairwise([0, *ends.tolist()])]
+
+
+def _remembered(
+    strings: pa.Array, known: dict[str, bytes], encode: Callable[[Sequence[str]], list[bytes]]
+) -> pa.Array:
+    """The ids of each string, encoding only those that are not ``known`` yet."""
+    if len(known) > MAX_KNOWN:
+        known.clear()
+    known[""] = b""
+    numbered = strings.dictionary_encode()
+    distinct = numbered.dictionary.to_numpy(zero_copy_only=False).tolist()
+    for some in batched([one for one in distinct if one not in known], _STRINGS_PER_CALL):
+        known.update(zip(some, encode(some), strict=True))
+    return pa.array([known[one] for one in distinct], pa.binary()).take(numbered.indices)
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int) -> DataFrame:
@@ -100,10 +133,10 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: in
         for batch in batches:
             encoder = encoder or Encoder(definition.value)
             for begin, end in portions(batch["text"], WORKING_BYTES):
-                encoded = encoder.encode(list(utf8_texts(batch["text"][begin:end])))
+                encoded = encoder.encode(batch["text"][begin:end].fill_null(""))
                 documents = zip(batch["doc_id"][begin:end].to_pylist(), encoded)
                 rows = [row for doc_id, ids in documents for row in cut(doc_id, ids + ending)]
                 yield pa.record_batch(list(zip(*rows)), _PIECE)
 
-    texts = docs.select(F.col("doc_id").cast("bigint"), "text")
+    texts = docs.select(F.col("doc_id").cast("bigint"), F.make_valid_utf8("text").alias("text"))
     return texts.mapInArrow(tokenize, from_arrow_schema(_PIECE))
