@@ -33,11 +33,13 @@ class _Start(NamedTuple):
 
     Of the pieces that the ``height`` of the stack leaves unmatched, ``joining`` go into the
     ``room`` of the sequence opened last, and ``opening`` into new ones from ``next_sequence`` on.
+    Each time that the stack is filled from empty, it gets a new ``stack`` number.
     """
 
     size: int
     is_gap: bool
     part: int
+    stack: int
     height: int
     joining: int
     room: int
@@ -103,7 +105,7 @@ def _starts(
     runs: Sequence[Row], sequences: int, room: int, capacity: int
 ) -> tuple[list[_Start], int, int]:
     """The carries of the sweep from run to run, and the sequences and room that it leaves."""
-    starts, height, longest = [], 0, 0
+    starts, stack, height, longest = [], 0, 0, 0
     for size, is_gap, part, count in sorted(runs, key=lambda r: (-r.size, -r.is_gap, r.part)):
         unmatched = 0 if is_gap else max(count - height, 0)
         if unmatched:
@@ -111,7 +113,8 @@ def _starts(
         due = unmatched if size > OPENING_SHARE * longest else 0
         joining = min(due, room // size)
         opening = due - joining
-        starts.append(_Start(size, is_gap, part, height, joining, room, opening, sequences))
+        stack += height == 0
+        starts.append(_Start(size, is_gap, part, stack, height, joining, room, opening, sequences))
         height += count if is_gap else unmatched - count
         room -= joining * size
         if opening:
@@ -132,7 +135,7 @@ def _sweep(rows: DataFrame, starts: Sequence[_Start], capacity: int) -> DataFram
     matched = rank < height
     # Each run passes a level at most once. Unmatched pieces get levels of their own, below zero.
     level = F.when(is_gap, height + rank).when(matched, height - rank - 1)
-    at_level = Window.partitionBy(F.coalesce(level, -1 - F.col("row")))
+    at_level = Window.partitionBy("stack", F.coalesce(level, -1 - F.col("row")))
     gap = F.lag(F.struct("sequence_id", "size")).over(at_level.orderBy(size.desc(), is_gap.desc()))
 
     def place(sequence_id: Column, offset: Column) -> Column:
