@@ -50,8 +50,8 @@ def normalize_bills(
     """The distinct typed bills, with ship number, codes and both quantities.
 
     No raw bill is lost. Revised versions and ambiguous lookups leave a file with several rows,
-    which publishing later rejects. The raw bills may be a stream; ``ship_names`` then spares each
-    batch from working out the current names again.
+    which publishing later rejects. ``ship_names`` spares each batch of a stream from working out
+    the current names again.
     """
     if ship_names is None:
         ship_names = current_ship_names(inputs.filings, rules)

@@ -117,11 +117,11 @@ class Reconciliation:
         )
         files, undecided = stage(counted), F.col("one_bill") & F.col("one_departure")
         traced = files.where(undecided | F.col("any_in_full"))
-        sailing = spread_join(identified, traced, "file", "left_semi")
+        sailings = spread_join(self.file_departures, traced, "file", "left_semi")
         parts = voyages.SnapshotParts(
             spread_join(self.bills, files, "file", "left"),
             self.file_departures,
-            self._arrivals_of(traced, voyages.override_departure(sailing, self.file_departures)),
+            self._arrivals_of(traced, voyages.override_departure(identified, sailings)),
         )
         return voyages.assemble_shipments(
             parts, run_time, departs=F.col("one_bill") | in_full, arrives=undecided | in_full

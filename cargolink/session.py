@@ -15,10 +15,6 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # The streams never expire state, because no row is too late; keep it off the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
     # A run generates some hundred classes, and every batch of a stream needs the same ones again.
     "spark.sql.codegen.cache.maxEntries": "4000",
     # Most shuffled rows are a few numbers wide, so even a small partition is worth its own task.

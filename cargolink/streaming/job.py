@@ -74,11 +74,10 @@ class StreamJob(ABC):
     def commit_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Apply a batch, unless it is the last one committed."""
         spark, stored, label = self.inputs.spark, self.stored(), f"batch {batch_id}"
+        if stored.label == label:
+            return
         with scratch_scope(spark):
-            # Even a replayed batch is consumed, since that is what advances the stream's state.
-            # It is read back in the job's session: the stream's own has adaptive execution off.
-            rows = stage(batch, spark)
-            if stored.label != label:
-                change = stored.begin()
-                self.apply(rows, stored, change)
-                change.commit(label)
+            change = stored.begin()
+            # The batch is read back in the job's session: its own has adaptive execution off.
+            self.apply(stage(batch, spark), stored, change)
+            change.commit(label)
