@@ -7,7 +7,8 @@ class SuffixAutomaton:
     """All substrings of some passages, each with the least id of a document that holds it.
 
     It is built in linear time (Blumer et al., 1985). The strings of one state end at the same
-    places, so if passages are added by rising id, a state's first document is known when it is made.
+    places, so if passages are added by rising id, a state's first document is known when it is
+    made.
     """
 
     def __init__(self, passages: Iterable[tuple[int, Sequence[Hashable]]]):
@@ -17,7 +18,7 @@ class SuffixAutomaton:
             self._add(doc_id, words)
 
     def matching_statistics(self, words: Iterable[Hashable], before: int) -> list[int]:
-        """For each word, the longest run ending there that occurs in a document below ``before``."""
+        """For each word, the longest run ending there that a document below ``before`` holds."""
         edges, link, depth, first = self._edges, self._link, self._depth, self._first
         lengths, state, length = [], 0, 0
         for word in words:
@@ -53,7 +54,7 @@ class SuffixAutomaton:
             last = new
 
     def _exact_target(self, state: int, word: Hashable) -> int:
-        """The state whose longest string is that of ``state`` plus ``word``; split off if need be."""
+        """The state whose longest string is that of ``state`` plus ``word``, cloned if needed."""
         edges, link, depth = self._edges, self._link, self._depth
         target = edges[state][word]
         if depth[target] == depth[state] + 1:
@@ -71,7 +72,7 @@ class SuffixAutomaton:
 
 
 def maximal_spans(lengths: Sequence[int], min_length: int) -> Iterator[tuple[int, int]]:
-    """The start and end of each match of at least ``min_length`` that the next word doesn't extend."""
+    """The bounds of each match of at least ``min_length`` that the next word doesn't extend."""
     for end, (length, following) in enumerate(zip(lengths, [*lengths[1:], 0]), 1):
         if length >= min_length and following <= length:
             yield end - length, end

@@ -24,7 +24,7 @@ _NODE = ["archive", "node"]
 
 
 def merkle_trees(records: DataFrame) -> DataFrame:
-    """The ``hash`` of every ``node`` at each ``level``, for each ``replica`` of each ``archive``."""
+    """The ``hash`` of every ``node`` at each ``level``, by ``replica`` and ``archive``."""
 
     def parents(children: DataFrame, parent: Column, place: str, digest: str) -> DataFrame:
         ordered = F.sort_array(F.collect_set(F.struct(place, digest)))
@@ -55,7 +55,9 @@ def audit_replicas(replicas: Mapping[str, DataFrame]) -> DataFrame:
     """
     if len(replicas) < 2:
         raise ValueError("An audit needs at least two replicas")
-    hashed = (hash_records(rows).withColumn("replica", F.lit(name)) for name, rows in replicas.items())
+    hashed = (
+        hash_records(rows).withColumn("replica", F.lit(name)) for name, rows in replicas.items()
+    )
     records = settle(reduce(DataFrame.union, hashed).fillna({"archive": ""}))
     trees = settle(merkle_trees(records))
 

@@ -143,7 +143,7 @@ def _source_table(
 
 
 def _ranked_slots(sources: DataFrame, cells: int, slots: int) -> DataFrame:
-    """Each ``slot`` with the ``number`` of its source and its ``rank`` among that source's slots."""
+    """Each ``slot`` with its source's ``number`` and its ``rank`` among that source's slots."""
     # Points meet stretches in the cells of a grid, which turns the range search into an equi-join.
     covered = F.sequence(F.floor(F.col("low") * cells), F.floor(F.col("high") * cells))
     stretches = sources.select("number", "low", "high", F.explode(covered).alias("cell"))

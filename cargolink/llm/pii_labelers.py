@@ -24,7 +24,8 @@ GIVEN_NAMES = """Ahmed Alice Ana Andrea Anna Anne Antonio Barbara Bob Carlos Car
     Maria María Marie Mark Martin Mary Michael Michel Mohammed Monika Nicolas Olga Patricia Paul
     Peter Pierre Priya Richard Robert Sabine Sarah Sophie Stefan Susan Thomas Ursula Wei William"""
 IMPERSONAL_WORDS = """Bank City Commons Company Corporation County Foundation General Group Inc
-    Institute Kingdom Licence License Ltd National Public Reserved School States Street University"""
+    Institute Kingdom Licence License Ltd National Public Reserved School States Street
+    University"""
 NAME_LEADS = "Ask By Call Contact Dear Dr Email Frau Hello Herr Hi Madame Monsieur Mr Mrs Ms Prof"
 ROLE_MAILBOXES = "abuse admin contact help info noreply no-reply postmaster sales support webmaster"
 STREET_WORDS = "Avenue Ave Boulevard Blvd Court Drive Lane Place Road Rd Square Street Way"

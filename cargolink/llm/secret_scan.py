@@ -107,7 +107,7 @@ def peak_entropy(value: Column, alphabet: str, window: int) -> Column:
         counts = state["counts"]
         lost = F.when(leaving >= 0, rise[counts[leaving] - 1]).otherwise(0.0)
         moved = F.transform(
-            counts, lambda count, i: count + (i == entering).cast("int") - (i == leaving).cast("int")
+            counts, lambda n, i: n + (i == entering).cast("int") - (i == leaving).cast("int")
         )
         return F.struct(
             moved.alias("counts"),

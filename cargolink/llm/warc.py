@@ -81,7 +81,7 @@ def write_archives(records: DataFrame, folder: str) -> None:
 
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``archive`` name and ``content`` of every file under a folder; each must be under 2 GB."""
+    """The ``archive`` name and ``content`` of every file in a folder; each must be under 2 GB."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
     return files.select(F.regexp_replace("path", _ARCHIVE_NAME, "$1$2").alias("archive"), "content")
 

@@ -25,7 +25,9 @@ def documents(spark: SparkSession, rows) -> DataFrame:
 
 def with_clashes(table: DataFrame) -> DataFrame:
     """The table with every clashing name that it lacks as a column holding ``"extra"``."""
-    return table.withColumns({name: F.lit("extra") for name in CLASHING if name not in table.columns})
+    return table.withColumns(
+        {name: F.lit("extra") for name in CLASHING if name not in table.columns}
+    )
 
 
 def words(text: str | None) -> list[str]:

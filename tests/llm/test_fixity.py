@@ -35,7 +35,8 @@ def archives(spark, rows):
 
 
 def test_written_archives_are_gzip_files_of_their_pages(spark, tmp_path):
-    pages = [(1, "a\r\nb", "é😀 WARC/1.1\r\n\r\n"), (2, None, None), (3, "c", "x" * (17 << 20)), (4, "d", "")]
+    pages = [(1, "a\r\nb", "é😀 WARC/1.1\r\n\r\n"), (2, None, None)]
+    pages += [(3, "c", "x" * (17 << 20)), (4, "d", "")]
     table = frame(spark, "position long, url string, html string", [*pages, pages[3]])
     member = warc.resource_record(*map(F.col, table.columns), "2025-01-01T00:00:00Z")
     folder = str(tmp_path / "replica")
@@ -44,7 +45,9 @@ def test_written_archives_are_gzip_files_of_their_pages(spark, tmp_path):
     (file,) = tmp_path.glob("replica/*/part-*")
     stored = file.read_bytes()
     records = warc.hash_records(warc.read_archives(spark, folder)).orderBy("offset").collect()
-    assert [(r.archive, r.target_uri) for r in records] == [("one", u) for u in ("ab", None, *"cdd")]
+    assert [(r.archive, r.target_uri) for r in records] == [
+        ("one", u) for u in ("ab", None, *"cdd")
+    ]
     assert all(r.readable for r in records) and sum(r.length for r in records) == len(stored)
     for found, (_, _, html) in zip(records, pages):
         content = gzip.decompress(stored[found.offset : found.offset + found.length])
@@ -66,7 +69,9 @@ def test_every_byte_is_covered_once_and_every_whole_record_found(parts):
 
 def test_one_changed_bit_changes_one_node_on_each_level(spark):
     copies = archives(spark, [("good", PLAIN), ("bad", flipped(PLAIN, OFFSETS[140] + 500))])
-    records = warc.hash_records(copies).withColumns({"replica": F.col("archive"), "archive": F.lit("")})
+    records = warc.hash_records(copies).withColumns(
+        {"replica": F.col("archive"), "archive": F.lit("")}
+    )
     nodes = merkle_trees(records).groupBy("level", "node").agg(F.count_distinct("hash")).collect()
     assert sorted(level for level, _, hashes in nodes if hashes > 1) == list(range(ROOT_LEVEL + 1))
     assert len(nodes) > 20
@@ -82,7 +87,9 @@ def test_each_kind_of_damage_is_located_and_blamed_on_the_right_replica(spark):
         "third": {"grown": PLAIN[: OFFSETS[3]]},
     }
     replicas = {name: archives(spark, [*(good | own).items()] * 2) for name, own in damage.items()}
-    report = audit_replicas(replicas).select("archive", "replica", "finding", "offset", "target_uri")
+    report = audit_replicas(replicas).select(
+        "archive", "replica", "finding", "offset", "target_uri"
+    )
     assert rows_of(report) == in_order(
         [
             ("", None, "intact", None, None),

@@ -31,7 +31,9 @@ def identified(spark, model, texts):
 
 def test_best_runs_score_as_well_as_any_path():
     def worth(path, own):
-        return own[np.arange(len(own)), list(path)].sum() - 3 * sum(a != b for a, b in pairwise(path))
+        return own[np.arange(len(own)), list(path)].sum() - 3 * sum(
+            a != b for a, b in pairwise(path)
+        )
 
     rng = np.random.default_rng(1)
     bounds = np.r_[0, rng.integers(0, 7, 60).cumsum()]

@@ -71,7 +71,9 @@ def test_an_empty_table_has_no_groups(spark):
 def test_minima_and_bands_agree_as_often_as_theory_says():
     minhash, rng = MinHash(), np.random.default_rng(1)
     unions = rng.integers(1 << 64, size=(1000, 40), dtype=np.uint64)
-    agree = np.array([minhash.signature(both[:35]) == minhash.signature(both[5:]) for both in unions])
+    agree = np.array(
+        [minhash.signature(both[:35]) == minhash.signature(both[5:]) for both in unions]
+    )
     bands = agree.reshape(len(unions), minhash.bands, minhash.rows).all(axis=2)
     assert agree.mean() == pytest.approx(0.75, abs=0.005)
     assert bands.mean() == pytest.approx(0.75**minhash.rows, abs=0.01)

@@ -60,9 +60,13 @@ def classifiers(spark):
 
 def test_certain_spans_equal_a_plain_search_and_others_are_learned(spark, classifiers):
     rng = random.Random(1)
-    parts = [*"@.. -+_😀", "a@b.c", "1.", "0255.", "256.", "7", "+44 20", "4111111111111111", "79460"]
+    parts = [
+        *"@.. -+_😀", "a@b.c", "1.", "0255.", "256.", "7", "+44 20", "4111111111111111", "79460"
+    ]
     texts = ["".join(rng.choices(parts, k=30)) for _ in range(600)] + ["1.0255.7.00 a@b.c_d@e.f"]
-    very_long = {"7" * 200_000: 0, "a" * 200_000: 0, "a@b" + ".c" * 100_000: 1, "a@b.c " * 9000: 9000}
+    very_long = {
+        "7" * 200_000: 0, "a" * 200_000: 0, "a@b" + ".c" * 100_000: 1, "a@b.c " * 9000: 9000
+    }
     rows = [*enumerate([*texts, *LEARNED, *ODD_TEXTS, *very_long]), (0, texts[0]), (None, texts[1])]
     found = find_personal_data(documents(spark, rows), classifiers)
     results = found.select("text", "personal").collect()
@@ -74,7 +78,9 @@ def test_certain_spans_equal_a_plain_search_and_others_are_learned(spark, classi
         else:
             assert certain == certain_spans(text or "")
         if text in LEARNED:
-            assert [(s.kind, text[s.start : s.end]) for s in spans if not s.certain] == LEARNED[text]
+            assert [
+                (s.kind, text[s.start : s.end]) for s in spans if not s.certain
+            ] == LEARNED[text]
     assert {span.kind for _, spans in results for span in spans if span.certain} == set(CERTAIN)
     assert not slow_steps(plan_of(found)) and "Exchange" not in plan_of(found)
 
@@ -99,5 +105,7 @@ def test_reliabilities_are_recovered_without_labels_and_beat_a_majority():
     assert estimated == pytest.approx(true_reliabilities, abs=0.03)
     labels = weak_labels.soft_labels(patterns, estimated)
     weights = weak_labels.fit_logistic(patterns, labels, counts, np.zeros(5))
-    by_classifier, by_majority = (np.mean((votes @ w > 0) == (truth > 0)) for w in (weights, [1] * 5))
+    by_classifier, by_majority = (
+        np.mean((votes @ w > 0) == (truth > 0)) for w in (weights, [1] * 5)
+    )
     assert by_classifier > by_majority + 0.05

@@ -66,7 +66,9 @@ def test_measures_scores_and_verdicts(spark):
 
 
 def test_only_documents_without_a_bad_label_are_trusted(spark):
-    votes = [(1, 1, 0), (1, 1, 0), (2, 1, None), (3, 1, 1), (4, 1, 0), (4, 0, 0), (5,), (None, 1, 0)]
+    votes = [
+        (1, 1, 0), (1, 1, 0), (2, 1, None), (3, 1, 1), (4, 1, 0), (4, 0, 0), (5,), (None, 1, 0)
+    ]
     labels = frame(spark, "doc_id long, quality int, toxic int", votes)
     docs = documents(spark, [(doc_id, "text") for doc_id in (None, *range(7))])
     assert rows_of(trusted_documents(docs, labels)) == [(1, "text"), (2, "text")]

@@ -45,14 +45,18 @@ def test_span_reports(spark, folder, docs, query, kinds, search):
     for row in report:
         spans = search(docs[row.doc_id]["text"])
         listed = [":".join(map(str, span)) for span in spans]
-        assert [row[f"n_{kind}"] for kind in kinds] == [sum(s[0] == k for s in spans) for k in kinds]
+        assert [row[f"n_{kind}"] for kind in kinds] == [
+            sum(s[0] == k for s in spans) for k in kinds
+        ]
         assert row.base_sha256 == sha256(",".join(listed))
         assert set(listed) <= set(row.spans.split(","))
 
 
 def test_quality_verdicts_agree_with_the_labels(spark, folder, texts):
     report = queries.quality_rules(spark, folder).toArrow()
-    assert rows_of(report.select(["doc_id", *MEASURES])) == [(n, *measures(t)) for n, t in sorted(texts)]
+    assert rows_of(report.select(["doc_id", *MEASURES])) == [
+        (n, *measures(t)) for n, t in sorted(texts)
+    ]
     kept = dict(rows_of(report.select(["doc_id", "kept"])))
     labels = pq.read_table(f"{folder}/labels.parquet").to_pylist()
     assert sum(kept[row["doc_id"]] == row["quality"] for row in labels) >= 0.95 * len(labels)
@@ -62,9 +66,13 @@ def test_sources_weigh_one_two_and_three_in_turn(spark, folder, docs):
     report = queries.source_mixing(spark, folder).collect()
     assert all(row.size == len(words(docs[row.doc_id]["text"])) for row in report)
     sources = sorted({docs[row.doc_id]["source"]: row for row in report}.items())
-    uncapped = [r.target / (n % 3 + 1) for n, (_, r) in enumerate(sources) if r.target < 3 * r.source_size]
+    uncapped = [
+        r.target / (n % 3 + 1) for n, (_, r) in enumerate(sources) if r.target < 3 * r.source_size
+    ]
     assert uncapped == pytest.approx([uncapped[0]] * len(uncapped))
-    assert sum(row.taken for row in report) == pytest.approx(sum(row.size for row in report), rel=0.01)
+    assert sum(row.taken for row in report) == pytest.approx(
+        sum(row.size for row in report), rel=0.01
+    )
 
 
 def test_near_copies(spark, folder, texts):
@@ -73,7 +81,9 @@ def test_near_copies(spark, folder, texts):
 
 
 def test_repeated_passages(spark, folder, texts):
-    expected = [(*row, sha256(" ".join(kept))) for *row, kept in test_substrings.brute_force(texts, 13)]
+    expected = [
+        (*row, sha256(" ".join(kept))) for *row, kept in test_substrings.brute_force(texts, 13)
+    ]
     assert rows_of(queries.substring_dedup(spark, folder)) == in_order(expected)
 
 

@@ -1,4 +1,4 @@
-"""The secret scan against Python's regular expressions. All credentials are made up for the test."""
+"""The secret scan against a plain search. All credentials are made up for the test."""
 
 import math
 import random
@@ -31,7 +31,9 @@ def known_forms(text):
 
 def test_known_forms_equal_a_plain_search(spark):
     rng = random.Random(1)
-    parts = ["Token", "api_key", "ſecret", "=", ":", " ", '"', "😀", "\n", "AKIA", "Q7" * 4, "0a1b2c"]
+    parts = [
+        "Token", "api_key", "ſecret", "=", ":", " ", '"', "😀", "\n", "AKIA", "Q7" * 4, "0a1b2c"
+    ]
     texts = ["".join(rng.choices(parts, [1] * 10 + [2, 6], k=40)) for _ in range(300)]
     texts += [*ODD_TEXTS, "é token=abcdef " * 20_000, "a" * 300_000, "token" + " " * 300_000]
     rows = [*enumerate(texts), (0, texts[0]), (None, texts[1])]
@@ -39,7 +41,9 @@ def test_known_forms_equal_a_plain_search(spark):
     results = scanned.select("text", "secrets", "rank").collect()
     assert len(results) == len(rows)
     for text, spans, extra in results:
-        assert [(s.kind, s.start, s.end) for s in spans if s.kind in KNOWN] == known_forms(text or "")
+        assert [
+            (s.kind, s.start, s.end) for s in spans if s.kind in KNOWN
+        ] == known_forms(text or "")
         assert extra == "extra"
     assert {span.kind for row in results for span in row.secrets} >= set(KNOWN)
     assert not slow_steps(plan_of(scanned)) and "Exchange" not in plan_of(scanned)
@@ -52,7 +56,9 @@ def test_sliding_counts_equal_recounting_every_window(spark):
     rng = random.Random(2)
     values = ["".join(rng.choices(string.digits[: rng.randint(1, 10)], k=k)) for k in range(60)]
     rated = frame(spark, "value string", zip(values))
-    for value, bits in rated.select("value", peak_entropy(F.col("value"), string.digits, 8)).collect():
+    for value, bits in rated.select(
+        "value", peak_entropy(F.col("value"), string.digits, 8)
+    ).collect():
         windows = [value[start : start + 8] for start in range(len(value) - 7)]
         assert bits == pytest.approx(max(map(entropy, windows), default=None), abs=1e-9)
 
@@ -71,7 +77,9 @@ def test_random_keys_are_found_unless_allowed(spark):
     }
     docs = documents(spark, [(n, f"see {value}.") for n, value in enumerate(cases)])
     for value, row in zip(cases, scan_secrets(docs).orderBy("doc_id").collect()):
-        assert ((4, 4 + len(value)) in [(s.start, s.end) for s in row.secrets]) == cases[value], value
+        assert (
+            (4, 4 + len(value)) in [(s.start, s.end) for s in row.secrets]
+        ) == cases[value], value
     allowed = scan_secrets(docs.where("doc_id = 0"), allow_list=[f"^{RANDOM_KEY}$"])
     assert allowed.first().secrets == []
 

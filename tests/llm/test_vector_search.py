@@ -25,8 +25,12 @@ def brute_force(vectors, queries, k):
 def test_results_equal_brute_force_over_many_shards(spark, spread, bits):
     rng = random.Random(spread)
     vectors = [(n, [rng.randint(-spread, spread) for _ in range(6)]) for n in range(-50, 250)]
-    vectors += [(n, vectors[0][1]) for n in range(250, 400)] + [vectors[1], (400, []), (410, [1, 2])]
-    table = with_clashes(frame(spark, VECTORS, [*vectors, (None, [1]), (500, None), (510, [1, None])]))
+    vectors += [(n, vectors[0][1]) for n in range(250, 400)] + [
+        vectors[1], (400, []), (410, [1, 2])
+    ]
+    table = with_clashes(
+        frame(spark, VECTORS, [*vectors, (None, [1]), (500, None), (510, [1, None])])
+    )
     found = top_k(table, table.where("vec_id % 10 = 0"), 7, bits, shard_rows=100, block_rows=20)
     queries = [row for row in vectors if row[0] % 10 == 0]
     assert rows_of(found) == sorted(brute_force(vectors, queries, 7))
@@ -47,5 +51,7 @@ def test_few_exact_vectors_are_read():
 
 def test_components_are_floored_and_unusable_vectors_left_out(spark):
     odd = [None, [None, 1.0], [math.nan], [1.0, math.inf], [-math.inf]]
-    embeddings = frame(spark, "vec_id long, embedding array<float>", enumerate([[0.5, -1e-9], *odd]))
+    embeddings = frame(
+        spark, "vec_id long, embedding array<float>", enumerate([[0.5, -1e-9], *odd])
+    )
     assert fixed_point(embeddings, 1024).collect() == [(0, [512, -1])]
