@@ -4,7 +4,7 @@ All of them work within one row, so they need no shuffle and no row key. Their c
 ``n log n`` in the length of a text, however many matches it holds.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -28,6 +28,11 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def constant_array(numbers: Iterable[float], element_type: str) -> Column:
+    """A long array literal. One string reaches the JVM far faster than a literal per element."""
+    return F.split(F.lit(",".join(map(str, numbers))), ",").cast(f"array<{element_type}>")
+
+
 def total(numbers: Column) -> Column:
     """The sum of an array of whole numbers."""
     return F.aggregate(numbers, F.lit(0).cast("bigint"), lambda so_far, number: so_far + number)

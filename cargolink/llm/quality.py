@@ -15,7 +15,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cargolink.llm.expressions import BLANKS, bind, text_or_empty, total, words_of
+from cargolink.llm.expressions import BLANKS, bind, constant_array, text_or_empty, total, words_of
+from cargolink.operators.joins import spread_join
 
 MIN_WORDS = 10
 REPEAT_WINDOW = 5
@@ -24,6 +25,8 @@ SYMBOLS = "[#*$%&|<>]"
 
 # The counts are collected and every task gets all weights, which this keeps to 8 MB.
 MAX_BUCKETS = 1 << 20
+# The bitmap of trusted ids has this many 64-bit words.
+BITMAP_WORDS = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -34,8 +37,7 @@ class LikelihoodRatio:
 
     def score(self, text: Column) -> Column:
         """The mean weight of a text's n-grams; 0 if it has none."""
-        # One string reaches the JVM far faster than a literal per weight, and is parsed only once.
-        weights = F.split(F.lit(",".join(map(str, self.weights))), ",").cast("array<double>")
+        weights = constant_array(self.weights, "double")
 
         def mean_weight(tokens: Column) -> Column:
             def weight(before: Column, token: Column) -> Column:
@@ -49,6 +51,23 @@ class LikelihoodRatio:
         return bind(_token_hashes(text), mean_weight)
 
 
+def trusted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The ``doc_id`` and ``text`` of documents labelled with ``quality`` 1, never 0 or ``toxic``.
+
+    The labels can grow with the corpus, so they are never broadcast. A bitmap of fixed size keeps
+    most other texts out of the shuffle, and the join then decides exactly.
+    """
+    clean = (F.min("quality") == 1) & (F.zeroifnull(F.max("toxic")) == 0)
+    approved = labels.groupBy("doc_id").agg(clean.alias("clean")).where("clean")
+    lot = F.xxhash64(F.col("doc_id").cast("bigint"))
+    word, bit = F.pmod(F.shiftright(lot, 6), F.lit(BITMAP_WORDS)), lot.bitwiseAND(63).cast("int")
+    mask = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)
+    masks = dict(approved.groupBy(word).agg(F.bit_or(mask)).collect())
+    bitmap = constant_array((masks.get(number, 0) for number in range(BITMAP_WORDS)), "bigint")
+    likely = docs.select("doc_id", "text").where(F.bit_get(bitmap[word], bit) == 1)
+    return spread_join(likely, approved.hint("merge"), "doc_id", "left_semi")
+
+
 def fit_likelihood_ratio(
     raw: DataFrame, trusted: DataFrame, buckets: int = 1 << 16, pseudo_count: float = 10.0
 ) -> LikelihoodRatio:

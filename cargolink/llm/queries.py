@@ -12,12 +12,11 @@ from cargolink.llm.mixing import mix_sources
 from cargolink.llm.near_duplicates import near_duplicates
 from cargolink.llm.pii import find_personal_data, fit_span_classifiers
 from cargolink.llm.pii_labelers import KINDS
-from cargolink.llm.quality import fit_likelihood_ratio, judge_quality
+from cargolink.llm.quality import fit_likelihood_ratio, judge_quality, trusted_documents
 from cargolink.llm.recipe import read_corpus_table
 from cargolink.llm.secret_scan import KNOWN_FORMS, scan_secrets
 from cargolink.llm.substrings import remove_repeats
 from cargolink.llm.vector_search import fixed_point, top_k
-from cargolink.operators.joins import spread_join
 
 
 def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
@@ -30,14 +29,8 @@ def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's measures and verdict. Those labelled good and never toxic are trusted."""
-    docs = read_corpus_table(spark, folder).select("doc_id", "text")
-    approved = (
-        read_corpus_table(spark, folder, "labels")
-        .groupBy("doc_id")
-        .agg(((F.min("quality") == 1) & (F.zeroifnull(F.max("toxic")) == 0)).alias("approved"))
-        .where("approved")
-    )
-    model = fit_likelihood_ratio(docs, spread_join(docs, approved, "doc_id", "left_semi"))
+    docs, labels = read_corpus_table(spark, folder), read_corpus_table(spark, folder, "labels")
+    model = fit_likelihood_ratio(docs, trusted_documents(docs, labels))
     measures = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     return judge_quality(docs, model).select("doc_id", *measures, "base_failed", "kept", "score")
 
@@ -74,7 +67,7 @@ def best_fit_packing(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
-    """How many words each document loses to runs of 13 in earlier ones, and a digest of the rest."""
+    """The words that each document loses to runs of 13 in earlier ones, and a hash of the rest."""
     kept = F.sha2(F.array_join(words_of(text_or_empty()), " "), 256).alias("kept_sha256")
     remainders = remove_repeats(read_corpus_table(spark, folder))
     return remainders.select("doc_id", "n_words", "n_removed", kept)
