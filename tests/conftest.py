@@ -30,6 +30,9 @@ def spark(tmp_path_factory):
             "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         )
         .config("spark.sql.ui.retainedExecutions", "50")
+        # Some tests look up their own tasks, which the background jobs must not have pushed out.
+        .config("spark.ui.retainedJobs", "4000")
+        .config("spark.ui.retainedStages", "8000")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
