@@ -88,5 +88,7 @@ class MinHash:
     @cached_property
     def _functions(self) -> tuple[np.ndarray, np.ndarray]:
         random = np.random.default_rng(self.seed)
-        multipliers, addends = random.integers(1 << 32, size=(2, self.bands * self.rows), dtype="u4")
+        multipliers, addends = random.integers(
+            1 << 32, size=(2, self.bands * self.rows), dtype="u4"
+        )
         return multipliers | 1, addends

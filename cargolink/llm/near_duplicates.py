@@ -25,7 +25,7 @@ from cargolink.operators.graph import connected_components
 from cargolink.operators.joins import spread_join
 
 # A side of a tile holds about this many shingles, where each member counts as that many more.
-BLOCK_SHINGLES, MEMBER_SHINGLES = 1 << 21, 1 << 12
+BLOCK_SHINGLES, MEMBER_SHINGLES = 1 << 19, 1 << 12
 
 
 def near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
@@ -149,7 +149,9 @@ def _pivot_links(circles: DataFrame, profiles: DataFrame, minhash: MinHash) -> D
     pairs = circles
     for column, test in (("signature", plausible), ("shingles", linked)):
         values = profiles.select("node", column)
-        both = spread_join(spread_join(pairs, values, "node"), values.toDF("pivot", "other"), "pivot")
+        both = spread_join(
+            spread_join(pairs, values, "node"), values.toDF("pivot", "other"), "pivot"
+        )
         pairs = settle(both.where(test(column, "other")).select("pivot", "node"))
     return pairs
 
@@ -162,7 +164,9 @@ def _unsettled_members(members: DataFrame, profiles: DataFrame, minhash: MinHash
     """
 
     def in_divided_circles(some: DataFrame) -> DataFrame:
-        circles = some.groupBy("pivot").agg((F.min("component") < F.max("component")).alias("split"))
+        circles = some.groupBy("pivot").agg(
+            (F.min("component") < F.max("component")).alias("split")
+        )
         return spread_join(some, circles.where("split"), "pivot", "left_semi")
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
