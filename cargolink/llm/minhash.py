@@ -47,11 +47,15 @@ class MinHash:
             np.minimum(minima, hashed.min(axis=0), out=minima)
         return (minima ^ (minima >> 16)).astype(MINIMUM_TYPE)
 
-    def plausible(self, signatures: np.ndarray, others: np.ndarray) -> np.ndarray:
-        """Whether signatures agree at most five standard deviations less than a link's would."""
+    @property
+    def min_agreement(self) -> float:
+        """How many minima must agree: five standard deviations fewer than at the threshold."""
         count, similarity = self.bands * self.rows, self.min_percent / 100
-        needed = count * similarity - 5 * math.sqrt(count * similarity * (1 - similarity))
-        return np.count_nonzero(signatures == others, axis=-1) >= needed
+        return count * similarity - 5 * math.sqrt(count * similarity * (1 - similarity))
+
+    def plausible(self, signatures: np.ndarray, others: np.ndarray) -> np.ndarray:
+        """Whether signatures agree well enough for their sets to be worth comparing."""
+        return np.count_nonzero(signatures == others, axis=-1) >= self.min_agreement
 
     def linked(self, one: np.ndarray, other: np.ndarray) -> bool:
         """Whether two whole, non-empty shingle sets are similar enough."""

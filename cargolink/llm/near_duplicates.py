@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from cargolink.llm.minhash import MINIMUM_TYPE, MinHash
-from cargolink.llm.staging import settle
+from cargolink.llm.staging import releasing_shuffles, settle
 from cargolink.llm.batches import utf8_texts
 from cargolink.operators.graph import connected_components
 from cargolink.operators.joins import spread_join
@@ -70,9 +70,10 @@ def _components(docs: DataFrame, minhash: MinHash) -> DataFrame:
     circles = settle(_circles(nodes, minhash))
     profiles = settle(_profiles(docs, nodes, circles, minhash))
 
-    near_pivots = connected_components(_pivot_links(circles, profiles, minhash))
-    members = _unsettled_members(_with_component(circles, near_pivots), profiles, minhash)
-    merged = connected_components(_tile_links(members, profiles, minhash))
+    with releasing_shuffles(docs.sparkSession):
+        near_pivots = connected_components(_pivot_links(circles, profiles, minhash))
+        members = _unsettled_members(_with_component(circles, near_pivots), profiles, minhash)
+        merged = connected_components(_tile_links(members, profiles, minhash))
 
     grouped = _with_component(nodes.drop("signature"), near_pivots)
     regrouped = grouped.select("digest", "version", F.col("component").alias("node"))
@@ -137,23 +138,26 @@ def _sets(packed: pa.Array) -> list[np.ndarray]:
 
 
 def _pivot_links(circles: DataFrame, profiles: DataFrame, minhash: MinHash) -> DataFrame:
-    @F.arrow_udf("boolean")
-    def plausible(own: pa.Array, pivots: pa.Array) -> pa.Array:
-        signatures = (minhash.unpack_signatures(side.to_pylist()) for side in (own, pivots))
-        return pa.array(minhash.plausible(*signatures))
+    """The nodes that are linked to their pivot. Sets are fetched only if the signatures agree."""
+
+    def with_both(pairs: DataFrame, column: str) -> DataFrame:
+        values = profiles.select("node", column)
+        with_own = spread_join(pairs.select("pivot", "node"), values.toDF("node", "own"), "node")
+        return spread_join(with_own, values.toDF("pivot", "other"), "pivot")
+
+    def agrees(number: Column) -> Column:
+        width = MINIMUM_TYPE.itemsize
+        own, other = (F.substring(side, number * width + 1, width) for side in ("own", "other"))
+        return own == other
 
     @F.arrow_udf("boolean")
-    def linked(own: pa.Array, pivots: pa.Array) -> pa.Array:
-        return pa.array(map(minhash.linked, _sets(own), _sets(pivots)), pa.bool_())
+    def linked(own: pa.Array, other: pa.Array) -> pa.Array:
+        return pa.array(map(minhash.linked, _sets(own), _sets(other)), pa.bool_())
 
-    pairs = circles
-    for column, test in (("signature", plausible), ("shingles", linked)):
-        values = profiles.select("node", column)
-        both = spread_join(
-            spread_join(pairs, values, "node"), values.toDF("pivot", "other"), "pivot"
-        )
-        pairs = settle(both.where(test(column, "other")).select("pivot", "node"))
-    return pairs
+    minima = F.sequence(F.lit(0), F.lit(minhash.bands * minhash.rows - 1))
+    plausible = F.size(F.filter(minima, agrees)) >= minhash.min_agreement
+    likely = with_both(circles, "signature").where(plausible)
+    return with_both(likely, "shingles").where(linked("own", "other")).select("pivot", "node")
 
 
 def _unsettled_members(members: DataFrame, profiles: DataFrame, minhash: MinHash) -> DataFrame:
