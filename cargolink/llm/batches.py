@@ -17,9 +17,13 @@ def utf8_texts(texts: pa.Array) -> Iterator[bytes]:
 
 
 def portions(texts: pa.Array, size: int) -> Iterator[tuple[int, int]]:
-    """The bounds of consecutive whole texts, about ``size`` bytes at a time."""
+    """The bounds of consecutive whole texts, about ``size`` bytes at a time.
+
+    Workers outlive their tasks, so Arrow's spare memory is given back after the last portion.
+    """
     portion = pc.binary_length(texts).fill_null(0).to_numpy().cumsum(dtype=np.int64) // size
-    return pairwise([*np.flatnonzero(np.diff(portion, prepend=-1)).tolist(), len(texts)])
+    yield from pairwise([*np.flatnonzero(np.diff(portion, prepend=-1)).tolist(), len(texts)])
+    pa.default_memory_pool().release_unused()
 
 
 def gram_hashes(words: list[bytes], length: int) -> np.ndarray:

@@ -26,7 +26,7 @@ UNDETERMINED = "und"
 # The counts are collected and every executor gets the model, which this keeps under 70 MB.
 MAX_LANGUAGES = 256
 # A task reads about this many bytes of text at a time, divided by the number of languages.
-WORKING_BYTES = 8 << 20
+WORKING_BYTES = 4 << 20
 
 _SPAN = pa.struct({"start": pa.int32(), "end": pa.int32(), "lang": pa.string()})
 _VERDICT = pa.struct({"lang": pa.string(), "score": pa.float64(), "spans": pa.list_(_SPAN)})

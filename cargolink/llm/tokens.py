@@ -20,7 +20,7 @@ ID_TYPE = np.dtype("<u4")
 
 # A task forgets its strings once it knows this many, and reads about this many bytes at a time.
 MAX_KNOWN = 500_000
-WORKING_BYTES = 8 << 20
+WORKING_BYTES = 2 << 20
 
 _STRINGS_PER_CALL = 256
 # The letters of Latin-1 are composed already, and each has a lower case of one letter.
