@@ -86,13 +86,13 @@ class Reconciliation:
         """The whole snapshot, without multiplying it out."""
         self.prepare("file_departures", "arrivals")
         telling = voyages.telling_departures(self.bills, self.file_departures, self.arrivals)
-        arrivals = stage(self._arrivals_of(self._files(), telling))
+        arrivals = stage(self._arrivals_of(self.file_departures, telling))
         return voyages.SnapshotParts(self.bills, self.file_departures, arrivals)
 
     def snapshot(self, run_time: datetime) -> DataFrame:
         """Every bill with every voyage of its file, stamped with ``run_time``."""
         self.prepare("file_departures", "arrivals")
-        arrivals = self._arrivals_of(self._files(), self.corrected_departures())
+        arrivals = self._arrivals_of(self.file_departures, self.corrected_departures())
         parts = voyages.SnapshotParts(self.bills, self.file_departures, arrivals)
         return voyages.assemble_shipments(parts, run_time)
 
@@ -104,28 +104,24 @@ class Reconciliation:
         arrivals; it keeps all its bills and several rows, but not its voyages.
         """
         self.prepare("file_departures", "arrivals")
-        identified = self.bills.dropna(subset=["file", "imo"])
-        counted = (
-            identified.select("file", in_full.eqNullSafe(True).alias("in_full"))
+        bills = self.bills.withColumn("in_full", in_full.eqNullSafe(True))
+        identified = bills.dropna(subset=["file", "imo"])
+        files = (
+            identified.select("file", "in_full")
             .unionByName(self.file_departures.select("file"), allowMissingColumns=True)
             .groupBy("file")
             .agg(
                 (F.count("in_full") == 1).alias("one_bill"),
                 (F.count_if(F.isnull("in_full")) == 1).alias("one_departure"),
-                F.bool_or("in_full").alias("any_in_full"),
+                F.bool_or("in_full").alias("in_full"),
             )
         )
-        files, undecided = stage(counted), F.col("one_bill") & F.col("one_departure")
-        traced = files.where(undecided | F.col("any_in_full"))
-        sailings = spread_join(self.file_departures, traced, "file", "left_semi")
-        parts = voyages.SnapshotParts(
-            spread_join(self.bills, files, "file", "left"),
-            self.file_departures,
-            self._arrivals_of(traced, voyages.override_departure(identified, sailings)),
-        )
-        return voyages.assemble_shipments(
-            parts, run_time, departs=F.col("one_bill") | in_full, arrives=undecided | in_full
-        )
+        wanted = files.where(F.col("one_bill") | F.col("in_full"))
+        sailings = stage(spread_join(self.file_departures, wanted, "file"))
+        traced = sailings.where(F.col("one_departure") | F.col("in_full"))
+        arrivals = self._arrivals_of(traced, voyages.override_departure(identified, traced))
+        parts = voyages.SnapshotParts(bills, sailings, arrivals)
+        return voyages.assemble_shipments(parts, run_time, matching=["in_full"])
 
     def candidates(self) -> Candidates:
         """The classified bills and the departures that could have carried them."""
@@ -133,9 +129,7 @@ class Reconciliation:
         classified = classify_commodity(self.bills, self.inputs.cargo_catalog)
         return pool_candidates(classified, self.departures, self.inputs)
 
-    def _files(self) -> DataFrame:
-        return self.file_departures.select("file").distinct()
-
-    def _arrivals_of(self, files: DataFrame, departed: DataFrame) -> DataFrame:
+    def _arrivals_of(self, sailings: DataFrame, departed: DataFrame) -> DataFrame:
+        files = sailings.select("file").distinct()
         first = voyages.first_arrival(departed, self.arrivals, self.rules)
         return voyages.file_arrivals(files, first, self.arrivals, self.inputs.overrides)

@@ -9,10 +9,11 @@ under a stand-in file number. The three are kept apart, and multiplied only for
 wanted.
 """
 
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cargolink.functions.time import audit_stamp
@@ -145,17 +146,15 @@ def file_arrivals(
 
 
 def assemble_shipments(
-    parts: SnapshotParts,
-    run_time: datetime,
-    departs: Column | bool = True,
-    arrives: Column | bool = True,
+    parts: SnapshotParts, run_time: datetime, matching: Sequence[str] = ()
 ) -> DataFrame:
     """Every bill with the departures and arrivals of its file. No ship means no voyage.
 
-    A bill that fails the condition ``departs`` or ``arrives`` gets nulls for that end instead.
+    A bill takes only the departures that agree with it in the columns ``matching``. The narrow
+    ends of the voyages are paired first, so that the wide bills are shuffled once.
     """
-    rows = parts.bills
-    for ends, wanted in ((parts.departures, departs), (parts.arrivals, arrives)):
-        keyed = rows.withColumn("voyage", F.when(F.isnotnull("imo") & wanted, F.col("file")))
-        rows = spread_join(keyed, ends.withColumnRenamed("file", "voyage"), "voyage", "left")
+    voyages = spread_join(parts.departures, parts.arrivals, "file", "left")
+    bills = parts.bills.withColumn("voyage", F.when(F.isnotnull("imo"), F.col("file")))
+    key = ["voyage", *matching]
+    rows = spread_join(bills, voyages.withColumnRenamed("file", "voyage"), key, "left")
     return rows.select(*SHIPMENT_FACTS, audit_stamp(run_time).alias(AUDIT_COLUMN))
