@@ -182,26 +182,40 @@ def _search(questions: DataFrame, departures: DataFrame, by: list[str]) -> DataF
     """
     contest = ["file", "tier"]
     timed = with_nearest_gap(questions, departures, by, "bill_date", "date_depart")
-    probes = stage(timed.where(F.isnotnull("gap")).withColumnRenamed("gap", "own_gap"))
+    answered = timed.where(F.isnotnull("gap")).withColumnRenamed("gap", "own_gap")
+    quiet = _quiet_lanes(questions, departures, by)
+    probes = stage(
+        spread_join(answered, quiet.withColumn("quiet", F.lit(True)), quiet.columns, "left")
+    )
     least = (
         probes.groupBy(*contest, F.when(_in_tier("city"), F.col("imo")))
         .agg(F.min("own_gap").alias("gap"))
         .groupBy(*contest, "gap")
         .agg(F.count("*").alias("repeats"))
     )
-    for rows, key, name in ((departures, by, "sailings"), (least, contest, "gaps")):
-        probes = spread_join(probes, rows.groupBy(key).agg(F.count("*").alias(name)), key)
-    fewer_sailings = F.col("sailings") < F.col("gaps")
-    sailed = spread_join(probes.where(fewer_sailings), departures, by).select(
+    sailed = spread_join(probes.where("quiet"), departures, by).select(
         *probes.columns, F.abs(gap_ticks(F.col("date_depart"), F.col("bill_date"))).alias("gap")
     )
-    aimed = spread_join(probes.where(~fewer_sailings), least, contest).unionByName(
+    aimed = spread_join(probes.where(F.isnull("quiet")), least, contest).unionByName(
         spread_join(sailed.distinct(), least, [*contest, "gap"])
     )
-    reachable = aimed.where(F.col("own_gap") <= F.col("gap")).drop("own_gap", "sailings", "gaps")
+    reachable = aimed.where(F.col("own_gap") <= F.col("gap")).drop("own_gap", "quiet")
     return join_at_gap(reachable, departures, by, "bill_date", "date_depart").drop("pool")
 
 
+def _quiet_lanes(questions: DataFrame, departures: DataFrame, by: list[str]) -> DataFrame:
+    """Each ``file`` with those of its lanes ``by`` that have fewer departures than it has ships.
+
+    Only in the city does each ship bring its own least gap. Elsewhere a file has just one.
+    """
+    in_city = questions.where(_in_tier("city"))
+    ships = in_city.groupBy("file").agg(F.count_distinct("imo").alias("ships"))
+    lanes = spread_join(in_city.select("file", *by), ships.where(F.col("ships") > 1), "file")
+    sailings = departures.groupBy(by).agg(F.count("*").alias("sailings"))
+    counted = spread_join(lanes.distinct(), sailings, by)
+    return counted.where(F.col("sailings") < F.col("ships")).select("file", *by)
+
+
 def _with_bills(hits: DataFrame, candidates: Candidates) -> DataFrame:
     """Each hit beside every bill that asked its question, as often as it ``repeats``."""
     question = F.struct(_QUESTION).alias("question")
