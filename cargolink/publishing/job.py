@@ -76,18 +76,33 @@ def publish(reconciliation: Reconciliation, output_folder: str, run_time: dateti
     return ExportRun(reconciliation, before, run_time).execute()
 
 
+def run_snapshot(reconciliation: Reconciliation, run_time: datetime) -> DataFrame:
+    """The rows that a run compares with the stored ones. They depend on no earlier run."""
+    misdated = delta.misdated(run_time, reconciliation.rules)
+    return stage(reconciliation.abridged_snapshot(run_time, in_full=misdated))
+
+
 class ExportRun:
-    """One run against the output tables ``before``. Creating it computes, but publishes nothing."""
+    """One run against the output tables ``before``. Creating it computes, but publishes nothing.
+
+    ``snapshot`` is its ``run_snapshot``, if that was computed while the last run was still going.
+    """
 
-    def __init__(self, reconciliation: Reconciliation, before: TableSet, run_time: datetime):
+    def __init__(
+        self,
+        reconciliation: Reconciliation,
+        before: TableSet,
+        run_time: datetime,
+        snapshot: DataFrame | None = None,
+    ):
         self.reconciliation = reconciliation
         self.before = before
         self.run_time = run_time
         self._rules = reconciliation.rules
         self._change = before.begin()
         self._stored = before.read("shipments")
-        self._misdated = delta.misdated(run_time, self._rules)
-        snapshot = stage(reconciliation.abridged_snapshot(run_time, in_full=self._misdated))
+        if snapshot is None:
+            snapshot = run_snapshot(reconciliation, run_time)
         if before.version:
             self._differing = stage(delta.differing_files(self._stored, snapshot))
             self._changed = delta.changed_shipments(snapshot, self._differing)
@@ -118,7 +133,7 @@ class ExportRun:
 
     def write_quarantine(self) -> None:
         """Write this run's additions to the quarantine."""
-        rows = self._changed.where(self._misdated)
+        rows = self._changed.where(delta.misdated(self.run_time, self._rules))
         if not self._rules.repeat_quarantine:
             rows = without_rows(rows, self.before.read("quarantine"), SHIPMENT_FACTS)
         self._change.append("quarantine", rows)

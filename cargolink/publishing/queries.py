@@ -4,7 +4,7 @@ These show what a first run, a refresh, a rerun, a restart or a withdrawal of so
 the stored tables, without touching production ones.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +13,14 @@ from cargolink.plans.queries import RUN_TIME
 from cargolink.plans.reconciliation import Reconciliation
 from cargolink.publishing import accounting, delta, previews
 from cargolink.publishing.export import read_sorted_snapshot, write_sorted_snapshot
-from cargolink.publishing.job import OUTPUT_TABLES, ExportRun, name_outputs, publish, run_export
+from cargolink.publishing.job import (
+    OUTPUT_TABLES,
+    ExportRun,
+    name_outputs,
+    publish,
+    run_export,
+    run_snapshot,
+)
 from cargolink.publishing.matches import run_matching
 from cargolink.rules import DEFAULT_RULES, Rules
 from cargolink.session import concurrently
@@ -69,32 +76,31 @@ def export_shipments_restart(spark: SparkSession, folder: str) -> DataFrame:
 def export_shipments_rerun(spark: SparkSession, folder: str) -> DataFrame:
     """The stored files after two runs, a day apart, on the same inputs."""
     inputs = Inputs.from_folder(spark, folder).check()
-    first, again = _run_and_prepare_next(inputs, RUN_TIME, inputs)
-    return accounting.stored_files(publish(again, first.root, NEXT_RUN_TIME))
+    return accounting.stored_files(_second_run(inputs, RUN_TIME, inputs, NEXT_RUN_TIME).execute())
 
 
 def export_shipments_rollback(spark: SparkSession, folder: str) -> DataFrame:
     """The shipments after a whole run, and another once the later source rows are withdrawn."""
     inputs = Inputs.from_folder(spark, folder).check()
-    first, rest = _run_and_prepare_next(inputs, RUN_TIME, inputs.known_before(EARLIER_RUN_TIME))
-    return publish(rest, first.root, NEXT_RUN_TIME).read("shipments")
+    rest = inputs.known_before(EARLIER_RUN_TIME)
+    return _second_run(inputs, RUN_TIME, rest, NEXT_RUN_TIME).execute().read("shipments")
 
 
 def shipment_history(spark: SparkSession, folder: str) -> DataFrame:
     """Every version of a shipment and when it was in force, over three successive runs."""
-    earlier, whole = _before_refresh(spark, folder)
-    publish(whole, earlier.root, RUN_TIME)
-    return accounting.shipment_history(publish(whole, earlier.root, NEXT_RUN_TIME))
+    refresh = _pending_refresh(spark, folder)
+    root = refresh.execute().root
+    return accounting.shipment_history(publish(refresh.reconciliation, root, NEXT_RUN_TIME))
 
 
 def named_output_tables(
     spark: SparkSession, folder: str, views: Mapping[str, str] = TRIAL_VIEWS
 ) -> DataFrame:
     """Control totals read through the same catalog names before and after a refresh."""
-    earlier, whole = _before_refresh(spark, folder)
-    name_outputs(earlier, views)
+    refresh = _pending_refresh(spark, folder)
+    name_outputs(refresh.before, views)
     before = stage(accounting.control_totals(spark, views, EARLIER_RUN_TIME))
-    name_outputs(publish(whole, earlier.root, RUN_TIME), views)
+    name_outputs(refresh.execute(), views)
     return before.unionByName(accounting.control_totals(spark, views, RUN_TIME))
 
 
@@ -105,22 +111,18 @@ def match_cascade_run(spark: SparkSession, folder: str, rules: Rules = DEFAULT_R
 
 def retired_shipments(spark: SparkSession, folder: str) -> DataFrame:
     """The shipments of the earlier run that a refresh deletes as changed or vanished."""
-    earlier, whole = _before_refresh(spark, folder)
-    return delta.retired_shipments(earlier.read("shipments"), whole.parts())
+    return delta.retired_shipments(*_earlier_and_current(spark, folder, Reconciliation.parts))
 
 
 def retained_shipments(spark: SparkSession, folder: str) -> DataFrame:
     """The shipments of the earlier run that are left once a refresh has deleted the stale ones."""
-    earlier, whole = _before_refresh(spark, folder)
-    return delta.retained_shipments(earlier.read("shipments"), whole.parts())
+    return delta.retained_shipments(*_earlier_and_current(spark, folder, Reconciliation.parts))
 
 
 def changed_shipments(spark: SparkSession, folder: str) -> DataFrame:
     """The delta of a refresh: all snapshot rows of the files that are new or differ."""
-    earlier, whole = _before_refresh(spark, folder)
-    snapshot = stage(whole.snapshot(RUN_TIME))
-    differing = delta.differing_files(earlier.read("shipments"), snapshot)
-    return delta.changed_shipments(snapshot, differing)
+    stored, rows = _earlier_and_current(spark, folder, lambda run: stage(run.snapshot(RUN_TIME)))
+    return delta.changed_shipments(rows, delta.differing_files(stored, rows))
 
 
 def preview_refresh(spark: SparkSession, folder: str) -> DataFrame:
@@ -130,8 +132,8 @@ def preview_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 def shipment_change_feed(spark: SparkSession, folder: str) -> DataFrame:
     """The published shipments that a refresh inserted, updated or deleted."""
-    before, whole = _before_refresh(spark, folder)
-    after = publish(whole, before.root, RUN_TIME)
+    refresh = _pending_refresh(spark, folder)
+    before, after = refresh.before, refresh.execute()
     return accounting.change_feed(before.read("shipments"), after.read("shipments"))
 
 
@@ -159,29 +161,42 @@ def sorted_snapshot_export(spark: SparkSession, folder: str) -> DataFrame:
     return read_sorted_snapshot(spark, export_folder)
 
 
-def _run_and_prepare_next(
-    inputs: Inputs, run_time: datetime, next_inputs: Inputs
-) -> tuple[TableSet, Reconciliation]:
-    """The outputs of a first run, and the next run's reconciliation, which needn't wait for it."""
+def _first_run_beside[T](
+    inputs: Inputs, run_time: datetime, work: Callable[[], T]
+) -> tuple[TableSet, T]:
+    """The outputs of a first run, and the result of other work that needn't wait for it."""
     spark = inputs.spark
-    outputs, upcoming = concurrently(
-        spark,
-        lambda: run_export(spark, inputs, scratch_path(spark), run_time),
-        lambda: Reconciliation(next_inputs).prepare("file_departures", "arrivals"),
+    outputs, result = concurrently(
+        spark, lambda: run_export(spark, inputs, scratch_path(spark), run_time), work
     )
-    return outputs, upcoming
+    return outputs, result
 
 
-def _before_refresh(spark: SparkSession, folder: str) -> tuple[TableSet, Reconciliation]:
-    inputs = Inputs.from_folder(spark, folder).check()
-    return _run_and_prepare_next(inputs.known_before(EARLIER_RUN_TIME), EARLIER_RUN_TIME, inputs)
+def _second_run(
+    first_inputs: Inputs, first_time: datetime, inputs: Inputs, run_time: datetime
+) -> ExportRun:
+    """A run that is ready to be merged into the outputs of a first one."""
+    current = Reconciliation(inputs)
+    before, snapshot = _first_run_beside(
+        first_inputs, first_time, lambda: run_snapshot(current, run_time)
+    )
+    return ExportRun(current, before, run_time, snapshot)
 
 
-def _refreshed(spark: SparkSession, folder: str) -> TableSet:
-    earlier, whole = _before_refresh(spark, folder)
-    return publish(whole, earlier.root, RUN_TIME)
+def _earlier_and_current[T](
+    spark: SparkSession, folder: str, view: Callable[[Reconciliation], T]
+) -> tuple[DataFrame, T]:
+    """The shipments of the earlier run, and a view of the whole inputs to compare them with."""
+    current = Reconciliation.from_folder(spark, folder)
+    known = current.inputs.known_before(EARLIER_RUN_TIME)
+    earlier, viewed = _first_run_beside(known, EARLIER_RUN_TIME, lambda: view(current))
+    return earlier.read("shipments"), viewed
 
 
 def _pending_refresh(spark: SparkSession, folder: str) -> ExportRun:
-    earlier, whole = _before_refresh(spark, folder)
-    return ExportRun(whole, earlier, RUN_TIME)
+    inputs = Inputs.from_folder(spark, folder).check()
+    return _second_run(inputs.known_before(EARLIER_RUN_TIME), EARLIER_RUN_TIME, inputs, RUN_TIME)
+
+
+def _refreshed(spark: SparkSession, folder: str) -> TableSet:
+    return _pending_refresh(spark, folder).execute()
