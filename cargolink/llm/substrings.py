@@ -148,7 +148,7 @@ def _passages(anchored: DataFrame, window: int) -> DataFrame:
 
 
 def _matches(passages: DataFrame, min_words: int, shard_words: int) -> DataFrame:
-    """The maximal spans of each passage that its shard holds from an earlier document."""
+    """The maximal spans of each stored passage that its shard holds from an earlier document."""
 
     def match(reference: pa.Table, stream: pa.Table) -> pa.Table:
         known = zip(reference["first_id"].to_pylist(), reference["passage"].to_pylist())
@@ -164,18 +164,21 @@ def _matches(passages: DataFrame, min_words: int, shard_words: int) -> DataFrame
         return pa.Table.from_struct_array(pa.array(rows, _MATCH))
 
     shards = parts_for(passages.agg(F.sum("size")).first()[0] or 0, shard_words)
-    sharded = passages.withColumn("shard", F.pmod(F.xxhash64("route"), F.lit(shards))).drop("route")
+    # A passage's place in its stored table tells apart the copies of a repeated row.
+    lot = F.xxhash64("version", "start", "_metadata.row_index")
+    shard = F.pmod(F.xxhash64("route"), F.lit(shards))
+    sharded = passages.withColumns({"shard": shard, "lot": lot}).drop("route")
     slices = F.ceil(F.sum("size") / (2 * shard_words)).alias("slices")
     sizes = settle(sharded.groupBy("shard").agg(slices))
     distinct = sharded.groupBy("shard", F.col("words").alias("passage"))
     references = spread_join(distinct.agg(F.min("doc_id").alias("first_id")), sizes, "shard")
     copies = references.withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
-    own_slice = F.pmod(F.xxhash64("version", "start"), F.col("slices"))
+    own_slice = F.pmod("lot", "slices")
     streams = spread_join(sharded, sizes, "shard").withColumn("slice", own_slice)
     return (
         copies.select(F.col("shard").alias("of_shard"), "slice", "first_id", "passage")
         .groupBy("of_shard", "slice")
-        .cogroup(streams.drop("size", "slices").groupBy("shard", "slice"))
+        .cogroup(streams.drop("size", "slices", "lot").groupBy("shard", "slice"))
         .applyInArrow(match, from_arrow_type(_MATCH))
     )
 

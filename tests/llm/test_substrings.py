@@ -8,8 +8,9 @@ from hypothesis import strategies as st
 
 from cargolink.llm.automaton import SuffixAutomaton
 from cargolink.llm.substrings import remove_repeats
-from tests.comparison import in_order
+from tests.comparison import in_order, rows_of
 from tests.llm.corpus import ODD_TEXTS, documents, prose, words
+from tests.observation import recorded_tasks
 
 SHORT = st.text("abc", max_size=12)
 
@@ -58,3 +59,14 @@ def test_removed_words_equal_those_of_all_windows(spark, window, shard_words):
 
 def test_an_empty_table_loses_nothing(spark):
     assert remove_repeats(documents(spark, [])).collect() == []
+
+
+def test_a_much_repeated_row_is_streamed_by_many_tasks(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    text = " ".join(prose(random.Random(3), 13))
+    docs = documents(session, [(1, text), *[(2, text)] * 2000])
+    with recorded_tasks(session) as tasks:
+        removed = rows_of(remove_repeats(docs, shard_words=256).select("doc_id", "n_removed"))
+    assert removed == [(1, 0), *[(2, 13)] * 2000]
+    assert 0 < max(task.shuffled for task in tasks) < 1000
