@@ -117,6 +117,7 @@ def top_k(
     def each_of(parts: int) -> Column:
         return F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
 
+    vectors = _enough_copies(vectors, k)
     dealt = vectors.select("*", one_of(shards).alias("shard"), each_of(blocks).alias("block"))
     asking = queries.select("*", each_of(shards).alias("shard"), one_of(blocks).alias("block"))
     hits = (
@@ -134,6 +135,13 @@ def _complete(rows: DataFrame) -> DataFrame:
     return typed.where(F.isnotnull("vec_id") & F.forall("vector", lambda x: x.isNotNull()))
 
 
+def _enough_copies(vectors: DataFrame, k: int) -> DataFrame:
+    """Each row at most ``k`` times. No result holds more, and they would all crowd one shard."""
+    counted = vectors.groupBy("vec_id", "vector").count()
+    copies = F.explode(F.sequence(F.lit(1), F.least("count", F.lit(k))))
+    return counted.withColumn("count", copies).drop("count")
+
+
 def _matrices(*columns: pa.ChunkedArray) -> Iterator[np.ndarray]:
     """Columns of vectors as matrices of one width."""
     lists = [column.combine_chunks() for column in columns]

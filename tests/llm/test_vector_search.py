@@ -10,6 +10,7 @@ from cargolink.llm.vector_search import ApproximationFile, fixed_point, top_k
 from tests.builders import frame
 from tests.comparison import rows_of
 from tests.llm.corpus import with_clashes
+from tests.observation import recorded_tasks
 
 VECTORS = "vec_id long, vector array<long>"
 
@@ -42,6 +43,15 @@ def test_fewer_candidates_than_asked_for_are_all_returned(spark):
     assert top_k(table.limit(0), table).collect() == top_k(table, table.limit(0)).collect() == []
 
 
+def test_a_much_repeated_row_fills_results_without_crowding_a_shard(spark):
+    vectors = [(n, [n, 1]) for n in range(20)] + [(20, [18, 2])] * 3000
+    table = frame(spark, VECTORS, vectors)
+    with recorded_tasks(spark) as tasks:
+        found = rows_of(top_k(table, table.where("vec_id < 3"), k=5))
+    assert found == sorted(brute_force(vectors, vectors[:3], 5))
+    assert 0 < max(task.shuffled for task in tasks) < 100
+
+
 def test_few_exact_vectors_are_read():
     vectors = np.random.default_rng(1).integers(-500, 500, (5000, 32))
     file = ApproximationFile(np.arange(5000), vectors, bits=6)
