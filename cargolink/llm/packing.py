@@ -1,50 +1,38 @@
-"""Packing pieces into sequences by best fit decreasing, in bulk-synchronous rounds.
+"""Packing pieces into sequences by best fit decreasing, exactly as if they were placed one by one.
 
-Each round range-sorts the waiting pieces together with the gaps left in open sequences, largest
-first. Sweeping that order with a stack gives every piece its successor: the tightest gap that
-holds it and that no piece of a better rank has taken. No task needs the stack itself. Its height
-at each row follows from the counts of the ranges before, and a piece matches the last gap at its
-own height. The longest pieces that found no gap fill up the newest sequence and open further ones.
-Then the gaps are updated.
+The pieces are range-sorted, longest first, which gives each its turn. Where a turn goes depends
+only on how many pieces there are of each length: the tightest gap that holds one takes as many as
+fit, the gaps are updated, and the rest try again. A sequence is opened only if no gap holds the
+piece. Neighbouring sequences that were filled alike are planned as one group, and every piece then
+finds its place in the plan by its turn.
 
-The longest waiting piece shrinks by a fixed factor in every round, so the number of rounds is
-logarithmic in the capacity, whatever the number of pieces.
+Each length adds at most two groups, and filling a group more than halves its gap. So the plan has
+O(capacity log capacity) entries, whatever the number of pieces.
 """
 
-from collections.abc import Sequence
-from functools import reduce
+from bisect import bisect_left, insort
+from collections import Counter
+from collections.abc import Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cargolink.llm.staging import settle
+from cargolink.llm.staging import parts_for, settle
 
-# Pieces longer than this share of the longest without a gap open sequences; the rest wait for the
-# gaps in those. A larger share comes closer to packing one by one, and takes more rounds.
-OPENING_SHARE = 0.6
 
-_RUN = ["size", "is_gap", "part"]
+class _Fill(NamedTuple):
+    """The equally long pieces of the turns from ``begin`` to before ``end``.
 
-
-class _Start(NamedTuple):
-    """Where the sweep stands at the start of a run: the rows of one size, role and range.
-
-    Of the pieces that the ``height`` of the stack leaves unmatched, ``joining`` go into the
-    ``room`` of the sequence opened last, and ``opening`` into new ones from ``next_sequence`` on.
-    Each time that the stack is filled from empty, it gets a new ``stack`` number.
+    The sequences from ``first_sequence`` on take ``each`` of them, behind their ``used`` tokens.
     """
 
-    size: int
-    is_gap: bool
-    part: int
-    stack: int
-    height: int
-    joining: int
-    room: int
-    opening: int
-    next_sequence: int
+    begin: int
+    end: int
+    first_sequence: int
+    each: int
+    used: int
 
 
 def best_fit(pieces: DataFrame, capacity: int) -> DataFrame:
@@ -53,38 +41,22 @@ def best_fit(pieces: DataFrame, capacity: int) -> DataFrame:
     ``pieces`` has a ``doc_id``, a ``piece`` number and a ``length`` from 1 to ``capacity``. Every
     row is packed, also if repeated or without an id. Ties are broken by a hash of id and number,
     so the result doesn't depend on the order of the rows. Other columns pass through, unless they
-    bear the name of a new one; they are shuffled in every round, so keep them narrow.
+    bear the name of a new one; they are shuffled once.
     """
     length = F.col("length").cast("bigint")
     misfit = F.raise_error(f"Every piece must have a length from 1 to {capacity}")
     rows = settle(
         pieces.select(
             F.when(length.between(1, capacity), length).otherwise(misfit).alias("size"),
-            F.lit(False).alias("is_gap"),
             F.xxhash64("doc_id", "piece").alias("lot"),
             F.monotonically_increasing_id().alias("row"),
             F.struct("*").alias("content"),
-            F.lit(None).cast("bigint").alias("sequence_id"),
-            F.lit(None).cast("bigint").alias("offset"),
         )
     )
-    placed, sequences, room = [], 0, 0
-    while True:
-        ranges = rows.repartitionByRange(F.desc("size"), F.desc("is_gap"), "lot", "row")
-        rows = settle(ranges.withColumn("part", F.spark_partition_id()))
-        placed.append(rows.where(F.isnotnull("offset")))
-        in_newest = F.col("is_gap") & (F.col("sequence_id") == sequences - 1)
-        unsettled = rows.where(F.isnull("offset") & ~in_newest)
-        # The ranges are sorted, so there are at most twice the capacity plus their number of runs.
-        runs = unsettled.groupBy(*_RUN).count().collect()
-        if all(run["is_gap"] for run in runs):
-            break
-        starts, sequences, room = _starts(runs, sequences, room, capacity)
-        swept = _sweep(unsettled, starts, capacity)
-        gaps = _gaps(swept.unionByName(rows.where(in_newest).drop("part")), capacity)
-        rows = swept.where(~F.col("is_gap")).unionByName(gaps, allowMissingColumns=True)
+    queue, counts = _longest_first(rows)
+    placed = _place(queue, list(_plan(counts, capacity)), counts.total())
     kept = [name for name in pieces.columns if name.lower() not in ("sequence_id", "offset")]
-    return reduce(DataFrame.union, placed).select(
+    return placed.select(
         *(F.col("content")[name].alias(name) for name in kept), "sequence_id", "offset"
     )
 
@@ -101,69 +73,67 @@ def assemble_sequences(placed: DataFrame) -> DataFrame:
     )
 
 
-def _starts(
-    runs: Sequence[Row], sequences: int, room: int, capacity: int
-) -> tuple[list[_Start], int, int]:
-    """The carries of the sweep from run to run, and the sequences and room that it leaves."""
-    starts, stack, height, longest = [], 0, 0, 0
-    for size, is_gap, part, count in sorted(runs, key=lambda r: (-r.size, -r.is_gap, r.part)):
-        unmatched = 0 if is_gap else max(count - height, 0)
-        if unmatched:
-            longest = max(longest, size)
-        due = unmatched if size > OPENING_SHARE * longest else 0
-        joining = min(due, room // size)
-        opening = due - joining
-        stack += height == 0
-        starts.append(_Start(size, is_gap, part, stack, height, joining, room, opening, sequences))
-        height += count if is_gap else unmatched - count
-        room -= joining * size
-        if opening:
-            filled, before_last = divmod(opening - 1, capacity // size)
-            sequences += filled + 1
-            room = capacity - (before_last + 1) * size
-    return starts, sequences, room
-
-
-def _sweep(rows: DataFrame, starts: Sequence[_Start], capacity: int) -> DataFrame:
-    """The same rows, with a sequence and an offset for the pieces that this round places."""
-    carries = pa.Table.from_pylist([start._asdict() for start in starts])
-    ranked = rows.withColumn(
-        "rank", F.row_number().over(Window.partitionBy(*_RUN).orderBy("lot", "row")) - 1
-    ).join(F.broadcast(rows.sparkSession.createDataFrame(carries)), _RUN)
-
-    size, is_gap, height, rank = map(F.col, ("size", "is_gap", "height", "rank"))
-    matched = rank < height
-    # Each run passes a level at most once. Unmatched pieces get levels of their own, below zero.
-    level = F.when(is_gap, height + rank).when(matched, height - rank - 1)
-    at_level = Window.partitionBy("stack", F.coalesce(level, -1 - F.col("row")))
-    gap = F.lag(F.struct("sequence_id", "size")).over(at_level.orderBy(size.desc(), is_gap.desc()))
-
-    def place(sequence_id: Column, offset: Column) -> Column:
-        return F.struct(sequence_id.alias("sequence_id"), offset.cast("bigint").alias("offset"))
-
-    joiner = rank - height
-    opener = joiner - F.col("joining")
-    fresh, per_sequence = F.col("next_sequence"), F.floor(capacity / size)
-    placement = (
-        F.when(is_gap, place(F.col("sequence_id"), F.lit(None)))
-        .when(matched, place(F.col("gap.sequence_id"), capacity - F.col("gap.size")))
-        .when(opener < 0, place(fresh - 1, capacity - F.col("room") + joiner * size))
-        .when(
-            opener < F.col("opening"),
-            place(fresh + F.floor(opener / per_sequence), opener % per_sequence * size),
-        )
+def _longest_first(rows: DataFrame) -> tuple[DataFrame, Counter[int]]:
+    """The pieces with their ``turn``, counted from zero, and how many there are of each size."""
+    order = [F.desc("size"), "lot", "row"]
+    ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    # Within a range the serial numbers are consecutive, so one shift makes them turns.
+    part, serial = F.spark_partition_id(), F.monotonically_increasing_id()
+    numbered = settle(ranges.select("size", "content", part.alias("part"), serial.alias("serial")))
+    # The ranges are sorted, so there are at most the capacity plus their number of runs.
+    runs = numbered.groupBy("part", "size").agg(F.min("serial").alias("first"), F.count("*"))
+    counts, shifts, turn = Counter(), {}, 0
+    for number, size, first, count in sorted(runs.collect(), key=lambda run: run["first"]):
+        shifts.setdefault(number, turn - first)
+        counts[size] += count
+        turn += count
+    queue = numbered.join(_lookup(rows.sparkSession, ["part", "shift"], [*shifts.items()]), "part")
+    return queue.withColumn("turn", F.col("serial") + F.col("shift")), counts
+
+
+def _plan(counts: Mapping[int, int], capacity: int) -> Iterator[_Fill]:
+    """Where best fit decreasing puts each turn, given the number of pieces of each size."""
+    # The gap, the first id and the number of the sequences in each group, tightest first.
+    groups: list[tuple[int, int, int]] = []
+    turn = opened = 0
+    for size, waiting in sorted(counts.items(), reverse=True):
+        while waiting:
+            tightest = bisect_left(groups, (size,))
+            if tightest < len(groups):
+                gap, first, members = groups.pop(tightest)
+            else:
+                gap, first, members = capacity, opened, parts_for(waiting, capacity // size)
+                opened += members
+            each = min(gap // size, waiting)
+            filled = min(members, waiting // each)
+            yield _Fill(turn, turn + filled * each, first, each, capacity - gap)
+            turn += filled * each
+            waiting -= filled * each
+            insort(groups, (gap - each * size, first, filled))
+            if filled < members:
+                insort(groups, (gap, first + filled, members - filled))
+
+
+def _place(queue: DataFrame, plan: Sequence[_Fill], turns: int) -> DataFrame:
+    """The pieces with the ``sequence_id`` and ``offset`` that the plan gives their turn."""
+    # Turns meet fills in the cells of a grid, which turns the range search into an equi-join.
+    width = parts_for(turns, max(len(plan), 1))
+    covered = [
+        (cell, *fill)
+        for fill in plan
+        for cell in range(fill.begin // width, (fill.end - 1) // width + 1)
+    ]
+    fills = _lookup(queue.sparkSession, ["cell", *_Fill._fields], covered)
+    turn, begin, each = map(F.col, ("turn", "begin", "each"))
+    return (
+        queue.join(fills, F.floor(turn / width) == F.col("cell"))
+        .where((turn >= begin) & (turn < F.col("end")))
+        .withColumn("sequence_id", F.col("first_sequence") + F.floor((turn - begin) / each))
+        .withColumn("offset", F.col("used") + (turn - begin) % each * F.col("size"))
     )
-    decided = ranked.withColumn("gap", gap).withColumn("placement", placement)
-    return decided.select("size", "is_gap", "lot", "row", "content", "placement.*")
 
 
-def _gaps(swept: DataFrame, capacity: int) -> DataFrame:
-    """What is left of every sequence that is not full."""
-    left = F.coalesce(capacity - F.col("offset") - F.col("size"), F.col("size"))
-    return (
-        swept.where(F.isnotnull("sequence_id"))
-        .groupBy("sequence_id")
-        .agg(F.min(left).alias("size"))
-        .where(F.col("size") > 0)
-        .withColumns({"is_gap": F.lit(True), "lot": F.col("sequence_id")})
-    )
+def _lookup(spark: SparkSession, names: Sequence[str], rows: Sequence[Sequence[int]]) -> DataFrame:
+    """A small table of whole numbers, marked for broadcast."""
+    columns = {name: pa.array([row[i] for row in rows], pa.int64()) for i, name in enumerate(names)}
+    return F.broadcast(spark.createDataFrame(pa.table(columns)))

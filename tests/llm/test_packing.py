@@ -29,12 +29,16 @@ def tokenizer_file(name=TOKENIZER_FILE):
     return str(Path(os.environ["TOKENIZER_DIR"], name))
 
 
-def one_by_one(lengths, capacity):
+def gaps_one_by_one(lengths, capacity):
     gaps = []
     for length in sorted(lengths, reverse=True):
         tightest = bisect.bisect_left(gaps, length)
         bisect.insort(gaps, (gaps.pop(tightest) if tightest < len(gaps) else capacity) - length)
-    return len(gaps)
+    return gaps
+
+
+def one_by_one(lengths, capacity):
+    return len(gaps_one_by_one(lengths, capacity))
 
 
 def packed(spark, pieces, capacity):
@@ -72,6 +76,26 @@ def test_sequences_are_gapless_and_about_as_few_as_one_by_one(spark):
     assert len(filled) <= 1.005 * one_by_one([length for *_, length in pieces], 512)
 
 
+@pytest.mark.parametrize(
+    "lengths",
+    [
+        [2100] * 1000 + [100] * 19_000,
+        [2400] * 1000 + [1690] * 1000,
+        random.Random(3).choices(range(1, 4097), k=3000) + [700, 33, 1] * 2000,
+    ],
+    ids=["many short ones per gap", "one per gap", "all lengths"],
+)
+def test_lopsided_lengths_leave_the_same_gaps_as_one_by_one(spark, lengths):
+    pieces = [(n, 0, length) for n, length in enumerate(lengths)]
+    placed, filled = packed(spark, pieces, 4096), defaultdict(int)
+    assert in_order(row[2:] for row in placed) == in_order(pieces)
+    for sequence_id, offset, *_, length in placed:
+        assert offset == filled[sequence_id]
+        filled[sequence_id] += length
+    assert len(filled) == one_by_one(lengths, 4096)
+    assert sorted(4096 - used for used in filled.values()) == gaps_one_by_one(lengths, 4096)
+
+
 def test_a_piece_takes_the_tightest_gap_whatever_the_order_of_the_rows(spark):
     pieces = [(n, 0, length) for n, length in enumerate([90, 80, 70, 60, 60, 19, 19, 9])]
     placed = packed(spark, pieces, 100)
