@@ -4,13 +4,16 @@ Each source's documents are shuffled anew for every epoch, laid end to end and c
 equally many words. Slot i of the mix takes the i-th van der Corput point, finds its source among
 the cumulative targets, and gets that source's next block. In any stretch of n slots, a source's
 count is thus within O(log n) of its share, where random draws would be off by the root of n.
+
+A source gets exactly the slots that its target needs, and its last block holds only the rest of the
+target. So every target is met to within a word, however large the blocks are.
 """
 
 import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -92,10 +95,12 @@ def mix_sources(
     all_words = sum(sizes.values())
     smallest = min(filter(None, targets.values()), default=0)
     block = min(block_words, max(smallest // SLOTS_PER_SOURCE, all_words // ENOUGH_SLOTS, 1))
-    sources = _source_table(spark, sizes, targets)
+    quotas = _whole_words(targets)
+    blocks = [-(-quota // block) for quota in quotas]
+    sources = _source_table(spark, sizes, targets, quotas, blocks)
     documents = sized.join(F.broadcast(sources), F.col("source").eqNullSafe(F.col("name")))
-    slots = _ranked_slots(sources, len(sizes), -(-all_words // block))
-    schedule = _blocks(documents, sized.count(), max_epochs, block).join(slots, ["number", "rank"])
+    slots = _ranked_slots(sources, len(sizes), sum(blocks))
+    schedule = _blocks(documents, sized.count(), block).join(slots, ["number", "rank"])
     return Mixture(
         documents.select("row", "document", "size", "source", "source_size", "target"),
         schedule.select("slot", "offset", "row", "epoch", "start", "length"),
@@ -125,17 +130,41 @@ def van_der_corput(index: Column) -> Column:
     return F.conv(mirrored, 2, 10).cast("bigint") / (1 << _POINT_BITS)
 
 
+def _whole_words(targets: Mapping[Source, Fraction]) -> list[int]:
+    """The targets rounded so that their sum is kept, except that no positive one becomes zero."""
+    edges = pairwise(accumulate(targets.values(), initial=0))
+    return [max(math.floor(high) - math.floor(low), int(high > low)) for low, high in edges]
+
+
+def _edge(below: int, points: int) -> float:
+    """A number that exactly ``below`` of the first ``points`` van der Corput points lie under."""
+    edge, width = 0.0, 1.0
+    while 0 < below < points:
+        # The points of even index fill the lower half, and those of odd index the upper.
+        even, width = (points + 1) // 2, width / 2
+        if below < even:
+            points = even
+        else:
+            edge, below, points = edge + width, below - even, points - even
+    return edge + width if below else edge
+
+
 def _source_table(
-    spark: SparkSession, sizes: Mapping[Source, int], targets: Mapping[Source, Fraction]
+    spark: SparkSession,
+    sizes: Mapping[Source, int],
+    targets: Mapping[Source, Fraction],
+    quotas: Sequence[int],
+    blocks: Sequence[int],
 ) -> DataFrame:
-    """Each source with its stretch of the unit interval, from ``low`` to ``high``."""
-    all_words = max(sum(sizes.values()), 1)
-    edges = [float(words / all_words) for words in accumulate(targets.values(), initial=0)]
+    """Each source with the stretch from ``low`` to ``high`` that has a point for each block."""
+    slots = sum(blocks)
+    edges = [_edge(before, slots) for before in accumulate(blocks, initial=0)]
     columns = {
         "name": pa.array(sizes.keys(), pa.string()),
         "number": pa.array(range(len(sizes)), pa.int32()),
         "source_size": pa.array(sizes.values(), pa.int64()),
         "target": pa.array(map(float, targets.values()), pa.float64()),
+        "quota": pa.array(quotas, pa.int64()),
         "low": pa.array(edges[:-1], pa.float64()),
         "high": pa.array(edges[1:], pa.float64()),
     }
@@ -160,27 +189,27 @@ def _ranked_slots(sources: DataFrame, cells: int, slots: int) -> DataFrame:
     return ranked.select("slot", "number", F.zeroifnull("rank").alias("rank"))
 
 
-def _blocks(documents: DataFrame, rows: int, max_epochs: int, block: int) -> DataFrame:
+def _blocks(documents: DataFrame, rows: int, block: int) -> DataFrame:
     """The parts of documents that make up block number ``rank`` of each source."""
-    # A source may get a few slots more than its target, so one spare epoch is laid out too.
-    last_epoch = F.least(F.ceil(F.try_divide("target", "source_size")), F.lit(max_epochs - 1))
+    last_epoch = F.ceil(F.try_divide("quota", "source_size")) - 1
     draw = F.pmod(F.xxhash64("lot", "epoch"), F.lit(1 << _POINT_BITS)) / (1 << _POINT_BITS)
     uses = (
         documents.where(F.col("size") > 0)
         .withColumn("epoch", F.explode(F.sequence(F.lit(0), last_epoch.cast("int"))))
         .withColumn("turn", F.struct("epoch", draw.alias("draw"), "row"))
-        .select("number", "row", "size", "epoch", "turn")
+        .select("number", "row", "size", "quota", "epoch", "turn")
     )
     slices = max(MIN_SLICES, parts_for(rows, ROWS_PER_SLICE))
     slice_of = F.col("epoch") * slices + F.floor(F.col("turn.draw") * slices)
     laid = with_running(uses, ["number"], "turn", {"begin": Running(F.sum, "size", "<")}, slice_of)
 
     begin = F.zeroifnull("begin")
-    end = begin + F.col("size")
+    end = F.least(begin + F.col("size"), F.col("quota"))
+    wanted = laid.where(begin < end)
     ranks = F.sequence(F.floor(begin / block), F.floor((end - 1) / block))
     block_begin = F.col("rank") * block
     part_begin = F.greatest(begin, block_begin)
-    return laid.withColumn("rank", F.explode(ranks)).select(
+    return wanted.withColumn("rank", F.explode(ranks)).select(
         "number",
         "rank",
         "row",

@@ -84,6 +84,30 @@ def test_slots_hold_equal_blocks_and_every_stretch_is_on_target(usage, schedule)
             assert abs(counts[source] - 2000 * target / sum(targets.values())) <= 5
 
 
+def test_targets_smaller_than_a_block_are_met_in_a_large_mix(spark, monkeypatch):
+    # With so few slots, a small table gets the full-size blocks of billions of words.
+    monkeypatch.setattr(mixing, "ENOUGH_SLOTS", 64)
+    rows = [(n, "w " * 100, None, f"small {n}") for n in range(30)]
+    rows += [(n, "w " * 1000, None, f"large {n % 2}") for n in range(30, 130)]
+    mixture = mixing.mix_sources(documents(spark, rows), source_weights)
+    usage, taken = mixture.usage().collect(), Counter()
+    for row in usage:
+        taken[row.source] += row.taken
+    assert sum(count == 0 for count in taken.values()) == 0
+    assert all(abs(taken[row.source] - row.target) < 1 for row in usage)
+    assert taken.total() == sum(row.size for row in usage)
+    uses = Counter(row.doc_id for row in mixture.whole_documents().collect())
+    assert [uses[n] for n in range(30)] == [3] * 30
+    filled = dict(rows_of(mixture.schedule.groupBy("slot").sum("length")))
+    assert sorted(filled) == list(range(len(filled))) and max(filled.values()) == 1024
+
+
+def test_a_target_of_less_than_a_word_still_gets_one(spark):
+    docs = documents(spark, [(n, "w " * 10, None, source) for n, source in enumerate("abc")])
+    usage = mixing.mix_sources(docs, lambda sources: [1000, 1, 1100]).usage()
+    assert usage.where("source = 'b'").first().taken == 1
+
+
 def test_the_order_of_the_rows_does_not_matter(spark, rows, schedule):
     assert schedule_of(mix(spark, rows[::-1])) == schedule
 
