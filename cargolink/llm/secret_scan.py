@@ -24,12 +24,22 @@ class KnownForm(NamedTuple):
 
 
 class CharacterClass(NamedTuple):
-    """An alphabet of keys, and the bits per character at which a window of it looks random."""
+    """An alphabet of keys, and the bits per character at which a window of it looks random.
+
+    ``short_bits`` holds the same for whole runs of each length from ``min_length`` to just under
+    the window, since fewer characters can't reach as much entropy.
+    """
 
     kind: str
     alphabet: str
     window: int
     min_bits: float
+    short_bits: tuple[float, ...] = ()
+
+    @property
+    def min_length(self) -> int:
+        """The length of the shortest run that is rated."""
+        return self.window - len(self.short_bits)
 
 
 KNOWN_FORMS = (
@@ -44,11 +54,29 @@ KNOWN_FORMS = (
     KnownForm("hex", "[0-9a-f]{24,}", min_length=24),
 )
 
-# Each threshold lies about two standard deviations under the entropy of a random window.
+# Each threshold lies about two standard deviations under the entropy of a random window or run.
 CHARACTER_CLASSES = (
-    CharacterClass("entropy_hex", string.hexdigits, 24, 3.1),
-    CharacterClass("entropy_base32", string.ascii_uppercase + "234567", 24, 3.6),
-    CharacterClass("entropy_base64", string.ascii_letters + string.digits + "+/_-", 24, 3.95),
+    CharacterClass(
+        "entropy_hex",
+        string.hexdigits,
+        window=24,
+        min_bits=3.1,
+        short_bits=(2.8, 2.85, 2.91, 2.95, 3.0, 3.04, 3.08, 3.11),
+    ),
+    CharacterClass(
+        "entropy_base32",
+        string.ascii_uppercase + "234567",
+        window=24,
+        min_bits=3.6,
+        short_bits=(3.2, 3.26, 3.32, 3.38, 3.44, 3.49, 3.54, 3.58),
+    ),
+    CharacterClass(
+        "entropy_base64",
+        string.ascii_letters + string.digits + "+/_-",
+        window=24,
+        min_bits=3.95,
+        short_bits=(3.48, 3.55, 3.62, 3.69, 3.75, 3.81, 3.86, 3.91),
+    ),
 )
 
 # Strings that are varied without being secret.
@@ -70,8 +98,9 @@ def scan_secrets(
 
     Matches of the known forms are always reported, without an entropy. Besides, each maximal run
     of a class's characters is a candidate. It is reported whole if no pattern of the allow list
-    is found in it and any window of it reaches the class's entropy. Spans of different kinds may
-    overlap. They count code points and are ordered by start, then by kind as listed.
+    is found in it and any window of it reaches the class's entropy. A run shorter than the window
+    is rated whole, by default from 16 characters on. Spans of different kinds may overlap. They
+    count code points and are ordered by start, then by kind as listed.
 
     A null or empty text has no secrets. Rows are scanned one by one, so repeated rows and null
     ids stay. Other columns pass through, except that one named ``secrets`` is replaced.
@@ -83,7 +112,7 @@ def scan_secrets(
             _random_runs(text, characters, allow_list, order)
             for order, characters in enumerate(classes, len(found))
         ]
-        any_run = _run("".join(c.alphabet for c in classes), min(c.window for c in classes))
+        any_run = _run("".join(c.alphabet for c in classes), min(c.min_length for c in classes))
         found.append(only_if(text.rlike(any_run), F.concat(*varied)))
     ordered = F.sort_array(F.concat(*found))
     return docs.withColumn("secrets", F.transform(ordered, lambda span: span.dropFields("order")))
@@ -148,15 +177,29 @@ def _known(text: Column, form: KnownForm, order: int) -> Column:
 def _random_runs(
     text: Column, characters: CharacterClass, allow_list: Sequence[str], order: int
 ) -> Column:
-    kind, alphabet, window, min_bits = characters
-    runs = find_all(text, _run(alphabet, window))
+    kind, alphabet, window, min_bits, short_bits = characters
+    thresholds = F.lit([*short_bits, min_bits])
+
+    def rate(run: Column) -> Column:
+        bits = F.coalesce(peak_entropy(run["value"], alphabet, window), _entropy(run["value"]))
+        return _span(run, kind, order, bits)
+
+    def looks_random(span: Column) -> Column:
+        rated_length = F.least(span["end"] - span["start"], F.lit(window))
+        return span["entropy"] >= thresholds[rated_length - characters.min_length]
+
+    runs = find_all(text, _run(alphabet, characters.min_length))
     if allow_list:
         allowed = "|".join(f"(?:{pattern})" for pattern in allow_list)
         runs = F.filter(runs, lambda run: ~run["value"].rlike(allowed))
-    rated = F.transform(
-        runs, lambda run: _span(run, kind, order, peak_entropy(run["value"], alphabet, window))
-    )
-    return F.filter(rated, lambda span: span["entropy"] >= min_bits)
+    return F.filter(F.transform(runs, rate), looks_random)
+
+
+def _entropy(value: Column) -> Column:
+    """The Shannon entropy of a whole short value, in bits per character."""
+    length = F.length(value)
+    counts = F.transform(F.split(value, ""), lambda c: length - F.length(F.replace(value, c)))
+    return F.aggregate(counts, F.lit(0.0), lambda bits, n: bits + F.log2(length / n)) / length
 
 
 def _run(alphabet: str, min_length: int) -> str:

@@ -84,6 +84,38 @@ def test_random_keys_are_found_unless_allowed(spark):
     assert allowed.first().secrets == []
 
 
+def test_keys_shorter_than_a_window_are_redacted(spark):
+    # These keys are made up for the test.
+    keys = [RANDOM_KEY[:length] for length in range(16, 24)]
+    keys += ["JBSW3DPEHPK2XQ7M", "9F3A7C1E5B0D48E2"]
+    harmless = ["A1" * 9, "internationalization", "getElementsByTagName", "x86_64-linux-gnu"]
+    harmless += ["MAX_RETRY_BACKOFF", "2024-03-10/2025-06-17", "docs/v2/quick-start"]
+    docs = documents(spark, [(n, f"see {value}.") for n, value in enumerate(keys + harmless)])
+    assert [row.text for row in redact_secrets(docs).orderBy("doc_id").collect()] == [
+        f"see {value}." for value in ["[SECRET]"] * len(keys) + harmless
+    ]
+
+
+def test_nine_in_ten_random_keys_of_every_class_and_short_length_are_found(spark):
+    alphabets = {
+        "entropy_hex": "0123456789abcdef",
+        "entropy_base32": string.ascii_uppercase + "234567",
+        "entropy_base64": string.ascii_letters + string.digits + "+/",
+    }
+    rng = random.Random(3)
+    cases = [(kind, length) for kind in alphabets for length in range(16, 24)] * 300
+    # These keys are made up for the test.
+    keys = ["".join(rng.choices(alphabets[kind], k=length)) for kind, length in cases]
+    found = Counter()
+    for row in scan_secrets(documents(spark, enumerate(keys))).collect():
+        kind, length = cases[row.doc_id]
+        bits = -sum(n / length * math.log2(n / length) for n in Counter(row.text).values())
+        for span in (span for span in row.secrets if span.kind == kind):
+            assert (span.start, span.end, span.entropy) == (0, length, pytest.approx(bits))
+            found[kind, length] += 1
+    assert min(found[case] for case in cases) >= 270
+
+
 def test_redaction_merges_overlapping_spans(spark):
     key = "0f1e2d3c4b5a69788796a5b4"
     cases = {
