@@ -22,6 +22,12 @@ def composite_key(*parts: Column) -> Column:
     return F.concat(*(F.concat(text, F.lit("#"), F.length(text), F.lit(" ")) for text in texts))
 
 
+def fingerprint(*columns: str) -> Column:
+    """128 bits of the SHA-256 of some columns, by which wide rows are compared; nulls are equal."""
+    texts = (f"coalesce(hex(string(`{name}`)), '-')" for name in columns)
+    return F.unhex(F.substring(F.sha2(F.expr(f"concat_ws(',', {', '.join(texts)})"), 256), 1, 32))
+
+
 def listed_names(flags: dict[str, Column]) -> Column:
     """The names whose flag is true, in code point order and joined by commas."""
     return F.concat_ws(",", *(F.when(flags[name], name) for name in sorted(flags)))

@@ -1,10 +1,14 @@
 """Operators on groups of rows with equal keys."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# Keys are counted in so many hash buckets. One is busy if it has over this share and these rows.
+KEY_BUCKETS, BUSY_SHARE, BUSY_ROWS = 4096, 0.002, 1000
+
 
 def best_per_key(rows: DataFrame, keys: Sequence[str], *order: Column) -> DataFrame:
     """Every row that sorts first in its group. Ties stay, and null keys form a group.
@@ -20,3 +24,17 @@ def duplicate_keys(rows: DataFrame, key: str) -> DataFrame:
     """The non-null values of ``key`` that occur more than once, with their ``row_count``."""
     counts = rows.where(F.isnotnull(key)).groupBy(key).agg(F.count("*").alias("row_count"))
     return counts.where(F.col("row_count") > 1)
+
+
+def busy_keys(keys: Sequence[str], *tables: DataFrame) -> Column:
+    """A condition that holds for each key with too large a share of the rows for one task.
+
+    It also holds for the few keys in the same hash bucket. The tables are scanned at once, and
+    their keys must have the same types. Only the counts of the buckets are collected.
+    """
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(KEY_BUCKETS))
+    mentions = reduce(DataFrame.union, (rows.select(bucket.alias("bucket")) for rows in tables))
+    counts = dict(mentions.groupBy("bucket").count().collect())
+    most = max(BUSY_ROWS, BUSY_SHARE * sum(counts.values()))
+    busy = sorted(number for number, count in counts.items() if count > most)
+    return bucket.isin(busy) if busy else F.lit(False)

@@ -4,14 +4,19 @@ Spark would test a range condition on every pair of rows with equal keys, which
 a busy ship. These operators merge the times asked about with the times of the events into one
 timeline per key, read each answer off a running aggregate, and attach it with an equi-join.
 
+That takes several shuffles, which only a key too large for one task needs. A caller can name those
+keys by the condition ``busy``, as ``busy_keys`` gives it. The rows of all others then travel in the
+timeline themselves, and are shuffled once. The result is the same for any such condition.
+
 Throughout, ``rows`` ask and ``events`` answer. Both have the key columns ``by``. A null key or
 time matches nothing.
 """
 
 from collections.abc import Mapping, Sequence
 from datetime import timedelta
+from typing import Literal
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
@@ -34,6 +39,7 @@ def asof_aggregate(
     row_time: Column,
     event_time: Column,
     measures: Mapping[str, Running],
+    busy: Column | None = None,
 ) -> DataFrame:
     """Add to each row aggregates over its key's events before or after ``row_time``.
 
@@ -41,6 +47,16 @@ def asof_aggregate(
     timestamps are scanned a day at a time, so a task sees of one key either its distinct days or
     the distinct times of a single day, however many rows there are.
     """
+    if busy is not None:
+        spread = asof_aggregate(
+            rows.where(busy), events.where(busy), by, row_time, event_time, measures
+        )
+        seeds = (F.col(measure.value).alias(name) for name, measure in measures.items())
+        told = events.select(*by, event_time.alias("_time"), *seeds)
+        read = {name: _so_far(m.combine(name), by, m.side) for name, m in measures.items()}
+        answered = _timeline(rows, told, by, row_time).where(~busy).withColumns(read)
+        return spread.unionByName(answered.where("_asked").select(spread.columns))
+
     values = sorted({measure.value for measure in measures.values()})
     asking = rows.withColumn("_time", row_time)
     mentions = asking.select(*by, "_time", F.lit(True).alias("_asked")).unionByName(
@@ -66,6 +82,50 @@ def asof_aggregate(
     return spread_join(asking, answers, [*by, "_time"], "left").drop("_time", "_asked")
 
 
+def with_adjacent_events(
+    rows: DataFrame,
+    events: DataFrame,
+    by: Sequence[str],
+    row_time: Column,
+    side: Literal["<", ">"],
+    time: str,
+    busy: Column | None = None,
+    need: str | None = None,
+) -> DataFrame:
+    """Add ``time``, that of the nearest event on one ``side`` of ``row_time``, and ``found``.
+
+    ``found`` lists the distinct events of that time, by their other columns. ``need`` names a flag
+    in both tables: a row that has it passes by the times at which no event has it.
+    """
+    busy = F.lit(True) if busy is None else busy
+    flag = F.col(need) if need else F.lit(False)
+    event = F.struct([name for name in events.columns if name not in (*by, time, need)])
+
+    crowd = events.where(busy).withColumn("_flagged", F.when(flag, F.col(time)))
+    nearest = F.max if side == "<" else F.min
+    measures = {name: Running(nearest, name, side) for name in (time, "_flagged")}
+    timed = asof_aggregate(rows.where(busy), crowd, by, row_time, F.col(time), measures)
+    timed = timed.withColumn(time, F.when(flag, F.col("_flagged")).otherwise(F.col(time)))
+    ties = crowd.groupBy(*by, time).agg(F.collect_set(event).alias("found"))
+    spread = spread_join(timed, ties, [*by, time], "left").drop("_flagged")
+
+    told = F.isnull("_asked")
+    same_time = _in_order(by, side).rangeBetween(Window.currentRow, Window.currentRow)
+    tied = F.collect_set(F.when(told, event)).over(same_time)
+    moment = F.struct(F.col("_time").alias(time), tied.alias("found"))
+    last_flagged = _so_far(F.last(F.when(flag, F.col("_moment")), ignorenulls=True), by, side)
+    last = _so_far(F.last("_moment", ignorenulls=True), by, side)
+    return (
+        _timeline(rows, events.withColumnRenamed(time, "_time"), by, row_time)
+        .where(~busy)
+        .withColumn("_moment", F.when(told, moment))
+        .withColumn("_moment", F.when(flag, last_flagged).otherwise(last) if need else last)
+        .where("_asked")
+        .select(*rows.columns, "_moment.*")
+        .unionByName(spread)
+    )
+
+
 def spans_with_event(
     spans: DataFrame, events: DataFrame, by: Sequence[str], start: Column, end: Column, time: str
 ) -> DataFrame:
@@ -105,11 +165,16 @@ def with_surrounding_days(
 
 
 def with_nearest_gap(
-    rows: DataFrame, events: DataFrame, by: Sequence[str], day: str, time: str
+    rows: DataFrame,
+    events: DataFrame,
+    by: Sequence[str],
+    day: str,
+    time: str,
+    busy: Column | None = None,
 ) -> DataFrame:
     """Add ``gap``: the ticks between the start of ``day`` and the nearest event on either side."""
     around = {"_before": Running(F.max, time, "<"), "_after": Running(F.min, time, ">=")}
-    probed = asof_aggregate(rows, events, by, F.col(day), F.col(time).cast("date"), around)
+    probed = asof_aggregate(rows, events, by, F.col(day), F.col(time).cast("date"), around, busy)
     gaps = [F.abs(gap_ticks(F.col(side), F.col(day))) for side in around]
     return probed.withColumn("gap", F.least(*gaps)).drop(*around)
 
@@ -172,3 +237,21 @@ def merge_spans(
     starts = spans.groupBy(*by, start).agg(F.max(end).alias(end), F.count("*").alias("spans"))
     daily = merge_within(starts.withColumn("_day", F.col(start).cast("date")), [*by, "_day"])
     return merge_within(daily, by).select(*by, start, end, "spans")
+
+
+def _timeline(rows: DataFrame, events: DataFrame, by: Sequence[str], row_time: Column) -> DataFrame:
+    """The rows, marked ``_asked``, and the events that have a key and a ``_time``."""
+    asking = rows.withColumns({"_time": row_time, "_asked": F.lit(True)})
+    return asking.unionByName(events.dropna(subset=[*by, "_time"]), allowMissingColumns=True)
+
+
+def _in_order(by: Sequence[str], side: str) -> WindowSpec:
+    """A timeline so ordered that a row follows exactly the events on that ``side`` of it."""
+    direction = F.asc_nulls_first if side.startswith("<") else F.desc_nulls_first
+    at_equal_times = F.asc_nulls_first if side.endswith("=") else F.asc_nulls_last
+    return Window.partitionBy(*by).orderBy(direction("_time"), at_equal_times("_asked"))
+
+
+def _so_far(aggregate: Column, by: Sequence[str], side: str) -> Column:
+    passed = _in_order(by, side).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return aggregate.over(passed)

@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cargolink.operators.joins import alias_lookup
+from cargolink.operators.sieve import sparse_distinct
 from cargolink.plans.cargo import with_cargo
-from cargolink.plans.ships import current_ship_names, with_ship
+from cargolink.plans.ships import current_ship_names, with_manual_imo, with_named_ship
 from cargolink.rules import DEFAULT_RULES, Rules
 from cargolink.sources.inputs import Inputs, of_kind
 from cargolink.sources.schemas import BILLS, TEXT
+from cargolink.sources.scratch import stage_compact
 
 PARTIES = ["shipper", "consignee", "notification"]
 
@@ -44,6 +46,11 @@ def resolve_parties_ports(inputs: Inputs) -> DataFrame:
     return coded.select("file", *PARTIES, *PLACE_COLUMNS).distinct()
 
 
+def free_text_last(bills: DataFrame) -> DataFrame:
+    """Bills in the column order that shuffles smallest: the codes at one place in every row."""
+    return bills.select(*bills.drop("description").columns, "description")
+
+
 def normalize_bills(
     inputs: Inputs, rules: Rules = DEFAULT_RULES, ship_names: DataFrame | None = None
 ) -> DataFrame:
@@ -54,12 +61,14 @@ def normalize_bills(
     the current names again.
     """
     if ship_names is None:
-        ship_names = current_ship_names(inputs.filings, rules)
-    # The small lookups come first: they shrink the rows before the joins that may shuffle.
-    bills = inputs.raw_bills.drop("flag").withColumn("description", F.upper("grade"))
+        filed = current_ship_names(inputs.filings, rules)
+        ship_names = stage_compact(filed.select("ship_name", "imo"))
+    bills = with_manual_imo(inputs.raw_bills.drop("flag"), inputs.overrides)
+    # The small lookups shrink the rows before the join by name, which may shuffle them all.
+    bills = bills.withColumn("description", F.upper("grade"))
     bills = with_parties_and_places(bills, inputs.aliases)
     bills = with_cargo(bills, inputs, rules)
-    bills = with_ship(bills, ship_names, inputs.overrides)
+    bills = with_named_ship(free_text_last(bills), ship_names)
     padded = [field.name for field in BILLS if field.dataType == TEXT and field.name != "file"]
     trimmed = bills.withColumns({name: F.rtrim(name) for name in padded})
-    return trimmed.select(BILLS.names).distinct()
+    return sparse_distinct(stage_compact(trimmed.select(BILLS.names)))

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cargolink.operators.joins import delete_where, spread_join, with_membership
+from cargolink.operators.sieve import sparse_distinct
 from cargolink.operators.temporal import spans_with_event
 from cargolink.rules import (
     DEFAULT_RULES,
@@ -19,7 +20,7 @@ from cargolink.rules import (
     Rules,
 )
 from cargolink.sources.inputs import Inputs
-from cargolink.sources.scratch import stage
+from cargolink.sources.scratch import stage, stage_compact
 
 
 def registered_vessels(inputs: Inputs, entry: Column) -> DataFrame:
@@ -78,10 +79,10 @@ def corroborate_lightering(inputs: Inputs, rules: Rules = DEFAULT_RULES) -> Data
     calls = inputs.port_calls
     zones = watched_zones(inputs.sites, rules)
     if not zones:
-        return calls.distinct()
+        return sparse_distinct(calls)
     watched = F.col("poi").isin(zones)
     confirmed = confirmed_calls(calls.where(watched), stage(transfer_meetings(inputs)), rules)
-    return calls.where(~watched).unionByName(confirmed).distinct()
+    return sparse_distinct(calls.where(~watched)).unionByName(confirmed.distinct())
 
 
 def filter_lpg_calls(calls: DataFrame, inputs: Inputs) -> DataFrame:
@@ -165,7 +166,7 @@ def _located_calls(
     # The gas flags ride on the ships and sites, so the calls meet each of them only once.
     ships = with_membership(inputs.vessels, "vessel", lpg_vessels(inputs), "lpg_ship")
     places = _with_lpg_site(sites, inputs).join(ports, "port")
-    located = spread_join(corroborate_lightering(narrowed, rules), ships, "vessel")
+    located = spread_join(corroborate_lightering(narrowed, rules), stage_compact(ships), "vessel")
     return delete_where(located.join(places, "poi"), _misplaced())
 
 

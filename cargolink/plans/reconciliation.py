@@ -6,7 +6,8 @@ from functools import cached_property, partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cargolink.operators.joins import spread_join
+from cargolink.operators.groups import busy_keys
+from cargolink.operators.sieve import sift, sparse_join
 from cargolink.plans import voyages
 from cargolink.plans.bills import normalize_bills
 from cargolink.plans.candidates import Candidates, pool_candidates
@@ -15,7 +16,7 @@ from cargolink.plans.movements import foreign_arrivals, loading_departures
 from cargolink.rules import DEFAULT_RULES, Rules
 from cargolink.session import concurrently
 from cargolink.sources.inputs import Inputs
-from cargolink.sources.scratch import stage
+from cargolink.sources.scratch import stage, stage_compact
 
 
 class Reconciliation:
@@ -50,27 +51,28 @@ class Reconciliation:
     @cached_property
     def bills(self) -> DataFrame:
         """The normalised bills."""
-        return stage(normalize_bills(self.inputs, self.rules))
+        return stage_compact(normalize_bills(self.inputs, self.rules))
 
     @cached_property
     def departures(self) -> DataFrame:
         """The loading departures from home terminals."""
-        return stage(loading_departures(self.inputs, self.rules))
+        return stage_compact(loading_departures(self.inputs, self.rules))
 
     @cached_property
     def arrivals(self) -> DataFrame:
         """The arrivals at cargo-handling sites abroad."""
-        return stage(foreign_arrivals(self.inputs, self.rules))
+        return stage_compact(foreign_arrivals(self.inputs, self.rules))
 
     def last_departures(self) -> DataFrame:
         """Each parcel's tracked departure, before any manual correction."""
         self.prepare("bills", "departures")
-        return voyages.last_departure(self.bills, self.departures, self.rules)
+        busy = busy_keys(["imo"], self.bills, self.departures)
+        return voyages.last_departure(self.bills, self.departures, self.rules, busy)
 
     @cached_property
     def file_departures(self) -> DataFrame:
         """Each file's departures after manual corrections."""
-        return stage(voyages.file_departures(self.last_departures(), self.inputs.overrides))
+        return stage_compact(voyages.file_departures(self.last_departures(), self.inputs.overrides))
 
     def corrected_departures(self) -> DataFrame:
         """Each parcel with the departures of its file."""
@@ -80,19 +82,21 @@ class Reconciliation:
     def first_arrivals(self) -> DataFrame:
         """Each corrected departure with the time of the ship's next arrival abroad."""
         self.prepare("file_departures", "arrivals")
-        return voyages.first_arrival(self.corrected_departures(), self.arrivals, self.rules)
+        return self._first_arrival(self.corrected_departures(), with_sites=False)
 
     def parts(self) -> voyages.SnapshotParts:
         """The whole snapshot, without multiplying it out."""
         self.prepare("file_departures", "arrivals")
         telling = voyages.telling_departures(self.bills, self.file_departures, self.arrivals)
-        arrivals = stage(self._arrivals_of(self.file_departures, telling))
+        first = self._first_arrival(telling)
+        arrivals = stage_compact(self._arrivals_of(self.file_departures, first))
         return voyages.SnapshotParts(self.bills, self.file_departures, arrivals)
 
     def snapshot(self, run_time: datetime) -> DataFrame:
         """Every bill with every voyage of its file, stamped with ``run_time``."""
         self.prepare("file_departures", "arrivals")
-        arrivals = self._arrivals_of(self.file_departures, self.corrected_departures())
+        first = self._first_arrival(self.corrected_departures())
+        arrivals = self._arrivals_of(self.file_departures, first)
         parts = voyages.SnapshotParts(self.bills, self.file_departures, arrivals)
         return voyages.assemble_shipments(parts, run_time)
 
@@ -106,22 +110,32 @@ class Reconciliation:
         self.prepare("file_departures", "arrivals")
         bills = self.bills.withColumn("in_full", in_full.eqNullSafe(True))
         identified = bills.dropna(subset=["file", "imo"])
+        details = ["imo", "grade", *voyages.DEPARTURE]
         files = (
-            identified.select("file", "in_full")
-            .unionByName(self.file_departures.select("file"), allowMissingColumns=True)
+            identified.select(*voyages.PARCEL, "in_full")
+            .unionByName(self.file_departures, allowMissingColumns=True)
             .groupBy("file")
             .agg(
                 (F.count("in_full") == 1).alias("one_bill"),
                 (F.count_if(F.isnull("in_full")) == 1).alias("one_departure"),
                 F.bool_or("in_full").alias("in_full"),
+                *(F.max(name).alias(name) for name in details),
             )
         )
-        wanted = files.where(F.col("one_bill") | F.col("in_full"))
-        sailings = stage(spread_join(self.file_departures, wanted, "file"))
-        traced = sailings.where(F.col("one_departure") | F.col("in_full"))
-        arrivals = self._arrivals_of(traced, voyages.override_departure(identified, traced))
+        wanted = stage_compact(files.where(F.col("one_bill") | F.col("in_full")))
+        # Most files are simple: their details are those of their only parcel and departure.
+        simple = F.col("one_bill") & F.col("one_departure")
+        tangled = wanted.where(~simple).select("file", "in_full")
+        sailings = stage(sparse_join(self.file_departures, tangled, "file"))
+        traced = sailings.where("in_full")
+        departed = wanted.where(simple).select("file", *details, "in_full", simple.alias("simple"))
+        multiplied = voyages.override_departure(sift(identified, traced, ["file"]).likely, traced)
+        departed = departed.unionByName(multiplied, allowMissingColumns=True)
+        first = stage_compact(self._first_arrival(departed).drop("imo"))
+        paired = voyages.corrected_voyages(first.where("simple"), self.inputs.overrides)
+        arrivals = self._arrivals_of(traced, first.where(F.isnull("simple")))
         parts = voyages.SnapshotParts(bills, sailings, arrivals)
-        return voyages.assemble_shipments(parts, run_time, matching=["in_full"])
+        return voyages.assemble_shipments(parts, run_time, ["in_full"], paired.drop("simple"))
 
     def candidates(self) -> Candidates:
         """The classified bills and the departures that could have carried them."""
@@ -129,7 +143,10 @@ class Reconciliation:
         classified = classify_commodity(self.bills, self.inputs.cargo_catalog)
         return pool_candidates(classified, self.departures, self.inputs)
 
-    def _arrivals_of(self, sailings: DataFrame, departed: DataFrame) -> DataFrame:
+    def _first_arrival(self, departed: DataFrame, with_sites: bool = True) -> DataFrame:
+        busy = busy_keys(["imo"], self.bills, self.arrivals)
+        return voyages.first_arrival(departed, self.arrivals, self.rules, busy, with_sites)
+
+    def _arrivals_of(self, sailings: DataFrame, first: DataFrame) -> DataFrame:
         files = sailings.select("file").distinct()
-        first = voyages.first_arrival(departed, self.arrivals, self.rules)
-        return voyages.file_arrivals(files, first, self.arrivals, self.inputs.overrides)
+        return voyages.file_arrivals(files, first, self.inputs.overrides)

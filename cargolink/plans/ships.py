@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from cargolink.functions.text import spelling_key
 from cargolink.operators.groups import best_per_key
 from cargolink.operators.joins import spread_join
+from cargolink.operators.sieve import sparse_join
 from cargolink.rules import DEFAULT_RULES, Rules
 from cargolink.sources.inputs import Inputs, of_kind
 
@@ -48,10 +49,20 @@ def with_ship(bills: DataFrame, ship_names: DataFrame, overrides: DataFrame) ->
 
     A bill whose name or manual entry is ambiguous appears once for each reading.
     """
-    filed = ship_names.select("ship_name", F.col("imo").alias("filed_imo"))
+    return with_named_ship(with_manual_imo(bills, overrides), ship_names)
+
+
+def with_manual_imo(bills: DataFrame, overrides: DataFrame) -> DataFrame:
+    """The first half of ``with_ship``: add each ``manual_imo`` entered for the bill's file."""
     manual = of_kind(overrides, "imo").select("file", F.col("imo").alias("manual_imo")).distinct()
+    return sparse_join(bills, manual, "file", "left")
+
+
+def with_named_ship(bills: DataFrame, ship_names: DataFrame) -> DataFrame:
+    """The second half of ``with_ship``: look up the name, which counts without a ``manual_imo``."""
+    filed = ship_names.select("ship_name", F.col("imo").alias("filed_imo"))
     named = bills.withColumn("ship_name", spelling_key("vessel"))
-    readings = spread_join(spread_join(named, filed, "ship_name", "left"), manual, "file", "left")
+    readings = spread_join(named, filed, "ship_name", "left")
     source = F.when(F.isnotnull("manual_imo"), "manual").when(F.isnotnull("filed_imo"), "filing")
     resolved = readings.withColumns(
         {"imo": F.coalesce("manual_imo", "filed_imo"), "resolved_by": source.otherwise("none")}

@@ -13,13 +13,15 @@ from collections.abc import Sequence
 from datetime import datetime, timedelta
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cargolink.functions.time import audit_stamp
+from cargolink.functions.time import audit_stamp, midnight
 from cargolink.operators.joins import override_join, spread_join
 from cargolink.operators.running import Running
-from cargolink.operators.temporal import asof_aggregate, with_latest_in_band
+from cargolink.operators.sieve import sift
+from cargolink.operators.temporal import asof_aggregate, with_adjacent_events
+from cargolink.plans.bills import free_text_last
 from cargolink.rules import DEFAULT_RULES, Rules
 from cargolink.sources.inputs import of_kind
 from cargolink.sources.schemas import AUDIT_COLUMN, SHIPMENT_FACTS
@@ -54,30 +56,36 @@ def manual_arrivals(overrides: DataFrame) -> DataFrame:
 
 
 def last_departure(
-    bills: DataFrame, departures: DataFrame, rules: Rules = DEFAULT_RULES
+    bills: DataFrame,
+    departures: DataFrame,
+    rules: Rules = DEFAULT_RULES,
+    busy_ships: Column | None = None,
 ) -> DataFrame:
     """For each ship, file and grade, the latest departure in the band around a bill date.
 
     It is the latest and not the nearest, as a ship may top up at a second terminal before it
     sails. Sites that tie in time all stay, and a parcel without a departure gets nulls.
     """
-    dated = with_latest_in_band(
+    days = rules.departure_band_days
+    dated = with_adjacent_events(
         bills.select(*PARCEL, "bill_date"),
-        departures,
+        departures.select("imo", *DEPARTURE),
         ["imo"],
-        "bill_date",
+        midnight(F.date_add("bill_date", days)),
+        "<",
         "date_depart",
-        rules.departure_band_days,
+        busy_ships,
     )
-    latest = dated.groupBy(PARCEL).agg(F.max("date_depart").alias("date_depart"))
-    sites = departures.select("imo", *DEPARTURE).distinct()
-    return spread_join(latest, sites, ["imo", "date_depart"], "left").select(*PARCEL, *DEPARTURE)
+    in_band = F.col("date_depart") > midnight(F.date_sub("bill_date", days))
+    sailing = F.max(F.when(in_band, F.struct("date_depart", "found")))
+    latest = dated.groupBy(PARCEL).agg(sailing.alias("sailing"))
+    return latest.select(*PARCEL, F.inline_outer("sailing.found"), "sailing.date_depart")
 
 
 def file_departures(last: DataFrame, overrides: DataFrame) -> DataFrame:
     """The distinct departures of each file, after manual sites and times are applied."""
     computed = last.where(F.isnotnull("file")).select("file", *DEPARTURE)
-    return override_join(computed, manual_departures(overrides), "file").distinct()
+    return _corrected(computed, manual_departures(overrides)).distinct()
 
 
 def override_departure(bills: DataFrame, departures: DataFrame) -> DataFrame:
@@ -98,9 +106,10 @@ def telling_departures(bills: DataFrame, departures: DataFrame, arrivals: DataFr
     for rows, key, name in ((times, "file", "times"), (calls, "imo", "calls")):
         parcels = spread_join(parcels, rows.groupBy(key).agg(F.count("*").alias(name)), key)
     parcels, fewer_calls = stage(parcels), F.col("calls") < F.col("times")
+    crowded = parcels.where(fewer_calls)
     before_calls = asof_aggregate(
-        spread_join(parcels.where(fewer_calls), calls, "imo"),
-        times,
+        spread_join(crowded, sift(calls, crowded, ["imo"]).likely, "imo"),
+        sift(times, crowded, ["file"]).likely,
         ["file"],
         F.col("date_arrive"),
         F.col("date_depart"),
@@ -112,49 +121,70 @@ def telling_departures(bills: DataFrame, departures: DataFrame, arrivals: DataFr
 
 
 def first_arrival(
-    departed: DataFrame, arrivals: DataFrame, rules: Rules = DEFAULT_RULES
+    departed: DataFrame,
+    arrivals: DataFrame,
+    rules: Rules = DEFAULT_RULES,
+    busy_ships: Column | None = None,
+    with_sites: bool = False,
 ) -> DataFrame:
     """When each ship first arrived abroad after a departure, however much later that was.
 
     Grades that are only discharged at a berth pass lightering zones by. There is one row for each
-    row of ``departed``, so the grades of one file may give equal rows.
+    row of ``departed``, so the grades of one file may give equal rows. ``with_sites`` makes that
+    one row for each ``poi_arrive`` that the ship reached at that time.
     """
-    calls = arrivals.withColumn("date_berthed", F.when(F.col("pc_eligible"), F.col("date_arrive")))
-    upcoming = {
-        "next_call": Running(F.min, "date_arrive", ">"),
-        "next_berth": Running(F.min, "date_berthed", ">"),
-    }
-    probed = asof_aggregate(
-        departed, calls, ["imo"], F.col("date_depart"), F.col("date_arrive"), upcoming
-    )
     needs_berth = F.upper("grade").startswith(rules.berth_grade_prefix.upper())
-    arrival = F.when(needs_berth, F.col("next_berth")).otherwise(F.col("next_call"))
-    return probed.select(*departed.drop("grade").columns, arrival.alias("date_arrive"))
+    first = with_adjacent_events(
+        departed.withColumn("berth", needs_berth).drop("grade"),
+        arrivals.select("imo", *ARRIVAL, F.col("pc_eligible").alias("berth")),
+        ["imo"],
+        F.col("date_depart"),
+        ">",
+        "date_arrive",
+        busy_ships,
+        need="berth",
+    )
+    sites = [F.inline_outer("found")] if with_sites else []
+    return first.select(*departed.drop("grade").columns, *sites, "date_arrive")
 
 
-def file_arrivals(
-    files: DataFrame, first: DataFrame, arrivals: DataFrame, overrides: DataFrame
-) -> DataFrame:
-    """Each of the distinct ``files`` with the sites its ships reached at their ``first`` times.
+def file_arrivals(files: DataFrame, first: DataFrame, overrides: DataFrame) -> DataFrame:
+    """Each of the distinct ``files`` with the sites and times of its ``first`` arrivals.
 
     Manual sites and times are applied, even where the tracks show no arrival.
     """
-    sites = arrivals.select("imo", *ARRIVAL).distinct()
-    tracked = spread_join(first, sites, ["imo", "date_arrive"]).select("file", *ARRIVAL)
+    tracked = first.where(F.isnotnull("date_arrive")).select("file", *ARRIVAL)
     computed = spread_join(files.select("file"), tracked, "file", "left")
     return override_join(computed, manual_arrivals(overrides), "file").distinct()
 
 
+def corrected_voyages(voyages: DataFrame, overrides: DataFrame) -> DataFrame:
+    """``file_arrivals`` for files with one parcel and one departure, which need no regrouping."""
+    return _corrected(voyages, manual_arrivals(overrides))
+
+
 def assemble_shipments(
-    parts: SnapshotParts, run_time: datetime, matching: Sequence[str] = ()
+    parts: SnapshotParts,
+    run_time: datetime,
+    matching: Sequence[str] = (),
+    paired: DataFrame | None = None,
 ) -> DataFrame:
     """Every bill with the departures and arrivals of its file. No ship means no voyage.
 
     A bill takes only the departures that agree with it in the columns ``matching``. The narrow
-    ends of the voyages are paired first, so that the wide bills are shuffled once.
+    ends of the voyages are paired first, so that the wide bills are shuffled once. ``paired``
+    holds the voyages of further files, with both ends in one row already.
     """
     voyages = spread_join(parts.departures, parts.arrivals, "file", "left")
-    bills = parts.bills.withColumn("voyage", F.when(F.isnotnull("imo"), F.col("file")))
-    key = ["voyage", *matching]
-    rows = spread_join(bills, voyages.withColumnRenamed("file", "voyage"), key, "left")
+    if paired is not None:
+        voyages = voyages.unionByName(paired)
+    bills, identified = free_text_last(parts.bills), F.isnotnull("imo") & F.isnotnull("file")
+    sailed = spread_join(bills.where(identified), voyages, ["file", *matching], "left")
+    rows = sailed.unionByName(bills.where(~identified), allowMissingColumns=True)
     return rows.select(*SHIPMENT_FACTS, audit_stamp(run_time).alias(AUDIT_COLUMN))
+
+
+def _corrected(rows: DataFrame, fixes: DataFrame) -> DataFrame:
+    """Apply manual entries, adding no repeats. The many files without any are not shuffled."""
+    entered, others = sift(rows, fixes, ["file"])
+    return others.unionByName(override_join(entered, fixes, "file").distinct())

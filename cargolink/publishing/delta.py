@@ -2,6 +2,9 @@
 
 The file is the unit of change. Rows are compared on everything but their audit time, so a
 shipment that a run leaves alone keeps the time of the run that wrote it.
+
+A run changes few files, and shipments are wide. They are therefore compared by fingerprint, and
+only the rows of files that differ are shuffled whole.
 """
 
 from datetime import datetime
@@ -9,12 +12,15 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cargolink.functions.text import fingerprint
 from cargolink.functions.time import within_years
 from cargolink.operators.groups import duplicate_keys
-from cargolink.operators.joins import matching_rows, spread_join
+from cargolink.operators.joins import matching_rows
+from cargolink.operators.sieve import sparse_join
 from cargolink.plans.voyages import SnapshotParts
 from cargolink.rules import DEFAULT_RULES, Rules
 from cargolink.sources.schemas import SHIPMENT_FACTS, SHIPMENTS, VESSEL_ALERTS
+from cargolink.sources.scratch import stage
 
 
 def differing_files(stored: DataFrame, snapshot: DataFrame) -> DataFrame:
@@ -28,7 +34,7 @@ def differing_files(stored: DataFrame, snapshot: DataFrame) -> DataFrame:
     )
     one_sided = (
         sides.where(F.isnotnull("file"))
-        .groupBy(SHIPMENT_FACTS)
+        .groupBy("file", fingerprint(*SHIPMENT_FACTS))
         .agg((F.bool_and("is_stored") == F.bool_or("is_stored")).alias("one_sided"))
         .where("one_sided")
     )
@@ -69,13 +75,13 @@ def publishable(delta: DataFrame, run_time: datetime, rules: Rules = DEFAULT_RUL
     """The rows fit to publish: the only one of their file with a ship, and plausibly dated."""
     identified = delta.where(F.isnotnull("file") & F.isnotnull("imo"))
     plausible = identified.where(within_years(F.col("bill_date"), run_time, rules.plausible_years))
-    return _by_file(plausible, duplicate_keys(identified, "file"), "left_anti")
+    return _by_file(plausible, stage(duplicate_keys(identified, "file")), "left_anti")
 
 
 def vessel_alerts(delta: DataFrame, raw_bills: DataFrame) -> DataFrame:
     """For each delta row without a ship, the raw bills of its file, for a clerk to look at."""
     unidentified = delta.where(F.isnull("imo")).select("file")
-    return spread_join(raw_bills, unidentified, "file").select(VESSEL_ALERTS.names)
+    return sparse_join(raw_bills, unidentified, "file").select(VESSEL_ALERTS.names)
 
 
 def misdated(run_time: datetime, rules: Rules = DEFAULT_RULES) -> Column:
@@ -84,4 +90,4 @@ def misdated(run_time: datetime, rules: Rules = DEFAULT_RULES) -> Column:
 
 
 def _by_file(shipments: DataFrame, files: DataFrame, how: str) -> DataFrame:
-    return spread_join(shipments, files.select("file"), "file", how).select(SHIPMENTS.names)
+    return sparse_join(shipments, files.select("file"), "file", how).select(SHIPMENTS.names)

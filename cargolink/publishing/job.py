@@ -15,7 +15,7 @@ from cargolink.rules import DEFAULT_RULES, Rules
 from cargolink.session import concurrently
 from cargolink.sources.inputs import Inputs
 from cargolink.sources.schemas import SHIPMENT_FACTS, SHIPMENT_VERSIONS, SHIPMENTS, VESSEL_ALERTS
-from cargolink.sources.scratch import scratch_scope, stage
+from cargolink.sources.scratch import scratch_scope, stage, stage_compact
 from cargolink.sources.tables import Table, TableSet
 
 OUTPUT_TABLES = {
@@ -79,7 +79,7 @@ def publish(reconciliation: Reconciliation, output_folder: str, run_time: dateti
 def run_snapshot(reconciliation: Reconciliation, run_time: datetime) -> DataFrame:
     """The rows that a run compares with the stored ones. They depend on no earlier run."""
     misdated = delta.misdated(run_time, reconciliation.rules)
-    return stage(reconciliation.abridged_snapshot(run_time, in_full=misdated))
+    return stage_compact(reconciliation.abridged_snapshot(run_time, in_full=misdated))
 
 
 class ExportRun:
@@ -105,12 +105,16 @@ class ExportRun:
             snapshot = run_snapshot(reconciliation, run_time)
         if before.version:
             self._differing = stage(delta.differing_files(self._stored, snapshot))
-            self._changed = delta.changed_shipments(snapshot, self._differing)
+            self._changed, self._deleted = concurrently(
+                before.spark,
+                lambda: stage_compact(delta.changed_shipments(snapshot, self._differing)),
+                lambda: stage_compact(delta.displaced_shipments(self._stored, self._differing)),
+            )
         else:
             self._changed = snapshot.where(F.isnotnull("file"))
             self._differing = self._changed.select("file")
+            self._deleted = self._stored
         self._inserted = delta.publishable(self._changed, run_time, self._rules)
-        self._deleted = delta.displaced_shipments(self._stored, self._differing)
 
     def shipments(self) -> DataFrame:
         """The shipments table as this run leaves it."""

@@ -9,18 +9,18 @@ from cargolink.operators.groups import best_per_key, duplicate_keys
 from cargolink.operators.joins import spread_join
 from cargolink.plans.reconciliation import Reconciliation
 from cargolink.publishing.delta import publishable
-from cargolink.sources.scratch import stage
+from cargolink.sources.scratch import stage_compact
 
 
 def published_shipments(run: Reconciliation, run_time: datetime) -> DataFrame:
     """The shipments that a first run would publish."""
     snapshot = run.abridged_snapshot(run_time, in_full=F.lit(False))
-    return publishable(stage(snapshot), run_time, run.rules)
+    return publishable(stage_compact(snapshot), run_time, run.rules)
 
 
 def shipments_of(run: Reconciliation, bills: DataFrame, run_time: datetime) -> DataFrame:
     """The shipments that these normalised bills, whole files each, would be published as."""
-    return published_shipments(run.of_bills(stage(bills)), run_time)
+    return published_shipments(run.of_bills(stage_compact(bills)), run_time)
 
 
 def recoverable_shipments(run: Reconciliation, run_time: datetime) -> DataFrame:

@@ -61,8 +61,16 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 def stage(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` once into a scratch table, and open it in ``spark`` or their own session."""
-    spark = spark or rows.sparkSession
-    path = scratch_path(spark)
     # Without dictionaries the write is faster, and the size on disk is closer to that in memory.
-    rows.write.option("parquet.enable.dictionary", "false").parquet(path)
+    return _staged(rows, spark or rows.sparkSession, {"parquet.enable.dictionary": "false"})
+
+
+def stage_compact(rows: DataFrame) -> DataFrame:
+    """``stage`` for a table as long as the input, where disk counts for more than speed."""
+    return _staged(rows, rows.sparkSession, {"compression": "zstd"})
+
+
+def _staged(rows: DataFrame, spark: SparkSession, options: dict[str, str]) -> DataFrame:
+    path = scratch_path(spark)
+    rows.write.options(**options).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

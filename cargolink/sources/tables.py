@@ -18,7 +18,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType, LongType, StructField, StructType
 
-from cargolink.operators.joins import matching_rows, spread_join
+from cargolink.operators.joins import matching_rows
+from cargolink.operators.sieve import sparse_join
 from cargolink.sources.files import Location
 
 # A table that has grown to this many folders has the newest of them merged by its next change.
@@ -200,7 +201,7 @@ class Change:
             placed = rows.withColumns({"_bucket": table.bucket(), "part": table.bucket() % PARTS})
             ordered = placed.hint("rebalance", "part").sortWithinPartitions("part", "_bucket")
             writer = ordered.write.partitionBy("part")
-        writer.parquet(f"{self._base.root}/{name}/{folder}")
+        writer.parquet(f"{self._base.root}/{name}/{folder}", compression="zstd")
         return folder
 
 
@@ -220,15 +221,22 @@ def _read_folders(
             parts = {bucket % PARTS for bucket in buckets}
             rows = rows.where(F.col("part").isin(parts) & F.col("_bucket").isin(buckets))
         rows = matching_rows(rows, only.distinct(), only.columns)
-    return _last_versions(rows, table.key) if table.key and len(paths) > 1 else rows
+    if not table.key or len(paths) == 1:
+        return rows
+    return _last_versions(rows, table.key, int(paths[-1].rpartition("/")[2].partition("-")[0]))
 
 
-def _last_versions(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Rows with a null key are often many. They scatter, and get their version as a scalar."""
+def _last_versions(rows: DataFrame, key: Sequence[str], final_version: int) -> DataFrame:
+    """Only older rows whose key was upserted are shuffled.
+
+    Rows with a null key are often many. They scatter, and get their version as a scalar.
+    """
+    final = F.col("_version").eqNullSafe(final_version)
     keyless = reduce(and_, map(F.isnull, key))
     keyed = rows.withColumn("_key", F.when(~keyless, F.struct(*key)))
     upserts = keyed.where(F.isnotnull("_version"))
     last = F.max("_version").alias("_last")
-    dated = spread_join(keyed, upserts.groupBy("_key").agg(last), "_key", "left")
+    dated = sparse_join(keyed.where(~final), upserts.groupBy("_key").agg(last), "_key", "left")
     newest = F.when(keyless, upserts.where(keyless).agg(last).scalar()).otherwise(F.col("_last"))
-    return dated.where(F.col("_version").eqNullSafe(newest)).select(rows.columns)
+    current = dated.where(F.col("_version").eqNullSafe(newest))
+    return current.select(rows.columns).unionByName(rows.where(final))
