@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cargolink.fleet import filings, networks, tracks
+from cargolink.operators.groups import busy_keys
 from cargolink.plans.movements import (
     clean_encounters,
     clean_port_calls,
@@ -14,7 +15,7 @@ from cargolink.plans.reconciliation import Reconciliation
 from cargolink.publishing.previews import published_shipments
 from cargolink.session import concurrently
 from cargolink.sources.inputs import MOVEMENT_TABLES, Inputs, read_table
-from cargolink.sources.scratch import stage
+from cargolink.sources.scratch import stage, stage_compact
 
 
 def ship_name_history(spark: SparkSession, folder: str) -> DataFrame:
@@ -36,7 +37,9 @@ def nearest_filing(spark: SparkSession, folder: str) -> DataFrame:
 
 def merged_port_stays(spark: SparkSession, folder: str) -> DataFrame:
     """The cleaned calls merged into whole stays."""
-    return tracks.merged_port_stays(clean_port_calls(Inputs.from_folder(spark, folder)))
+    inputs = Inputs.from_folder(spark, folder)
+    busy = busy_keys(["vessel"], inputs.port_calls)
+    return tracks.merged_port_stays(clean_port_calls(inputs), busy_vessels=busy)
 
 
 def shared_transponders(spark: SparkSession, folder: str) -> DataFrame:
@@ -50,7 +53,7 @@ def flag_shared_voyages(spark: SparkSession, folder: str) -> DataFrame:
     shipments, stays = concurrently(
         spark,
         lambda: published_shipments(run, RUN_TIME),
-        lambda: stage(tracks.with_clashes(stage(merged_port_stays(spark, folder)))),
+        lambda: tracks.with_clashes(stage_compact(merged_port_stays(spark, folder))),
     )
     return tracks.flag_shared_voyages(shipments, stays, run.inputs.vessels)
 

@@ -2,9 +2,10 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cargolink.operators.groups import busy_keys
 from cargolink.operators.joins import spread_join
 from cargolink.operators.running import Running, with_running
 from cargolink.operators.temporal import asof_aggregate, merge_spans
@@ -23,12 +24,15 @@ def meetings_of(encounters: DataFrame) -> DataFrame:
     return between_two.select(F.inline(F.array(*sides)), "date_start")
 
 
-def merged_port_stays(calls: DataFrame, max_gap: timedelta = timedelta(hours=1)) -> DataFrame:
+def merged_port_stays(
+    calls: DataFrame, max_gap: timedelta = timedelta(hours=1), busy_vessels: Column | None = None
+) -> DataFrame:
     """Whole stays, from calls that overlap or that a lost signal has cut into pieces."""
     usable = calls.dropna(subset=["vessel", "poi"]).where(
         F.col("date_arrive") <= F.col("date_depart")
     )
-    stays = merge_spans(usable, ["vessel", "poi"], "date_arrive", "date_depart", max_gap)
+    berth = ["vessel", "poi"]
+    stays = merge_spans(usable, berth, "date_arrive", "date_depart", max_gap, busy_vessels)
     return stays.withColumnRenamed("spans", "calls")
 
 
@@ -38,6 +42,27 @@ def with_clashes(stays: DataFrame) -> DataFrame:
     Two stays clash if each begins before the other ends. Those with the very same arrival and
     departure are one stay that was recorded at two sites, and don't.
     """
+    busy = busy_keys(["vessel"], stays)
+    return _counted_clashes(stays.where(busy)).unionByName(_sorted_clashes(stays.where(~busy)))
+
+
+def _sorted_clashes(stays: DataFrame) -> DataFrame:
+    """One pass along each track: an earlier stay has not yet ended, or the next begins too soon."""
+    track = Window.partitionBy("vessel").orderBy("date_arrive", "date_depart")
+    reach = F.max("date_depart").over(track.rowsBetween(Window.unboundedPreceding, -1))
+    overlaps = {
+        "_behind": reach > F.col("date_arrive"),
+        "_ahead": F.lead("date_arrive").over(track) < F.col("date_depart"),
+    }
+    # Stays with equal times overlap each other; only the first and the last see past the rest.
+    twins = track.rangeBetween(Window.currentRow, Window.currentRow)
+    behind, ahead = (F.bool_and(F.col(side).eqNullSafe(True)).over(twins) for side in overlaps)
+    timed = stays.dropna(subset=["vessel", "date_arrive", "date_depart"])
+    return timed.withColumns(overlaps).withColumn("clashes", behind | ahead).drop(*overlaps)
+
+
+def _counted_clashes(stays: DataFrame) -> DataFrame:
+    """For tracks too long for one task: more stays have begun by a stay's end than were over."""
     span = ["vessel", "date_arrive", "date_depart"]
     arrival, departure = F.col("date_arrive"), F.col("date_depart")
     spans = counted = stays.select(span).distinct().withColumn("one", F.lit(1))
@@ -77,7 +102,7 @@ def flag_shared_voyages(shipments: DataFrame, stays: DataFrame, vessels: DataFra
     An end of the voyage is in doubt if it is that of a clashing stay, and so may be another
     craft's.
     """
-    clashing = spread_join(stays.where("clashes"), vessels.distinct(), "vessel")
+    clashing = stage(spread_join(stays.where("clashes"), vessels.distinct(), "vessel"))
     ids = clashing.groupBy("imo").agg(F.count_distinct("vessel").alias("shared_ids"))
     voyage = ["file", "imo", "poi_depart", "date_depart", "poi_arrive", "date_arrive"]
     flagged = spread_join(shipments.select(voyage), ids, "imo", "left")

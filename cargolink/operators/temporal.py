@@ -216,13 +216,21 @@ def nearest_join(
 
 
 def merge_spans(
-    spans: DataFrame, by: Sequence[str], start: str, end: str, max_gap: timedelta
+    spans: DataFrame,
+    by: Sequence[str],
+    start: str,
+    end: str,
+    max_gap: timedelta,
+    busy: Column | None = None,
 ) -> DataFrame:
     """Merge spans that overlap or lie at most ``max_gap`` apart, counting them in ``spans``.
 
     Spans are merged within their day of starting first. What is left of a key then has at most
     one span per ``max_gap`` of calendar time, and is merged across days.
     """
+    if busy is not None:
+        quiet = merge_spans(spans.where(~busy).repartition(*by), by, start, end, max_gap)
+        return quiet.unionByName(merge_spans(spans.where(busy), by, start, end, max_gap))
 
     def merge_within(pieces: DataFrame, keys: Sequence[str]) -> DataFrame:
         in_order = Window.partitionBy(*keys).orderBy(start)

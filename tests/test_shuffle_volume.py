@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cargolink import Reconciliation
+from cargolink.fleet.tracks import with_clashes
 from cargolink.publishing.job import ExportRun, open_outputs, run_snapshot
 from tests.builders import LOOKUPS, PLACES, at, bill, call, fleet, write_inputs
 from tests.observation import recorded_tasks
@@ -64,3 +65,8 @@ def test_a_refresh_shuffles_unchanged_shipments_only_to_compare_them(
         second = ExportRun(run, first, at("2025-01-02"), revised).execute()
         barrels = second.read("shipments").agg(F.sum("bbls")).first()[0]
     assert barrels == 750 * (BILLS - 1) + 1
+
+
+def test_clashes_are_found_in_one_pass_along_the_tracks(session, run):
+    with shuffling_under(session, 3):
+        assert with_clashes(run.inputs.port_calls).where("NOT clashes").count() == 2 * BILLS
