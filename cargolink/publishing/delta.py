@@ -8,6 +8,7 @@ only the rows of files that differ are shuffled whole.
 """
 
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,8 +16,8 @@ from pyspark.sql import functions as F
 from cargolink.functions.text import fingerprint
 from cargolink.functions.time import within_years
 from cargolink.operators.groups import duplicate_keys
-from cargolink.operators.joins import matching_rows
-from cargolink.operators.sieve import sparse_join
+from cargolink.operators.joins import matching_rows, spread_join
+from cargolink.operators.sieve import Sifted, sift, sparse_join
 from cargolink.plans.voyages import SnapshotParts
 from cargolink.rules import DEFAULT_RULES, Rules
 from cargolink.sources.schemas import SHIPMENT_FACTS, SHIPMENTS, VESSEL_ALERTS
@@ -43,9 +44,8 @@ def differing_files(stored: DataFrame, snapshot: DataFrame) -> DataFrame:
 
 def retained_shipments(stored: DataFrame, snapshot: SnapshotParts) -> DataFrame:
     """The stored shipments whose bill, departure and arrival the snapshot all still holds."""
-    for part in snapshot:
-        stored = matching_rows(stored, part, part.columns)
-    return stored
+    doubtful, held = _sift_stale(stored, snapshot)
+    return held.unionByName(_held(doubtful, snapshot))
 
 
 def retired_shipments(stored: DataFrame, snapshot: SnapshotParts) -> DataFrame:
@@ -89,5 +89,25 @@ def misdated(run_time: datetime, rules: Rules = DEFAULT_RULES) -> Column:
     return F.isnotnull("imo") & ~within_years(F.col("bill_date"), run_time, rules.plausible_years)
 
 
+def _sift_stale(stored: DataFrame, snapshot: SnapshotParts) -> Sifted:
+    """Set apart the stored files that are null, or whose bill or voyage the snapshot lacks."""
+
+    def lacking(part: DataFrame) -> DataFrame:
+        facts = part.drop("file").columns
+        content = fingerprint(*facts) if part is snapshot.bills else F.struct(facts)
+        before, now = (rows.select("file", content.alias("content")) for rows in (stored, part))
+        return spread_join(before, now, before.columns, "left_anti").select("file")
+
+    doubtful, held = sift(stored, stage(reduce(DataFrame.union, map(lacking, snapshot))), ["file"])
+    return Sifted(stage(doubtful), held)
+
+
+def _held(shipments: DataFrame, snapshot: SnapshotParts) -> DataFrame:
+    held = shipments
+    for part in snapshot:
+        held = matching_rows(held, sift(part, shipments, ["file"]).likely, part.columns)
+    return held
+
+
 def _by_file(shipments: DataFrame, files: DataFrame, how: str) -> DataFrame:
     return sparse_join(shipments, files.select("file"), "file", how).select(SHIPMENTS.names)

@@ -22,10 +22,11 @@ class Write(NamedTuple):
 
 
 class Task(NamedTuple):
-    """How many rows a task read from tables, and from shuffles."""
+    """How many rows a task read from tables and from shuffles, and the size of the latter."""
 
     scanned: int
     shuffled: int
+    shuffled_bytes: int
 
 
 _writes: ContextVar[list[Write] | None] = ContextVar("recorded_writes", default=None)
@@ -68,8 +69,9 @@ def recorded_tasks(spark: SparkSession) -> Iterator[list[Task]]:
         listed = core.statusStore().taskList(stage, 0, 10_000)
         for measured in (listed.apply(n).taskMetrics() for n in range(listed.size())):
             if measured.isDefined():
-                sources = measured.get().inputMetrics(), measured.get().shuffleReadMetrics()
-                tasks.append(Task(*(source.recordsRead() for source in sources)))
+                scan, shuffle = measured.get().inputMetrics(), measured.get().shuffleReadMetrics()
+                size = shuffle.localBytesRead() + shuffle.remoteBytesRead()
+                tasks.append(Task(scan.recordsRead(), shuffle.recordsRead(), size))
 
 
 def observed(write: Callable) -> Callable:

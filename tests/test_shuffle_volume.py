@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from cargolink import Reconciliation
 from cargolink.fleet.tracks import with_clashes
+from cargolink.plans.voyages import ARRIVAL, DEPARTURE, SnapshotParts
+from cargolink.publishing import delta
 from cargolink.publishing.job import ExportRun, open_outputs, run_snapshot
 from tests.builders import LOOKUPS, PLACES, at, bill, call, fleet, write_inputs
 from tests.observation import recorded_tasks
@@ -70,3 +72,29 @@ def test_a_refresh_shuffles_unchanged_shipments_only_to_compare_them(
 def test_clashes_are_found_in_one_pass_along_the_tracks(session, run):
     with shuffling_under(session, 3):
         assert with_clashes(run.inputs.port_calls).where("NOT clashes").count() == 2 * BILLS
+
+
+@pytest.fixture(scope="module")
+def wide(snapshot):
+    """Shipments with made-up descriptions of 1,024 characters, and the same with one revised."""
+    text = F.concat(*(F.sha2(F.concat("file", F.lit(f"/{n}")), 512) for n in range(8)))
+    stored = snapshot.withColumn("description", text)
+    return stored, stored.withColumn("bbls", F.expr("if(file = '7', 1, bbls)"))
+
+
+def parts_of(run, rows):
+    columns = run.bills.columns, ["file", *DEPARTURE], ["file", *ARRIVAL]
+    return SnapshotParts(*map(rows.select, columns))
+
+
+@contextmanager
+def leaving_descriptions_in_place(session):
+    with recorded_tasks(session) as tasks:
+        yield
+    assert 0 < sum(task.shuffled_bytes for task in tasks) / BILLS < 512
+
+
+def test_retained_shipments_are_not_shuffled_whole(session, run, wide):
+    stored, revised = wide
+    with leaving_descriptions_in_place(session):
+        assert delta.retained_shipments(stored, parts_of(run, revised)).count() == BILLS - 1
