@@ -50,7 +50,8 @@ def retained_shipments(stored: DataFrame, snapshot: SnapshotParts) -> DataFrame:
 
 def retired_shipments(stored: DataFrame, snapshot: SnapshotParts) -> DataFrame:
     """The stored shipments whose bill or voyage has changed or vanished."""
-    return _by_file(stored, retained_shipments(stored, snapshot), "left_anti")
+    doubtful = _sift_stale(stored, snapshot).likely
+    return _by_file(doubtful, stage(_held(doubtful, snapshot).select("file")), "left_anti")
 
 
 def displaced_shipments(stored: DataFrame, differing: DataFrame) -> DataFrame:

@@ -98,3 +98,10 @@ def test_retained_shipments_are_not_shuffled_whole(session, run, wide):
     stored, revised = wide
     with leaving_descriptions_in_place(session):
         assert delta.retained_shipments(stored, parts_of(run, revised)).count() == BILLS - 1
+
+
+def test_retiring_one_shipment_does_not_shuffle_the_others_whole(session, run, wide):
+    stored, revised = wide
+    with leaving_descriptions_in_place(session):
+        retired = delta.retired_shipments(stored, parts_of(run, revised)).collect()
+    assert [row.file for row in retired] == ["7"]
