@@ -25,7 +25,7 @@ from cargolink.publishing.matches import run_matching
 from cargolink.rules import DEFAULT_RULES, Rules
 from cargolink.session import concurrently
 from cargolink.sources.inputs import Inputs
-from cargolink.sources.scratch import scratch_path, stage
+from cargolink.sources.scratch import scratch_path, stage, stage_compact
 from cargolink.sources.tables import TableSet
 
 EARLIER_RUN_TIME = datetime(2024, 10, 1, tzinfo=UTC)
@@ -121,8 +121,10 @@ def retained_shipments(spark: SparkSession, folder: str) -> DataFrame:
 
 def changed_shipments(spark: SparkSession, folder: str) -> DataFrame:
     """The delta of a refresh: all snapshot rows of the files that are new or differ."""
-    stored, rows = _earlier_and_current(spark, folder, lambda run: stage(run.snapshot(RUN_TIME)))
-    return delta.changed_shipments(rows, delta.differing_files(stored, rows))
+    stored, rows = _earlier_and_current(
+        spark, folder, lambda run: stage_compact(run.snapshot(RUN_TIME))
+    )
+    return delta.changed_shipments(rows, stage(delta.differing_files(stored, rows)))
 
 
 def preview_refresh(spark: SparkSession, folder: str) -> DataFrame:

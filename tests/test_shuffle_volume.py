@@ -105,3 +105,10 @@ def test_retiring_one_shipment_does_not_shuffle_the_others_whole(session, run, w
     with leaving_descriptions_in_place(session):
         retired = delta.retired_shipments(stored, parts_of(run, revised)).collect()
     assert [row.file for row in retired] == ["7"]
+
+
+def test_changing_one_shipment_does_not_shuffle_the_others_whole(session, wide):
+    stored, revised = wide
+    with leaving_descriptions_in_place(session):
+        changed = delta.changed_shipments(revised, delta.differing_files(stored, revised)).collect()
+    assert [(row.file, row.bbls) for row in changed] == [("7", 1)]
