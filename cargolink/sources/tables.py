@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType, LongType, StructField, StructType
 
 from cargolink.operators.joins import matching_rows
-from cargolink.operators.sieve import sparse_join
+from cargolink.operators.sieve import sift, sparse_join
 from cargolink.sources.files import Location
 
 # A table that has grown to this many folders has the newest of them merged by its next change.
@@ -220,7 +220,7 @@ def _read_folders(
             buckets = only.agg(F.collect_set(table.bucket())).first()[0]
             parts = {bucket % PARTS for bucket in buckets}
             rows = rows.where(F.col("part").isin(parts) & F.col("_bucket").isin(buckets))
-        rows = matching_rows(rows, only.distinct(), only.columns)
+        rows = matching_rows(sift(rows, only, only.columns).likely, only.distinct(), only.columns)
     if not table.key or len(paths) == 1:
         return rows
     return _last_versions(rows, table.key, int(paths[-1].rpartition("/")[2].partition("-")[0]))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from cargolink.functions.text import spelling_key
 from cargolink.operators.groups import best_per_key
 from cargolink.operators.joins import spread_join, without_rows
+from cargolink.operators.sieve import sift
 from cargolink.plans.bills import normalize_bills
 from cargolink.plans.reconciliation import Reconciliation
 from cargolink.plans.ships import current_ship_names
@@ -19,7 +20,7 @@ from cargolink.publishing.previews import shipments_of
 from cargolink.rules import DEFAULT_RULES, Rules
 from cargolink.sources.inputs import Inputs, of_kind
 from cargolink.sources.schemas import BILLS, INPUT_SCHEMAS, SHIPMENTS, TEXT, TIME, WHOLE, schema
-from cargolink.sources.scratch import stage
+from cargolink.sources.scratch import stage, stage_compact
 from cargolink.sources.tables import Change, Table, TableSet
 from cargolink.streaming.job import StreamJob
 
@@ -30,16 +31,18 @@ class NormalizedBills(StreamJob):
     tables = {"bills": Table(BILLS, lookup=("file", "update_time"))}
 
     def prepare(self) -> None:
-        self._ship_names = stage(current_ship_names(self.inputs.filings, self.rules))
+        filed = current_ship_names(self.inputs.filings, self.rules)
+        self._ship_names = stage_compact(filed.select("ship_name", "imo"))
 
     def apply(self, batch: DataFrame, stored: TableSet, change: Change) -> None:
         change.append("bills", self._unseen(batch, stored))
 
     def _unseen(self, batch: DataFrame, stored: TableSet) -> DataFrame:
         inputs = self.inputs.replace(raw_bills=batch)
-        bills = stage(normalize_bills(inputs, self.rules, self._ship_names))
-        seen = stored.read("bills", only=bills.select(*self.tables["bills"].lookup))
-        return without_rows(bills, seen, BILLS.names)
+        bills = stage_compact(normalize_bills(inputs, self.rules, self._ship_names))
+        seen = stage_compact(stored.read("bills", only=bills.select(*self.tables["bills"].lookup)))
+        familiar, new = sift(bills, seen, BILLS.names)
+        return new.unionByName(without_rows(familiar, seen, BILLS.names))
 
 
 class PublishedShipments(NormalizedBills):
@@ -59,7 +62,7 @@ class PublishedShipments(NormalizedBills):
         self._movements = Reconciliation(inputs, rules).prepare("departures", "arrivals")
 
     def apply(self, batch: DataFrame, stored: TableSet, change: Change) -> None:
-        new = stage(self._unseen(batch.where(F.isnotnull("file")), stored))
+        new = stage_compact(self._unseen(batch.where(F.isnotnull("file")), stored))
         files = new.select("file").distinct()
         bills = stored.read("bills", only=files).unionByName(new)
         change.upsert("shipments", shipments_of(self._movements, bills, self.run_time), files)

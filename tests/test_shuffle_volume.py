@@ -11,6 +11,7 @@ from cargolink.fleet.tracks import with_clashes
 from cargolink.plans.voyages import ARRIVAL, DEPARTURE, SnapshotParts
 from cargolink.publishing import delta
 from cargolink.publishing.job import ExportRun, open_outputs, run_snapshot
+from cargolink.sources.tables import Table, TableSet
 from tests.builders import LOOKUPS, PLACES, at, bill, call, fleet, write_inputs
 from tests.observation import recorded_tasks
 
@@ -112,3 +113,13 @@ def test_changing_one_shipment_does_not_shuffle_the_others_whole(session, wide):
     with leaving_descriptions_in_place(session):
         changed = delta.changed_shipments(revised, delta.differing_files(stored, revised)).collect()
     assert [(row.file, row.bbls) for row in changed] == [("7", 1)]
+
+
+def test_a_large_batch_shuffles_only_its_own_history(session, tmp_path):
+    history = session.range(20 * BILLS)
+    tables = {"log": Table(history.schema, lookup=("id",))}
+    change = TableSet(session, str(tmp_path), tables).begin()
+    change.append("log", history)
+    stored = change.commit("history")
+    with shuffling_under(session, 6):
+        assert stored.read("log", only=session.range(BILLS)).count() == BILLS
