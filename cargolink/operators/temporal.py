@@ -30,6 +30,8 @@ from cargolink.functions.time import (
 )
 from cargolink.operators.joins import spread_join
 from cargolink.operators.running import Running, with_running
+from cargolink.operators.sieve import sift
+from cargolink.sources.scratch import stage
 
 
 def asof_aggregate(
@@ -194,11 +196,12 @@ def join_at_gap(
     filed = events.withColumn("_tick", F.explode(F.array_distinct(F.array(*roundings))))
 
     either_side = F.explode(F.array_distinct(F.array(-F.col("gap"), F.col("gap"))))
-    aimed = rows.withColumn("gap", either_side).withColumn(
+    aimed = stage(rows).withColumn("gap", either_side).withColumn(
         "_tick", epoch_micros(midnight(F.col(day))) + F.col("gap") * tick
     )
+    key = [*by, "_tick"]
     return (
-        spread_join(aimed, filed, [*by, "_tick"])
+        spread_join(aimed, sift(filed, aimed, key).likely, key)
         .where(gap_ticks(F.col(time), F.col(day)) == F.col("gap"))
         .withColumn("time_diff", ticks_as_days(F.col("gap")))
         .drop("gap", "_tick")

@@ -14,7 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cargolink.functions.time import gap_ticks
+from cargolink.operators.groups import busy_keys
 from cargolink.operators.joins import spread_join
+from cargolink.operators.sieve import sift, sparse_join
 from cargolink.operators.temporal import join_at_gap, with_nearest_gap
 from cargolink.plans.candidates import CANDIDATE_COLUMNS, Candidates
 from cargolink.rules import DEFAULT_RULES, Rules
@@ -55,7 +57,7 @@ def nearest_by_state(candidates: Candidates) -> DataFrame:
 def nearest_anywhere(candidates: Candidates) -> DataFrame:
     """The nearest departures, whatever their place or commodity."""
     questions = _questions(candidates).withColumn("tier", F.lit("anywhere"))
-    offered = spread_join(candidates.anywhere(), questions.select("pool").distinct(), "pool")
+    offered = sparse_join(candidates.anywhere(), questions.select("pool").distinct(), "pool")
     matches = _with_bills(_search(questions, stage(offered), ["pool"]), candidates)
     return matches.select(*CANDIDATE_COLUMNS, "poi_cmdty", "time_diff")
 
@@ -64,7 +66,8 @@ class Cascade:
     """Matches the wanted commodities in the declared city, else at its port, else in that state.
 
     Only a file whose city match is too far off in time moves on; one without any city match
-    reaches no tier. All tiers are searched in one pass, over the files with a wanted bill.
+    reaches no tier. The city is searched for the files with a wanted bill, then port and state
+    together for the few that move on.
     """
 
     def __init__(self, candidates: Candidates, rules: Rules = DEFAULT_RULES):
@@ -77,7 +80,11 @@ class Cascade:
             "port": _in_tier("port") & _wanted(rules) & _within(rules.port_days),
             "state": _in_tier("state") & _within(rules.state_days),
         }
-        hits = stage(_search_places(candidates.of_files(self._wanted), TIERS))
+        questions = _questions(candidates.of_files(self._wanted))
+        hits = stage(_search_places(candidates, questions, TIERS[:1]))
+        far_files = hits.where(self._far).select("file").distinct()
+        moving_on = stage(sparse_join(questions, far_files, "file", "left_semi"))
+        hits = hits.unionByName(stage(_search_places(candidates, moving_on, TIERS[1:])))
         files = hits.groupBy("file").agg(
             F.sum(F.when(self._far, F.col("bills") * F.col("repeats"))).alias("far_rows"),
             *(F.bool_or(good).alias(f"good_by_{tier}") for tier, good in self._good.items()),
@@ -115,7 +122,7 @@ class Cascade:
 
 def missed_port_matches(candidates: Candidates, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Good customs-port matches that the cascade never reaches, for want of any city match."""
-    hits = stage(_search_places(candidates, ["city", "port"]))
+    hits = stage(_search_places(candidates, _questions(candidates), ["city", "port"]))
     at_port = hits.where(_in_tier("port") & _wanted(rules) & _within(rules.port_days))
     in_city = hits.where(_in_tier("city")).select("file").distinct()
     missed = spread_join(at_port, in_city, "file", "left_anti").select(
@@ -134,7 +141,7 @@ def missed_port_matches(candidates: Candidates, rules: Rules = DEFAULT_RULES) ->
 
 
 def _nearest_by(candidates: Candidates, tier: str) -> DataFrame:
-    return _with_bills(_search_places(candidates, [tier]), candidates)
+    return _with_bills(_search_places(candidates, _questions(candidates), [tier]), candidates)
 
 
 def _questions(candidates: Candidates) -> DataFrame:
@@ -143,7 +150,7 @@ def _questions(candidates: Candidates) -> DataFrame:
     return stage(candidates.pooled(answerable.groupBy(_QUESTION).agg(F.count("*").alias("bills"))))
 
 
-def _search_places(candidates: Candidates, tiers: Sequence[str]) -> DataFrame:
+def _search_places(candidates: Candidates, questions: DataFrame, tiers: Sequence[str]) -> DataFrame:
     """The hits of each question among the capable sites at its ``place`` in each ``tier``."""
     states = candidates.inputs.ports.groupBy("code").agg(F.collect_list("state").alias("states"))
 
@@ -162,11 +169,11 @@ def _search_places(candidates: Candidates, tiers: Sequence[str]) -> DataFrame:
         )
 
     lane = ["pool", "tier", "place"]
-    questions = at_places(_questions(candidates), *_DECLARED_PLACE)
+    questions = at_places(questions, *_DECLARED_PLACE)
     # Most departures are from places that no bill of the ship declares, and are shed once here.
-    asked = spread_join(
+    asked = sparse_join(
         at_places(candidates.departures(), *_ACTUAL_PLACE),
-        questions.select(*lane, "cmdty").distinct(),
+        stage(questions.select(*lane, "cmdty").distinct()),
         lane,
     )
     capable = stage(asked.join(candidates.handled(), ["poi_depart", "cmdty"]))
@@ -181,19 +188,21 @@ def _search(questions: DataFrame, departures: DataFrame, by: list[str]) -> DataF
     one, and a busy ship many of the other.
     """
     contest = ["file", "tier"]
-    timed = with_nearest_gap(questions, departures, by, "bill_date", "date_depart")
+    busy = busy_keys(by, questions, departures)
+    timed = with_nearest_gap(questions, departures, by, "bill_date", "date_depart", busy)
     answered = timed.where(F.isnotnull("gap")).withColumnRenamed("gap", "own_gap")
     quiet = _quiet_lanes(questions, departures, by)
     probes = stage(
         spread_join(answered, quiet.withColumn("quiet", F.lit(True)), quiet.columns, "left")
     )
-    least = (
+    least = stage(
         probes.groupBy(*contest, F.when(_in_tier("city"), F.col("imo")))
         .agg(F.min("own_gap").alias("gap"))
         .groupBy(*contest, "gap")
         .agg(F.count("*").alias("repeats"))
     )
-    sailed = spread_join(probes.where("quiet"), departures, by).select(
+    walking = probes.where("quiet")
+    sailed = spread_join(walking, sift(departures, walking, by).likely, by).select(
         *probes.columns, F.abs(gap_ticks(F.col("date_depart"), F.col("bill_date"))).alias("gap")
     )
     aimed = spread_join(probes.where(F.isnull("quiet")), least, contest).unionByName(
@@ -211,16 +220,17 @@ def _quiet_lanes(questions: DataFrame, departures: DataFrame, by: list[str]) ->
     in_city = questions.where(_in_tier("city"))
     ships = in_city.groupBy("file").agg(F.count_distinct("imo").alias("ships"))
     lanes = spread_join(in_city.select("file", *by), ships.where(F.col("ships") > 1), "file")
-    sailings = departures.groupBy(by).agg(F.count("*").alias("sailings"))
-    counted = spread_join(lanes.distinct(), sailings, by)
+    lanes = stage(lanes.distinct())
+    sailings = sift(departures, lanes, by).likely.groupBy(by).agg(F.count("*").alias("sailings"))
+    counted = spread_join(lanes, sailings, by)
     return counted.where(F.col("sailings") < F.col("ships")).select("file", *by)
 
 
 def _with_bills(hits: DataFrame, candidates: Candidates) -> DataFrame:
     """Each hit beside every bill that asked its question, as often as it ``repeats``."""
     question = F.struct(_QUESTION).alias("question")
-    answers = hits.select(question, *hits.drop(*_QUESTION).columns)
-    matches = spread_join(candidates.classified.select(question, "*"), answers, "question")
+    answers = stage(hits.select(question, *hits.drop(*_QUESTION).columns))
+    matches = sparse_join(candidates.classified.select(question, "*"), answers, "question")
     return matches.withColumn("repeats", F.explode(F.sequence(F.lit(1), "repeats")))
 
 

@@ -1,6 +1,7 @@
 """Ordinary inputs: each step shuffles only a few rows for each bill."""
 
 from contextlib import contextmanager
+from dataclasses import replace
 from datetime import timedelta
 
 import pytest
@@ -8,9 +9,11 @@ from pyspark.sql import functions as F
 
 from cargolink import Reconciliation
 from cargolink.fleet.tracks import with_clashes
+from cargolink.plans.matching import Cascade
 from cargolink.plans.voyages import ARRIVAL, DEPARTURE, SnapshotParts
 from cargolink.publishing import delta
 from cargolink.publishing.job import ExportRun, open_outputs, run_snapshot
+from cargolink.sources.scratch import stage
 from cargolink.sources.tables import Table, TableSet
 from tests.builders import LOOKUPS, PLACES, at, bill, call, fleet, write_inputs
 from tests.observation import recorded_tasks
@@ -123,3 +126,10 @@ def test_a_large_batch_shuffles_only_its_own_history(session, tmp_path):
     stored = change.commit("history")
     with shuffling_under(session, 6):
         assert stored.read("log", only=session.range(BILLS)).count() == BILLS
+
+
+def test_files_matched_in_their_city_cost_no_further_search(session, run):
+    candidates = run.candidates()
+    candidates = replace(candidates, classified=stage(candidates.classified))
+    with shuffling_under(session, 45):
+        assert Cascade(candidates).matches().where("tier = 'city'").count() == BILLS
