@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cargolink.operators.groups import busy_keys
 from cargolink.operators.joins import spread_join
 from cargolink.operators.running import Running
 from cargolink.operators.temporal import asof_aggregate
@@ -24,12 +25,13 @@ def allocate_discharges(
     Its discharges run from its arrival until its ship next leaves home with cargo. A shipment
     without any keeps all its barrels in one row with no site.
     """
+    busy = busy_keys(["imo"], shipments, discharges, departures)
 
     def with_leg(rows: DataFrame, time: str) -> DataFrame:
         """A leg is named by the loading that ends it, so only rows of one leg are ever paired."""
         reloaded = {"reloaded": Running(F.min, "date_depart", ">")}
         timed = asof_aggregate(
-            rows, departures, ["imo"], F.col(time), F.col("date_depart"), reloaded
+            rows, departures, ["imo"], F.col(time), F.col("date_depart"), reloaded, busy
         )
         return timed.withColumn("leg", F.struct("reloaded")).drop("reloaded")
 

@@ -13,6 +13,7 @@ from cargolink.plans.matching import Cascade
 from cargolink.plans.voyages import ARRIVAL, DEPARTURE, SnapshotParts
 from cargolink.publishing import delta
 from cargolink.publishing.job import ExportRun, open_outputs, run_snapshot
+from cargolink.reports.discharges import allocate_discharges
 from cargolink.sources.scratch import stage
 from cargolink.sources.tables import Table, TableSet
 from tests.builders import LOOKUPS, PLACES, at, bill, call, fleet, write_inputs
@@ -133,3 +134,12 @@ def test_files_matched_in_their_city_cost_no_further_search(session, run):
     candidates = replace(candidates, classified=stage(candidates.classified))
     with shuffling_under(session, 45):
         assert Cascade(candidates).matches().where("tier = 'city'").count() == BILLS
+
+
+def test_discharges_are_put_on_their_legs_in_a_few_shuffles(session, run, snapshot):
+    landings = run.arrivals.selectExpr(
+        "imo", "poi_arrive AS poi_discharge", "date_arrive AS date_discharge", "1 AS draught_fall"
+    )
+    with shuffling_under(session, 16):
+        shares = allocate_discharges(snapshot, landings, run.departures)
+        assert shares.where("poi_discharge = 9 AND cargo_share = 1").count() == BILLS
