@@ -1,5 +1,7 @@
 """Text expressions."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -28,6 +30,26 @@ def fingerprint(*columns: str) -> Column:
     return F.unhex(F.substring(F.sha2(F.expr(f"concat_ws(',', {', '.join(texts)})"), 256), 1, 32))
 
 
+def packed_texts(names: Sequence[str]) -> Column:
+    """Text columns as one string, which shuffles far smaller than many short ones.
+
+    ``|`` separates them. ``~`` alone is a null, and otherwise escapes these two characters.
+    """
+    texts = (f"coalesce(replace(replace(`{name}`, '~', '~t'), '|', '~p'), '~')" for name in names)
+    return F.concat_ws("|", *map(F.expr, texts))
+
+
+def unpacked_texts(packed: Column, names: Sequence[str]) -> list[Column]:
+    """The columns that ``packed_texts`` was given."""
+
+    def text(position: int) -> Column:
+        part = F.substring_index(F.substring_index(packed, "|", position), "|", -1)
+        barred = F.replace(F.nullif(part, F.lit("~")), F.lit("~p"), F.lit("|"))
+        return F.replace(barred, F.lit("~t"), F.lit("~"))
+
+    return [text(position).alias(name) for position, name in enumerate(names, 1)]
+
+
 def listed_names(flags: dict[str, Column]) -> Column:
     """The names whose flag is true, in code point order and joined by commas."""
     return F.concat_ws(",", *(F.when(flags[name], name) for name in sorted(flags)))

@@ -111,21 +111,41 @@ def with_adjacent_events(
     ties = crowd.groupBy(*by, time).agg(F.collect_set(event).alias("found"))
     spread = spread_join(timed, ties, [*by, time], "left").drop("_flagged")
 
-    told = F.isnull("_asked")
-    same_time = _in_order(by, side).rangeBetween(Window.currentRow, Window.currentRow)
-    tied = F.collect_set(F.when(told, event)).over(same_time)
-    moment = F.struct(F.col("_time").alias(time), tied.alias("found"))
-    last_flagged = _so_far(F.last(F.when(flag, F.col("_moment")), ignorenulls=True), by, side)
-    last = _so_far(F.last("_moment", ignorenulls=True), by, side)
-    return (
-        _timeline(rows, events.withColumnRenamed(time, "_time"), by, row_time)
-        .where(~busy)
-        .withColumn("_moment", F.when(told, moment))
-        .withColumn("_moment", F.when(flag, last_flagged).otherwise(last) if need else last)
-        .where("_asked")
-        .select(*rows.columns, "_moment.*")
-        .unionByName(spread)
+    timeline = _timeline(rows, events.withColumnRenamed(time, "_time"), by, row_time).where(~busy)
+    answered = _with_moment(timeline, by, side, F.isnull("_asked"), event, time, need)
+    return answered.where("_asked").select(*rows.columns, "_moment.*").unionByName(spread)
+
+
+def with_event_pair(
+    rows: DataFrame,
+    earlier: DataFrame,
+    later: DataFrame,
+    by: Sequence[str],
+    until: Column,
+    since: Column,
+    time: str,
+    need: str | None = None,
+) -> DataFrame:
+    """Two searches as in ``with_adjacent_events``, in one shuffle, for keys that are not busy.
+
+    ``before`` holds ``time`` and ``found`` of the last ``earlier`` events before ``until``, and
+    ``after`` those of the first ``later`` events after ``since``, which may refer to ``before``.
+    Both kinds of event have the same columns, except that only the later ones have ``need``.
+    """
+    asked, is_later = F.col("_asked"), F.col("_later")
+    event = F.struct(earlier.drop(*by, time).columns)
+    events = earlier.withColumn("_later", F.lit(False)).unionByName(
+        later.withColumn("_later", F.lit(True)), allowMissingColumns=True
+    )
+    timeline = _timeline(rows, events.withColumnRenamed(time, "_time"), by, until)
+    onward = (
+        _with_moment(timeline, by, "<", ~is_later, event, time)
+        .where(asked | is_later)
+        .withColumn("before", F.when(asked, F.col("_moment")))
+        .withColumn("_time", F.when(asked, since).otherwise(F.col("_time")))
     )
+    answered = _with_moment(onward, by, ">", is_later, event, time, need).where(asked)
+    return answered.select(*rows.columns, "before", F.col("_moment").alias("after"))
 
 
 def spans_with_event(
@@ -256,6 +276,26 @@ def _timeline(rows: DataFrame, events: DataFrame, by: Sequence[str], row_time: C
     return asking.unionByName(events.dropna(subset=[*by, "_time"]), allowMissingColumns=True)
 
 
+def _with_moment(
+    timeline: DataFrame,
+    by: Sequence[str],
+    side: str,
+    told: Column,
+    event: Column,
+    time: str,
+    need: str | None = None,
+) -> DataFrame:
+    """Add ``_moment``: the nearest ``time`` on that side with ``told`` events, and those events."""
+    same_time = _in_order(by, side).rangeBetween(Window.currentRow, Window.currentRow)
+    tied = F.collect_set(F.when(told, event)).over(same_time)
+    moment = F.struct(F.col("_time").alias(time), tied.alias("found"))
+    last = _so_far(F.last("_moment", ignorenulls=True), by, side)
+    if need:
+        flagged = F.last(F.when(F.col(need), F.col("_moment")), ignorenulls=True)
+        last = F.when(F.col(need), _so_far(flagged, by, side)).otherwise(last)
+    return timeline.withColumn("_moment", F.when(told, moment)).withColumn("_moment", last)
+
+
 def _in_order(by: Sequence[str], side: str) -> WindowSpec:
     """A timeline so ordered that a row follows exactly the events on that ``side`` of it."""
     direction = F.asc_nulls_first if side.startswith("<") else F.desc_nulls_first

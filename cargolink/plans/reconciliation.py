@@ -6,7 +6,7 @@ from functools import cached_property, partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cargolink.operators.groups import busy_keys
+from cargolink.operators.groups import busy_keys, duplicate_keys
 from cargolink.operators.sieve import sift, sparse_join
 from cargolink.plans import voyages
 from cargolink.plans.bills import normalize_bills
@@ -107,13 +107,44 @@ class Reconciliation:
         identified bill and one departure. Any other file with a ship is rejected whatever its
         arrivals; it keeps all its bills and several rows, but not its voyages.
         """
-        self.prepare("file_departures", "arrivals")
+        self.prepare("bills", "departures", "arrivals")
         bills = self.bills.withColumn("in_full", in_full.eqNullSafe(True))
+        busy, manual, revised = concurrently(
+            self.inputs.spark,
+            lambda: busy_keys(["imo"], self.bills, self.departures, self.arrivals),
+            lambda: stage(voyages.manual_voyages(self.inputs.overrides)),
+            lambda: stage(duplicate_keys(self.bills, "file").select("file")),
+        )
+        ambiguous = revised.union(manual.where("conflicting").select("file"))
+        shared, lone = sift(bills, ambiguous, ["file"])
+        identified = F.isnotnull("file") & F.isnotnull("imo")
+        quiet = (t.where(~busy) for t in (lone.where(identified), self.departures, self.arrivals))
+        rows = voyages.lone_voyages(*quiet, manual, self.rules)
+
+        rest = shared.unionByName(lone.where(~identified | busy))
+        wanted = ((F.count("*") == 1) | F.bool_or("in_full")).alias("wanted")
+        files = stage(rest.where(identified).groupBy("file").agg(wanted).where("wanted"))
+        tangled, voyageless = sift(rest, files, ["file"])
+        for part in (voyageless, self._abridged_by_file(stage_compact(tangled), busy, run_time)):
+            rows = rows.unionByName(part, allowMissingColumns=True)
+        return voyages.stamped(rows, run_time)
+
+    def candidates(self) -> Candidates:
+        """The classified bills and the departures that could have carried them."""
+        self.prepare("bills", "departures")
+        classified = classify_commodity(self.bills, self.inputs.cargo_catalog)
+        return pool_candidates(classified, self.departures, self.inputs)
+
+    def _abridged_by_file(self, bills: DataFrame, busy: Column, run_time: datetime) -> DataFrame:
+        """The abridged snapshot of some whole files, however many bills or entries they have."""
+        nearby = voyages.nearby_departures(bills, self.departures, self.rules)
+        last = voyages.last_departure(bills, nearby, self.rules, busy)
+        departures = stage_compact(voyages.file_departures(last, self.inputs.overrides))
         identified = bills.dropna(subset=["file", "imo"])
         details = ["imo", "grade", *voyages.DEPARTURE]
         files = (
             identified.select(*voyages.PARCEL, "in_full")
-            .unionByName(self.file_departures, allowMissingColumns=True)
+            .unionByName(departures, allowMissingColumns=True)
             .groupBy("file")
             .agg(
                 (F.count("in_full") == 1).alias("one_bill"),
@@ -126,23 +157,21 @@ class Reconciliation:
         # Most files are simple: their details are those of their only parcel and departure.
         simple = F.col("one_bill") & F.col("one_departure")
         tangled = wanted.where(~simple).select("file", "in_full")
-        sailings = stage(sparse_join(self.file_departures, tangled, "file"))
+        sailings = stage(sparse_join(departures, tangled, "file"))
         traced = sailings.where("in_full")
         departed = wanted.where(simple).select("file", *details, "in_full", simple.alias("simple"))
-        multiplied = voyages.override_departure(sift(identified, traced, ["file"]).likely, traced)
+        in_full = sift(identified, traced, ["file"]).likely
+        multiplied = voyages.override_departure(in_full, traced)
         departed = departed.unionByName(multiplied, allowMissingColumns=True)
-        first = stage_compact(self._first_arrival(departed).drop("imo"))
+        at_sea = wanted.where(simple & F.isnotnull("date_depart")).select("imo")
+        landings = sift(self.arrivals, at_sea.union(in_full.select("imo")), ["imo"]).likely
+        first = voyages.first_arrival(departed, landings, self.rules, busy, with_sites=True)
+        first = stage_compact(first.drop("imo"))
         paired = voyages.corrected_voyages(first.where("simple"), self.inputs.overrides)
         arrivals = self._arrivals_of(traced, first.where(F.isnull("simple")))
         parts = voyages.SnapshotParts(bills, sailings, arrivals)
         return voyages.assemble_shipments(parts, run_time, ["in_full"], paired.drop("simple"))
 
-    def candidates(self) -> Candidates:
-        """The classified bills and the departures that could have carried them."""
-        self.prepare("bills", "departures")
-        classified = classify_commodity(self.bills, self.inputs.cargo_catalog)
-        return pool_candidates(classified, self.departures, self.inputs)
-
     def _first_arrival(self, departed: DataFrame, with_sites: bool = True) -> DataFrame:
         busy = busy_keys(["imo"], self.bills, self.arrivals)
         return voyages.first_arrival(departed, self.arrivals, self.rules, busy, with_sites)

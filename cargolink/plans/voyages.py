@@ -16,11 +16,12 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cargolink.functions.text import packed_texts, unpacked_texts
 from cargolink.functions.time import audit_stamp, midnight
 from cargolink.operators.joins import override_join, spread_join
 from cargolink.operators.running import Running
-from cargolink.operators.sieve import sift
-from cargolink.operators.temporal import asof_aggregate, with_adjacent_events
+from cargolink.operators.sieve import sift, sparse_join
+from cargolink.operators.temporal import asof_aggregate, with_adjacent_events, with_event_pair
 from cargolink.plans.bills import free_text_last
 from cargolink.rules import DEFAULT_RULES, Rules
 from cargolink.sources.inputs import of_kind
@@ -55,6 +56,33 @@ def manual_arrivals(overrides: DataFrame) -> DataFrame:
     return entries.toDF("file", *ARRIVAL)
 
 
+def manual_voyages(overrides: DataFrame) -> DataFrame:
+    """Each file's ``manual`` sites and times, which hold unless its entries are ``conflicting``."""
+    departures = manual_departures(overrides).withColumn("departs", F.lit(True))
+    arrivals = manual_arrivals(overrides).withColumn("departs", F.lit(False))
+    entries = departures.unionByName(arrivals, allowMissingColumns=True).distinct()
+    return entries.groupBy("file").agg(
+        F.struct(*(F.max(name).alias(name) for name in DEPARTURE + ARRIVAL)).alias("manual"),
+        (F.greatest(F.count_if("departs"), F.count_if(~F.col("departs"))) > 1).alias("conflicting"),
+    )
+
+
+def nearby_departures(
+    bills: DataFrame, departures: DataFrame, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """The departures in the band of any of these bills and some others, found without a shuffle."""
+    days = rules.departure_band_days
+
+    def period(day: Column) -> Column:
+        return F.floor(F.unix_date(day) / max(2 * days, 1))
+
+    # A period is as long as a band, so the periods of a band's two ends cover it.
+    ends = F.array(*(period(F.date_add("bill_date", shift)) for shift in (-days, days)))
+    asked = bills.select("imo", F.explode(ends).alias("period"))
+    dated = departures.withColumn("period", period(F.col("date_depart").cast("date")))
+    return sift(dated, asked, asked.columns).likely.drop("period")
+
+
 def last_departure(
     bills: DataFrame,
     departures: DataFrame,
@@ -133,9 +161,8 @@ def first_arrival(
     row of ``departed``, so the grades of one file may give equal rows. ``with_sites`` makes that
     one row for each ``poi_arrive`` that the ship reached at that time.
     """
-    needs_berth = F.upper("grade").startswith(rules.berth_grade_prefix.upper())
     first = with_adjacent_events(
-        departed.withColumn("berth", needs_berth).drop("grade"),
+        departed.withColumn("berth", _needs_berth(rules)).drop("grade"),
         arrivals.select("imo", *ARRIVAL, F.col("pc_eligible").alias("berth")),
         ["imo"],
         F.col("date_depart"),
@@ -181,9 +208,67 @@ def assemble_shipments(
     bills, identified = free_text_last(parts.bills), F.isnotnull("imo") & F.isnotnull("file")
     sailed = spread_join(bills.where(identified), voyages, ["file", *matching], "left")
     rows = sailed.unionByName(bills.where(~identified), allowMissingColumns=True)
+    return stamped(rows, run_time)
+
+
+def lone_voyages(
+    bills: DataFrame,
+    departures: DataFrame,
+    arrivals: DataFrame,
+    manual: DataFrame,
+    rules: Rules = DEFAULT_RULES,
+) -> DataFrame:
+    """Identified bills that are alone in their file, each with its corrected voyages.
+
+    Nothing has to be regrouped by file, so one shuffle by ship finds both ends. No ship may be busy
+    and no ``manual`` voyage conflicting. A bill with tied departures gets arrivals only if it is
+    wanted ``in_full``.
+    """
+    days = rules.departure_band_days
+    entered = sparse_join(bills, manual.select("file", "manual"), "file", "left")
+    # With the bill in one column, the movements beside it in the timeline stay narrow.
+    texts = [name for name, kind in bills.dtypes if kind == "string"]
+    numbers = bills.drop("imo", *texts).columns
+    bill = F.struct(packed_texts(texts).alias("texts"), *numbers).alias("bill")
+    in_band = F.col("before.time") > midnight(F.date_sub("bill.bill_date", days))
+    sailing, landing = F.when(in_band, F.col("before")), F.col("after")
+    date_depart = F.coalesce("manual.date_depart", sailing["time"])
+    traced = with_event_pair(
+        entered.select("imo", _needs_berth(rules).alias("berth"), bill, "manual"),
+        departures.select("imo", *DEPARTURE).toDF("imo", "poi", "time"),
+        arrivals.select("imo", *ARRIVAL, "pc_eligible").toDF("imo", "poi", "time", "berth"),
+        ["imo"],
+        midnight(F.date_add("bill.bill_date", days)),
+        date_depart,
+        "time",
+        need="berth",
+    )
+
+    def sites(entry: str, tracked: Column) -> Column:
+        return F.when(F.isnotnull(entry), F.array(entry)).otherwise(tracked["found"]["poi"])
+
+    origins = sites("manual.poi_depart", sailing)
+    arrives = F.col("bill.in_full") | (F.zeroifnull(F.array_size(origins)) <= 1)
+    return traced.select(
+        "imo",
+        *(f"bill.{name}" for name in numbers),
+        *unpacked_texts(F.col("bill.texts"), texts),
+        F.explode_outer(origins).alias("poi_depart"),
+        date_depart.alias("date_depart"),
+        F.when(arrives, sites("manual.poi_arrive", landing)).alias("poi_arrive"),
+        F.when(arrives, F.coalesce("manual.date_arrive", landing["time"])).alias("date_arrive"),
+    ).withColumn("poi_arrive", F.explode_outer("poi_arrive"))
+
+
+def stamped(rows: DataFrame, run_time: datetime) -> DataFrame:
+    """Bills with their voyages as the shipments of the run at ``run_time``."""
     return rows.select(*SHIPMENT_FACTS, audit_stamp(run_time).alias(AUDIT_COLUMN))
 
 
+def _needs_berth(rules: Rules) -> Column:
+    return F.upper("grade").startswith(rules.berth_grade_prefix.upper())
+
+
 def _corrected(rows: DataFrame, fixes: DataFrame) -> DataFrame:
     """Apply manual entries, adding no repeats. The many files without any are not shuffled."""
     entered, others = sift(rows, fixes, ["file"])

@@ -3,12 +3,14 @@
 from contextlib import contextmanager
 from dataclasses import replace
 from datetime import timedelta
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
 
 from cargolink import Reconciliation
 from cargolink.fleet.tracks import with_clashes
+from cargolink.functions.text import packed_texts, unpacked_texts
 from cargolink.plans.matching import Cascade
 from cargolink.plans.voyages import ARRIVAL, DEPARTURE, SnapshotParts
 from cargolink.publishing import delta
@@ -16,7 +18,7 @@ from cargolink.publishing.job import ExportRun, open_outputs, run_snapshot
 from cargolink.reports.discharges import allocate_discharges
 from cargolink.sources.scratch import stage
 from cargolink.sources.tables import Table, TableSet
-from tests.builders import LOOKUPS, PLACES, at, bill, call, fleet, write_inputs
+from tests.builders import LOOKUPS, PLACES, at, bill, call, fleet, frame, write_inputs
 from tests.observation import recorded_tasks
 
 SHIPS, VOYAGES = 200, 10
@@ -143,3 +145,16 @@ def test_discharges_are_put_on_their_legs_in_a_few_shuffles(session, run, snapsh
     with shuffling_under(session, 16):
         shares = allocate_discharges(snapshot, landings, run.departures)
         assert shares.where("poi_discharge = 9 AND cargo_share = 1").count() == BILLS
+
+
+def test_texts_packed_for_a_shuffle_come_back_unchanged(session):
+    rows = list(product([None, "", "|", "~", "~p", "~t|~", " é||"], repeat=3))
+    table = frame(session, "a string, b string, c string", rows)
+    unpacked = table.select(unpacked_texts(packed_texts(table.columns), table.columns))
+    assert [tuple(row) for row in unpacked.collect()] == rows
+
+
+def test_a_lone_bill_and_its_movements_are_shuffled_by_ship_once(session, run):
+    with shuffling_under(session, 4.5):
+        traced = run_snapshot(run.of_bills(run.bills), RUN_TIME)
+    assert traced.where("poi_depart = 1 AND poi_arrive = 9").count() == BILLS
