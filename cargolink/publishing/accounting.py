@@ -9,10 +9,14 @@ from pyspark.sql import functions as F
 
 from cargolink.functions.text import listed_names
 from cargolink.functions.time import audit_stamp, month_start, within_years
+from cargolink.operators.groups import duplicate_keys
+from cargolink.operators.sieve import sift
 from cargolink.plans.voyages import SnapshotParts
+from cargolink.publishing.delta import differing_files
 from cargolink.publishing.job import OUTPUT_TABLES
 from cargolink.rules import DEFAULT_RULES, Rules
 from cargolink.sources.schemas import AUDIT_COLUMN, SHIPMENT_FACTS
+from cargolink.sources.scratch import stage
 from cargolink.sources.tables import TableSet
 
 COMPARED = [name for name in SHIPMENT_FACTS if name != "file"]
@@ -54,7 +58,16 @@ def bill_outcomes(
 
 
 def change_feed(before: DataFrame, after: DataFrame) -> DataFrame:
-    """The inserts, updates and deletes that lead from one shipments table to another."""
+    """The inserts, updates and deletes that lead from one shipments table to another.
+
+    A file that has the same single row in both is not shuffled whole.
+    """
+    doubtful = stage(
+        differing_files(before.select(SHIPMENT_FACTS), after.select(SHIPMENT_FACTS))
+        .union(duplicate_keys(before, "file").select("file"))
+        .union(before.sparkSession.range(1).select(F.lit(None).cast("string")))
+    )
+    before, after = (sift(rows, doubtful, ["file"]).likely for rows in (before, after))
     old = before.select("file", F.struct(COMPARED).alias("old"))
     new = after.select("file", F.struct(COMPARED).alias("new"))
     kind = F.when(F.isnull("old"), "insert").when(F.isnull("new"), "delete").otherwise("update")

@@ -13,7 +13,7 @@ from cargolink.fleet.tracks import with_clashes
 from cargolink.functions.text import packed_texts, unpacked_texts
 from cargolink.plans.matching import Cascade
 from cargolink.plans.voyages import ARRIVAL, DEPARTURE, SnapshotParts
-from cargolink.publishing import delta
+from cargolink.publishing import accounting, delta
 from cargolink.publishing.job import ExportRun, open_outputs, run_snapshot
 from cargolink.reports.discharges import allocate_discharges
 from cargolink.sources.scratch import stage
@@ -158,3 +158,9 @@ def test_a_lone_bill_and_its_movements_are_shuffled_by_ship_once(session, run):
     with shuffling_under(session, 4.5):
         traced = run_snapshot(run.of_bills(run.bills), RUN_TIME)
     assert traced.where("poi_depart = 1 AND poi_arrive = 9").count() == BILLS
+
+
+def test_the_change_feed_does_not_shuffle_unchanged_shipments_whole(session, wide):
+    with leaving_descriptions_in_place(session):
+        feed = accounting.change_feed(*wide).collect()
+    assert [tuple(row) for row in feed] == [("7", "update", "bbls", -749)]
