@@ -8,13 +8,14 @@ The tables are read more than once here, so they should be stored ones or cheap
 """
 
 from collections.abc import Sequence
-from typing import NamedTuple
+from typing import Literal, NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cargolink.operators.groups import duplicate_keys
 from cargolink.operators.joins import spread_join
+from cargolink.sources.scratch import stage
 
 SIEVE_WORDS = 2**20
 
@@ -50,6 +51,21 @@ def sparse_join(
     return joined
 
 
+def filter_join(
+    left: DataFrame, right: DataFrame, key: str, how: Literal["left_semi", "left_anti"]
+) -> DataFrame:
+    """A semi or anti join of wide rows, of which little more than the key is shuffled.
+
+    A join of the keys alone finds those that passed the sieve without having a match. A second
+    sieve of these leaves few rows in doubt, and only they are joined whole.
+    """
+    likely, unmatched = sift(left, right, [key])
+    strays = stage(spread_join(likely.select(key), right.select(key), key, "left_anti"))
+    doubtful, matched = sift(likely, strays, [key])
+    joined = spread_join(doubtful, sift(right, doubtful, [key]).likely, key, how)
+    return (matched if how == "left_semi" else unmatched).unionByName(joined)
+
+
 def sparse_distinct(rows: DataFrame) -> DataFrame:
     """``distinct`` for when few rows repeat. Of the others, only a hash is shuffled."""
     hashes = rows.select(F.xxhash64(*rows.columns).alias("_hash"))

@@ -17,7 +17,7 @@ from cargolink.functions.text import fingerprint
 from cargolink.functions.time import within_years
 from cargolink.operators.groups import duplicate_keys
 from cargolink.operators.joins import matching_rows, spread_join
-from cargolink.operators.sieve import Sifted, sift, sparse_join
+from cargolink.operators.sieve import Sifted, filter_join, sift, sparse_join
 from cargolink.plans.voyages import SnapshotParts
 from cargolink.rules import DEFAULT_RULES, Rules
 from cargolink.sources.schemas import SHIPMENT_FACTS, SHIPMENTS, VESSEL_ALERTS
@@ -69,7 +69,7 @@ def untouched_shipments(stored: DataFrame, differing: DataFrame) -> DataFrame:
 
 def changed_shipments(snapshot: DataFrame, differing: DataFrame) -> DataFrame:
     """The delta of a run: all snapshot rows of the files that are new or have changed."""
-    return _by_file(snapshot, differing, "left_semi")
+    return filter_join(snapshot.select(SHIPMENTS.names), differing, "file", "left_semi")
 
 
 def publishable(delta: DataFrame, run_time: datetime, rules: Rules = DEFAULT_RULES) -> DataFrame:

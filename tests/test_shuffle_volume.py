@@ -164,3 +164,11 @@ def test_the_change_feed_does_not_shuffle_unchanged_shipments_whole(session, wid
     with leaving_descriptions_in_place(session):
         feed = accounting.change_feed(*wide).collect()
     assert [tuple(row) for row in feed] == [("7", "update", "bbls", -749)]
+
+
+def test_a_large_delta_is_picked_out_by_its_files_alone(session, wide):
+    stored, _ = wide
+    files = stored.select("file").where("file != '7'")
+    with leaving_descriptions_in_place(session):
+        changed = delta.changed_shipments(stored, files).collect()
+    assert sorted(int(row.file) for row in changed) == [n for n in range(BILLS) if n != 7]
