@@ -1,7 +1,7 @@
 """Equi-joins and lookups.
 
-Nothing here forces a broadcast. Spark broadcasts a side when its size is under the session's
-threshold, and shuffles it otherwise.
+Spark broadcasts a side when its size is under the session's threshold, and shuffles it otherwise.
+Only ``register_join`` asks for a larger broadcast, and only after measuring the table.
 """
 
 from collections.abc import Mapping, Sequence
@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 
 from cargolink.functions.text import spelling_key
 
+# A register is broadcast up to this size and share of the heap, counting so much extra per row.
+REGISTER_BYTES, REGISTER_HEAP_SHARE, ROW_OVERHEAD = 256 * 2**20, 1 / 16, 64
+
 
 def spread_join(
     left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner"
@@ -37,6 +40,22 @@ def spread_join(
     return left.join(right, [*keys, "_salt"], how).drop("_salt")
 
 
+def register_join(rows: DataFrame, register: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """An inner or left ``spread_join`` with a stored register far shorter than ``rows``.
+
+    While the register is small beside the memory, it travels and the rows stay where they are.
+    Beyond that, or if the session has broadcasts switched off, both are shuffled.
+    """
+    spark = rows.sparkSession
+    if not spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+        text = F.concat_ws("", *(F.col(name).cast("string") for name in register.columns))
+        size = register.agg(F.sum(F.octet_length(text) + ROW_OVERHEAD)).first()[0] or 0
+        heap = spark._jvm.java.lang.Runtime.getRuntime().maxMemory()
+        if size <= min(REGISTER_BYTES, REGISTER_HEAP_SHARE * heap):
+            return rows.join(F.broadcast(register), key, how)
+    return spread_join(rows, register, key, how)
+
+
 def with_membership(rows: DataFrame, column: str, members: DataFrame, flag: str) -> DataFrame:
     """Add ``flag``, the three-valued answer of SQL to ``column IN members``.
 

@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from cargolink.functions.text import spelling_key
 from cargolink.operators.groups import best_per_key
-from cargolink.operators.joins import spread_join
+from cargolink.operators.joins import register_join, spread_join
 from cargolink.operators.sieve import sparse_join
 from cargolink.rules import DEFAULT_RULES, Rules
 from cargolink.sources.inputs import Inputs, of_kind
+from cargolink.sources.scratch import stage_compact
 
 
 def named_filings(filings: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -62,7 +63,7 @@ def with_named_ship(bills: DataFrame, ship_names: DataFrame) -> DataFrame:
     """The second half of ``with_ship``: look up the name, which counts without a ``manual_imo``."""
     filed = ship_names.select("ship_name", F.col("imo").alias("filed_imo"))
     named = bills.withColumn("ship_name", spelling_key("vessel"))
-    readings = spread_join(named, filed, "ship_name", "left")
+    readings = register_join(named, filed, "ship_name", "left")
     source = F.when(F.isnotnull("manual_imo"), "manual").when(F.isnotnull("filed_imo"), "filing")
     resolved = readings.withColumns(
         {"imo": F.coalesce("manual_imo", "filed_imo"), "resolved_by": source.otherwise("none")}
@@ -73,5 +74,6 @@ def with_named_ship(bills: DataFrame, ship_names: DataFrame) -> DataFrame:
 def resolve_vessels(inputs: Inputs, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each bill's ship, and whether a clerk or a filing identified it."""
     bills = inputs.raw_bills.select("file", "vessel")
-    resolved = with_ship(bills, current_ship_names(inputs.filings, rules), inputs.overrides)
+    ship_names = stage_compact(current_ship_names(inputs.filings, rules))
+    resolved = with_ship(bills, ship_names, inputs.overrides)
     return resolved.select("file", "vessel", "imo", "resolved_by").distinct()

@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from cargolink import Reconciliation
 from cargolink.fleet.tracks import with_clashes
 from cargolink.functions.text import packed_texts, unpacked_texts
+from cargolink.operators import joins
 from cargolink.plans.matching import Cascade
+from cargolink.plans.ships import current_ship_names, with_named_ship
 from cargolink.plans.voyages import ARRIVAL, DEPARTURE, SnapshotParts
 from cargolink.publishing import accounting, delta
 from cargolink.publishing.job import ExportRun, open_outputs, run_snapshot
@@ -172,3 +174,23 @@ def test_a_large_delta_is_picked_out_by_its_files_alone(session, wide):
     with leaving_descriptions_in_place(session):
         changed = delta.changed_shipments(stored, files).collect()
     assert sorted(int(row.file) for row in changed) == [n for n in range(BILLS) if n != 7]
+
+
+@pytest.fixture(scope="module")
+def sparing(spark):
+    """A session that allows broadcasts, but takes no table to be small enough for one."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "1")
+    return session
+
+
+@pytest.mark.parametrize("fits", [True, False])
+def test_bills_are_shuffled_by_name_only_if_the_names_are_too_many(sparing, run, monkeypatch, fits):
+    if not fits:
+        monkeypatch.setattr(joins, "REGISTER_BYTES", 100)
+    names = stage(current_ship_names(run.inputs.filings), sparing)
+    raw = stage(run.inputs.raw_bills.withColumn("manual_imo", F.lit(None).cast("long")), sparing)
+    with recorded_tasks(sparing) as tasks:
+        named = with_named_ship(raw, names).collect()
+    assert [row.vessel == f"ship {row.imo}" for row in named] == [True] * BILLS
+    assert (sum(task.shuffled for task in tasks) < BILLS) == fits
