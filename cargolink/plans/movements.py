@@ -7,7 +7,7 @@ here drop those in which no cargo can have moved.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cargolink.operators.joins import delete_where, spread_join, with_membership
+from cargolink.operators.joins import delete_where, register_join, spread_join, with_membership
 from cargolink.operators.sieve import sparse_distinct
 from cargolink.operators.temporal import spans_with_event
 from cargolink.rules import (
@@ -166,7 +166,7 @@ def _located_calls(
     # The gas flags ride on the ships and sites, so the calls meet each of them only once.
     ships = with_membership(inputs.vessels, "vessel", lpg_vessels(inputs), "lpg_ship")
     places = _with_lpg_site(sites, inputs).join(ports, "port")
-    located = spread_join(corroborate_lightering(narrowed, rules), stage_compact(ships), "vessel")
+    located = register_join(corroborate_lightering(narrowed, rules), stage_compact(ships), "vessel")
     return delete_where(located.join(places, "poi"), _misplaced())
 
 

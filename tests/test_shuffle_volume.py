@@ -8,11 +8,12 @@ from itertools import product
 import pytest
 from pyspark.sql import functions as F
 
-from cargolink import Reconciliation
+from cargolink import Inputs, Reconciliation
 from cargolink.fleet.tracks import with_clashes
 from cargolink.functions.text import packed_texts, unpacked_texts
 from cargolink.operators import joins
 from cargolink.plans.matching import Cascade
+from cargolink.plans.movements import foreign_arrivals
 from cargolink.plans.ships import current_ship_names, with_named_ship
 from cargolink.plans.voyages import ARRIVAL, DEPARTURE, SnapshotParts
 from cargolink.publishing import accounting, delta
@@ -21,7 +22,7 @@ from cargolink.reports.discharges import allocate_discharges
 from cargolink.sources.scratch import stage
 from cargolink.sources.tables import Table, TableSet
 from tests.builders import LOOKUPS, PLACES, at, bill, call, fleet, frame, write_inputs
-from tests.observation import recorded_tasks
+from tests.observation import plan_of, recorded_tasks
 
 SHIPS, VOYAGES = 200, 10
 BILLS = SHIPS * VOYAGES
@@ -194,3 +195,10 @@ def test_bills_are_shuffled_by_name_only_if_the_names_are_too_many(sparing, run,
         named = with_named_ship(raw, names).collect()
     assert [row.vessel == f"ship {row.imo}" for row in named] == [True] * BILLS
     assert (sum(task.shuffled for task in tasks) < BILLS) == fits
+
+
+def test_calls_are_not_shuffled_to_meet_their_ship(sparing, run):
+    inputs = Inputs(sparing, lambda name: stage(getattr(run.inputs, name), sparing))
+    arrivals = foreign_arrivals(inputs)
+    assert "SortMergeJoin [vessel" not in plan_of(arrivals)
+    assert arrivals.where("imo IS NOT NULL").count() == BILLS
