@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from cargolink.operators.groups import duplicate_keys
 from cargolink.operators.joins import spread_join
-from cargolink.sources.scratch import stage
+from cargolink.sources.scratch import stage, stage_compact
 
 SIEVE_WORDS = 2**20
 
@@ -73,6 +73,13 @@ def sparse_distinct(rows: DataFrame) -> DataFrame:
     return single.unionByName(repeated.distinct())
 
 
+def stage_distinct(rows: DataFrame) -> DataFrame:
+    """``sparse_distinct`` into scratch tables. Only rows that may repeat are written twice."""
+    hashed = stage_compact(rows.withColumn("_row", F.xxhash64(*rows.columns)))
+    repeated, single = sift(hashed, stage(duplicate_keys(hashed, "_row")), ["_row"])
+    return single.unionByName(stage_compact(repeated.distinct())).drop("_row")
+
+
 def _split(rows: DataFrame, on: Sequence[str], hashes: DataFrame) -> Sifted:
     words = hashes.groupBy(F.expr(f"{_WORD} AS _word")).agg(F.expr(f"bit_or({_BITS}) AS _set"))
     hashed = rows.withColumn("_hash", F.xxhash64(*on))

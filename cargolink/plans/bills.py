@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cargolink.operators.joins import alias_lookup
-from cargolink.operators.sieve import sparse_distinct
+from cargolink.operators.sieve import stage_distinct
 from cargolink.plans.cargo import with_cargo
 from cargolink.plans.ships import current_ship_names, with_manual_imo, with_named_ship
 from cargolink.rules import DEFAULT_RULES, Rules
@@ -71,4 +71,4 @@ def normalize_bills(
     bills = with_named_ship(free_text_last(bills), ship_names)
     padded = [field.name for field in BILLS if field.dataType == TEXT and field.name != "file"]
     trimmed = bills.withColumns({name: F.rtrim(name) for name in padded})
-    return sparse_distinct(stage_compact(trimmed.select(BILLS.names)))
+    return stage_distinct(trimmed.select(BILLS.names))

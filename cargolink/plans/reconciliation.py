@@ -51,7 +51,7 @@ class Reconciliation:
     @cached_property
     def bills(self) -> DataFrame:
         """The normalised bills."""
-        return stage_compact(normalize_bills(self.inputs, self.rules))
+        return normalize_bills(self.inputs, self.rules)
 
     @cached_property
     def departures(self) -> DataFrame:

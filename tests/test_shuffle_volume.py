@@ -22,7 +22,7 @@ from cargolink.reports.discharges import allocate_discharges
 from cargolink.sources.scratch import stage
 from cargolink.sources.tables import Table, TableSet
 from tests.builders import LOOKUPS, PLACES, at, bill, call, fleet, frame, write_inputs
-from tests.observation import plan_of, recorded_tasks
+from tests.observation import plan_of, recorded_tasks, recorded_writes
 
 SHIPS, VOYAGES = 200, 10
 BILLS = SHIPS * VOYAGES
@@ -202,3 +202,11 @@ def test_calls_are_not_shuffled_to_meet_their_ship(sparing, run):
     arrivals = foreign_arrivals(inputs)
     assert "SortMergeJoin [vessel" not in plan_of(arrivals)
     assert arrivals.where("imo IS NOT NULL").count() == BILLS
+
+
+def test_normalised_bills_are_written_once(run):
+    raw = run.inputs.raw_bills
+    inputs = run.inputs.replace(raw_bills=raw.union(raw.where("file = '7'")))
+    with recorded_writes() as writes:
+        assert Reconciliation(inputs).bills.count() == BILLS
+    assert sum(write.rows >= BILLS for write in writes) == 1
