@@ -28,7 +28,7 @@ def current_ship_names(filings: DataFrame, rules: Rules = DEFAULT_RULES) -> Data
     Ships are renamed and names are reused, so a pair is current only if it was filed, as a
     tanker, on the last day that either the name or the number was filed at all. Ties stay.
     """
-    pairs = (
+    pairs = stage_compact(
         named_filings(filings, rules)
         .groupBy("ship_name", "imo")
         .agg(

@@ -210,3 +210,10 @@ def test_normalised_bills_are_written_once(run):
     with recorded_writes() as writes:
         assert Reconciliation(inputs).bills.count() == BILLS
     assert sum(write.rows >= BILLS for write in writes) == 1
+
+
+def test_the_filings_are_read_and_grouped_once(session, run):
+    filings = stage(run.inputs.filings.crossJoin(session.range(50)).drop("id"))
+    with recorded_tasks(session) as tasks:
+        assert current_ship_names(filings).count() == SHIPS
+    assert sum(task.scanned for task in tasks) < 1.5 * 50 * SHIPS
