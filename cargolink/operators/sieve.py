@@ -10,7 +10,7 @@ The tables are read more than once here, so they should be stored ones or cheap
 from collections.abc import Sequence
 from typing import Literal, NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cargolink.operators.groups import duplicate_keys
@@ -21,7 +21,7 @@ SIEVE_WORDS = 2**20
 
 # A key sets three bits of one 64-bit word.
 _WORD = f"pmod(_hash, {SIEVE_WORDS})"
-_BITS = " | ".join(f"shiftleft(1L, int(shiftright(_hash, {n}) & 63))" for n in (40, 46, 52))
+_BITS = " | ".join(f"shiftleft(1L, int(shiftright(_hash, {n}) & 63))" for n in (20, 26, 32))
 
 
 class Sifted(NamedTuple):
@@ -37,7 +37,7 @@ def sift(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> Sifted:
     Nulls count as equal, and rows with equal values stay together.
     """
     alike = (F.col(name).try_cast(rows.schema[name].dataType) for name in on)
-    return _split(rows, on, keys.select(F.xxhash64(*alike).alias("_hash")))
+    return _split(rows, on, keys.select(_short_hash(*alike).alias("_hash")))
 
 
 def sparse_join(
@@ -68,21 +68,26 @@ def filter_join(
 
 def sparse_distinct(rows: DataFrame) -> DataFrame:
     """``distinct`` for when few rows repeat. Of the others, only a hash is shuffled."""
-    hashes = rows.select(F.xxhash64(*rows.columns).alias("_hash"))
+    hashes = rows.select(_short_hash(*rows.columns).alias("_hash"))
     repeated, single = _split(rows, rows.columns, duplicate_keys(hashes, "_hash"))
     return single.unionByName(repeated.distinct())
 
 
 def stage_distinct(rows: DataFrame) -> DataFrame:
     """``sparse_distinct`` into scratch tables. Only rows that may repeat are written twice."""
-    hashed = stage_compact(rows.withColumn("_row", F.xxhash64(*rows.columns)))
+    hashed = stage_compact(rows.withColumn("_row", _short_hash(*rows.columns)))
     repeated, single = sift(hashed, stage(duplicate_keys(hashed, "_row")), ["_row"])
     return single.unionByName(stage_compact(repeated.distinct())).drop("_row")
 
 
+def _short_hash(*columns: Column | str) -> Column:
+    """Forty bits: a sieve reads no more, and further random ones would not compress."""
+    return F.shiftrightunsigned(F.xxhash64(*columns), 24)
+
+
 def _split(rows: DataFrame, on: Sequence[str], hashes: DataFrame) -> Sifted:
     words = hashes.groupBy(F.expr(f"{_WORD} AS _word")).agg(F.expr(f"bit_or({_BITS}) AS _set"))
-    hashed = rows.withColumn("_hash", F.xxhash64(*on))
+    hashed = rows.withColumn("_hash", _short_hash(*on))
     probed = hashed.join(F.broadcast(words), F.expr(f"{_WORD} = _word"), "left")
     passes = F.expr(f"(({_BITS}) & ~coalesce(_set, 0L)) = 0")
     return Sifted(*(probed.where(side).select(rows.columns) for side in (passes, ~passes)))

@@ -12,6 +12,7 @@ from cargolink import Inputs, Reconciliation
 from cargolink.fleet.tracks import with_clashes
 from cargolink.functions.text import packed_texts, unpacked_texts
 from cargolink.operators import joins
+from cargolink.operators.sieve import sparse_distinct
 from cargolink.plans.matching import Cascade
 from cargolink.plans.movements import foreign_arrivals
 from cargolink.plans.ships import current_ship_names, with_named_ship
@@ -217,3 +218,10 @@ def test_the_filings_are_read_and_grouped_once(session, run):
     with recorded_tasks(session) as tasks:
         assert current_ship_names(filings).count() == SHIPS
     assert sum(task.scanned for task in tasks) < 1.5 * 50 * SHIPS
+
+
+def test_repeats_are_found_by_a_few_bytes_of_each_row(session):
+    rows = session.range(100_000)
+    with recorded_tasks(session) as tasks:
+        assert sparse_distinct(rows.union(session.range(3))).count() == 100_000
+    assert 0 < sum(task.shuffled_bytes for task in tasks) / 100_000 < 10
