@@ -64,7 +64,7 @@ def displaced_shipments(stored: DataFrame, differing: DataFrame) -> DataFrame:
 
 def untouched_shipments(stored: DataFrame, differing: DataFrame) -> DataFrame:
     """The stored shipments that a run leaves where they are."""
-    return _by_file(stored, differing, "left_anti")
+    return filter_join(stored.select(SHIPMENTS.names), differing, "file", "left_anti")
 
 
 def changed_shipments(snapshot: DataFrame, differing: DataFrame) -> DataFrame:
@@ -76,7 +76,8 @@ def publishable(delta: DataFrame, run_time: datetime, rules: Rules = DEFAULT_RUL
     """The rows fit to publish: the only one of their file with a ship, and plausibly dated."""
     identified = delta.where(F.isnotnull("file") & F.isnotnull("imo"))
     plausible = identified.where(within_years(F.col("bill_date"), run_time, rules.plausible_years))
-    return _by_file(plausible, stage(duplicate_keys(identified, "file")), "left_anti")
+    ambiguous = stage(duplicate_keys(identified, "file").select("file"))
+    return filter_join(plausible.select(SHIPMENTS.names), ambiguous, "file", "left_anti")
 
 
 def vessel_alerts(delta: DataFrame, raw_bills: DataFrame) -> DataFrame:

@@ -225,3 +225,11 @@ def test_repeats_are_found_by_a_few_bytes_of_each_row(session):
     with recorded_tasks(session) as tasks:
         assert sparse_distinct(rows.union(session.range(3))).count() == 100_000
     assert 0 < sum(task.shuffled_bytes for task in tasks) / 100_000 < 10
+
+
+def test_displaced_shipments_are_left_out_by_their_files_alone(session, wide):
+    stored, _ = wide
+    files = stored.select("file").where("file != '7'")
+    with leaving_descriptions_in_place(session):
+        untouched = delta.untouched_shipments(stored, files).collect()
+    assert [row.file for row in untouched] == ["7"]
