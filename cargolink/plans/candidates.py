@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cargolink.operators.joins import spread_join
-from cargolink.operators.sieve import sparse_join
+from cargolink.operators.sieve import filter_join
 from cargolink.plans.cargo import MATCHED_BILL_COLUMNS
 from cargolink.plans.voyages import manual_departures
 from cargolink.sources.inputs import Inputs
@@ -55,7 +55,7 @@ class Candidates:
     def of_files(self, rows: DataFrame) -> "Candidates":
         """The candidates of only those files that occur in ``rows``."""
         files = stage(rows.select("file").distinct())
-        return replace(self, classified=sparse_join(self.classified, files, "file", "left_semi"))
+        return replace(self, classified=filter_join(self.classified, files, "file", "left_semi"))
 
     def departures(self) -> DataFrame:
         """The tracked and the manual departures."""

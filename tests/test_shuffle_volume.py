@@ -233,3 +233,11 @@ def test_displaced_shipments_are_left_out_by_their_files_alone(session, wide):
     with leaving_descriptions_in_place(session):
         untouched = delta.untouched_shipments(stored, files).collect()
     assert [row.file for row in untouched] == ["7"]
+
+
+def test_the_wanted_files_are_picked_without_shuffling_their_bills(session, run, wide):
+    stored, _ = wide
+    candidates = replace(run.candidates(), classified=stored)
+    with leaving_descriptions_in_place(session):
+        picked = candidates.of_files(stored.where("file != '7'")).classified.collect()
+    assert sorted(int(row.file) for row in picked) == [n for n in range(BILLS) if n != 7]
