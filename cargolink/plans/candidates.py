@@ -11,7 +11,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cargolink.operators.joins import spread_join
+from cargolink.operators.joins import register_join, spread_join
 from cargolink.operators.sieve import filter_join
 from cargolink.plans.cargo import MATCHED_BILL_COLUMNS
 from cargolink.plans.voyages import manual_departures
@@ -49,7 +49,7 @@ class Candidates:
 
     def pooled(self, rows: DataFrame) -> DataFrame:
         """Add the ``pool`` of each row's ``imo`` and ``file``."""
-        of_ship = spread_join(rows, self.ships, "imo", "left")
+        of_ship = register_join(rows, self.ships, "imo", "left")
         return of_ship.withColumn("pool", F.coalesce("pool", _file_pool()))
 
     def of_files(self, rows: DataFrame) -> "Candidates":
@@ -75,7 +75,7 @@ def pool_candidates(classified: DataFrame, departures: DataFrame, inputs: Inputs
     """Sort classified bills, loading departures and manual departures into pools."""
     return Candidates(
         classified=classified,
-        ships=departures.select("imo").distinct().withColumn("pool", _ship_pool()),
+        ships=stage(departures.select("imo").distinct()).withColumn("pool", _ship_pool()),
         tracked=departures.select(_ship_pool().alias("pool"), *DEPARTURE_COLUMNS),
         manual=_located_manual_departures(inputs),
         inputs=inputs,

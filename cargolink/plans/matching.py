@@ -14,13 +14,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cargolink.functions.time import gap_ticks
-from cargolink.operators.groups import busy_keys
+from cargolink.operators.groups import busy_keys, duplicate_keys
 from cargolink.operators.joins import spread_join
 from cargolink.operators.sieve import sift, sparse_join
 from cargolink.operators.temporal import join_at_gap, with_nearest_gap
 from cargolink.plans.candidates import CANDIDATE_COLUMNS, Candidates
 from cargolink.rules import DEFAULT_RULES, Rules
-from cargolink.sources.scratch import stage
+from cargolink.sources.scratch import stage, stage_compact
 
 MATCH_COLUMNS = [*CANDIDATE_COLUMNS, "loadunl", "time_diff"]
 TIERS = ("city", "port", "state")
@@ -81,7 +81,7 @@ class Cascade:
             "state": _in_tier("state") & _within(rules.state_days),
         }
         questions = _questions(candidates.of_files(self._wanted))
-        hits = stage(_search_places(candidates, questions, TIERS[:1]))
+        hits = stage_compact(_search_places(candidates, questions, TIERS[:1]))
         far_files = hits.where(self._far).select("file").distinct()
         moving_on = stage(sparse_join(questions, far_files, "file", "left_semi"))
         hits = hits.unionByName(stage(_search_places(candidates, moving_on, TIERS[1:])))
@@ -147,7 +147,11 @@ def _nearest_by(candidates: Candidates, tier: str) -> DataFrame:
 def _questions(candidates: Candidates) -> DataFrame:
     """What the answerable bills ask, with its ``pool`` and the number of ``bills`` that ask it."""
     answerable = candidates.classified.dropna(subset=["file", "bill_date"])
-    return stage(candidates.pooled(answerable.groupBy(_QUESTION).agg(F.count("*").alias("bills"))))
+    answerable = answerable.select(_QUESTION)
+    # Only bills of one file can ask the same question, and most are alone in theirs.
+    shared, lone = sift(answerable, stage(duplicate_keys(answerable, "file")), ["file"])
+    counted = shared.groupBy(_QUESTION).agg(F.count("*").alias("bills"))
+    return stage_compact(candidates.pooled(counted.unionByName(lone.withColumn("bills", F.lit(1)))))
 
 
 def _search_places(candidates: Candidates, questions: DataFrame, tiers: Sequence[str]) -> DataFrame:
@@ -191,9 +195,9 @@ def _search(questions: DataFrame, departures: DataFrame, by: list[str]) -> DataF
     busy = busy_keys(by, questions, departures)
     timed = with_nearest_gap(questions, departures, by, "bill_date", "date_depart", busy)
     answered = timed.where(F.isnotnull("gap")).withColumnRenamed("gap", "own_gap")
-    quiet = _quiet_lanes(questions, departures, by)
-    probes = stage(
-        spread_join(answered, quiet.withColumn("quiet", F.lit(True)), quiet.columns, "left")
+    quiet = stage(_quiet_lanes(questions, departures, by))
+    probes = stage_compact(
+        sparse_join(answered, quiet.withColumn("quiet", F.lit(True)), quiet.columns, "left")
     )
     least = stage(
         probes.groupBy(*contest, F.when(_in_tier("city"), F.col("imo")))
@@ -229,8 +233,9 @@ def _quiet_lanes(questions: DataFrame, departures: DataFrame, by: list[str]) ->
 def _with_bills(hits: DataFrame, candidates: Candidates) -> DataFrame:
     """Each hit beside every bill that asked its question, as often as it ``repeats``."""
     question = F.struct(_QUESTION).alias("question")
-    answers = stage(hits.select(question, *hits.drop(*_QUESTION).columns))
-    matches = sparse_join(candidates.classified.select(question, "*"), answers, "question")
+    answers = stage_compact(hits.select(question, *hits.drop(*_QUESTION).columns))
+    bills = candidates.classified.select(question, "*").drop(*_QUESTION)
+    matches = sparse_join(bills, answers, "question").select("question.*", "*")
     return matches.withColumn("repeats", F.explode(F.sequence(F.lit(1), "repeats")))
 
 

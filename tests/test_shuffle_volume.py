@@ -241,3 +241,11 @@ def test_the_wanted_files_are_picked_without_shuffling_their_bills(session, run,
     with leaving_descriptions_in_place(session):
         picked = candidates.of_files(stored.where("file != '7'")).classified.collect()
     assert sorted(int(row.file) for row in picked) == [n for n in range(BILLS) if n != 7]
+
+
+def test_bills_find_their_pool_of_departures_without_a_shuffle(sparing, run):
+    candidates = run.candidates()
+    candidates = replace(candidates, classified=stage(candidates.classified, sparing))
+    with shuffling_under(sparing, 0.5):
+        pooled = candidates.bills.collect()
+    assert [row.pool == f"{row.imo} ship" for row in pooled] == [True] * BILLS
