@@ -84,12 +84,13 @@ class Cascade:
         hits = stage_compact(_search_places(candidates, questions, TIERS[:1]))
         far_files = hits.where(self._far).select("file").distinct()
         moving_on = stage(sparse_join(questions, far_files, "file", "left_semi"))
+        hits, settled = sift(hits, far_files, ["file"])
         hits = hits.unionByName(stage(_search_places(candidates, moving_on, TIERS[1:])))
         files = hits.groupBy("file").agg(
             F.sum(F.when(self._far, F.col("bills") * F.col("repeats"))).alias("far_rows"),
             *(F.bool_or(good).alias(f"good_by_{tier}") for tier, good in self._good.items()),
         )
-        self._hits = spread_join(hits, files, "file")
+        self._hits = spread_join(hits, files, "file").unionByName(settled, allowMissingColumns=True)
 
     def files(self) -> DataFrame:
         """Each ``file`` with a bill for a wanted commodity."""

@@ -249,3 +249,13 @@ def test_bills_find_their_pool_of_departures_without_a_shuffle(sparing, run):
     with shuffling_under(sparing, 0.5):
         pooled = candidates.bills.collect()
     assert [row.pool == f"{row.imo} ship" for row in pooled] == [True] * BILLS
+
+
+def test_files_matched_in_their_city_are_not_regrouped_for_the_report(session, run):
+    candidates = run.candidates()
+    late = F.expr("if(file = '7', DATE '2026-01-01', bill_date)")
+    classified = stage(candidates.classified.withColumn("bill_date", late))
+    inputs = run.inputs.replace(sites=F.broadcast(run.inputs.sites))
+    searched = Cascade(replace(candidates, classified=classified, inputs=inputs))
+    with shuffling_under(session, 1):
+        assert [row.file for row in searched.unmatched().collect()] == ["7"]
